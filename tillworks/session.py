@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     # Ticket lines compress to about seven bytes each, so Spark's default split is 18M rows.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
+    # Recording the Python call site of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Exact ticket counts remember every ticket seen, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,9 +25,10 @@ DEFAULT_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with `settings`, then whatever was submitted, then the defaults above."""
-    # Submitted settings are only visible to SparkConf once the JVM is attached.
-    SparkContext._ensure_initialized()
-    conf = SparkConf().setAll(list((settings or {}).items()))
+    chosen = list((settings or {}).items())
+    # Submitted settings only become visible to SparkConf once the JVM is attached.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
     for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).appName("tillworks").getOrCreate()
