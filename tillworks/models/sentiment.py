@@ -1,41 +1,39 @@
-"""Telling favourable reviews from unfavourable ones, by logistic regression on their words."""
+"""Telling favourable reviews from unfavourable ones, by naive Bayes on their words."""
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.clock import readable_date
-from tillworks.functions.text import fold, letter_runs
+from tillworks.functions.text import fold
 from tillworks.operators.reviews import distinct_reviews
-from tillworks.scratch import materialize, scratch_folder
+from tillworks.scratch import materialize
 
 # From a Spanish negation, without accents, to the end of its clause.
 _NEGATED_CLAUSE = r"\b(?:no|ni|nunca|jamas|tampoco|sin)\b[^.,;:!?\n]*"
+_WORD_OR_EMOJI = r"\p{L}+|\p{So}"
 
 
 def review_sentiment(reviews: DataFrame, cutoff: date, features: int = 2**16) -> DataFrame:
-    """The chance that each review is favourable, learned from the labels before `cutoff`."""
-    trains = F.isnotnull("es_positivo") & (readable_date("fecha_review") < cutoff)
+    """The chance that each review is favourable, learned from the labels before `cutoff`.
+
+    Both classes weigh the same in training, so that the rarer complaints are not outvoted.
+    """
+    trains = readable_date("fecha_review") < cutoff
     texts = distinct_reviews(
         reviews.where(F.isnotnull("review_cliente")),
         "review_cliente",
         F.when(trains, F.col("es_positivo").cast("double")).alias("label"),
     )
     words = texts.withColumn("text", fold("review_cliente")).withColumn("words", _words("text"))
-    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=features)
-    examples = materialize(hashed.transform(words).select("resena_id", "label", "features"))
-
-    training = examples.where(F.isnotnull("label"))
-    if training.isEmpty():
-        scored = examples.withColumn("probabilidad", F.lit(0.5))
-    else:
-        scored = _train(training).transform(examples)
-        scored = scored.withColumn("probabilidad", vector_to_array("probability")[1])
-    return scored.select(
+    # A word counts once per review, or a few very long texts would decide what it means.
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True)
+    examples = materialize(hashing.transform(words).select("resena_id", "label", "features"))
+    return _with_probability(examples).select(
         "resena_id",
         F.isnotnull("label").alias("entrenamiento"),
         "probabilidad",
@@ -43,17 +41,23 @@ def review_sentiment(reviews: DataFrame, cutoff: date, features: int = 2**16) ->
     )
 
 
-def _train(examples: DataFrame) -> LogisticRegressionModel:
-    # A freshly fitted model holds on to its session, which cannot always be sent to executors.
-    path = scratch_folder(examples.sparkSession)
-    LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(examples).save(path)
-    return LogisticRegressionModel.load(path)
+def _with_probability(examples: DataFrame) -> DataFrame:
+    favourable = F.col("label") == 1
+    training = examples.where(F.isnotnull("label"))
+    praise, complaints = training.agg(F.count_if(favourable), F.count_if(~favourable)).first()
+    if not (praise and complaints):
+        return examples.withColumn("probabilidad", F.lit((praise + 1) / (praise + complaints + 2)))
+
+    weight = (praise + complaints) / 2 / F.when(favourable, praise).otherwise(complaints)
+    model = NaiveBayes(weightCol="weight").fit(training.withColumn("weight", weight))
+    return model.transform(examples).withColumn("probabilidad", vector_to_array("probability")[1])
 
 
 def _words(text: str) -> Column:
     """The words of a folded text; negated ones are marked, as 'no es nada bueno' is no praise."""
+    plain = F.regexp_replace(text, _NEGATED_CLAUSE, " ")
     negated = F.array_join(F.regexp_extract_all(text, F.lit(_NEGATED_CLAUSE), 0), " ")
-    return F.concat(
-        letter_runs(F.regexp_replace(text, _NEGATED_CLAUSE, " ")),
-        F.transform(letter_runs(negated), lambda word: F.concat(F.lit("no "), word)),
+    plain_words, negated_words = (
+        F.regexp_extract_all(part, F.lit(_WORD_OR_EMOJI), 0) for part in (plain, negated)
     )
+    return F.concat(plain_words, F.transform(negated_words, lambda w: F.concat(F.lit("no "), w)))
