@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillworks import schemas
 from tillworks.jobs import curation, gold_merge, refresh, reports
+from tillworks.lake_reports import lake_reports
 from tillworks.operators import dashboard
 from tillworks.operators.enrichment import complete_prompts
 from tillworks.operators.reconcile import reconcile_layers
@@ -16,10 +17,12 @@ from tillworks.scratch import materialize
 from tillworks.session import build_session, object_store_settings
 from tillworks.sources import bronze, layers
 from tillworks.sources.synthetic import synth_sales
+from tillworks.sources.tables import Table
 from tillworks.streaming import layers as live_layers
 from tillworks.streaming import reports as live_reports
 from tillworks.streaming.inbox import read_inbox
 from tillworks.streaming.sessions import maintain_store_sessions
+from tillworks.streaming.tickets import maintain_ticket_totals
 
 Options = argparse.Namespace
 
@@ -27,7 +30,7 @@ _SALES_STREAMS = {
     "bronze": live_layers.land_in_bronze,
     "gold": live_layers.maintain_gold,
     "hourly-sales": live_reports.maintain_hourly_sales,
-    "ticket-totals": live_reports.maintain_ticket_totals,
+    "ticket-totals": maintain_ticket_totals,
     "best-sellers": live_reports.maintain_daily_best_sellers,
     "sessions": maintain_store_sessions,
 }
@@ -74,8 +77,8 @@ def _refresh_reviews(spark: SparkSession, options: Options) -> int:
 
 def _merge(spark: SparkSession, options: Options) -> None:
     """Land a delivery and merge it into Gold, instead of rebuilding Gold."""
-    merged = gold_merge.land_and_merge(_delivery(spark, options), options.root, options.delivery)
-    merged.groupBy("accion").count().orderBy("accion").show()
+    _land(spark, options)
+    gold_merge.catch_up_gold(spark, options.root).groupBy("accion").count().orderBy("accion").show()
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
@@ -85,7 +88,8 @@ def _backfill(spark: SparkSession, options: Options) -> None:
         reports.build_daily_report(sales, options.root)
     else:
         arrivals = bronze.scan_glob(spark, options.arrivals)
-        print(f"{len(reports.backfill_daily_report(sales, arrivals, options.root))} dates rewritten")
+        dates = reports.backfill_daily_report(sales, arrivals, options.root)
+        print(f"{len(dates)} dates rewritten")
 
 
 def _validate(spark: SparkSession, options: Options) -> None:
@@ -124,9 +128,22 @@ def _dashboard(spark: SparkSession, options: Options) -> None:
 def _sql(spark: SparkSession, options: Options) -> None:
     """Run Spark SQL over the views v_bronze_ventas, ventas_raw and v_gold_reporte."""
     layers.layer_views(spark, options.root)
+    layers.define_strptime(spark)
     _present(spark.sql(options.statement), options)
 
 
+def _report(spark: SparkSession, options: Options) -> None:
+    """Run one of the standard reports over the layers of a lake."""
+    _present(lake_reports()[options.report](spark, options.root), options)
+
+
+def _folders(spark: SparkSession, options: Options) -> None:
+    """List the folders that hold a table's current files, or those that it no longer needs."""
+    table = Table(options.location, schemas.schema()).open(spark, options.root)
+    for folder in table.unused_folders() if options.unused else table.data_folders():
+        print(folder)
+
+
 def _stream(spark: SparkSession, options: Options) -> None:
     """Keep one table current from the sales files that arrive in an inbox."""
     start = _SALES_STREAMS[options.table]
@@ -150,8 +167,8 @@ def _stream_reviews(spark: SparkSession, options: Options) -> None:
 
 def _synth(spark: SparkSession, options: Options) -> None:
     """Write a batch of random ticket lines for trying out or load-testing a lake."""
-    as_of = options.as_of or refresh.current_time()
-    sales = synth_sales(spark, options.tickets, seed=options.seed, as_of=as_of, lote_id=options.seed)
+    seed, as_of = options.seed, options.as_of or refresh.current_time()
+    sales = synth_sales(spark, options.tickets, seed=seed, as_of=as_of, lote_id=seed)
     sales.write.parquet(options.folder)
 
 
@@ -183,7 +200,8 @@ _ARGUMENTS = {
     "root": {"help": "the lake: a local path or a URI such as s3a://bucket/prefix"},
     "sales": {"help": "Parquet file, folder or pattern with the ticket lines"},
     "catalog": {"help": "Parquet file or folder with the product list"},
-    "delivery": {"help": "a name for the delivery, so that a repeat does not count it twice"},
+    "location": {"help": "a table's place in the lake, such as gold/store_report"},
+    "report": {"choices": lake_reports(), "metavar": "report", "help": "one of: %(choices)s"},
     "statement": {"help": "the SQL text"},
     "table": {"choices": _SALES_STREAMS},
     "inbox": {"help": "the folder in which sales files arrive"},
@@ -195,10 +213,11 @@ _ARGUMENTS = {
     "--batch": {"type": int, "help": "the lote_id to give to files that have no such column"},
     "--no-reviews": {"action": "store_true", "help": "make no model calls"},
     "--arrivals": {"help": "Parquet files of newly landed lines, whose dates are to be rewritten"},
+    "--unused": {"action": "store_true", "help": "list the folders that may be cleared away"},
     "--store": {"help": "the store to show by category"},
-    "--every": {"help": "keep running at this interval, as in '5 minutes' (default: catch up once)"},
+    "--every": {"help": "keep running at an interval like '5 minutes' (default: catch up once)"},
     "--tickets": {"type": int, "default": 2000, "help": "receipts to make (default: %(default)s)"},
-    "--seed": {"type": int, "default": 0, "help": "also the batch's lote_id (default: %(default)s)"},
+    "--seed": {"type": int, "default": 0, "help": "also used as lote_id (default: %(default)s)"},
     "--as-of": {"help": "the latest sale time, as 'yyyy-MM-dd HH:mm:ss' (default: now)"},
     "--rows": {"type": int, "default": 50, "help": "rows to print (default: %(default)s)"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of printing"},
@@ -208,7 +227,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], int | None], list[s
     "refresh": (_refresh, ["root", "sales", "--delivery", "--batch", "--no-reviews"]),
     "land": (_land, ["root", "sales", "--delivery", "--batch"]),
     "correct": (_correct, ["root", "sales", "--batch"]),
-    "merge": (_merge, ["root", "sales", "delivery", "--batch"]),
+    "merge": (_merge, ["root", "sales", "--delivery", "--batch"]),
     "refresh-gold": (_refresh_gold, ["root"]),
     "refresh-reviews": (_refresh_reviews, ["root"]),
     "backfill": (_backfill, ["root", "--arrivals"]),
@@ -216,6 +235,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], int | None], list[s
     "compact": (_compact, ["root"]),
     "reconcile": (_reconcile, ["root", "--rows", "--output"]),
     "dashboard": (_dashboard, ["root", "--store", "--rows"]),
+    "report": (_report, ["root", "report", "--rows", "--output"]),
+    "folders": (_folders, ["root", "location", "--unused"]),
     "sql": (_sql, ["root", "statement", "--rows", "--output"]),
     "stream": (_stream, ["root", "inbox", "table", "--every"]),
     "stream-alerts": (_stream_alerts, ["root", "inbox", "catalog", "--every"]),

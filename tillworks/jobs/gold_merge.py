@@ -1,51 +1,70 @@
 """Keeping Gold current from new deliveries alone, without reading earlier lines again.
 
-Revenue adds up, but distinct ticket counts do not. So each delivery also stores the tickets that
-were new to their store and category. Gold's manifest lists these folders by delivery name, which
-makes the report, its ticket index and the record of merged deliveries change in one step.
+Revenue adds up, but distinct ticket counts do not. So each merge also stores its tickets per store
+and category in an index. Gold is published together with the list of the index's folders and the
+names of the deliveries merged so far, so all three change in one step or not at all.
 """
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import sum_or_zero
 from tillworks.functions.money import revenue_cents, to_cents, to_euros
-from tillworks.operators.joins import as_lookup, join_null_safe, stack
-from tillworks.schemas import GOLD, GOLD_KEY, LONG, STRING, schema
+from tillworks.operators.joins import as_lookup, join_null_safe
+from tillworks.schemas import BOOLEAN, GOLD, GOLD_KEY, LONG, STRING, schema
 from tillworks.scratch import materialize
+from tillworks.sources import bronze
 from tillworks.sources.layers import GOLD_REPORT
 from tillworks.sources.tables import Snapshot
 
-_TICKET_INDEX = schema(tienda_id=STRING, categoria=STRING, ticket_id=LONG)
+_TICKET = schema(ticket_id=LONG, tienda_id=STRING, categoria=STRING)
+_INDEX = schema(_TICKET, cents=LONG, is_new=BOOLEAN)
 
 
-def merge_into_gold(sales: DataFrame, root: str, delivery: str) -> DataFrame:
-    """Add a delivery to Gold, once, and return Gold with the `accion` taken on each row.
+def seed_gold(
+    sales: DataFrame, root: str, deliveries: Sequence[str] = (), corrections: int = 0
+) -> DataFrame:
+    """Replace Gold by the report of `sales`, stored with the index that later merges need.
 
-    The first call, with all history, creates the report. Whatever fails, Gold stays as it was.
+    `deliveries` and `corrections` say which state of Bronze the lines stand for.
     """
-    before = GOLD_REPORT.open(sales.sparkSession, root)
-    index_folders = before.notes.get("ticket_index", {})
-    if before.exists and not index_folders:
-        raise ValueError("this Gold report has no ticket index; call seed_gold with all sales first")
-    if delivery in index_folders:
-        return before.read().withColumn("accion", F.lit("unchanged"))
-
-    additions, folder = _additions(sales, before, list(index_folders.values()))
-    after = before.replace(
-        add_up_gold(before.read().unionByName(additions)),
-        notes={"ticket_index": index_folders | {delivery: folder}},
-    )
-    return _with_actions(after.read(), before.read(), additions)
+    gold = GOLD_REPORT.open(sales.sparkSession, root)
+    report, folder = _additions(sales, gold, [])
+    notes = {"ticket_index": [folder], "deliveries": list(deliveries), "corrections": corrections}
+    return gold.replace(report, notes=notes).read()
 
 
-def seed_gold(sales: DataFrame, root: str, delivery: str = "history") -> None:
-    """Replace Gold by the report of `sales`, stored with the index that later merges need."""
+def merge_into_gold(sales: DataFrame, root: str, delivery: str) -> DataFrame:
+    """Add a delivery to a seeded Gold, once, and return Gold with each row's `accion`."""
     gold = GOLD_REPORT.open(sales.sparkSession, root)
-    report, folder = _additions(sales, gold, [])
-    gold.replace(report, notes={"ticket_index": {delivery: folder}})
+    if "ticket_index" not in gold.notes:
+        raise ValueError("Gold has no ticket index; call seed_gold with all earlier sales first")
+    if delivery in gold.notes["deliveries"]:
+        return _unchanged(gold)
+    return _merge(sales, gold, [delivery])
+
+
+def catch_up_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Merge whatever has landed in Bronze since the last merge, and return Gold with `accion`.
+
+    Gold is seeded from all of Bronze instead if it has no index, or if batches were corrected in
+    the meantime: a merge can add lines but not take them away.
+    """
+    gold = GOLD_REPORT.open(spark, root)
+    holdings = bronze.Holdings.of(spark, root)
+    corrections = holdings.corrections.version
+    if not holdings.deliveries and not corrections:
+        return _unchanged(gold)
+    if gold.notes.get("corrections") != corrections:
+        seeded = seed_gold(holdings.lines(), root, holdings.deliveries, corrections)
+        return seeded.withColumn("accion", F.lit("inserted"))
+    pending = sorted(set(holdings.deliveries) - set(gold.notes["deliveries"]))
+    if not pending:
+        return _unchanged(gold)
+    return _merge(bronze.scan_deliveries(spark, root, pending), gold, pending)
 
 
 def add_up_gold(parts: DataFrame) -> DataFrame:
@@ -56,26 +75,47 @@ def add_up_gold(parts: DataFrame) -> DataFrame:
     )
 
 
+def _unchanged(gold: Snapshot) -> DataFrame:
+    return gold.read().withColumn("accion", F.lit("unchanged"))
+
+
+def _merge(sales: DataFrame, gold: Snapshot, deliveries: list[str]) -> DataFrame:
+    additions, folder = _additions(sales, gold, gold.notes["ticket_index"])
+    notes = gold.notes | {
+        "ticket_index": [*gold.notes["ticket_index"], folder],
+        "deliveries": [*gold.notes["deliveries"], *deliveries],
+    }
+    merged = gold.replace(add_up_gold(gold.read().unionByName(additions)), notes=notes)
+    return _with_actions(merged.read(), gold.read(), additions)
+
+
 def _additions(sales: DataFrame, gold: Snapshot, index: list[str]) -> tuple[DataFrame, str]:
-    """What `sales` add to Gold, and the folder in which their new tickets are now indexed."""
-    key = _TICKET_INDEX.names
-    tickets = materialize(sales.groupBy(*key).agg(revenue_cents().alias("cents")))
-    unseen = tickets.select(*key)
+    """What `sales` add to Gold, and the folder in which their tickets are now indexed."""
+    key = _TICKET.names
+    tickets = sales.groupBy(*key).agg(revenue_cents().alias("cents"), F.lit(True).alias("is_new"))
     if index:
+        tickets = materialize(tickets)
         # A small delivery is broadcast against the index, which is then scanned but not shuffled.
-        seen = join_null_safe(_read_index(gold, index), as_lookup(unseen), key, "left_semi")
-        unseen = join_null_safe(unseen, seen, key, "left_anti")
+        known = _read_index(gold, index).where("is_new").select(*key, F.lit(True).alias("seen"))
+        seen = join_null_safe(known, as_lookup(tickets.select(*key)), key, "left_semi")
+        tickets = join_null_safe(tickets, seen, key, "left").withColumn("is_new", F.isnull("seen"))
     folder = f"_tickets/{uuid.uuid4().hex}"
-    unseen.write.parquet(f"{gold.path}/{folder}")
-
-    revenue = tickets.select(*GOLD_KEY, to_euros("cents").alias("ingresos_totales"))
-    new_tickets = _read_index(gold, [folder]).select(*GOLD_KEY, F.lit(1).alias("total_tickets"))
-    return materialize(add_up_gold(stack(revenue, new_tickets))), folder
+    tickets.select(*_INDEX.names).write.parquet(f"{gold.path}/{folder}")
+
+    additions = (
+        _read_index(gold, [folder])
+        .groupBy(*GOLD_KEY)
+        .agg(
+            to_euros(F.sum("cents")).alias("ingresos_totales"),
+            F.count_if("is_new").alias("total_tickets"),
+        )
+    )
+    return additions, folder
 
 
 def _read_index(gold: Snapshot, folders: list[str]) -> DataFrame:
     paths = [f"{gold.path}/{folder}" for folder in folders]
-    return gold.spark.read.schema(_TICKET_INDEX).parquet(*paths)
+    return gold.spark.read.schema(_INDEX).parquet(*paths)
 
 
 def _with_actions(merged: DataFrame, earlier: DataFrame, additions: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def current_time() -> str:
 
 
 def refresh_gold(spark: SparkSession, root: str) -> Outcome:
-    """Rebuild Gold from all of Bronze. Without Bronze files, or on an error, Gold stays as it is."""
+    """Rebuild Gold from all of Bronze. Without Bronze files, or on an error, it is left alone."""
     sales = scan_bronze(spark, root)
     # Counting Parquet rows reads no column data.
     lines = sales.count()

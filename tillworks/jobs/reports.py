@@ -3,12 +3,13 @@
 import operator
 from datetime import date
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillworks.functions.clock import dated, readable_date
+from tillworks.functions.clock import dated
 from tillworks.operators.estimates import ticket_sketches
 from tillworks.operators.reviews import product_sales_and_reviews
 from tillworks.operators.sales import daily_store_report
@@ -39,25 +40,27 @@ TICKET_SKETCHES = Table(
     "gold/ticket_sketches", schema(tienda_id=STRING, semana=DATE, sketch=BINARY)
 )
 
-# Up to this many dates are spelt out as conditions that Parquet can skip row groups by.
-_MAX_PUSHED_DATES = 64
+# The dates to rewrite are covered by at most this many ranges, which Parquet skips row groups by.
+_PUSHED_RANGES = 4
 
 
-def build_daily_report(sales: DataFrame, root: str) -> None:
-    """Replace the whole daily report."""
-    DAILY_REPORT.open(sales.sparkSession, root).replace(_by_date(daily_store_report(sales)))
+def build_daily_report(sales: DataFrame, root: str) -> DataFrame:
+    """Replace the whole daily report and return it as read back."""
+    return DAILY_REPORT.replace(_by_date(daily_store_report(sales)), root)
 
 
 def backfill_daily_report(all_sales: DataFrame, arrivals: DataFrame, root: str) -> list[date]:
-    """Recompute the dates on which `arrivals` were sold, and return those dates.
+    """Recompute the dates on which `arrivals` were sold, or all if there is no report; return them.
 
     `all_sales` includes the arrivals. The files of other dates are neither read nor written, and
     since whole dates are recomputed, repeating a backfill changes nothing.
     """
+    stored = DAILY_REPORT.open(all_sales.sparkSession, root)
+    if not stored.exists:
+        return DAILY_REPORT.partitions_of(build_daily_report(all_sales, root))
     dates = DAILY_REPORT.partitions_of(dated(arrivals))
     if dates:
-        report = daily_store_report(all_sales.where(_sold_on(dates)))
-        DAILY_REPORT.open(all_sales.sparkSession, root).replace(_by_date(report), dates)
+        stored.replace(_by_date(daily_store_report(all_sales.where(_sold_on(dates)))), dates)
     return dates
 
 
@@ -77,9 +80,17 @@ def publish_ticket_sketches(sales: DataFrame, root: str) -> DataFrame:
 
 
 def _sold_on(dates: list[date]) -> Column:
-    if len(dates) > _MAX_PUSHED_DATES:
-        return readable_date("timestamp").isin(dates)
-    return reduce(operator.or_, (F.col("timestamp").startswith(day.isoformat()) for day in dates))
+    """Whether a line's time text, if it is readable, lies on one of the dates."""
+    gaps = sorted(pairwise(sorted(dates)), key=lambda gap: gap[1] - gap[0], reverse=True)
+    skipped = sorted(gaps[: _PUSHED_RANGES - 1])
+    firsts = [min(dates), *(after for _, after in skipped)]
+    lasts = [*(before for before, _ in skipped), max(dates)]
+    ranges = (
+        F.col("timestamp").between(f"{first} 00:00:00", f"{last} 23:59:59")
+        for first, last in zip(firsts, lasts, strict=True)
+    )
+    date_text = F.substring_index("timestamp", " ", 1)
+    return reduce(operator.or_, ranges) & date_text.isin([str(day) for day in dates])
 
 
 def _by_date(report: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 import math
 from datetime import date
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.clock import dated
 from tillworks.functions.columns import whole_quotient
-from tillworks.functions.vectors import dot
 from tillworks.operators.joins import as_lookup
 from tillworks.operators.ordering import running_totals, top_per_group
 from tillworks.scratch import materialize
@@ -23,18 +24,16 @@ def recommend_store_products(
     cutoff: date,
     k: int = 10,
     rank: int = 8,
-    shelf_size: int = 4096,
+    tile: int = 2048,
 ) -> DataFrame:
     """For each store, the `k` most promising products that only others sold before `cutoff`."""
     sold = materialize(
-        dated(sales.where(F.isnotnull("tienda_id")))
-        .where(F.col("fecha") < cutoff)
+        dated(sales.where(F.isnotnull("tienda_id") & (F.col("timestamp") < cutoff.isoformat())))
         .groupBy("tienda_id", "producto")
         .count()
-        .join(catalog, "producto", "left_semi")
+        .join(as_lookup(catalog.select("producto")), "producto", "left_semi")
     )
-    pairs = sold.count()
-    if not pairs:
+    if sold.isEmpty():
         return sold.select("tienda_id", F.lit(1).alias("puesto"), "producto")
 
     stores, products = _numbered(sold, "tienda_id", "user"), _numbered(sold, "producto", "item")
@@ -43,13 +42,12 @@ def recommend_store_products(
         .join(products, "producto")
         .select("user", "item", F.log1p("count").alias("rating"))
     )
-    blocks = max(4, math.ceil(pairs / _RATINGS_PER_ALS_BLOCK))
-    factorisation = ALS(implicitPrefs=True, rank=rank, maxIter=6, regParam=0.01, seed=0)
-    model = factorisation.setNumBlocks(blocks).fit(ratings)
+    blocks = max(4, math.ceil(ratings.count() / _RATINGS_PER_ALS_BLOCK))
+    model = ALS(implicitPrefs=True, rank=rank, maxIter=6, seed=0).setNumBlocks(blocks).fit(ratings)
 
-    shortlists = _shortlists(model, ratings, k, shelf_size)
+    shortlists = _shortlists(model, ratings, k, tile)
     return (
-        top_per_group(shortlists, ["user"], [F.desc("score"), F.desc("item")], k)
+        top_per_group(shortlists, ["user"], [F.desc("score"), "item"], k)
         .join(stores, "user")
         .join(products, "item")
         .select("tienda_id", "puesto", "producto")
@@ -62,32 +60,46 @@ def _numbered(sold: DataFrame, name: str, code: str) -> DataFrame:
     return as_lookup(materialize(names.select(name, F.col("preceding").cast("int").alias(code))))
 
 
-def _shortlists(model: ALSModel, ratings: DataFrame, k: int, shelf_size: int) -> DataFrame:
-    """Each user's `k` best unsold items of every shelf, a run of `shelf_size` item codes.
+def _shortlists(model: ALSModel, ratings: DataFrame, k: int, tile: int) -> DataFrame:
+    """Each user's `k` best unsold items within every block of `tile` item codes.
 
-    A shelf is scored inside one row, so all products compete but only the winners become rows.
+    A block of users meets a block of items in one matrix product, and only the winners become rows.
     """
-    shelf = whole_quotient("item", shelf_size).alias("shelf")
-    shelves = materialize(
-        model.itemFactors.toDF("item", "factors")
-        .groupBy(shelf)
-        .agg(F.collect_list(F.struct("item", "factors")).alias("stock"))
-    )
-    own = ratings.groupBy("user", shelf).agg(F.collect_list("item").alias("own"))
-    scores = F.transform(
-        F.filter("stock", lambda product: ~F.array_contains("own", product["item"])),
-        lambda product: F.struct(
-            dot("tastes", product["factors"], model.rank).alias("score"),
-            product["item"].alias("item"),
-        ),
+
+    def best_of_tile(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        items = items.sort_values("item")
+        scores = np.stack(users["features"]).astype(float) @ np.stack(items["features"]).T
+        for row, own in zip(scores, users["own"], strict=True):
+            row[own % tile] = -np.inf
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        winners = pd.DataFrame(
+            {
+                "user": users["user"].to_numpy().repeat(best.shape[1]),
+                "item": items["item"].to_numpy()[best.ravel()],
+                "score": np.take_along_axis(scores, best, axis=1).ravel(),
+            }
+        )
+        return winners[np.isfinite(winners["score"])]
+
+    user_block, item_block = whole_quotient("user", tile), whole_quotient("item", tile)
+    last_user_block, last_item_block = ratings.agg(F.max(user_block), F.max(item_block)).first()
+    first_block = F.lit(0).cast("long")
+    own = ratings.groupBy("user", item_block.alias("item_block")).agg(
+        F.collect_list("item").alias("own")
     )
-    tasks = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        model.userFactors.toDF("user", "tastes")
-        .withColumn("shelf", F.explode(F.sequence(F.lit(0), F.lit(shelves.count() - 1))))
-        .repartition(tasks, "user", "shelf")
-        .join(own, ["user", "shelf"], "left")
+    users = (
+        model.userFactors.withColumnRenamed("id", "user")
+        .withColumn("user_block", user_block)
+        .withColumn("item_block", F.explode(F.sequence(first_block, F.lit(last_item_block))))
+        .join(own, ["user", "item_block"], "left")
         .withColumn("own", F.coalesce("own", F.array()))
-        .join(as_lookup(shelves), "shelf")
-        .select("user", F.inline(F.slice(F.sort_array(scores, asc=False), 1, k)))
     )
+    items = (
+        model.itemFactors.withColumnRenamed("id", "item")
+        .withColumn("item_block", item_block)
+        .withColumn("user_block", F.explode(F.sequence(first_block, F.lit(last_user_block))))
+    )
+    tiles = users.groupBy("user_block", "item_block").cogroup(
+        items.groupBy("user_block", "item_block")
+    )
+    return tiles.applyInPandas(best_of_tile, "user int, item int, score double")

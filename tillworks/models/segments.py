@@ -51,28 +51,30 @@ def peer_stores(sales: DataFrame, catalog: DataFrame, k: int = 3) -> DataFrame:
 
 def store_segments(sales: DataFrame, catalog: DataFrame, k: int = 4) -> DataFrame:
     """Cluster the stores into `k` segments by what they sell."""
-    return segment(store_mixes(sales, catalog), k)
+    return segment(store_mixes(sales, catalog), k, tolerance=1e-6)
 
 
 def basket_segments(sales: DataFrame, catalog: DataFrame, k: int = 6) -> DataFrame:
     """Cluster all receipts into `k` kinds of shopping trip."""
-    return segment(category_mixes(ticket_lines(sales), catalog, TICKET_KEY), k)
+    return segment(category_mixes(ticket_lines(sales), catalog, TICKET_KEY), k, tolerance=1e-3)
 
 
-def segment(mixes: DataFrame, k: int, starts: int = 3) -> DataFrame:
+def segment(mixes: DataFrame, k: int, tolerance: float, starts: int = 3) -> DataFrame:
     """Replace `mix` by its k-means cluster, `segmento`, from the best of several starts.
 
-    Equal mixes, of which short receipts have very many, are trained on once, with a weight.
+    A start ends when no centre moves by more than `tolerance`. Equal mixes, of which short receipts
+    have very many, are trained on once, with a weight.
     """
     features = array_to_vector("mix").alias("features")
     distinct = materialize(mixes.groupBy("mix").count().select(features, "count"))
-    if distinct.isEmpty():
+    if distinct.count() < 2:
         return mixes.drop("mix").withColumn("segmento", F.lit(0))
 
     @inheritable_thread_target(mixes.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        means = KMeans(k=k, seed=seed, initSteps=4, maxIter=100, tol=1e-3, weightCol="count")
-        return means.setPredictionCol("segmento").fit(distinct)
+        # Where there are only k mixes, every seeding step finds at least one more of them.
+        means = KMeans(k=k, seed=seed, initSteps=k - 1, maxIter=100, tol=tolerance)
+        return means.setWeightCol("count").setPredictionCol("segmento").fit(distinct)
 
     with ThreadPoolExecutor(starts) as pool:
         best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)

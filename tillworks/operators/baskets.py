@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import as_lookup, stack
-from tillworks.operators.tickets import ticket_lines
+from tillworks.operators.tickets import by_ticket, ticket_lines
 from tillworks.schemas import TICKET_KEY
 from tillworks.scratch import materialize
 
@@ -48,7 +48,7 @@ def encode_baskets(
 
     # One pass gives the number of receipts and the keys of the long ones: all others become null.
     is_long = F.col("count") > max_lines
-    receipts = lines.groupBy(*TICKET_KEY).count()
+    receipts = by_ticket(lines).count()
     census = materialize(
         receipts.groupBy(*(F.when(is_long, F.col(key)).alias(key) for key in TICKET_KEY))
         .count()
@@ -72,7 +72,7 @@ def encode_baskets(
         members = coded.join(long_receipts, list(TICKET_KEY)).select("basket", "item")
         oversized = materialize(members.distinct())
         coded = coded.join(long_receipts, list(TICKET_KEY), "left_anti")
-    ordinary = coded.groupBy(*TICKET_KEY).agg(F.sort_array(F.collect_set("item")).alias("items"))
+    ordinary = by_ticket(coded).agg(F.sort_array(F.collect_set("item")).alias("items"))
     ordinary = materialize(ordinary.select("items"))
     return Baskets(count, min_shared, max_lines, products, ordinary, oversized)
 

@@ -1,4 +1,4 @@
-"""Audits of the batches in which ticket lines were uploaded."""
+"""The batches in which ticket lines were uploaded: totals, corrections and audits."""
 
 from collections.abc import Sequence
 
@@ -22,6 +22,16 @@ def batch_totals(sales: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def batch_ids(sales: DataFrame) -> DataFrame:
+    """A lookup of the batches that some lines came in."""
+    return as_lookup(materialize(sales.select("lote_id").distinct()))
+
+
+def upsert_batches(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """`deliveries` plus the stored lines of every batch that was not delivered again."""
+    return deliveries.unionByName(stored.join(batch_ids(deliveries), "lote_id", "left_anti"))
+
+
 def checksum(columns: Sequence[str], seed: int = 0) -> Column:
     """An aggregate that is equal for groups holding the same rows equally often, in any order."""
     # The hash skips nulls, so which columns are null has to be hashed as well.
@@ -32,7 +42,7 @@ def checksum(columns: Sequence[str], seed: int = 0) -> Column:
 def batch_arrival_audit(sales: DataFrame, uploads: DataFrame, late_hours: int = 24) -> DataFrame:
     """Every logged or landed batch: its state, and its unreadable, late and future lines."""
     shared_names = uploads.groupBy("clave").count().where(F.col("count") > 1)
-    logged = uploads.join(shared_names, "clave", "left")
+    logged = uploads.join(as_lookup(materialize(shared_names)), "clave", "left")
     state = (
         F.when(F.isnull("clave"), "sin_registro")
         .when(~F.col("clave").endswith(".parquet"), "no_parquet")
@@ -79,9 +89,8 @@ def duplicate_batches(sales: DataFrame) -> DataFrame:
         groups = batches.groupBy("lineas", "checksum").agg(
             F.min("lote_id").alias("lote_original"), F.count("*").alias("members")
         )
-        suspects = materialize(
-            batches.join(groups.where(F.col("members") > 1), ["lineas", "checksum"])
-        )
+        groups = as_lookup(materialize(groups.where(F.col("members") > 1)))
+        suspects = materialize(batches.join(groups, ["lineas", "checksum"]))
         if _members_are_equal(sales, suspects):
             copies = suspects.where(F.col("lote_id") > F.col("lote_original"))
             return copies.select("lote_id", "lote_original", "lineas", "ingresos")

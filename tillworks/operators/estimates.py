@@ -62,7 +62,9 @@ def approx_ticket_quantiles(
     )
 
 
-def approx_best_sellers(sales: DataFrame, share: float = 0.0025, error: float = 0.0005) -> DataFrame:
+def approx_best_sellers(
+    sales: DataFrame, share: float = 0.0025, error: float = 0.0005
+) -> DataFrame:
     """The products estimated to hold at least `share` of all lines, from frequent-item summaries.
 
     Every estimate is within `error` times the number of lines of the truth, in any row order.

@@ -67,8 +67,9 @@ def _place(
             "id", "vector", (F.array_position("gaps", F.array_min("gaps")) - 1).alias("cell")
         )
     )
+    blocks = F.ceil(F.count("*") / block_size).alias("blocks")
     # One row per pivot at most.
-    cells = F.broadcast(located.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks")))
+    cells = F.broadcast(located.groupBy("cell").agg(blocks))
     block = F.pmod(F.xxhash64("id", "cell"), "blocks").alias("block")
     return located.join(cells, "cell").select("id", "vector", "cell", block), cells
 

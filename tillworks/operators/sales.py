@@ -34,12 +34,6 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, batches)
 
 
-def upsert_batches(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """`deliveries` plus the stored lines of every batch that was not delivered again."""
-    resent = deliveries.select("lote_id").distinct()
-    return deliveries.unionByName(stored.join(resent, "lote_id", "left_anti"))
-
-
 def gold_measures() -> list[Column]:
     """Revenue, 0 without amounts, and distinct ticket ids, with a missing id counted as one."""
     return [

@@ -1,6 +1,6 @@
 """Whole receipts, assembled from the lines that share a store, a ticket id and a time text."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillworks.functions.clock import dated
@@ -16,17 +16,19 @@ def ticket_lines(sales: DataFrame) -> DataFrame:
     return sales.dropna(subset=TICKET_KEY)
 
 
+def by_ticket(lines: DataFrame) -> GroupedData:
+    """Lines grouped by receipt."""
+    # An aggregation that spills sorts by the first 8 bytes of its key, which all store ids share.
+    return lines.groupBy("ticket_id", "timestamp", "tienda_id")
+
+
 def ticket_totals(sales: DataFrame, *more: Column) -> DataFrame:
     """`lineas`, `unidades`, `cents` and any further aggregates per receipt."""
-    return (
-        ticket_lines(sales)
-        .groupBy(*TICKET_KEY)
-        .agg(
-            F.count("*").alias("lineas"),
-            sum_or_zero("cantidad").alias("unidades"),
-            revenue_cents().alias("cents"),
-            *more,
-        )
+    return by_ticket(ticket_lines(sales)).agg(
+        F.count("*").alias("lineas"),
+        sum_or_zero("cantidad").alias("unidades"),
+        revenue_cents().alias("cents"),
+        *more,
     )
 
 

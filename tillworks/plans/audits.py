@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import batches, quality, reconcile, tickets
-from tillworks.operators.sales import gold_store_report, upsert_batches
+from tillworks.operators.sales import gold_store_report
 from tillworks.plans import sql
 from tillworks.schemas import SALES, STRING
 from tillworks.sources import inputs
@@ -154,7 +154,7 @@ ORDER BY diferencia DESC NULLS LAST, tienda_id, guardado_en_gold
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold report of the landed lines against Bronze once the waiting batches are upserted."""
     history = inputs.sales(spark, data_dir)
-    present = upsert_batches(history, inputs.incoming_sales(spark, data_dir))
+    present = batches.upsert_batches(history, inputs.incoming_sales(spark, data_dir))
     return reconcile.reconcile_layers(present, gold_store_report(history))
 
 

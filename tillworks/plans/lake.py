@@ -197,7 +197,9 @@ def replace_resent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         flagged = lines.select("lote_id").distinct().withColumn(flag, F.lit(True))
         batches = batches.join(flagged, "lote_id", "left")
     action = (
-        F.when(F.isnull("delivered"), "kept").when(F.isnull("stored"), "added").otherwise("replaced")
+        F.when(F.isnull("delivered"), "kept")
+        .when(F.isnull("stored"), "added")
+        .otherwise("replaced")
     )
     return batches.select("lote_id", "lineas", "ingresos", action.alias("accion"))
 
@@ -256,7 +258,7 @@ def backfill_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     reports.build_daily_report(history, root)
     rewritten = reports.backfill_daily_report(union_batches(history, arrivals), arrivals, root)
     report = reports.DAILY_REPORT.read(spark, root)
-    return report.withColumn("reescrito", F.col("fecha").isin(rewritten))
+    return report.withColumn("reescrito", F.col("fecha").cast("string").isin(*map(str, rewritten)))
 
 
 DAILY_REPORT_SQL = f"""

@@ -38,7 +38,9 @@ def line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 LINE_TOTALS_SQL = "SELECT *, precio_unitario * cantidad AS venta_total FROM bronze_ventas"
 
 
-def category_lines(spark: SparkSession, data_dir: str, category: str = sales.FRESH_FOOD) -> DataFrame:
+def category_lines(
+    spark: SparkSession, data_dir: str, category: str = sales.FRESH_FOOD
+) -> DataFrame:
     """One category's ticket lines with their totals."""
     return sales.line_totals(sales.category_lines(inputs.sales(spark, data_dir), category))
 
@@ -48,7 +50,8 @@ CATEGORY_LINES_SQL = f"{LINE_TOTALS_SQL} WHERE categoria = '{sales.FRESH_FOOD}'"
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed and the waiting lines as one table, repeats included."""
-    return sales.union_batches(inputs.sales(spark, data_dir), inputs.incoming_sales(spark, data_dir))
+    landed, waiting = inputs.sales(spark, data_dir), inputs.incoming_sales(spark, data_dir)
+    return sales.union_batches(landed, waiting)
 
 
 ALL_LINES_SQL = f"SELECT * FROM {sql.ALL_SALES}"

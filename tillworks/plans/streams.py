@@ -1,6 +1,7 @@
 """The streaming jobs, fed with the raw tables in instalments and restarted between them."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,9 +13,11 @@ from tillworks.sources import inputs
 from tillworks.sources.bronze import scan_bronze
 from tillworks.sources.layers import GOLD_REPORT
 from tillworks.sources.tables import Table
-from tillworks.streaming import layers, reports, sessions
+from tillworks.streaming import layers, reports, sessions, tickets
 from tillworks.streaming.replay import Feed, replay
 
+SalesJob = Callable[[DataFrame, str], StreamingQuery]
+
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land history from an inbox, stop, land the waiting lines, and total Bronze per batch."""
@@ -45,7 +48,8 @@ FROM {sql.DATED_SALES} GROUP BY tienda_id, hora
 
 def stream_ticket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of receipts whose lines can arrive days apart."""
-    return _replay_sales(spark, data_dir, reports.maintain_ticket_totals, reports.TICKET_TOTALS)
+    root = _replayed_lake(spark, data_dir, tickets.maintain_ticket_totals)
+    return tickets.read_ticket_totals(spark, root)
 
 
 TICKET_TOTALS_SQL = f"""
@@ -116,7 +120,8 @@ def stream_sales_and_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark)
     sales = Feed(inputs.sales(spark, data_dir), "lote_id")
     reviews = Feed(inputs.reviews(spark, data_dir), "resena_id")
-    replay(lambda: reports.maintain_product_days(sales.stream, reviews.stream, root), sales, reviews)
+    start = partial(reports.maintain_product_days, sales.stream, reviews.stream, root)
+    replay(start, sales, reviews)
     return reports.PRODUCT_DAYS.read(spark, root).drop("semana")
 
 
@@ -134,15 +139,15 @@ WHERE producto IS NOT NULL
 """
 
 
-def _replay_sales(
-    spark: SparkSession,
-    data_dir: str,
-    job: Callable[[DataFrame, str], StreamingQuery],
-    table: Table,
-) -> DataFrame:
-    """Stream the landed lines through a job and read back its table, less the partition column."""
+def _replayed_lake(spark: SparkSession, data_dir: str, job: SalesJob) -> str:
+    """The root of a new lake into which a job has streamed the landed lines."""
     root = scratch_folder(spark)
     feed = Feed(inputs.sales(spark, data_dir), "lote_id")
     replay(lambda: job(feed.stream, root), feed)
-    rows = table.read(spark, root)
+    return root
+
+
+def _replay_sales(spark: SparkSession, data_dir: str, job: SalesJob, table: Table) -> DataFrame:
+    """Stream the landed lines through a job and read back its table, less the partition column."""
+    rows = table.read(spark, _replayed_lake(spark, data_dir, job))
     return rows.drop(table.partition_by) if table.partition_by else rows

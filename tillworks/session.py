@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     # Ticket lines compress to about seven bytes each, so Spark's default split is 18M rows.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
+    # Write to a few partition folders side by side instead of sorting the rows by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -9,10 +9,13 @@
 
 import re
 import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.operators.batches import batch_ids
 from tillworks.schemas import SALES, STRING, require_schema, schema
 from tillworks.sources.storage import Manifest, Storage
 from tillworks.sources.tables import ROWS_PER_FILE, no_rows
@@ -28,7 +31,35 @@ def bronze_folder(root: str) -> str:
 
 def scan_bronze(spark: SparkSession, root: str) -> DataFrame:
     """The lines of every `.parquet` file in Bronze, at any depth; none if Bronze is missing."""
-    return _scan_with_files(spark, root, _corrections(spark, root)).drop("file")
+    return _current_lines(spark, _landed(spark, root), _corrections(spark, root)).drop("file")
+
+
+def scan_deliveries(spark: SparkSession, root: str, deliveries: Sequence[str]) -> DataFrame:
+    """The lines of some deliveries as they landed, whether or not they were corrected since."""
+    return _scan(spark, [f"{bronze_folder(root)}/{name}" for name in deliveries]).drop("file")
+
+
+@dataclass(frozen=True)
+class Holdings:
+    """What Bronze held at one moment, for jobs that go on from there next time."""
+
+    spark: SparkSession
+    root: str
+    deliveries: list[str]
+    corrections: Manifest
+
+    @classmethod
+    def of(cls, spark: SparkSession, root: str) -> "Holdings":
+        """The present holdings. Every entry of the Bronze folder counts as one delivery."""
+        corrections = _corrections(spark, root)
+        entries = [name for path in _landed(spark, root) for name in Storage(spark).names(path)]
+        deliveries = [name for name in entries if not name.startswith((".", "_"))]
+        return cls(spark, root, deliveries, corrections)
+
+    def lines(self) -> DataFrame:
+        """All lines of these holdings, and none that have landed since."""
+        paths = [f"{bronze_folder(self.root)}/{name}" for name in self.deliveries]
+        return _current_lines(self.spark, paths, self.corrections).drop("file")
 
 
 def scan_glob(spark: SparkSession, pattern: str) -> DataFrame:
@@ -69,10 +100,10 @@ def replace_batches(deliveries: DataFrame, root: str) -> None:
     deliveries = require_schema(deliveries, SALES)
     spark = deliveries.sparkSession
     corrections = _corrections(spark, root)
-    stored = _scan_with_files(spark, root, corrections)
-    resent = deliveries.select("lote_id").distinct()
+    stored = _current_lines(spark, _landed(spark, root), corrections)
+    resent = batch_ids(deliveries)
 
-    holders = stored.select("file", "lote_id").distinct().join(resent, "lote_id")
+    holders = stored.join(resent, "lote_id", "left_semi")
     # File names only: a part of the listing that the scan itself already holds.
     files = [name for (name,) in holders.select("file").distinct().collect()]
     bystanders = stored.where(F.col("file").isin(files)).join(resent, "lote_id", "left_anti")
@@ -91,19 +122,27 @@ def _corrections(spark: SparkSession, root: str) -> Manifest:
     return Manifest.latest(Storage(spark), f"{root}/bronze/correcciones")
 
 
-def _scan_with_files(spark: SparkSession, root: str, corrections: Manifest) -> DataFrame:
-    """The current lines, each with the `file` that holds it, named relative to the layer."""
-    paths = [f"{corrections.table_path}/{name}" for name in corrections.content.get("folders", [])]
-    if corrections.storage.exists(bronze_folder(root)):
-        paths.append(bronze_folder(root))
+def _landed(spark: SparkSession, root: str) -> list[str]:
+    folder = bronze_folder(root)
+    return [folder] if Storage(spark).exists(folder) else []
+
+
+def _current_lines(spark: SparkSession, landed: list[str], corrections: Manifest) -> DataFrame:
+    """The lines of the landed paths and of the corrections, less those of retired files."""
+    rewritten = corrections.content.get("folders", [])
+    lines = _scan(spark, landed + [f"{corrections.table_path}/{name}" for name in rewritten])
+    retired = corrections.content.get("retired")
+    return lines.where(~F.col("file").isin(retired)) if retired else lines
+
+
+def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines under some paths, each with its `file`, named relative to the layer."""
     if not paths:
         return no_rows(spark, schema(SALES, file=STRING))
     lines = spark.read.schema(SALES).parquet(
         *paths, recursiveFileLookup=True, pathGlobFilter="*.parquet"
     )
-    lines = lines.withColumn("file", F.substring_index("_metadata.file_path", "/bronze/", -1))
-    retired = corrections.content.get("retired")
-    return lines.where(~F.col("file").isin(retired)) if retired else lines
+    return lines.withColumn("file", F.substring_index("_metadata.file_path", "/bronze/", -1))
 
 
 def _write_new_folder(lines: DataFrame, parent: str) -> str:

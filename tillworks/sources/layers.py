@@ -13,6 +13,9 @@ log = logging.getLogger(__name__)
 GOLD_REPORT = Table("gold/store_report", schemas.GOLD)
 REVIEWS = Table("bronze/reviews", schemas.REVIEWS)
 
+# The C library's time directives and the Spark patterns that mean the same.
+_TIME_DIRECTIVES = {"%Y": "yyyy", "%m": "MM", "%d": "dd", "%H": "HH", "%M": "mm", "%S": "ss"}
+
 
 def scan_gold(spark: SparkSession, root: str) -> DataFrame | None:
     """The published Gold report, or None if there is none yet."""
@@ -49,3 +52,16 @@ def layer_views(spark: SparkSession, root: str) -> None:
     bronze.createOrReplaceTempView("v_bronze_ventas")
     bronze.createOrReplaceTempView("ventas_raw")
     gold_or_empty(spark, root).createOrReplaceTempView("v_gold_reporte")
+
+
+def define_strptime(spark: SparkSession) -> None:
+    """Give ad-hoc SQL a `strptime(text, '%Y-%m-%d ...')`, which is null for unreadable times."""
+    pattern = "layout"
+    for directive, letters in _TIME_DIRECTIVES.items():
+        pattern = f"replace({pattern}, '{directive}', '{letters}')"
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION strptime(text STRING, layout STRING)
+            RETURNS TIMESTAMP_NTZ
+            RETURN if(try_to_timestamp(text, {pattern}) IS NULL, NULL,
+                      to_timestamp_ntz(text, {pattern}))"""
+    )

@@ -27,7 +27,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place under the lake root, its columns, and its date or integer partition."""
+    """A table's place under the lake root, its columns, and the one that names its folders."""
 
     location: str
     schema: StructType
@@ -104,6 +104,10 @@ class Snapshot:
         manifest = self.manifest.publish_next({"folders": kept | written, "notes": notes or {}})
         return Snapshot(self.spark, self.table, manifest)
 
+    def data_folders(self) -> list[str]:
+        """The folders that hold this version's Parquet files, for other tools to read."""
+        return sorted(f"{self.path}/{folder}" for folder in self._folders.values())
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier or failed writes that this version no longer needs."""
         if not self.exists:

@@ -1,6 +1,6 @@
 """Live reports. Each is a table of totals that can be combined with those of the next increment.
 
-The tables are partitioned by the week of the sale: receipts trail by days, so an increment
+Most tables are partitioned by the week of the sale: receipts trail by days, so an increment
 rewrites the last two or three weeks, and any older week only if a line for it turns up.
 """
 
@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.functions.clock import dated, readable_date, week_start
+from tillworks.functions.clock import dated, week_start
 from tillworks.functions.columns import sum_or_zero, whole_quotient
 from tillworks.functions.money import line_cents, to_cents, to_euros
 from tillworks.operators.joins import as_lookup, stack
 from tillworks.operators.products import best_sellers
 from tillworks.operators.quality import is_invalid
-from tillworks.operators.tickets import ticket_lines
-from tillworks.schemas import CATALOG, DATE, DOUBLE, INT, LONG, PRODUCT_KEY, STRING, TICKET_KEY, schema
+from tillworks.schemas import CATALOG, DATE, DOUBLE, INT, LONG, PRODUCT_KEY, STRING, schema
 from tillworks.sources.tables import Table
 from tillworks.streaming.increments import Increment, for_each_increment
 from tillworks.streaming.state import first_sightings
@@ -25,20 +24,6 @@ HOURLY_SALES = Table(
     schema(tienda_id=STRING, hora=STRING, lineas=LONG, ingresos=DOUBLE, semana=DATE),
     "semana",
 )
-TICKET_TOTALS = Table(
-    "live/ticket_totals",
-    schema(
-        tienda_id=STRING,
-        ticket_id=LONG,
-        timestamp=STRING,
-        lineas=LONG,
-        importe=DOUBLE,
-        primer_lote=LONG,
-        ultimo_lote=LONG,
-        semana=DATE,
-    ),
-    "semana",
-)
 DAILY_PRODUCT_LINES = Table(
     "live/daily_product_lines", schema(CATALOG, fecha=DATE, total=LONG, semana=DATE), "semana"
 )
@@ -89,31 +74,6 @@ def maintain_hourly_sales(sales: DataFrame, root: str, every: str | None = None)
     return for_each_increment(rows, root, "hourly_store_sales", apply, every)
 
 
-def maintain_ticket_totals(sales: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep the totals of receipts whose lines can arrive days apart."""
-    rows = ticket_lines(sales).select(
-        *TICKET_KEY,
-        _one("lineas"),
-        _amount("importe"),
-        F.col("lote_id").alias("primer_lote"),
-        F.col("lote_id").alias("ultimo_lote"),
-    )
-
-    def combine(parts: DataFrame) -> DataFrame:
-        tickets = parts.groupBy(*TICKET_KEY).agg(
-            *_sums("lineas"),
-            _money_sum("importe"),
-            F.min("primer_lote").alias("primer_lote"),
-            F.max("ultimo_lote").alias("ultimo_lote"),
-        )
-        return tickets.withColumn("semana", week_start(readable_date("timestamp")))
-
-    def apply(parts: DataFrame, increment: Increment) -> None:
-        increment.fold_into(TICKET_TOTALS, parts, combine)
-
-    return for_each_increment(rows, root, "ticket_totals", apply, every)
-
-
 def maintain_daily_best_sellers(
     sales: DataFrame, root: str, every: str | None = None, k: int = 5
 ) -> StreamingQuery:
