@@ -44,14 +44,17 @@ ODD_TIMES = [
     "2024-02-29 23:59:59",
     "2000-01-01 00:00:00",
     "1969-12-31 23:59:59",
+    "0001-01-01 00:00:00",
+    "1582-10-10 12:00:00",
+    "9999-12-31 23:59:59",
 ]
 TEXTS = [
     None,
     "",
-    " \t \n",
-    " Malo, MALO y caro\r\n",
+    " \t\u00a0\n",
+    "\u2003Malo, MALO\u00a0y caro\r\n",
     "pésimo envase",
-    "pésimo sabor 👎",
+    "pe\u0301simo sabor 👎",
     "pesimo",
     "Muy rico",
     "uno " * 15,
@@ -75,7 +78,7 @@ BODIES = [
     reply_body(12),
     reply_body({"text": "anidado"}),
     reply_body("", usage={"prompt_tokens": 3}),
-    reply_body('  "Muy  rico" 👍\n', usage={"prompt_tokens": 50, "completion_tokens": 7}),
+    reply_body('\u00a0 "Muy  rico" 👍\n', usage={"prompt_tokens": 50, "completion_tokens": 7}),
     reply_body("12", usage={"prompt_tokens": "9", "completion_tokens": 2.0}),
     reply_body("null", usage=None),
 ]

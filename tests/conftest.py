@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import write_awkward_tables
+from tests.support import NO_BROADCASTS, session_with, write_raw_tables
 from tillworks.session import build_session
 
 
@@ -27,6 +29,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spark_without_broadcasts(spark):
+    """A session in which joins take the route that they would take on large tables."""
+    return session_with(spark, NO_BROADCASTS)
+
+
 @pytest.fixture
 def root(tmp_path) -> str:
     """The root of a lake that does not exist yet."""
@@ -43,3 +51,12 @@ def data_root() -> Path:
 def data_dir(data_root) -> str:
     """Sample tables with about 110,000 ticket lines."""
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def any_tables(request, tmp_path_factory) -> str:
+    """In turn the sample tables, small ones full of odd rows, and empty ones."""
+    if request.param == "sample":
+        return request.getfixturevalue("data_dir")
+    write = write_awkward_tables if request.param == "awkward" else write_raw_tables
+    return write(tmp_path_factory.mktemp(request.param))

@@ -8,11 +8,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillworks import schemas
+from tillworks.operators.joins import BROADCAST_LIMIT_SETTING
 
 RAW_TABLES = {
     "bronze_ventas": schemas.SALES,
@@ -22,6 +23,15 @@ RAW_TABLES = {
     "bronze_resenas": schemas.CUSTOMER_REVIEWS,
     "respuestas_modelo": schemas.MODEL_REPLIES,
 }
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A separate session, with views and settings of its own."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
 
 
 def line(**changes) -> dict:

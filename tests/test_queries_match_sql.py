@@ -8,8 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.awkward import write_awkward_tables
-from tests.support import database, write_raw_tables
-from tillworks.operators.joins import BROADCAST_LIMIT_SETTING
+from tests.support import NO_BROADCASTS, database, session_with, write_raw_tables
 from tillworks.plans import audits, dashboard, lake, products, reviews, sales, stores, streams
 
 STATEMENTS = {
@@ -128,8 +127,7 @@ def tables(request, tmp_path_factory) -> tuple[str, dict[str, str]]:
     folder = tmp_path_factory.mktemp(request.param)
     if request.param == "awkward":
         # With broadcasts off, joins take the route that they would take on large tables.
-        settings = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-        return write_awkward_tables(folder), settings
+        return write_awkward_tables(folder), NO_BROADCASTS
     if request.param == "empty":
         return write_raw_tables(folder), {}
     return request.getfixturevalue("data_dir"), {}
@@ -137,14 +135,11 @@ def tables(request, tmp_path_factory) -> tuple[str, dict[str, str]]:
 
 @pytest.fixture(scope="module")
 def results(request, spark, tables):
-    """The pending results of the selected queries. Small jobs mostly wait, so several run at once."""
+    """The selected queries' pending results. Small jobs mostly wait, so several run at once."""
     folder, settings = tables
 
     def run(query) -> pa.Table:
-        session = spark.newSession()
-        for key, value in settings.items():
-            session.conf.set(key, value)
-        return query(session, folder).toArrow()
+        return query(session_with(spark, settings), folder).toArrow()
 
     tests = [item for item in request.session.items if item.module is request.module]
     selected = dict.fromkeys(item.callspec.params["query"] for item in tests)

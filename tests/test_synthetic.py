@@ -1,0 +1,42 @@
+"""Random sales for load tests."""
+
+import pytest
+
+from tests.support import bag, physical_plan, session_with
+from tillworks.operators.tickets import ticket_lines
+from tillworks.plans import lake
+from tillworks.schemas import SALES, TICKET_KEY, require_schema
+from tillworks.sources import inputs
+from tillworks.sources.synthetic import ASSORTMENT, synth_sales
+
+AS_OF = "2024-03-31 12:00:00"
+
+
+def test_values_cover_their_ranges(spark):
+    sales = require_schema(synth_sales(spark, 5000, seed=1, as_of=AS_OF), SALES)
+    assert "Exchange" not in physical_plan(sales)
+    lines = sales.toArrow().to_pandas()
+    assert lines.ticket_id.between(10_000_000, 99_999_999).all()
+    assert lines.timestamp.between("2024-03-30 12:00:00", AS_OF).all()
+    assert lines.timestamp.str.startswith("2024-03-31 02:").any()
+    assert set(lines.tienda_id) == {f"TIENDA_{number:02d}" for number in range(1, 51)}
+    assert set(lines.precio_unitario) == {cents / 100 for cents in range(50, 2501)}
+    assert set(lines.cantidad) == set(range(1, 7))
+    assert set(lines.groupby(list(TICKET_KEY)).size()) == set(range(1, 16))
+    assert lines.groupby("categoria").producto.agg(set).to_dict() == {
+        category: set(products) for category, products in ASSORTMENT.items()
+    }
+    assert list(lines.categoria.value_counts(normalize=True)) == pytest.approx([0.2] * 5, abs=0.01)
+
+
+def test_lines_depend_on_the_seed_and_not_on_the_partitioning(spark):
+    def lines(seed: int, partitions: int):
+        session = session_with(spark, {"spark.sql.leafNodeDefaultParallelism": str(partitions)})
+        return bag(synth_sales(session, 50, seed=seed, as_of=AS_OF))
+
+    assert lines(1, 1) == lines(1, 7) != lines(2, 7)
+
+
+def test_real_traffic_keeps_its_receipts(spark, any_tables):
+    receipts = bag(ticket_lines(inputs.sales(spark, any_tables)), *TICKET_KEY)
+    assert bag(lake.synth_sales(spark, any_tables), *TICKET_KEY).keys() == receipts.keys()
