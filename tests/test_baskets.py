@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import database, frame, line, rows
 from tillworks.operators import baskets
+from tillworks.operators.affinity import association_rules
 from tillworks.plans.products import frequent_product_sets
 from tillworks.plans.sql import IN_TICKET
 
@@ -89,3 +90,24 @@ def test_sets_in_the_sample_tables(spark, data_dir):
     expected = sets_by_intersection(members, max(10, max(members)[0] / 1000))
     actual = rows(frequent_product_sets(spark, data_dir))
     assert sorted(actual) == sorted((list(held), len(held), n) for held, n in expected.items())
+
+
+def test_rules(spark):
+    members = {(row["ticket_id"], row["producto"]) for row in random_lines()}
+    members = [member for member in members if None not in member]
+    supports = Counter((product,) for _, product in members) + Counter(
+        sets_by_intersection(members, MIN_SHARED)
+    )
+    total = len({basket for basket, _ in members})
+    expected = {}
+    for held, shared in supports.items():
+        for product in held if len(held) > 1 else []:
+            premise = tuple(other for other in held if other != product)
+            if (confidence := shared / supports[premise]) >= 0.5:
+                lift = confidence * total / supports[(product,)]
+                expected[premise, product] = [shared, confidence, lift]
+
+    rules = rows(association_rules(frame(spark, random_lines()), MIN_SHARED, min_confidence=0.5))
+    assert len(rules) == len(expected) > 0
+    for premise, product, *measures in rules:
+        assert measures == pytest.approx(expected[tuple(premise), product])

@@ -9,7 +9,17 @@ import pytest
 
 from tests.awkward import write_awkward_tables
 from tests.support import NO_BROADCASTS, database, session_with, write_raw_tables
-from tillworks.plans import audits, dashboard, lake, products, reviews, sales, stores, streams
+from tillworks.plans import (
+    audits,
+    dashboard,
+    lake,
+    prices,
+    products,
+    reviews,
+    sales,
+    stores,
+    streams,
+)
 
 STATEMENTS = {
     lake.land_sales_batch: sales.ALL_LINES_SQL,
@@ -53,6 +63,7 @@ STATEMENTS = {
     audits.price_outlier_lines: audits.PRICE_OUTLIERS_SQL,
     audits.ticket_id_collisions: audits.TICKET_ID_COLLISIONS_SQL,
     audits.batch_arrival_audit: audits.BATCH_ARRIVALS_SQL,
+    audits.arrival_completeness: audits.ARRIVAL_COMPLETENESS_SQL,
     audits.duplicate_batches: audits.DUPLICATE_BATCHES_SQL,
     audits.reconcile_by_store: audits.RECONCILE_BY_STORE_SQL,
     audits.reconcile_layers: audits.RECONCILE_LAYERS_SQL,
@@ -63,10 +74,14 @@ STATEMENTS = {
     stores.weekly_store_rank_moves: stores.WEEKLY_RANK_MOVES_SQL,
     stores.store_silent_periods: stores.SILENT_PERIODS_SQL,
     stores.store_day_anomalies: stores.DAY_ANOMALIES_SQL,
+    stores.revenue_bridge: stores.REVENUE_BRIDGE_SQL,
+    stores.like_for_like_growth: stores.LIKE_FOR_LIKE_SQL,
     products.best_sellers_by_store: products.STORE_BEST_SELLERS_SQL,
     products.product_abc_classes: products.ABC_CLASSES_SQL,
-    products.product_price_history: products.PRICE_HISTORY_SQL,
-    products.price_elasticity: products.PRICE_ELASTICITY_SQL,
+    prices.product_price_history: prices.PRICE_HISTORY_SQL,
+    prices.price_elasticity: prices.PRICE_ELASTICITY_SQL,
+    prices.promotion_uplift: prices.PROMOTION_UPLIFT_SQL,
+    prices.category_price_index: prices.PRICE_INDEX_SQL,
     products.product_pair_affinity: products.PAIR_AFFINITY_SQL,
     products.product_centrality: products.CENTRALITY_SQL,
     products.product_affinity_groups: products.AFFINITY_GROUPS_SQL,
@@ -111,13 +126,24 @@ SORTED_RESULTS = {
 # Amounts of money must be equal to the last bit; only these ratios and fits get a tolerance.
 INEXACT_COLUMNS = {
     "centralidad",
+    "crecimiento",
     "cuota",
     "cuota_acumulada",
     "cuota_positiva",
+    "descuento",
     "elasticidad",
+    "incremento",
     "indice",
     "intercepto",
     "palabras_media",
+    "por_cesta",
+    "por_precio",
+    "por_tickets",
+    "tras_0d",
+    "tras_1d",
+    "tras_3d",
+    "tras_7d",
+    "unidades_esperadas",
 }
 
 

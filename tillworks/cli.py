@@ -100,6 +100,13 @@ def _validate(spark: SparkSession, options: Options) -> None:
     quarantine.groupBy("motivo").count().orderBy("motivo").show()
 
 
+def _repair(spark: SparkSession, options: Options) -> None:
+    """Write a copy of Bronze with evident faults repaired and copied batches left out."""
+    sales = bronze.scan_bronze(spark, options.root)
+    repaired = curation.publish_repaired_sales(sales, _catalog(spark, options), options.root)
+    repaired.groupBy("arreglos").count().orderBy("arreglos").show(truncate=False)
+
+
 def _compact(spark: SparkSession, options: Options) -> None:
     """Rewrite Bronze into a table with one folder per sale date."""
     curation.compact_by_day(bronze.scan_bronze(spark, options.root), options.root)
@@ -232,6 +239,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], int | None], list[s
     "refresh-reviews": (_refresh_reviews, ["root"]),
     "backfill": (_backfill, ["root", "--arrivals"]),
     "validate": (_validate, ["root", "catalog"]),
+    "repair": (_repair, ["root", "catalog"]),
     "compact": (_compact, ["root"]),
     "reconcile": (_reconcile, ["root", "--rows", "--output"]),
     "dashboard": (_dashboard, ["root", "--store", "--rows"]),

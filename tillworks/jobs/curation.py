@@ -1,17 +1,20 @@
-"""Curated copies of the raw lines: validated, laid out by day, and sampled."""
+"""Curated copies of the raw lines: validated, repaired, laid out by day, and sampled."""
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillworks.functions.clock import readable_date
 from tillworks.operators.batches import checksum
 from tillworks.operators.estimates import sample_tickets
 from tillworks.operators.quality import with_first_fault
+from tillworks.operators.repair import repair_lines, without_copied_batches
 from tillworks.schemas import DATE, SALES, STRING, schema
 from tillworks.sources.tables import Table
 
 # The clean table and the quarantine are two folders that one pass writes and one step publishes.
 VALIDATED_SALES = Table("silver/validacion", schema(SALES, motivo=STRING, tabla=STRING), "tabla")
+REPAIRED_SALES = Table("silver/ventas_reparadas", schema(SALES, arreglos=ArrayType(STRING)))
 SALES_BY_DAY = Table("silver/ventas_por_dia", schema(SALES, fecha=DATE), "fecha")
 SAMPLED_SALES = Table("silver/ventas_muestra", SALES)
 
@@ -34,6 +37,11 @@ def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
     return VALIDATED_SALES.open(spark, root).read([_QUARANTINE]).drop("tabla")
 
 
+def publish_repaired_sales(sales: DataFrame, catalog: DataFrame, root: str) -> DataFrame:
+    """Store the lines with evident faults repaired and copied batches left out; read them back."""
+    return REPAIRED_SALES.replace(repair_lines(without_copied_batches(sales), catalog), root)
+
+
 def compact_by_day(sales: DataFrame, root: str) -> DataFrame:
     """Rewrite lines into one folder per sale date and return them as read back.
 

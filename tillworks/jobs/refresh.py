@@ -9,13 +9,16 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import sum_or_zero
 from tillworks.operators.enrichment import (
     ReviewModel,
     complete_prompts,
     review_prompts,
     review_records,
 )
-from tillworks.operators.sales import gold_store_report, top_products
+from tillworks.operators.sales import gold_measures, top_products
+from tillworks.schemas import GOLD_KEY
+from tillworks.scratch import materialize
 from tillworks.sources.bronze import append_bronze, scan_bronze
 from tillworks.sources.layers import layer_views, overwrite_gold, write_reviews
 
@@ -42,11 +45,11 @@ def current_time() -> str:
 def refresh_gold(spark: SparkSession, root: str) -> Outcome:
     """Rebuild Gold from all of Bronze. Without Bronze files, or on an error, it is left alone."""
     sales = scan_bronze(spark, root)
-    # Counting Parquet rows reads no column data.
-    lines = sales.count()
+    report = materialize(sales.groupBy(*GOLD_KEY).agg(*gold_measures(), F.count("*").alias("read")))
+    (lines,) = report.agg(sum_or_zero("read")).first()
     if not lines and not sales.inputFiles():
         return Outcome("gold", "skipped", "Bronze holds no Parquet file")
-    overwrite_gold(gold_store_report(sales), root)
+    overwrite_gold(report.drop("read"), root)
     return Outcome("gold", "done", f"{lines} lines read")
 
 

@@ -8,6 +8,8 @@ from tillworks.operators import (
     affinity,
     batches,
     dashboard,
+    growth,
+    prices,
     products,
     quality,
     reconcile,
@@ -45,12 +47,16 @@ _OF_BRONZE = (
     stores.weekly_store_rank_moves,
     stores.store_silent_periods,
     stores.store_day_anomalies,
+    growth.revenue_bridge,
+    growth.like_for_like_growth,
     products.best_sellers_by_store,
     products.product_abc_classes,
-    products.product_price_history,
-    products.price_elasticity,
+    prices.product_price_history,
+    prices.price_elasticity,
+    prices.promotion_uplift,
     affinity.product_pair_affinity,
     affinity.frequent_product_sets,
+    affinity.association_rules,
     affinity.product_centrality,
     affinity.product_affinity_groups,
 )

@@ -1,12 +1,15 @@
 """The themes of customer reviews, found by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
+import unicodedata
+
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.text import letter_runs, lower_composed
+from tillworks.functions.text import fold, letter_runs
 from tillworks.operators.reviews import distinct_reviews
 from tillworks.schemas import DOUBLE, INT, LONG, PRODUCT_KEY, STRING, schema
 from tillworks.scratch import materialize
@@ -22,6 +25,12 @@ TOPIC_WEIGHTS = schema(
     peso=DOUBLE,
 )
 
+# Spanish linking verbs, which Spark's stop words lack and which say nothing about a theme.
+_LINKING_VERBS = (
+    "parece parecen pareció parecido queda quedan quedó quedado resulta resultan resultó "
+    "sale salen salió salido sido siendo sigue siguen"
+).split()
+
 _VOCABULARY_SIZE = 50_000
 # Online training sees this share of the reviews per step, and at least this many of them.
 _STEP_SHARE = 0.05
@@ -33,7 +42,8 @@ def review_topics(
 ) -> DataFrame:
     """The mean weight, `peso`, of every theme per product and per category, as told by `nivel`.
 
-    `terminos` lists a theme's most typical words. Reviews with only stop words are left out.
+    `terminos` lists a theme's most typical words, without accents. Reviews with only stop words
+    are left out.
     """
     documents = materialize(_documents(reviews))
     total = documents.count()
@@ -41,17 +51,14 @@ def review_topics(
         return no_rows(reviews.sparkSession, TOPIC_WEIGHTS)
 
     counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE)
-    counter = counter.fit(documents)
+    # A word counts once per review, or a few very long texts would set the themes.
+    counter = counter.setBinary(True).fit(documents)
     counted = counter.transform(documents)
     step_share = min(1.0, max(_STEP_SHARE, _STEP_REVIEWS / total))
     model = LDA(k=topics, maxIter=steps, subsamplingRate=step_share, learningOffset=1.0, seed=seed)
     model = model.fit(counted)
 
-    vocabulary = counter.vocabulary
-    labels = [
-        ", ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in model.describeTopics(terms).orderBy("topic").collect()
-    ]
+    labels = _labels(model, counter.vocabulary, terms)
     weighted = model.transform(counted).select(
         *PRODUCT_KEY, vector_to_array("topicDistribution").alias("weights")
     )
@@ -67,14 +74,26 @@ def review_topics(
     )
 
 
+def _labels(model: LDAModel, vocabulary: list[str], terms: int) -> list[str]:
+    """For each theme, the words that are both common in it and rarer in the others."""
+    weights = model.topicsMatrix().toArray()
+    chances = weights / weights.sum(axis=0)
+    typical = chances * np.log(chances / chances.mean(axis=1, keepdims=True))
+    leading = np.argsort(-typical, axis=0)[:terms].T
+    return [", ".join(vocabulary[index] for index in theme) for theme in leading]
+
+
 def _documents(reviews: DataFrame) -> DataFrame:
-    stop_words = StopWordsRemover.loadDefaultStopWords("spanish")
+    stop_words = [
+        unicodedata.normalize("NFD", word).encode("ascii", "ignore").decode()
+        for word in StopWordsRemover.loadDefaultStopWords("spanish") + _LINKING_VERBS
+    ]
     remover = StopWordsRemover(
         inputCol="all_words", outputCol="words", stopWords=stop_words, caseSensitive=True
     )
     texts = (
         distinct_reviews(reviews.dropna(subset="review_cliente"), *PRODUCT_KEY, "review_cliente")
-        .withColumn("text", lower_composed("review_cliente"))
+        .withColumn("text", fold("review_cliente"))
         .withColumn("all_words", letter_runs("text"))
     )
     return remover.transform(texts).where(F.size("words") > 0).select(*PRODUCT_KEY, "words")

@@ -34,14 +34,31 @@ def product_pair_affinity(sales: DataFrame, min_shared: int = 5) -> DataFrame:
 
 def frequent_product_sets(sales: DataFrame, min_shared: int = 10, one_in: int = 1000) -> DataFrame:
     """The product sets that are in at least `min_shared` baskets and in one of every `one_in`."""
+    sets = _named_sets(encode_baskets(sales, min_shared, one_in))
+    return sets.select("productos", F.size("productos").alias("tamano"), "tickets")
+
+
+def association_rules(
+    sales: DataFrame, min_shared: int = 10, one_in: int = 1000, min_confidence: float = 0.2
+) -> DataFrame:
+    """Rules that a basket with all products in `si` tends to hold `entonces` too.
+
+    There is one for each member of each frequent set, if it holds in at least `min_confidence` of
+    the baskets with `si`. `lift` compares that with the share of all baskets that hold `entonces`.
+    """
     baskets = encode_baskets(sales, min_shared, one_in)
+    sets = materialize(_named_sets(baskets))
+    singles = materialize(item_support(baskets).select("producto", "support"))
+    premises = sets.union(singles.select(F.array("producto"), "support")).toDF("si", "premise")
+    lift = F.col("confianza") * float(baskets.count) / F.col("support")
     return (
-        frequent_itemsets(baskets)
-        .withColumn("item", F.explode("items"))
-        .join(as_lookup(baskets.products), "item")
-        .groupBy("items", "tickets")
-        .agg(F.sort_array(F.collect_list("producto")).alias("productos"))
-        .select("productos", F.size("items").alias("tamano"), "tickets")
+        sets.withColumn("entonces", F.explode("productos"))
+        .withColumn("si", F.array_except("productos", F.array("entonces")))
+        .join(as_lookup(premises), "si")
+        .withColumn("confianza", F.col("tickets") / F.col("premise"))
+        .where(F.col("confianza") >= min_confidence)
+        .join(as_lookup(singles.withColumnRenamed("producto", "entonces")), "entonces")
+        .select("si", "entonces", "tickets", "confianza", lift.alias("lift"))
     )
 
 
@@ -80,6 +97,18 @@ def product_affinity_groups(
     return named.select("producto", "grupo", "tamano")
 
 
+def _named_sets(baskets: Baskets) -> DataFrame:
+    """The frequent sets as sorted `productos`, with their `tickets`."""
+    return (
+        frequent_itemsets(baskets)
+        .withColumn("item", F.explode("items"))
+        .join(as_lookup(baskets.products), "item")
+        .groupBy("items", "tickets")
+        .agg(F.sort_array(F.collect_list("producto")).alias("productos"))
+        .select("productos", "tickets")
+    )
+
+
 def _described_pairs(baskets: Baskets) -> DataFrame:
     """The frequent pairs, with each item's `producto` and `support` in `about_a` and `about_b`."""
     about = item_support(baskets).select("item", F.struct("producto", "support").alias("about"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.clock import readable_time
+from tillworks.functions.clock import dated, readable_time
 from tillworks.functions.money import revenue_cents, to_euros
 from tillworks.operators.joins import as_lookup
 from tillworks.schemas import SALES
@@ -78,6 +78,23 @@ def _punctuality(sales: DataFrame, uploads: DataFrame, late_hours: int) -> DataF
     )
 
 
+def arrival_completeness(
+    sales: DataFrame, uploads: DataFrame, waits: Sequence[int] = (0, 1, 3, 7)
+) -> DataFrame:
+    """Per sale date, the share of its lines that had arrived so many days after it ended.
+
+    It tells how long a daily figure keeps changing. Lines of unlogged batches are left out.
+    """
+    delay = F.datediff(F.col("recibido_en").cast("date"), "fecha")
+    shares = [(F.count_if(delay <= days) / F.count("*")).alias(f"tras_{days}d") for days in waits]
+    return (
+        dated(sales)
+        .join(as_lookup(uploads.select("lote_id", "recibido_en")), "lote_id")
+        .groupBy("fecha")
+        .agg(F.count("*").alias("lineas"), *shares, F.max(delay).alias("demora_max"))
+    )
+
+
 def duplicate_batches(sales: DataFrame) -> DataFrame:
     """The batches that repeat an earlier one line for line, with the revenue that they double.
 

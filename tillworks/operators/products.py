@@ -1,13 +1,11 @@
-"""What sells, and at which prices."""
+"""Which products matter most to each store."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.clock import dated
-from tillworks.functions.money import revenue_cents, to_cents, to_euros, widened
+from tillworks.functions.money import revenue_cents, to_euros, widened
 from tillworks.operators.ordering import highest_first, running_totals, top_per_group
 from tillworks.schemas import PRODUCT_KEY
-from tillworks.scratch import materialize
 
 
 def best_sellers(line_counts: DataFrame, within: str, k: int = 5) -> DataFrame:
@@ -41,67 +39,3 @@ def product_abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int =
         ((F.col("preceding") + F.col("cents")) / F.col("group_total")).alias("cuota_acumulada"),
         abc_class.alias("clase"),
     )
-
-
-def product_price_history(sales: DataFrame) -> DataFrame:
-    """The periods in which a product's usual price, that of most of a day's lines, stood still."""
-    price_counts = (
-        _priced_lines(sales)
-        .groupBy("producto", "fecha", to_cents("precio_unitario").alias("cents"))
-        .count()
-    )
-    usual = F.max_by("cents", F.struct("count", -F.col("cents")))
-    days = price_counts.groupBy("producto", "fecha").agg(usual.alias("cents"))
-
-    # A product's window holds one row per calendar day at most.
-    by_day = Window.partitionBy("producto").orderBy("fecha")
-    changed = F.col("cents") != F.col("previous")
-    return (
-        days.withColumn("previous", F.lag("cents").over(by_day))
-        .withColumn("period", F.count_if(changed).over(by_day))
-        .groupBy("producto", "period")
-        .agg(
-            F.min("fecha").alias("desde"),
-            F.max("fecha").alias("hasta"),
-            F.count("*").alias("dias"),
-            to_euros(F.min("cents")).alias("precio"),
-            to_euros(F.min(F.when(changed, F.col("previous")))).alias("precio_anterior"),
-        )
-        .drop("period")
-    )
-
-
-def price_elasticity(sales: DataFrame, min_days: int = 14, min_range_percent: int = 5) -> DataFrame:
-    """Per product, the least-squares line of log daily unit share on log daily price.
-
-    Products with fewer than `min_days` selling dates, or whose price barely moved, get no fit.
-    """
-    days = materialize(
-        _priced_lines(sales.where(F.col("cantidad") > 0))
-        .groupBy("producto", "fecha")
-        .agg(revenue_cents().alias("cents"), F.sum("cantidad").alias("units"))
-    )
-    day_units = days.groupBy("fecha").agg(F.sum("units").alias("day_units"))
-    price = F.col("cents") / F.col("units")
-    log_price, log_share = F.log(to_euros(price)), F.log(F.col("units") / F.col("day_units"))
-    fits = (
-        # One row per calendar date, so the size of this broadcast does not depend on the sales.
-        days.join(F.broadcast(day_units), "fecha")
-        .groupBy("producto")
-        .agg(
-            F.count("*").alias("dias"),
-            F.regr_slope(log_share, log_price).alias("elasticidad"),
-            F.regr_intercept(log_share, log_price).alias("intercepto"),
-            F.min_by(F.struct("cents", "units"), price).alias("low"),
-            F.max_by(F.struct("cents", "units"), price).alias("high"),
-        )
-    )
-    # Prices are fractions; cross-multiplying compares them exactly.
-    high = widened("high.cents") * F.col("low.units")
-    low = widened("low.cents") * F.col("high.units")
-    usable = (F.col("dias") >= min_days) & (high * 100 >= low * (100 + min_range_percent))
-    return fits.where(usable).drop("low", "high")
-
-
-def _priced_lines(sales: DataFrame) -> DataFrame:
-    return dated(sales.where(F.isnotnull("producto") & (F.col("precio_unitario") > 0)))

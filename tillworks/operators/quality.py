@@ -20,6 +20,11 @@ def is_invalid() -> Column:
     return (F.col("precio_unitario") <= 0) | (F.col("cantidad") <= 0)
 
 
+def is_store_id(text: Column) -> Column:
+    """Whether a text is exactly `TIENDA_` and two or more digits."""
+    return text.rlike(_STORE_ID)
+
+
 def bronze_row_count(sales: DataFrame) -> DataFrame:
     """The number of lines over all history."""
     return sales.agg(F.count("*").alias("total_filas_bronze"))
@@ -46,7 +51,7 @@ def with_first_fault(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add `motivo`, the first rule that a line breaks, or null. A null breaks its rule."""
     rules = {
         "ticket": F.isnotnull("ticket_id"),
-        "tienda": F.col("tienda_id").rlike(_STORE_ID),
+        "tienda": is_store_id(F.col("tienda_id")),
         "fecha": readable_time("timestamp").isNotNull(),
         "articulo": F.col("categoria") == F.col("categoria_catalogo"),
         "precio": F.col("precio_unitario") > 0,

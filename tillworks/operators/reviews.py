@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.clock import SECONDS_PER_DAY, dated, to_seconds
-from tillworks.functions.columns import sum_or_zero
+from tillworks.functions.columns import ColumnOrName, sum_or_zero
 from tillworks.functions.money import line_cents, to_euros
 from tillworks.functions.text import has_words, letter_runs, lower_composed, strip_space, word_count
 from tillworks.operators.enrichment import MODEL_SOURCE, WORD_LIMIT
@@ -13,21 +13,30 @@ from tillworks.operators.ordering import first_per_group, top_per_group
 from tillworks.schemas import PRODUCT_KEY, REVIEWS
 from tillworks.scratch import materialize
 
+# More deliveries than a review normally has; only speed depends on it.
+_USUAL_COPIES = 10
 
-def distinct_reviews(reviews: DataFrame, *columns) -> DataFrame:
+
+def distinct_reviews(reviews: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Each review once, with `resena_id` and only the given columns. Redeliveries are copies."""
     return reviews.select("resena_id", *columns).distinct()
 
 
 def latest_reviews(reviews: DataFrame, k: int = 10) -> DataFrame:
-    """The feed of the `k` latest reviews that say anything."""
-    shown = dated(reviews.where(has_words("review_cliente")), "fecha_review")
-    return (
-        distinct_reviews(shown, "fecha_review", "producto", "review_cliente", "es_positivo")
-        .orderBy(F.desc("fecha_review"), F.desc("resena_id"))
-        .limit(k)
-        .withColumn("review_cliente", strip_space("review_cliente"))
+    """The feed of the `k` latest reviews that say anything.
+
+    The newest rows are found without a shuffle. All rows are deduplicated only if copies leave
+    fewer than `k` different reviews among those.
+    """
+    shown = dated(reviews.where(has_words("review_cliente")), "fecha_review").select(
+        "resena_id", "fecha_review", "producto", "review_cliente", "es_positivo"
     )
+    newest_first = [F.desc("fecha_review"), F.desc("resena_id")]
+    newest = materialize(shown.orderBy(*newest_first).limit(k * _USUAL_COPIES).distinct())
+    if newest.count() < k:
+        newest = shown.distinct()
+    feed = newest.orderBy(*newest_first).limit(k)
+    return feed.withColumn("review_cliente", strip_space("review_cliente"))
 
 
 def current_reviews(reviews: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Lines are first summed per store and day, so a window over one store holds at mo
 calendar day, however many lines the store has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.clock import dated, week_start
@@ -26,7 +26,7 @@ def daily_store_trend(sales: DataFrame) -> DataFrame:
     """Daily revenue per store with its seven-day total, running total and value a week before."""
     by_day = Window.partitionBy("tienda_id").orderBy("day")
 
-    def revenue_between(first_day: int, last_day: int):
+    def revenue_between(first_day: int, last_day: int) -> Column:
         return to_euros(F.sum("cents").over(by_day.rangeBetween(first_day, last_day)))
 
     return (

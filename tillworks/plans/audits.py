@@ -116,6 +116,23 @@ GROUP BY lote_id, clave, namesakes
 """
 
 
+def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each day's sales were at its end, and one, three and seven days later."""
+    sales, uploads = inputs.sales(spark, data_dir), inputs.uploads(spark, data_dir)
+    return batches.arrival_completeness(sales, uploads)
+
+
+ARRIVAL_COMPLETENESS_SQL = f"""
+SELECT fecha, count(*) AS lineas,
+       avg((recibido_en < fecha + 1)::INT) AS tras_0d,
+       avg((recibido_en < fecha + 2)::INT) AS tras_1d,
+       avg((recibido_en < fecha + 4)::INT) AS tras_3d,
+       avg((recibido_en < fecha + 8)::INT) AS tras_7d,
+       (max(recibido_en)::DATE - fecha)::INT AS demora_max
+FROM {sql.DATED_SALES} JOIN lotes USING (lote_id) GROUP BY fecha
+"""
+
+
 def duplicate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches that were uploaded again under another id, and the revenue that they double."""
     return batches.duplicate_batches(inputs.sales(spark, data_dir))

@@ -11,6 +11,7 @@ from tillworks.plans import (
     estimates,
     lake,
     learning,
+    prices,
     products,
     reviews,
     sales,
@@ -20,7 +21,19 @@ from tillworks.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (lake, sales, dashboard, audits, stores, products, reviews, streams, estimates, learning)
+_MODULES = (
+    lake,
+    sales,
+    dashboard,
+    audits,
+    stores,
+    products,
+    prices,
+    reviews,
+    streams,
+    estimates,
+    learning,
+)
 
 
 def ready_made_queries() -> dict[str, Query]:

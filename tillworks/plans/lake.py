@@ -233,6 +233,12 @@ FROM bronze_ventas v LEFT JOIN catalogo c ON v.producto = c.producto AND v.categ
 """
 
 
+def repair_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the lines with spellings, categories and time layouts put right, each batch once."""
+    sales, catalog = inputs.sales(spark, data_dir), inputs.catalog(spark, data_dir)
+    return curation.publish_repaired_sales(sales, catalog, scratch_folder(spark))
+
+
 def compact_bronze_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite Bronze into one folder per sale date, and total each date as read back."""
     root = lake_with_history(spark, data_dir)

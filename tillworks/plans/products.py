@@ -1,4 +1,4 @@
-"""What sells, at which prices, and together with what."""
+"""What sells, under which names, and together with what."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,49 +53,6 @@ FROM (
 """
 
 
-def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's periods of an unchanged usual price."""
-    return products.product_price_history(inputs.sales(spark, data_dir))
-
-
-PRICE_HISTORY_SQL = f"""
-WITH days AS (
-    SELECT producto, fecha, precio_unitario AS precio FROM {sql.DATED_SALES}
-    WHERE producto IS NOT NULL AND precio_unitario > 0 GROUP BY producto, fecha, precio
-    QUALIFY row_number() OVER (PARTITION BY producto, fecha ORDER BY count(*) DESC, precio) = 1
-),
-numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY producto ORDER BY fecha)
-              - row_number() OVER (PARTITION BY producto, precio ORDER BY fecha) AS run
-    FROM days
-)
-SELECT producto, min(fecha) AS desde, max(fecha) AS hasta, count(*) AS dias, precio,
-       lag(precio) OVER (PARTITION BY producto ORDER BY min(fecha)) AS precio_anterior
-FROM numbered GROUP BY producto, precio, run
-"""
-
-
-def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each product's share of the day's units responds to its price."""
-    return products.price_elasticity(inputs.sales(spark, data_dir))
-
-
-PRICE_ELASTICITY_SQL = f"""
-WITH days AS (
-    SELECT producto, (sum({sql.AMOUNT}) * 100)::HUGEINT AS cents, sum(cantidad) AS units,
-           cents / units / 100 AS price,
-           units / sum(sum(cantidad)) OVER (PARTITION BY fecha) AS share
-    FROM {sql.DATED_SALES} WHERE producto IS NOT NULL AND precio_unitario > 0 AND cantidad > 0
-    GROUP BY producto, fecha
-)
-SELECT producto, count(*) AS dias, regr_slope(ln(share), ln(price)) AS elasticidad,
-       regr_intercept(ln(share), ln(price)) AS intercepto
-FROM days GROUP BY producto
-HAVING dias >= 14 AND 100 * arg_max(cents, (price, units)) * arg_min(units, (price, units))
-                   >= 105 * arg_min(cents, (price, units)) * arg_max(units, (price, units))
-"""
-
-
 def match_unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Misspelt product names mapped to the catalogue."""
     sales, catalog = inputs.sales(spark, data_dir), inputs.catalog(spark, data_dir)
@@ -121,6 +78,11 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.frequent_product_sets(inputs.sales(spark, data_dir))
 
 
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which product to suggest at the till, given what is in the basket."""
+    return affinity.association_rules(inputs.sales(spark, data_dir))
+
+
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is in the network of joint purchases."""
     return affinity.product_centrality(inputs.sales(spark, data_dir))

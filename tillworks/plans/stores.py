@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs.reports import publish_receipts
-from tillworks.operators import stores, tickets
+from tillworks.operators import growth, stores, tickets
 from tillworks.plans import sql
 from tillworks.scratch import scratch_folder
 from tillworks.sources import inputs
@@ -126,3 +126,44 @@ WINDOW alike AS (PARTITION BY tienda_id, isodow(fecha))
 QUALIFY count(*) OVER alike >= 6 AND mad(cents) OVER alike > 0
     AND abs(cents - median(cents) OVER alike) > 5 * mad(cents) OVER alike
 """
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's weekly change in revenue, split into traffic, basket size and price."""
+    return growth.revenue_bridge(inputs.sales(spark, data_dir))
+
+
+REVENUE_BRIDGE_SQL = f"""
+WITH weeks AS (
+    SELECT tienda_id, date_trunc('week', fecha)::DATE AS semana, {sql.REVENUE} AS amount,
+           count(DISTINCT (ticket_id, timestamp)) AS tickets,
+           sum(cantidad) / tickets AS basket, amount / sum(cantidad) AS price
+    FROM {sql.DATED_SALES} WHERE {sql.IN_TICKET} GROUP BY tienda_id, semana HAVING sum(cantidad) > 0
+)
+SELECT w.tienda_id, w.semana, w.amount::DOUBLE AS ingresos, (w.amount - e.amount)::DOUBLE AS cambio,
+       (w.tickets - e.tickets) * e.basket * e.price AS por_tickets,
+       w.tickets * (w.basket - e.basket) * e.price AS por_cesta,
+       w.tickets * w.basket * (w.price - e.price) AS por_precio
+FROM weeks w JOIN weeks e ON w.tienda_id = e.tienda_id AND e.semana = w.semana - 7
+"""
+
+
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain's weekly growth without the effect of openings, closures and lost days."""
+    return growth.like_for_like_growth(inputs.sales(spark, data_dir))
+
+
+LIKE_FOR_LIKE_SQL = f"""
+WITH weeks AS (
+    SELECT tienda_id, date_trunc('week', fecha)::DATE AS semana, sum(amount) AS amount,
+           list(isodow(fecha) ORDER BY fecha) AS weekdays
+    FROM {_STORE_DAYS} GROUP BY ALL
+)
+SELECT w.semana, count(*) AS tiendas, sum(w.amount)::DOUBLE AS ingresos,
+       count(e.amount) AS tiendas_comparables,
+       (sum(w.amount) FILTER (e.amount IS NOT NULL))::DOUBLE AS ingresos_comparables,
+       CASE WHEN sum(e.amount) > 0 THEN ingresos_comparables / sum(e.amount) - 1 END AS crecimiento
+FROM weeks w LEFT JOIN weeks e
+  ON w.tienda_id = e.tienda_id AND e.semana = w.semana - 7 AND w.weekdays = e.weekdays
+GROUP BY w.semana
+"""
