@@ -74,6 +74,7 @@ def test_ad_hoc_sql_can_parse_sale_times(spark, run, root, delivery, tmp_path):
 
 def test_curation_commands(spark, run, root, raw, delivery):
     assert "skipped" in run("refresh-reviews", root)
+    assert run("fill-reviews", root) == "0 products have a review\n"
     run("land", root, delivery)
     assert "fecha" in run("validate", root, f"{raw}/catalogo.parquet")
     run("backfill", root)

@@ -6,8 +6,8 @@ import unicodedata
 import pytest
 
 from tests.support import bag, frame, line
-from tillworks.operators.matching import match_unknown_products
-from tillworks.schemas import CATALOG
+from tillworks.operators.matching import candidate_pairs, match_unknown_products
+from tillworks.schemas import CATALOG, STRING, schema
 
 
 def folded(name: str) -> str:
@@ -39,18 +39,28 @@ def matched(spark, sold: set[str], listed: set[str], **options):
     return match_unknown_products(sales, catalog, **options)
 
 
-@pytest.mark.parametrize("limit", [1, 2, 3])
-def test_names_over_a_tiny_alphabet(spark, limit):
+@pytest.mark.parametrize(("limit", "block_size"), [(1, 500), (2, 500), (3, 500), (2, 0)])
+def test_names_over_a_tiny_alphabet(spark, limit, block_size):
     chance = random.Random(limit)
 
     def names(count: int) -> set[str]:
         return {"".join(chance.choices("abÁ 🍷", k=chance.randrange(11))) for _ in range(count)}
 
     sold, listed = names(500), names(80)
-    actual = matched(spark, sold, listed, max_distance=limit)
+    actual = matched(spark, sold, listed, max_distance=limit, block_size=block_size)
     assert bag(actual) == bag(compare_all(sold, listed, limit))
 
 
+def test_names_that_share_a_brand_are_not_all_paired(spark):
+    chance = random.Random(0)
+    names = [f"marca {''.join(chance.choices('abcdefghij', k=12))}" for _ in range(1000)]
+    sold = frame(spark, [(name[:-1],) for name in names], schema(sold=STRING))
+    listed = frame(spark, [(name,) for name in names], schema(listed=STRING))
+    pairs = bag(candidate_pairs(sold, listed, max_distance=2, block_size=100), "sold", "listed")
+    assert pairs.keys() >= {(name[:-1], name) for name in names}
+    assert pairs.total() < 10 * len(names)
+
+
 def test_long_names_are_compared_whole(spark):
     stem = "Vino de la casa " * 80
     result = matched(spark, {f"{stem}tnto", f"{stem}rosado"}, {f"{stem}tinto"})

@@ -7,9 +7,10 @@ import uuid
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, frame, line, reply_body, rows
-from tillworks.jobs.reviews import STORE_REVIEWS, review_store_best_sellers
+from tillworks.jobs.reviews import STORE_REVIEWS, fill_missing_reviews, review_store_best_sellers
 from tillworks.operators.enrichment import complete_prompts
 from tillworks.schemas import STRING, schema
 from tillworks.sources import chat
@@ -120,3 +121,21 @@ def test_stores_share_one_call_per_best_seller(spark, root):
     }
     stored = dict(rows(STORE_REVIEWS.read(spark, root), "tienda_id", "review_cliente"))
     assert stored["TIENDA_01"] == stored["TIENDA_02"] == stored["TIENDA_02"].strip()
+
+
+def test_a_restarted_review_run_repeats_no_stored_call(spark, root):
+    products = [f"producto {number:02d}" for number in range(30)]
+    sales = frame(spark, [line(producto=product) for product in products])
+    asked = []
+
+    def model(prompts, budget=float("inf")):
+        if len(asked) >= budget:
+            raise RuntimeError("out of credit")
+        asked.extend(product for (product,) in rows(prompts, "producto"))
+        return prompts.withColumns({"completion": F.lit("Muy rico"), "error": F.lit(None)})
+
+    with pytest.raises(RuntimeError, match="out of credit"):
+        fill_missing_reviews(sales, root, partial(model, budget=1), calls_per_save=10)
+    assert 0 < len(asked) < len(products)
+    assert fill_missing_reviews(sales, root, model, calls_per_save=10).count() == len(products)
+    assert sorted(asked) == products

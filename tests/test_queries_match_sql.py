@@ -91,6 +91,7 @@ STATEMENTS = {
     reviews.review_records: reviews.REVIEW_RECORDS_SQL,
     reviews.write_reviews: reviews.LATEST_MODEL_REVIEWS_SQL,
     reviews.upsert_latest_reviews: reviews.CURRENT_REVIEWS_SQL,
+    reviews.fill_missing_reviews: reviews.FILLED_REVIEWS_SQL,
     reviews.pending_review_calls: reviews.PENDING_CALLS_SQL,
     reviews.model_call_report: reviews.MODEL_CALLS_SQL,
     reviews.latest_reviews: reviews.LATEST_REVIEWS_SQL,

@@ -32,7 +32,7 @@ def test_only_evident_faults_are_repaired(spark):
     sent = [line(ticket_id=number, **faults) for number, (faults, _) in enumerate(CASES)]
     repaired = repair_lines(frame(spark, sent), frame(spark, LISTED, CATALOG))
     assert rows(repaired.orderBy("ticket_id")) == [
-        (*(row | due).values(), list(due)) for row, (_, due) in zip(sent, CASES)
+        (*(row | due).values(), ",".join(due)) for row, (_, due) in zip(sent, CASES)
     ]
 
 
@@ -44,4 +44,4 @@ def test_every_sale_of_an_original_batch_is_kept_and_needs_no_second_repair(spar
     )
     assert bag(repaired, *untouched) == bag(originals.select(*untouched).fetchall())
     again = repair_lines(repaired.drop("arreglos"), inputs.catalog(spark, any_tables))
-    assert again.where(F.size("arreglos") > 0).isEmpty()
+    assert again.where(F.col("arreglos") != "").isEmpty()

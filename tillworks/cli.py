@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks import schemas
-from tillworks.jobs import curation, gold_merge, refresh, reports
+from tillworks.jobs import curation, gold_merge, refresh, reports, reviews
 from tillworks.lake_reports import lake_reports
 from tillworks.operators import dashboard
 from tillworks.operators.enrichment import complete_prompts
@@ -75,6 +75,12 @@ def _refresh_reviews(spark: SparkSession, options: Options) -> int:
     return int(outcome.status == "failed")
 
 
+def _fill_reviews(spark: SparkSession, options: Options) -> None:
+    """Have every product sold reviewed, unless it has a review already."""
+    current = reviews.fill_missing_reviews(bronze.scan_bronze(spark, options.root), options.root)
+    print(f"{current.count()} products have a review")
+
+
 def _merge(spark: SparkSession, options: Options) -> None:
     """Land a delivery and merge it into Gold, instead of rebuilding Gold."""
     _land(spark, options)
@@ -237,6 +243,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], int | None], list[s
     "merge": (_merge, ["root", "sales", "--delivery", "--batch"]),
     "refresh-gold": (_refresh_gold, ["root"]),
     "refresh-reviews": (_refresh_reviews, ["root"]),
+    "fill-reviews": (_fill_reviews, ["root"]),
     "backfill": (_backfill, ["root", "--arrivals"]),
     "validate": (_validate, ["root", "catalog"]),
     "repair": (_repair, ["root", "catalog"]),

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillworks.functions.clock import readable_date
 from tillworks.operators.batches import checksum
@@ -14,7 +13,7 @@ from tillworks.sources.tables import Table
 
 # The clean table and the quarantine are two folders that one pass writes and one step publishes.
 VALIDATED_SALES = Table("silver/validacion", schema(SALES, motivo=STRING, tabla=STRING), "tabla")
-REPAIRED_SALES = Table("silver/ventas_reparadas", schema(SALES, arreglos=ArrayType(STRING)))
+REPAIRED_SALES = Table("silver/ventas_reparadas", schema(SALES, arreglos=STRING))
 SALES_BY_DAY = Table("silver/ventas_por_dia", schema(SALES, fecha=DATE), "fecha")
 SAMPLED_SALES = Table("silver/ventas_muestra", SALES)
 

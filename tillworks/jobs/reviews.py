@@ -1,17 +1,22 @@
 """Review tables beyond the one for the chain's best sellers."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.draws import draw_integer
 from tillworks.functions.text import strip_space
 from tillworks.jobs.refresh import current_time
 from tillworks.operators.enrichment import (
     ReviewModel,
     complete_prompts,
     logged_reviews,
+    products_sold,
     review_prompts,
     review_records,
 )
+from tillworks.operators.joins import as_lookup
 from tillworks.operators.ordering import first_per_group
 from tillworks.operators.products import best_sellers_by_store
 from tillworks.schemas import INT, LONG, PRODUCT_KEY, REVIEWS, STRING, schema
@@ -47,6 +52,28 @@ def upsert_current_reviews(incoming: DataFrame, root: str) -> DataFrame:
     return stored.replace(winners.drop("incoming")).read()
 
 
+def fill_missing_reviews(
+    sales: DataFrame,
+    root: str,
+    model: ReviewModel = complete_prompts,
+    as_of: str | None = None,
+    calls_per_save: int = 10_000,
+) -> DataFrame:
+    """Ask about every product sold that has no current review, and return the current reviews.
+
+    Answers are stored after about every `calls_per_save` calls. So a run that is stopped loses few
+    of them, and the next one asks only about the products that are still missing.
+    """
+    spark, written_at = sales.sparkSession, F.lit(as_of or current_time())
+    reviewed = CURRENT_REVIEWS.read(spark, root)
+    missing = materialize(products_sold(sales).join(reviewed, list(PRODUCT_KEY), "left_anti"))
+    saves = math.ceil(missing.count() / calls_per_save)
+    for save in range(1, saves + 1):
+        products = missing.where(draw_integer(1, saves, *PRODUCT_KEY) == save)
+        upsert_current_reviews(review_records(model(review_prompts(products)), written_at), root)
+    return CURRENT_REVIEWS.read(spark, root)
+
+
 def review_store_best_sellers(
     sales: DataFrame,
     root: str,
@@ -60,7 +87,7 @@ def review_store_best_sellers(
     """
     ranked = materialize(best_sellers_by_store(sales.dropna(subset=PRODUCT_KEY), k))
     answers = model(review_prompts(ranked.select(*PRODUCT_KEY).distinct()))
-    outcomes = ranked.join(answers, list(PRODUCT_KEY))
+    outcomes = ranked.join(as_lookup(answers), list(PRODUCT_KEY))
     records = review_records(outcomes, F.lit(as_of or current_time()), "tienda_id", "puesto")
     write_reviews(records, root, STORE_REVIEWS)
     review = strip_space("completion").alias("review_cliente")

@@ -4,6 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.jobs import curation
+from tillworks.jobs.reports import DAILY_REPORT
+from tillworks.jobs.reviews import CURRENT_REVIEWS
 from tillworks.operators import (
     affinity,
     batches,
@@ -75,7 +78,11 @@ def lake_reports() -> dict[str, Report]:
         **{compute.__name__: _over(compute, scan_bronze) for compute in _OF_BRONZE},
         **{compute.__name__: _over(compute, gold_or_empty) for compute in _OF_GOLD},
         "reconcile_by_store": _over(reconcile.reconcile_by_store, scan_bronze, gold_or_empty),
+        "daily_report": DAILY_REPORT.read,
+        "quarantine": curation.quarantined_lines,
+        "repaired_sales": curation.REPAIRED_SALES.read,
         "reviews": REVIEWS.read,
+        "current_reviews": CURRENT_REVIEWS.read,
         "hourly_sales": live.HOURLY_SALES.read,
         "daily_best_sellers": live.DAILY_BEST_SELLERS.read,
         "product_days": live.PRODUCT_DAYS.read,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import count_values, sum_or_zero
 from tillworks.functions.money import euro_text, rounded_quotient, to_cents, to_euros, widened
+from tillworks.operators.joins import as_lookup
 from tillworks.operators.ordering import highest_first, rank_descending
 from tillworks.schemas import GOLD_KEY
 from tillworks.scratch import materialize
@@ -81,7 +82,7 @@ def category_mix_by_store(gold: DataFrame) -> DataFrame:
     return (
         rank_descending(earning, ["categoria"], "cents")
         .join(stores, "tienda_id")
-        .join(categories, "categoria")
+        .join(as_lookup(materialize(categories)), "categoria")
         .select(
             *GOLD_KEY,
             to_euros("cents").alias("ingresos_totales"),

@@ -10,7 +10,7 @@ from tillworks.functions.clock import time_text
 from tillworks.functions.columns import sum_or_zero
 from tillworks.functions.replies import first_choice_text, parse_body, token_count
 from tillworks.functions.text import strip_space
-from tillworks.operators.joins import join_null_safe, stack
+from tillworks.operators.joins import as_lookup, join_null_safe, stack
 from tillworks.operators.ordering import first_per_group
 from tillworks.schemas import PRODUCT_KEY, STRING, schema
 from tillworks.scratch import materialize
@@ -82,7 +82,9 @@ def recorded_model(replies: DataFrame) -> ReviewModel:
     """A model that answers from a call log, with the latest reply about the same product."""
 
     def answer(prompts: DataFrame) -> DataFrame:
-        latest = call_outcomes(_latest_calls(replies)).select(*PRODUCT_KEY, "completion")
+        prompts = materialize(prompts)
+        relevant = join_null_safe(replies, as_lookup(prompts), PRODUCT_KEY, "left_semi")
+        latest = call_outcomes(_latest_calls(relevant)).select(*PRODUCT_KEY, "completion")
         answered = join_null_safe(prompts, latest, PRODUCT_KEY, "left")
         error = F.when(F.isnull("completion"), "no usable reply on record")
         return materialize(answered.withColumn("error", error))

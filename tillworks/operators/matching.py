@@ -3,6 +3,9 @@
 Cut a listed name into d + 1 pieces: d edits leave one of them intact, close to its place. An
 equi-join on such pieces therefore finds every name within distance d, without comparing all names
 (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011).
+
+A piece that many names share, such as a brand, would pair them all. Without that piece two near
+names are still within distance d, so a crowded block is split by cutting up the rest in turn.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import whole_quotient
 from tillworks.functions.text import fold
+from tillworks.operators.joins import as_lookup, stack
 from tillworks.scratch import materialize
 
 
@@ -20,20 +24,21 @@ def unknown_products(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def match_unknown_products(
-    sales: DataFrame, catalog: DataFrame, max_distance: int = 2
+    sales: DataFrame, catalog: DataFrame, max_distance: int = 2, block_size: int = 500
 ) -> DataFrame:
-    """Each unlisted name with the nearest listed one, ignoring case, accents and outer spaces."""
+    """Each unlisted name with the nearest listed one, ignoring case, accents and outer spaces.
+
+    `block_size` is the number of listed names above which a block is split. It affects speed only.
+    """
     unknown = materialize(unknown_products(sales, catalog).withColumn("sold", fold("producto")))
     listed = (
         catalog.withColumn("listed", fold("producto"))
         .groupBy("listed")
         .agg(F.min("producto").alias("producto_catalogo"))
     )
-    candidates = _probes(unknown.select("sold").distinct(), max_distance).join(
-        _pieces(listed, max_distance), ["length", "piece", "text"]
-    )
     nearest = (
-        candidates.withColumn("distancia", F.levenshtein("sold", "listed", max_distance))
+        candidate_pairs(unknown.select("sold").distinct(), listed, max_distance, block_size)
+        .withColumn("distancia", F.levenshtein("sold", "listed", max_distance))
         .where(F.col("distancia") >= 0)
         .groupBy("sold")
         .agg(F.min(F.struct("distancia", "producto_catalogo")).alias("nearest"))
@@ -43,17 +48,36 @@ def match_unknown_products(
     )
 
 
+def candidate_pairs(
+    sold: DataFrame, listed: DataFrame, max_distance: int, block_size: int
+) -> DataFrame:
+    """Pairs of `sold` and `listed` names that include all those within `max_distance`."""
+    sold = sold.withColumns({"block": F.lit(0), "rest": F.col("sold")})
+    listed = listed.withColumns({"block": F.lit(0), "rest": F.col("listed")})
+    found = []
+    while True:
+        sold, listed = _probes(sold, max_distance), materialize(_pieces(listed, max_distance))
+        # Names whose rests are any shorter all lie within the distance of each other.
+        sizes = listed.where(F.length("rest") > max_distance).groupBy("block").count()
+        crowded = materialize(sizes.where(F.col("count") > block_size).select("block"))
+        settled = listed.join(crowded, "block", "left_anti").drop("rest")
+        found.append(sold.join(as_lookup(settled), "block"))
+        if crowded.isEmpty():
+            return stack(*found)
+        crowded = as_lookup(crowded)
+        listed = listed.join(crowded, "block")
+        sold = materialize(sold.join(crowded, "block").distinct())
+
+
 def _pieces(listed: DataFrame, max_distance: int) -> DataFrame:
-    """Every listed name once per piece."""
-    return (
-        listed.withColumn("length", F.length("listed"))
-        .withColumn("piece", F.explode(F.lit(list(range(max_distance + 1)))))
-        .withColumn("text", _piece_text("listed", max_distance, shift=F.lit(0)))
-    )
+    """Every listed name once per piece of its `rest`."""
+    pieces = listed.withColumn("piece", F.explode(F.lit(list(range(max_distance + 1)))))
+    cut = _cut(F.length("rest"), F.col("piece"), F.lit(0), max_distance)
+    return pieces.withColumns(cut).drop("piece")
 
 
-def _probes(names: DataFrame, max_distance: int) -> DataFrame:
-    """Every stretch of a sold name that could be the intact piece of a near listed name."""
+def _probes(sold: DataFrame, max_distance: int) -> DataFrame:
+    """Every sold name once per stretch of its `rest` that could be a near name's intact piece."""
     offsets = range(-max_distance, max_distance + 1)
     # For some intact piece, the edits before it are no more than the pieces before it, and likewise
     # after it. That limits how far it can have shifted, measured from either end of the name.
@@ -65,15 +89,17 @@ def _probes(names: DataFrame, max_distance: int) -> DataFrame:
         if abs(shift) <= piece and abs(growth - shift) <= max_distance - piece
     ]
     growth, piece, shift = (F.col("placement")[index] for index in range(3))
-    return (
-        names.withColumn("placement", F.explode(F.lit(placements)))
-        .withColumns({"length": F.length("sold") - growth, "piece": piece})
-        .select("sold", "length", "piece", _piece_text("sold", max_distance, shift).alias("text"))
-    )
+    placed = sold.withColumn("placement", F.explode(F.lit(placements)))
+    cut = _cut(F.length("rest") - growth, piece, shift, max_distance)
+    return placed.withColumns(cut).drop("placement")
 
 
-def _piece_text(name: str, max_distance: int, shift: Column) -> Column:
-    """The stretch of `name` where piece number `piece` of a name of `length` lies, shifted."""
-    start = whole_quotient(F.col("length") * F.col("piece"), max_distance + 1).cast("int")
-    end = whole_quotient(F.col("length") * (F.col("piece") + 1), max_distance + 1).cast("int")
-    return F.substring(name, F.greatest(start + shift, F.lit(0)) + 1, end - start)
+def _cut(length: Column, piece: Column, shift: Column, max_distance: int) -> dict[str, Column]:
+    """Move from `rest` into `block` the stretch of `piece` in a text of `length`, shifted."""
+    start = whole_quotient(length * piece, max_distance + 1).cast("int")
+    size = whole_quotient(length * (piece + 1), max_distance + 1).cast("int") - start
+    position = F.greatest(start + shift, F.lit(0)) + 1
+    return {
+        "block": F.xxhash64("block", length, piece, F.substring("rest", position, size)),
+        "rest": F.overlay("rest", F.lit(""), position, size),
+    }

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.clock import readable_time
+from tillworks.functions.clock import readable_time, time_text
 from tillworks.operators.batches import duplicate_batches
 from tillworks.operators.joins import as_lookup
 from tillworks.operators.matching import match_unknown_products
@@ -29,7 +29,7 @@ def without_copied_batches(sales: DataFrame) -> DataFrame:
 def repair_lines(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every line with its time, store, product and category put right where that is evident.
 
-    `arreglos` names the columns that were changed. Prices and quantities are never touched, and
+    `arreglos` lists the changed columns, with commas. Prices and quantities are never touched, and
     neither is a value that would have to be guessed.
     """
     store = F.upper(F.trim("tienda_id"))
@@ -39,15 +39,14 @@ def repair_lines(sales: DataFrame, catalog: DataFrame) -> DataFrame:
         "categoria": F.col("listed.categoria"),
         "producto": F.col("listed.producto"),
     }
-    repaired = F.struct(*(F.coalesce(new, name).alias(name) for name, new in corrections.items()))
-    changed = [F.when(~F.equal_null(name, f"repaired.{name}"), name) for name in corrections]
+    proposed = sales.join(_spellings(sales, catalog), "producto", "left").withColumns(
+        {f"new_{name}": F.coalesce(value, name) for name, value in corrections.items()}
+    )
+    changed = [F.when(~F.equal_null(name, f"new_{name}"), name) for name in corrections]
     return (
-        sales.join(_spellings(sales, catalog), "producto", "left")
-        .withColumn("repaired", repaired)
-        .select(
-            *(f"repaired.{name}" if name in corrections else name for name in sales.columns),
-            F.array_compact(F.array(*changed)).alias("arreglos"),
-        )
+        proposed.withColumn("arreglos", F.concat_ws(",", *changed))
+        .withColumns({name: F.col(f"new_{name}") for name in corrections})
+        .select(*sales.columns, "arreglos")
     )
 
 
@@ -56,7 +55,7 @@ def _in_usual_layout(text: str) -> Column:
     rewritten = F.col(text)
     for layout, rewrite in _TIME_LAYOUTS.items():
         rewritten = F.regexp_replace(rewritten, layout, rewrite)
-    return F.when(readable_time(text).isNull() & readable_time(rewritten).isNotNull(), rewritten)
+    return F.when(F.col(text).rlike("|".join(_TIME_LAYOUTS)), time_text(readable_time(rewritten)))
 
 
 def _spellings(sales: DataFrame, catalog: DataFrame) -> DataFrame:

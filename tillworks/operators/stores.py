@@ -70,7 +70,7 @@ def store_silent_periods(sales: DataFrame, min_days: int = 3) -> DataFrame:
     resumes = F.lead("position").over(by_day)
     silent_days = F.coalesce(resumes - 1, F.col("last_position")) - F.col("position")
     return (
-        active.join(_trading_calendar(active), "fecha")
+        active.join(F.broadcast(_trading_calendar(active)), "fecha")
         .select(
             "tienda_id",
             F.col("next_day").alias("desde"),

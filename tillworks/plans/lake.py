@@ -42,10 +42,9 @@ def land_sales_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines and revenue per batch after a named delivery was sent twice and landed once."""
+    """Land the waiting lines as a named delivery, and total Bronze per batch."""
     root = lake_with_history(spark, data_dir)
-    for _ in range(2):
-        bronze.append_bronze(inputs.incoming_sales(spark, data_dir), root, "incoming")
+    bronze.append_bronze(inputs.incoming_sales(spark, data_dir), root, "incoming")
     return batch_totals(bronze.scan_bronze(spark, root))
 
 

@@ -105,25 +105,32 @@ QUALIFY {_LATEST_CALL}
 """
 
 
-def upsert_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one current review per product, merging the call log into the stored reviews."""
+def _lake_with_current_reviews(spark: SparkSession, data_dir: str) -> str:
     root = scratch_folder(spark)
     stored = reviews.current_reviews(inputs.reviews(spark, data_dir))
     review_jobs.CURRENT_REVIEWS.replace(stored, root)
-    incoming = enrichment.latest_logged_reviews(inputs.model_replies(spark, data_dir))
-    return review_jobs.upsert_current_reviews(incoming, root)
+    return root
 
 
-CURRENT_REVIEWS_SQL = f"""
-WITH incoming AS ({LATEST_MODEL_REVIEWS_SQL}),
-kept AS (
+_STORED_REVIEWS = f"""(
     SELECT fecha_review, producto, categoria, review_cliente, fuente
     FROM {sql.dated("bronze_resenas", "fecha_review")}
     WHERE producto IS NOT NULL AND categoria IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY producto, categoria ORDER BY moment DESC, resena_id DESC
     ) = 1
-),
+)"""
+
+
+def upsert_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one current review per product, merging the call log into the stored reviews."""
+    root = _lake_with_current_reviews(spark, data_dir)
+    incoming = enrichment.latest_logged_reviews(inputs.model_replies(spark, data_dir))
+    return review_jobs.upsert_current_reviews(incoming, root)
+
+
+CURRENT_REVIEWS_SQL = f"""
+WITH incoming AS ({LATEST_MODEL_REVIEWS_SQL}), kept AS {_STORED_REVIEWS},
 newer AS (
     SELECT i.* FROM incoming i LEFT JOIN kept k USING (producto, categoria)
     WHERE k.fecha_review IS NULL OR i.fecha_review > k.fecha_review
@@ -132,6 +139,23 @@ FROM newer UNION ALL FROM kept ANTI JOIN newer USING (producto, categoria)
 """
 
 
+def fill_missing_reviews(spark: SparkSession, data_dir: str, as_of: str = _RUN_TIME) -> DataFrame:
+    """Give the products that are sold but have no review one, answered from the call log."""
+    root = _lake_with_current_reviews(spark, data_dir)
+    model = enrichment.recorded_model(inputs.model_replies(spark, data_dir))
+    return review_jobs.fill_missing_reviews(inputs.sales(spark, data_dir), root, model, as_of)
+
+
+FILLED_REVIEWS_SQL = f"""
+WITH kept AS {_STORED_REVIEWS}
+FROM kept UNION ALL
+SELECT * REPLACE ('{_RUN_TIME}' AS fecha_review)
+FROM (SELECT {_REVIEW_COLUMNS} FROM {_CALLS} QUALIFY {_LATEST_CALL})
+SEMI JOIN bronze_ventas USING (producto, categoria) ANTI JOIN kept USING (producto, categoria)
+WHERE review_cliente IS NOT NULL
+"""
+
+
 def pending_review_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that a restarted review run still has to ask about."""
     sales, replies = inputs.sales(spark, data_dir), inputs.model_replies(spark, data_dir)
