@@ -99,6 +99,8 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         line(lote_id=31, producto="a", categoria=None),
         line(lote_id=32, producto="", categoria="a"),
     ]
+    # Scattered, the lines of one receipt fall into different increments of a stream.
+    chance.shuffle(history)
     incoming = _lines(chance, tickets=40, batches=[8, 9, 10]) + history[:5]
     incoming.append(line(tienda_id="TIENDA_92", lote_id=30))
     return write_raw_tables(

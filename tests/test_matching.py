@@ -5,8 +5,9 @@ import unicodedata
 
 import pytest
 
-from tests.support import bag, frame, line
+from tests.support import arrow_table, bag, database, frame, line
 from tillworks.operators.matching import candidate_pairs, match_unknown_products
+from tillworks.plans import products
 from tillworks.schemas import CATALOG, STRING, schema
 
 
@@ -74,3 +75,27 @@ def test_ties_swaps_and_accents(spark):
     assert bag(result) == bag(
         [(" PLÁTANO", 1, "Plátano", 0), ("Vnio", 1, "Vino", 2), ("Pal", 1, "Pan", 1)]
     )
+
+
+def test_names_in_the_sample_tables(spark, any_tables):
+    connection = database(any_tables)
+    names = connection.sql("SELECT producto FROM bronze_ventas UNION SELECT producto FROM catalogo")
+    spellings = {name: folded(name) for (name,) in names.fetchall() if name is not None}
+    # DuckDB counts edits in bytes, so each character is given a code of one byte.
+    codes = {ord(letter): code for code, letter in enumerate(set("".join(spellings.values())), 1)}
+    assert len(codes) < 128
+    coded = [(name, spelling.translate(codes)) for name, spelling in spellings.items()]
+    connection.register("coded", arrow_table(coded, schema(producto=STRING, code=STRING)))
+    expected = connection.sql(
+        """SELECT producto, lineas, (nearest).name, (nearest).distance FROM (
+            SELECT producto, lineas, (
+                SELECT min({distance: levenshtein(sold.code, c.code), name: c.producto})
+                FROM coded c SEMI JOIN catalogo USING (producto)
+                WHERE abs(length(sold.code) - length(c.code)) <= 2
+                  AND levenshtein(sold.code, c.code) <= 2
+            ) AS nearest
+            FROM (SELECT producto, count(*) AS lineas FROM bronze_ventas GROUP BY producto)
+            JOIN coded sold USING (producto) ANTI JOIN catalogo USING (producto)
+        )"""
+    )
+    assert bag(products.match_unknown_products(spark, any_tables)) == bag(expected.fetchall())

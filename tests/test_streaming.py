@@ -87,6 +87,15 @@ def test_old_files_are_landed_and_other_files_are_not(spark, root, inbox, delive
     assert bag(scan_bronze(spark, root)) == bag([line(), line(lote_id=2)])
 
 
+def test_ticket_state_is_kept_off_the_heap_without_changing_the_session(spark, root, inbox):
+    inbox.receive(line())
+    finished = layers.maintain_gold(inbox.stream, root)
+    finished.awaitTermination()
+    [operator] = finished.lastProgress.stateOperators
+    assert "rocksdbPutCount" in operator.customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_stream_does_not_add_to_a_report_built_by_another_job(spark, root, deliver):
     overwrite_gold(frame(spark, [("TIENDA_01", "Bebidas", 1.0, 1)], GOLD), root)
     with pytest.raises(Exception, match="written by another job"):

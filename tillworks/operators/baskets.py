@@ -153,16 +153,19 @@ def frequent_itemsets(baskets: Baskets) -> DataFrame:
     """Every set of two or more `items` that enough baskets hold, with that number as `tickets`.
 
     Sets grow by one item per pass. For each frequent `prefix` that it holds, a basket carries the
-    `tail` of later items that extend the prefix to a frequent set. Counts are combined before each
-    shuffle, so no task ever holds all the baskets of a popular product.
+    `tail` of later items that extend the prefix to a frequent set. Baskets with the same prefix
+    and tail go on as one weighted row, so neither a popular product nor a popular basket piles up.
     """
     pairs = frequent_pairs(baskets).select(
         F.array("a").alias("prefix"), F.col("b").alias("item"), "tickets"
     )
     levels = [materialize(pairs)]
     rows = _itemset_baskets(baskets, levels[0]).select(
-        F.array().cast("array<long>").alias("prefix"), F.col("items").alias("tail")
+        F.array().cast("array<long>").alias("prefix"),
+        F.col("items").alias("tail"),
+        F.lit(1).alias("tickets"),
     )
+    tickets = F.sum("tickets").alias("tickets")
     while True:
         extensions = levels[-1].groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
         extensions = materialize(extensions.where(F.size("extensions") > 1))
@@ -171,11 +174,13 @@ def frequent_itemsets(baskets: Baskets) -> DataFrame:
         rows = materialize(
             _branches(rows)
             .join(as_lookup(extensions), "prefix")
-            .select("prefix", F.array_intersect("tail", "extensions").alias("tail"))
+            .withColumn("tail", F.array_intersect("tail", "extensions"))
             .where(F.size("tail") > 1)
+            .groupBy("prefix", "tail")
+            .agg(tickets)
         )
-        grown = _branches(rows).select("prefix", F.explode("tail").alias("item"))
-        counts = grown.groupBy("prefix", "item").agg(F.count("*").alias("tickets"))
+        grown = _branches(rows).withColumn("item", F.explode("tail"))
+        counts = grown.groupBy("prefix", "item").agg(tickets)
         levels.append(materialize(counts.where(F.col("tickets") >= baskets.min_shared)))
     return stack(*levels).select(F.array_append("prefix", F.col("item")).alias("items"), "tickets")
 
@@ -196,11 +201,12 @@ def _itemset_baskets(baskets: Baskets, pairs: DataFrame) -> DataFrame:
 def _branches(rows: DataFrame) -> DataFrame:
     """Move each item of the tail, but the last, to the prefix in turn."""
     return (
-        rows.select("prefix", "tail", F.posexplode("tail").alias("position", "item"))
+        rows.select("*", F.posexplode("tail").alias("position", "item"))
         .where(F.col("position") < F.size("tail") - 1)
         .select(
             F.array_append("prefix", F.col("item")).alias("prefix"),
             _after_position("tail").alias("tail"),
+            "tickets",
         )
     )
 

@@ -8,7 +8,7 @@ from tillworks.functions.columns import ColumnOrName, sum_or_zero
 from tillworks.functions.money import line_cents, to_euros
 from tillworks.functions.text import has_words, letter_runs, lower_composed, strip_space, word_count
 from tillworks.operators.enrichment import MODEL_SOURCE, WORD_LIMIT
-from tillworks.operators.joins import stack
+from tillworks.operators.joins import as_lookup, stack
 from tillworks.operators.ordering import first_per_group, top_per_group
 from tillworks.schemas import PRODUCT_KEY, REVIEWS
 from tillworks.scratch import materialize
@@ -136,6 +136,6 @@ def sales_around_reviews(sales: DataFrame, reviews: DataFrame, days: int = 7) ->
         F.sum(F.when(step == -1, rest).when(step == 0, start)).alias("unidades_antes"),
         F.sum(F.when(step == 0, rest).when(step == 1, start)).alias("unidades_despues"),
     )
-    return reviewed.join(windows, ["producto", "second"]).select(
+    return reviewed.join(as_lookup(materialize(windows)), ["producto", "second"]).select(
         "resena_id", "producto", "es_positivo", "unidades_antes", "unidades_despues"
     )

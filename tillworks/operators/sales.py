@@ -58,21 +58,11 @@ def daily_store_report(sales: DataFrame) -> DataFrame:
 def revenue_subtotals(sales: DataFrame) -> DataFrame:
     """The Gold report with store, category and chain totals, each counting its own tickets."""
     levels = F.lit(["tienda_categoria", "tienda", "categoria", "total"])
-    tickets = sales.groupBy(*GOLD_KEY, "ticket_id").agg(revenue_cents().alias("cents"))
-    groupings = [GOLD_KEY, ["tienda_id"], ["categoria"], []]
-    per_level = tickets.groupingSets(
-        [["ticket_id", *grouping] for grouping in groupings], "ticket_id", *GOLD_KEY
-    ).agg(levels[F.grouping_id()].alias("nivel"), F.sum("cents").alias("cents"))
-    # Grouping sets yield nothing for an empty input, but the chain total always has its row.
+    totals = sales.cube(*GOLD_KEY).agg(levels[F.grouping_id()].alias("nivel"), *gold_measures())
+    # A cube of no lines is empty, but the chain total always has its row.
     chain = sales.sparkSession.range(1).select(F.lit("total").alias("nivel"))
-    return (
-        stack(per_level, chain)
-        .groupBy("nivel", *GOLD_KEY)
-        .agg(
-            to_euros(sum_or_zero("cents")).alias("ingresos_totales"),
-            F.count("cents").alias("total_tickets"),
-        )
-    )
+    measures = [sum_or_zero(name).alias(name) for name in ("ingresos_totales", "total_tickets")]
+    return stack(totals, chain).groupBy("nivel", *GOLD_KEY).agg(*measures)
 
 
 def top_stores(sales: DataFrame, k: int = 10) -> DataFrame:

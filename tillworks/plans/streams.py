@@ -22,7 +22,7 @@ SalesJob = Callable[[DataFrame, str], StreamingQuery]
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land history from an inbox, stop, land the waiting lines, and total Bronze per batch."""
     root = scratch_folder(spark)
-    feed = Feed(inputs.sales(spark, data_dir), "lote_id", instalments=2)
+    feed = Feed(inputs.sales(spark, data_dir), instalments=2)
     replay(lambda: layers.land_in_bronze(feed.stream, root), feed)
     inputs.incoming_sales(spark, data_dir).write.parquet(f"{feed.inbox}/incoming")
     layers.land_in_bronze(feed.stream, root).awaitTermination()
@@ -118,8 +118,8 @@ GROUP BY lote_id HAVING defectuosas * 25 > lineas
 def stream_sales_and_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live daily view per product from the sales and the review stream."""
     root = scratch_folder(spark)
-    sales = Feed(inputs.sales(spark, data_dir), "lote_id")
-    reviews = Feed(inputs.reviews(spark, data_dir), "resena_id")
+    sales = Feed(inputs.sales(spark, data_dir))
+    reviews = Feed(inputs.reviews(spark, data_dir))
     start = partial(reports.maintain_product_days, sales.stream, reviews.stream, root)
     replay(start, sales, reviews)
     return reports.PRODUCT_DAYS.read(spark, root).drop("semana")
@@ -142,7 +142,7 @@ WHERE producto IS NOT NULL
 def _replayed_lake(spark: SparkSession, data_dir: str, job: SalesJob) -> str:
     """The root of a new lake into which a job has streamed the landed lines."""
     root = scratch_folder(spark)
-    feed = Feed(inputs.sales(spark, data_dir), "lote_id")
+    feed = Feed(inputs.sales(spark, data_dir))
     replay(lambda: job(feed.stream, root), feed)
     return root
 

@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +12,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for a block of code; lost parts are recomputed from lineage."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """A path in shared storage that nothing has used yet."""
     return f"{_shared_folder(spark)}/work-{uuid.uuid4().hex}"

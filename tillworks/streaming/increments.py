@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.scratch import cached
+from tillworks.scratch import materialize
 from tillworks.sources.tables import Snapshot, Table
+from tillworks.streaming.state import state_on_disk
 
 Transformation = Callable[[DataFrame], DataFrame]
 
@@ -46,12 +47,11 @@ class Increment:
 
     def fold_into(self, table: Table, rows: DataFrame, combine: Transformation) -> list[Any]:
         """Combine `rows` into a table of the same columns; return the partitions touched."""
-        with cached(combine(rows)) as summary:
-            touched = table.partitions_of(summary)
-            stored = table.open(self.spark, self.root)
-            if touched and not self.is_in(stored):
-                merged = combine(stored.read(touched).unionByName(summary))
-                stored.replace(merged, touched, self.notes)
+        summary = materialize(combine(rows))
+        touched = table.partitions_of(summary)
+        stored = table.open(self.spark, self.root)
+        if touched and not self.is_in(stored):
+            stored.replace(combine(stored.read(touched).unionByName(summary)), touched, self.notes)
         return touched
 
     def fold_into_tiers(self, table: Table, rows: DataFrame, combine: Transformation) -> None:
@@ -61,19 +61,20 @@ class Increment:
         with the latest tiers, as far as they are not much larger than itself. So a row is rewritten
         a logarithmic number of times, and readers `combine` the few tiers that there are.
         """
-        with cached(combine(rows)) as summary:
-            size = summary.count()
-            stored = table.open(self.spark, self.root)
-            if not size or self.is_in(stored):
-                return
-            sizes = list(stored.notes.get("tier_rows", []))
-            tiers = [len(sizes)]
-            while sizes and size >= sizes[-1] * _TIER_REWRITE_SHARE:
-                size += sizes.pop()
-                tiers.append(len(sizes))
-            merged = combine(stored.read(tiers).drop(table.partition_by).unionByName(summary))
-            notes = self.notes | {"tier_rows": [*sizes, size]}
-            stored.replace(merged.withColumn(table.partition_by, F.lit(len(sizes))), tiers, notes)
+        summary = materialize(combine(rows))
+        size = summary.count()
+        stored = table.open(self.spark, self.root)
+        if not size or self.is_in(stored):
+            return
+        sizes = list(stored.notes.get("tier_rows", []))
+        tiers = [len(sizes)]
+        while sizes and size >= sizes[-1] * _TIER_REWRITE_SHARE:
+            size += sizes.pop()
+            tiers.append(len(sizes))
+        if len(tiers) > 1:
+            summary = combine(stored.read(tiers).drop(table.partition_by).unionByName(summary))
+        notes = self.notes | {"tier_rows": [*sizes, size]}
+        stored.replace(summary.withColumn(table.partition_by, F.lit(len(sizes))), tiers, notes)
 
     def derive(
         self, table: Table, source: Table, partitions: list[Any], compute: Transformation
@@ -103,10 +104,11 @@ def for_each_increment(
         apply(rows, Increment(spark, root, stream_id, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{root}/_streams/{name}")
-        .foreachBatch(on_batch)
-        .trigger(**trigger)
-        .start()
-    )
+    with state_on_disk(spark):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{root}/_streams/{name}")
+            .foreachBatch(on_batch)
+            .trigger(**trigger)
+            .start()
+        )

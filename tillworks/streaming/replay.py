@@ -1,40 +1,45 @@
 """Replaying stored tables through a streaming job, to build its tables from history."""
 
+import math
 from collections.abc import Callable
+from itertools import batched
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.scratch import scratch_folder
 from tillworks.sources.storage import Storage
+from tillworks.sources.tables import ROWS_PER_FILE
 from tillworks.streaming.inbox import read_inbox
 
+# Fewer rows than this are not worth a task of their own.
+_MIN_ROWS_PER_TASK = 50_000
+
 
 class Feed:
-    """An inbox into which the rows of a table are released in `instalments`, in arrival order."""
+    """An inbox into which the rows of a table are released in `instalments`, as they are stored."""
 
-    def __init__(self, rows: DataFrame, arrival_order: str, instalments: int = 3) -> None:
+    def __init__(self, rows: DataFrame, instalments: int = 3) -> None:
         spark = rows.sparkSession
         folder = scratch_folder(spark)
         self._storage = Storage(spark)
         self._waiting, self.inbox = f"{folder}/waiting", f"{folder}/inbox"
 
-        first, last = rows.agg(F.min(arrival_order), F.max(arrival_order)).first()
-        position = F.width_bucket(arrival_order, F.lit(first), F.lit(last), instalments)
-        numbered = rows.withColumn("instalment", F.least(position, F.lit(instalments)))
-        numbered.write.parquet(self._waiting, partitionBy="instalment")
-        self._pending = [name for name in self._storage.names(self._waiting) if "=" in name]
+        per_instalment = math.ceil(rows.count() / instalments)
+        per_task = max(per_instalment // spark.sparkContext.defaultParallelism, _MIN_ROWS_PER_TASK)
+        per_file = min(per_instalment, per_task, ROWS_PER_FILE)
+        rows.write.option("maxRecordsPerFile", per_file).parquet(self._waiting)
+        files = [name for name in self._storage.names(self._waiting) if name.endswith(".parquet")]
+        self._pending = batched(files, math.ceil(len(files) / instalments))
         self._storage.create_folder(self.inbox)
         self.stream = read_inbox(spark, self.inbox, rows.schema)
 
     def release(self) -> bool:
         """Let the next instalment arrive; return False if there is none left."""
-        if not self._pending:
-            return False
-        name = self._pending.pop(0)
-        self._storage.move(f"{self._waiting}/{name}", f"{self.inbox}/{name.replace('=', '-')}")
-        return True
+        files = next(self._pending, ())
+        for name in files:
+            self._storage.move(f"{self._waiting}/{name}", f"{self.inbox}/{name}")
+        return bool(files)
 
 
 def replay(start: Callable[[], StreamingQuery], *feeds: Feed) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.functions.clock import SECONDS_PER_DAY, dated, to_seconds, week_start
 from tillworks.functions.money import revenue_cents, to_cents, to_euros
 from tillworks.schemas import DATE, DOUBLE, LONG, STRING, schema
-from tillworks.scratch import cached
+from tillworks.scratch import materialize
 from tillworks.sources.tables import Table
 from tillworks.streaming.increments import Increment, for_each_increment
 
@@ -36,12 +36,12 @@ def maintain_store_sessions(
         if increment.is_in(stored):
             return
         longest = stored.notes.get("longest_seconds", 0)
-        with cached(_bursts(lines, gap)) as bursts:
-            weeks = _weeks_near(bursts, before=longest + gap, after=2 * gap)
-            with cached(join_sessions(stored.read(weeks).unionByName(bursts), gap)) as sessions:
-                (length,) = sessions.agg(F.max(_seconds("fin") - _seconds("inicio"))).first()
-                notes = increment.notes | {"longest_seconds": max(longest, length or 0)}
-                stored.replace(sessions, weeks, notes)
+        bursts = materialize(_bursts(lines, gap))
+        weeks = _weeks_near(bursts, before=longest + gap, after=2 * gap)
+        sessions = materialize(join_sessions(stored.read(weeks).unionByName(bursts), gap))
+        (length,) = sessions.agg(F.max(_seconds("fin") - _seconds("inicio"))).first()
+        notes = increment.notes | {"longest_seconds": max(longest, length or 0)}
+        stored.replace(sessions, weeks, notes)
 
     lines = dated(sales.where(F.isnotnull("tienda_id"))).select(
         "tienda_id", "moment", "precio_unitario", "cantidad"
