@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan, session_with
-from tillworks.operators.joins import BROADCAST_LIMIT_SETTING, as_lookup
+from tests.support import bag, physical_plan, session_with
+from tillworks.operators.joins import BROADCAST_LIMIT_SETTING, as_lookup, possible_matches
 from tillworks.plans import audits, dashboard, products, sales
 
 
@@ -57,3 +57,10 @@ def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, width, join):
     session = session_with(spark, {BROADCAST_LIMIT_SETTING: "10000"})
     lookup = session.range(100).withColumn("name", F.repeat(F.lit("x"), width))
     assert join in physical_plan(session.range(1000).join(as_lookup(lookup), "id"))
+
+
+def test_a_bit_filter_keeps_every_match_and_few_other_rows(spark):
+    key = F.nullif("id", F.lit(0)).alias("key")
+    large, small = spark.range(100_000).select(key), spark.range(0, 100_000, 100).select(key)
+    kept = bag(possible_matches(large, small, ["key"]))
+    assert kept >= bag(small) and kept.total() < 3000

@@ -6,12 +6,6 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import ColumnOrName, as_column
 
 
-def dot(left: ColumnOrName, right: ColumnOrName, dimensions: int) -> Column:
-    """The inner product of two vectors."""
-    left, right = as_column(left), as_column(right)
-    return sum((left[axis] * right[axis] for axis in range(dimensions)), F.lit(0.0))
-
-
 def squared_distance(left: ColumnOrName, right: ColumnOrName, dimensions: int) -> Column:
     """The square of the Euclidean distance between two vectors."""
     left, right = as_column(left), as_column(right)

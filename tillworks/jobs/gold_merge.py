@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import sum_or_zero
 from tillworks.functions.money import revenue_cents, to_cents, to_euros
-from tillworks.operators.joins import as_lookup, join_null_safe
+from tillworks.operators.joins import join_null_safe, possible_matches
 from tillworks.schemas import BOOLEAN, GOLD, GOLD_KEY, LONG, STRING, schema
 from tillworks.scratch import materialize
 from tillworks.sources import bronze
@@ -95,9 +95,8 @@ def _additions(sales: DataFrame, gold: Snapshot, index: list[str]) -> tuple[Data
     tickets = sales.groupBy(*key).agg(revenue_cents().alias("cents"), F.lit(True).alias("is_new"))
     if index:
         tickets = materialize(tickets)
-        # A small delivery is broadcast against the index, which is then scanned but not shuffled.
         known = _read_index(gold, index).where("is_new").select(*key, F.lit(True).alias("seen"))
-        seen = join_null_safe(known, as_lookup(tickets.select(*key)), key, "left_semi")
+        seen = possible_matches(known, tickets, key)
         tickets = join_null_safe(tickets, seen, key, "left").withColumn("is_new", F.isnull("seen"))
     folder = f"_tickets/{uuid.uuid4().hex}"
     tickets.select(*_INDEX.names).write.parquet(f"{gold.path}/{folder}")

@@ -11,6 +11,8 @@ BROADCAST_LIMIT_SETTING = "spark.tillworks.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 32
+# A bit filter has at most this many 64-bit words, each a row of two numbers.
+_MAX_FILTER_WORDS = 2**21
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -43,6 +45,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
+def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All `rows` whose keys occur in the materialised `others`, and some by chance, unshuffled.
+
+    This thins the large side before a join. The keys of `others` are hashed into a bit filter of
+    bounded size, which lets more rows through the fuller it gets but never holds a match back.
+    """
+    words = min(others.count() + 1, _MAX_FILTER_WORDS)
+    code = F.xxhash64(*keys)
+    leading_bits = F.shiftrightunsigned(code, 58).cast("int")
+    position = {
+        "word": F.pmod(code, F.lit(words)),
+        "bit": F.call_function("shiftleft", F.lit(1).cast("long"), leading_bits),
+    }
+    bits = others.withColumns(position).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    probed = rows.withColumns(position).join(F.broadcast(bits), "word")
+    return probed.where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select(*rows.columns)
+
+
 def stack(*sides: DataFrame) -> DataFrame:
     """All rows of several tables, with null in the columns that a table lacks.
 

@@ -36,15 +36,25 @@ def nearest_neighbours(
     nearest = _nearest_members(k, dimensions).alias("nearest")
 
     at_home = materialize(placed.join(blocks, ["cell", "block"]).select(*placed.columns, nearest))
+    to_beat = F.coalesce(F.get("nearest", k - 1)["distance"], F.lit(math.inf))
+    # Points are small in bytes and large in work, so they must not be coalesced by size.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     visits = (
-        at_home.withColumnsRenamed({"cell": "home", "block": "home_block"})
-        .withColumn("cell", F.explode(_cells_in_reach(pivots, dimensions, k, slack)))
+        at_home.repartition(tasks, "id")
+        .withColumnsRenamed({"cell": "home", "block": "home_block"})
+        .withColumn("cell", F.explode(_cells_in_reach(pivots, dimensions, to_beat / slack)))
         .join(cells, "cell")
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .where((F.col("cell") != F.col("home")) | (F.col("block") != F.col("home_block")))
     )
-    elsewhere = visits.drop("nearest").join(blocks, ["cell", "block"]).select("id", nearest)
-    found = at_home.select("id", "nearest").union(elsewhere).select("id", F.inline("nearest"))
+    nearer = (
+        visits.join(blocks, ["cell", "block"])
+        .select("id", "vector", "nearest", F.inline("members").alias("neighbour", "other"))
+        .withColumn("distance", F.sqrt(squared_distance("vector", "other", dimensions)))
+        .where(F.col("distance") < to_beat)
+        .select("id", "distance", "neighbour")
+    )
+    found = at_home.select("id", F.inline("nearest")).union(nearer)
     return top_per_group(found, ["id"], ["distance", "neighbour"], k)
 
 
@@ -86,9 +96,8 @@ def _nearest_members(k: int, dimensions: int) -> Column:
     return F.slice(F.sort_array(measured), 1, k)
 
 
-def _cells_in_reach(pivots: Column, dimensions: int, k: int, slack: float) -> Column:
-    """The cells that could hold a point `slack` times nearer than the `k`-th found so far."""
-    reach = F.coalesce(F.get("nearest", k - 1)["distance"], F.lit(math.inf)) / slack
+def _cells_in_reach(pivots: Column, dimensions: int, reach: Column) -> Column:
+    """The cells that could hold a point nearer than `reach`."""
     home = pivots[F.col("home")]
 
     def if_in_reach(pivot: Column, cell: Column) -> Column:
