@@ -56,7 +56,7 @@ def test_the_whole_flow_works_on_an_empty_root(spark, root):
     outcomes = refresh.ingest_and_refresh(frame(spark, LINES), root, model=model, as_of=RUN_TIME)
 
     assert statuses(outcomes) == {"landing": "done", "reviews": "done", "gold": "done"}
-    assert outcomes[1].detail == "1 of 2 calls succeeded"
+    assert outcomes[1].detail == "1 of 2 calls succeeded; one error: no usable reply on record"
     assert rows(layers.REVIEWS.read(spark, root)) == [
         (RUN_TIME, "Vino", "Bebidas", "Muy rico", "AI_Generated")
     ]

@@ -127,7 +127,7 @@ def _reconcile(spark: SparkSession, options: Options) -> int:
 
 
 def _dashboard(spark: SparkSession, options: Options) -> None:
-    """Show the headline figures, the store ranking and one store's detail."""
+    """Show the headline figures, the store ranking, one store's detail and the reviews."""
     gold = layers.scan_gold(spark, options.root)
     if gold is None:
         print("No data yet: run a refresh first.")
@@ -136,6 +136,9 @@ def _dashboard(spark: SparkSession, options: Options) -> None:
     dashboard.store_ranking(gold).show(options.rows, truncate=False)
     if options.store is not None:
         dashboard.store_detail(gold, options.store).show(options.rows, truncate=False)
+    stored_reviews = layers.REVIEWS.open(spark, options.root)
+    if stored_reviews.exists:
+        stored_reviews.read().show(options.rows, truncate=False)
 
 
 def _sql(spark: SparkSession, options: Options) -> None:

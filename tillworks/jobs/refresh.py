@@ -66,10 +66,14 @@ def refresh_reviews(
         return Outcome("reviews", "skipped", "Bronze holds no sales")
 
     answers = model(review_prompts(top_products(sales, k)))
-    asked, answered = answers.agg(F.count("*"), F.count("completion")).first()
-    stored = write_reviews(review_records(answers, F.lit(as_of or current_time())), root)
-    detail = f"{answered} of {asked} calls succeeded"
-    return Outcome("reviews", "done" if stored else "failed", detail)
+    asked, answered, error = answers.agg(
+        F.count("*"), F.count("completion"), F.min("error")
+    ).first()
+    detail = f"{answered} of {asked} calls succeeded" + (f"; one error: {error}" if error else "")
+    if not answered:
+        return Outcome("reviews", "failed", detail)
+    write_reviews(review_records(answers, F.lit(as_of or current_time())), root)
+    return Outcome("reviews", "done", detail)
 
 
 def refresh_stages(

@@ -57,17 +57,17 @@ def fill_missing_reviews(
     root: str,
     model: ReviewModel = complete_prompts,
     as_of: str | None = None,
-    calls_per_save: int = 10_000,
+    calls_per_save: int | None = 10_000,
 ) -> DataFrame:
     """Ask about every product sold that has no current review, and return the current reviews.
 
-    Answers are stored after about every `calls_per_save` calls. So a run that is stopped loses few
-    of them, and the next one asks only about the products that are still missing.
+    Answers are stored after about every `calls_per_save` calls, or all at once if that is None. So
+    a run that is stopped loses few of them, and the next asks only about what is still missing.
     """
     spark, written_at = sales.sparkSession, F.lit(as_of or current_time())
     reviewed = CURRENT_REVIEWS.read(spark, root)
     missing = materialize(products_sold(sales).join(reviewed, list(PRODUCT_KEY), "left_anti"))
-    saves = math.ceil(missing.count() / calls_per_save)
+    saves = math.ceil(missing.count() / calls_per_save) if calls_per_save else 1
     for save in range(1, saves + 1):
         products = missing.where(draw_integer(1, saves, *PRODUCT_KEY) == save)
         upsert_current_reviews(review_records(model(review_prompts(products)), written_at), root)

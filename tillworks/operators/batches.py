@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.clock import dated, readable_time
+from tillworks.functions.columns import sum_or_zero
 from tillworks.functions.money import revenue_cents, to_euros
 from tillworks.operators.joins import as_lookup
 from tillworks.schemas import SALES
@@ -66,18 +67,24 @@ def _punctuality(sales: DataFrame, uploads: DataFrame, late_hours: int) -> DataF
     sold, received = F.col("moment"), F.col("recibido_en")
     grace = F.make_dt_interval(hours=F.lit(late_hours))
     return (
-        sales.select("lote_id", readable_time("timestamp").alias("moment"))
+        sales.groupBy("lote_id", "timestamp")
+        .count()
+        .select("lote_id", readable_time("timestamp").alias("moment"), "count")
         .join(as_lookup(uploads.select("lote_id", "recibido_en")), "lote_id", "left")
         .groupBy("lote_id")
         .agg(
-            F.count("*").alias("lineas"),
-            F.count_if(sold.isNull()).alias("ilegibles"),
-            F.count_if(sold < received - grace).alias("tardias"),
-            F.count_if(sold > received).alias("futuras"),
+            F.sum("count").alias("lineas"),
+            _lines_if(sold.isNull()).alias("ilegibles"),
+            _lines_if(sold < received - grace).alias("tardias"),
+            _lines_if(sold > received).alias("futuras"),
         )
     )
 
 
+def _lines_if(condition: Column) -> Column:
+    return sum_or_zero(F.when(condition, F.col("count")))
+
+
 def arrival_completeness(
     sales: DataFrame, uploads: DataFrame, waits: Sequence[int] = (0, 1, 3, 7)
 ) -> DataFrame:
@@ -86,12 +93,15 @@ def arrival_completeness(
     It tells how long a daily figure keeps changing. Lines of unlogged batches are left out.
     """
     delay = F.datediff(F.col("recibido_en").cast("date"), "fecha")
-    shares = [(F.count_if(delay <= days) / F.count("*")).alias(f"tras_{days}d") for days in waits]
+    lines = F.sum("count")
+    shares = [(_lines_if(delay <= days) / lines).alias(f"tras_{days}d") for days in waits]
     return (
         dated(sales)
-        .join(as_lookup(uploads.select("lote_id", "recibido_en")), "lote_id")
+        .groupBy("lote_id", "fecha")
+        .count()
+        .join(uploads, "lote_id")
         .groupBy("fecha")
-        .agg(F.count("*").alias("lineas"), *shares, F.max(delay).alias("demora_max"))
+        .agg(lines.alias("lineas"), *shares, F.max(delay).alias("demora_max"))
     )
 
 

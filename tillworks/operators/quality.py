@@ -7,12 +7,13 @@ from pyspark.sql.types import StructField
 from tillworks.functions.clock import readable_time
 from tillworks.functions.columns import sum_or_zero
 from tillworks.functions.money import to_cents, to_euros
-from tillworks.operators.joins import as_lookup, stack
+from tillworks.operators.joins import as_lookup, possible_matches, stack
 from tillworks.operators.ordering import histogram_medians
 from tillworks.schemas import PRODUCT_KEY, STRING
 from tillworks.scratch import materialize
 
 _STORE_ID = r"\ATIENDA_[0-9]{2,}\z"
+_PRICE_KEY = ["producto", "cents"]
 
 
 def is_invalid() -> Column:
@@ -99,17 +100,30 @@ def _profile(rows: DataFrame, field: StructField) -> DataFrame:
 
 def median_prices(sales: DataFrame) -> DataFrame:
     """A lookup of `twice_median`, in cents, over each product's positive prices."""
-    priced = sales.where(F.isnotnull("producto") & (F.col("precio_unitario") > 0))
-    histogram = priced.groupBy("producto", to_cents("precio_unitario").alias("cents")).count()
-    return as_lookup(materialize(histogram_medians(histogram, ["producto"], "cents")))
+    return _medians(_with_cents(sales).groupBy(*_PRICE_KEY).count())
 
 
 def price_outlier_lines(sales: DataFrame, factor: int = 3) -> DataFrame:
-    """The lines whose positive price is off its product's median by more than `factor`."""
-    twice_price, twice_median = to_cents("precio_unitario") * 2, F.col("twice_median")
+    """The lines whose positive price is off its product's median by more than `factor`.
+
+    The odd prices are found in a histogram first, so that only their own lines are ever shuffled.
+    """
+    lines = _with_cents(sales)
+    histogram = materialize(lines.groupBy(*_PRICE_KEY).count())
+    twice_price, twice_median = F.col("cents") * 2, F.col("twice_median")
+    is_odd = (twice_price > twice_median * factor) | (twice_price * factor < twice_median)
+    odd_prices = materialize(histogram.join(_medians(histogram), "producto").where(is_odd))
     return (
-        sales.where(F.col("precio_unitario") > 0)
-        .join(median_prices(sales), "producto")
-        .where((twice_price > twice_median * factor) | (twice_price * factor < twice_median))
+        possible_matches(lines, odd_prices, _PRICE_KEY)
+        .join(odd_prices, _PRICE_KEY)
         .select(*sales.columns, to_euros(twice_median / 2).alias("precio_mediano"))
     )
+
+
+def _with_cents(sales: DataFrame) -> DataFrame:
+    priced = sales.where(F.isnotnull("producto") & (F.col("precio_unitario") > 0))
+    return priced.withColumn("cents", to_cents("precio_unitario"))
+
+
+def _medians(histogram: DataFrame) -> DataFrame:
+    return as_lookup(materialize(histogram_medians(histogram, ["producto"], "cents")))

@@ -143,7 +143,8 @@ def fill_missing_reviews(spark: SparkSession, data_dir: str, as_of: str = _RUN_T
     """Give the products that are sold but have no review one, answered from the call log."""
     root = _lake_with_current_reviews(spark, data_dir)
     model = enrichment.recorded_model(inputs.model_replies(spark, data_dir))
-    return review_jobs.fill_missing_reviews(inputs.sales(spark, data_dir), root, model, as_of)
+    sales = inputs.sales(spark, data_dir)
+    return review_jobs.fill_missing_reviews(sales, root, model, as_of, calls_per_save=None)
 
 
 FILLED_REVIEWS_SQL = f"""
