@@ -11,7 +11,15 @@ _ITERATIONS_PER_CHECKPOINT = 4
 
 def weighted_pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """`node`, `degree` and `score`, with scores passed along links in proportion to `weight`."""
-    arcs = materialize(_both_ways(links))
+    # Every iteration reads all links. Lost parts of this cache come back from the checkpoint.
+    arcs = _both_ways(materialize(links)).persist()
+    try:
+        return _pass_scores(arcs, iterations, damping)
+    finally:
+        arcs.unpersist()
+
+
+def _pass_scores(arcs: DataFrame, iterations: int, damping: float) -> DataFrame:
     totals = [F.count("*").alias("degree"), F.sum("weight").alias("strength")]
     nodes = materialize(arcs.groupBy("node").agg(*totals))
     start = 1 / max(nodes.count(), 1)
@@ -20,12 +28,11 @@ def weighted_pagerank(links: DataFrame, iterations: int, damping: float) -> Data
     scores = nodes.withColumn("score", F.lit(start))
     received = F.sum(F.col("weight") * F.col("offer"))
     score = (received * damping + (1 - damping) * start).alias("score")
-    for iteration in range(1, iterations + 1):
-        offers = scores.select(
-            F.col("node").alias("other"), (F.col("score") / F.col("strength")).alias("offer")
-        )
-        scores = arcs.join(offers.hint(strategy), "other").groupBy("node").agg(*totals, score)
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+    offer = [F.col("node").alias("other"), (F.col("score") / F.col("strength")).alias("offer")]
+    for remaining in reversed(range(iterations)):
+        offers = scores.select(*offer).hint(strategy)
+        scores = arcs.join(offers, "other").groupBy("node").agg(*totals, score)
+        if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return scores.drop("strength")
 
