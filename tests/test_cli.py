@@ -50,6 +50,7 @@ def test_reconcile_fails_until_gold_has_caught_up(spark, run, root, delivery):
     assert "missing_in_gold" in run("reconcile", root, status=1)
     assert "has landed before" in run("merge", root, delivery, "--delivery", "monday")
     assert "updated" in run("merge", root, delivery)
+    assert "-3.0" in run("correct", root, delivery, "--preview")
     run("reconcile", root)
     run("correct", root, delivery)
     assert "mismatch" in run("reconcile", root, status=1)

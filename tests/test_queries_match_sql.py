@@ -65,6 +65,7 @@ STATEMENTS = {
     audits.batch_arrival_audit: audits.BATCH_ARRIVALS_SQL,
     audits.arrival_completeness: audits.ARRIVAL_COMPLETENESS_SQL,
     audits.duplicate_batches: audits.DUPLICATE_BATCHES_SQL,
+    audits.resent_batch_changes: audits.BATCH_CHANGES_SQL,
     audits.reconcile_by_store: audits.RECONCILE_BY_STORE_SQL,
     audits.reconcile_layers: audits.RECONCILE_LAYERS_SQL,
     stores.ticket_baskets: stores.RECEIPTS_SQL,
@@ -78,6 +79,7 @@ STATEMENTS = {
     stores.like_for_like_growth: stores.LIKE_FOR_LIKE_SQL,
     products.best_sellers_by_store: products.STORE_BEST_SELLERS_SQL,
     products.product_abc_classes: products.ABC_CLASSES_SQL,
+    products.suspected_stockouts: products.STOCKOUTS_SQL,
     prices.product_price_history: prices.PRICE_HISTORY_SQL,
     prices.price_elasticity: prices.PRICE_ELASTICITY_SQL,
     prices.promotion_uplift: prices.PROMOTION_UPLIFT_SQL,

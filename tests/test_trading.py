@@ -1,11 +1,11 @@
-"""Price, growth and feed reports on small stories whose answer is plain."""
+"""Price, growth, stock and feed reports on small stories whose answer is plain."""
 
 from datetime import date, timedelta
 
 import pytest
 
 from tests.support import frame, line, review, rows
-from tillworks.operators import growth, prices
+from tillworks.operators import growth, prices, products
 from tillworks.operators.reviews import latest_reviews
 from tillworks.schemas import CATALOG, CUSTOMER_REVIEWS
 
@@ -54,6 +54,17 @@ def test_openings_and_lost_days_are_not_growth(spark):
     ]
 
 
+def test_an_empty_shelf_is_suspected_but_a_closed_store_is_not(spark):
+    open_days = [*range(10), *range(20, 30)]
+    juice = [on_day(day, producto="Zumo") for day in open_days] * 20
+    wine = [on_day(day) for day in open_days if day not in (3, 4, 5, 27, 28, 29)] * 10
+    spells = products.suspected_stockouts(frame(spark, juice + wine)).orderBy("desde")
+    assert rows(spells, "producto", "desde", "hasta", "abierto") == [
+        ("Vino", MONDAY + timedelta(3), MONDAY + timedelta(5), False),
+        ("Vino", MONDAY + timedelta(27), MONDAY + timedelta(29), True),
+    ]
+
+
 def test_copies_of_the_newest_review_do_not_crowd_out_the_feed(spark):
     reviews = frame(spark, [review(9)] * 500 + [review(1), review(2), review(3)], CUSTOMER_REVIEWS)
     assert rows(latest_reviews(reviews, k=3), "resena_id") == [(9,), (3,), (2,)]

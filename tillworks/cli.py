@@ -10,6 +10,7 @@ from tillworks import schemas
 from tillworks.jobs import curation, gold_merge, refresh, reports, reviews
 from tillworks.lake_reports import lake_reports
 from tillworks.operators import dashboard
+from tillworks.operators.batches import resent_batch_changes
 from tillworks.operators.enrichment import complete_prompts
 from tillworks.operators.reconcile import reconcile_layers
 from tillworks.plans.index import ready_made_queries
@@ -60,7 +61,11 @@ def _land(spark: SparkSession, options: Options) -> None:
 
 def _correct(spark: SparkSession, options: Options) -> None:
     """Put corrected batches in place of the stored batches with the same ids."""
-    bronze.replace_batches(_delivery(spark, options), options.root)
+    deliveries = _delivery(spark, options)
+    if options.preview:
+        _present(resent_batch_changes(bronze.scan_bronze(spark, options.root), deliveries), options)
+    else:
+        bronze.replace_batches(deliveries, options.root)
 
 
 def _refresh_gold(spark: SparkSession, options: Options) -> None:
@@ -229,6 +234,7 @@ _ARGUMENTS = {
     "--batch": {"type": int, "help": "the lote_id to give to files that have no such column"},
     "--no-reviews": {"action": "store_true", "help": "make no model calls"},
     "--arrivals": {"help": "Parquet files of newly landed lines, whose dates are to be rewritten"},
+    "--preview": {"action": "store_true", "help": "only show what would change in each batch"},
     "--unused": {"action": "store_true", "help": "list the folders that may be cleared away"},
     "--store": {"help": "the store to show by category"},
     "--every": {"help": "keep running at an interval like '5 minutes' (default: catch up once)"},
@@ -242,7 +248,7 @@ _ARGUMENTS = {
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], int | None], list[str]]] = {
     "refresh": (_refresh, ["root", "sales", "--delivery", "--batch", "--no-reviews"]),
     "land": (_land, ["root", "sales", "--delivery", "--batch"]),
-    "correct": (_correct, ["root", "sales", "--batch"]),
+    "correct": (_correct, ["root", "sales", "--batch", "--preview", "--rows", "--output"]),
     "merge": (_merge, ["root", "sales", "--delivery", "--batch"]),
     "refresh-gold": (_refresh_gold, ["root"]),
     "refresh-reviews": (_refresh_reviews, ["root"]),

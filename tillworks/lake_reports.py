@@ -54,6 +54,7 @@ _OF_BRONZE = (
     growth.like_for_like_growth,
     products.best_sellers_by_store,
     products.product_abc_classes,
+    products.suspected_stockouts,
     prices.product_price_history,
     prices.price_elasticity,
     prices.promotion_uplift,

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.clock import dated, readable_time
 from tillworks.functions.columns import sum_or_zero
-from tillworks.functions.money import revenue_cents, to_euros
-from tillworks.operators.joins import as_lookup
+from tillworks.functions.money import line_cents, revenue_cents, to_euros
+from tillworks.operators.joins import as_lookup, stack
 from tillworks.schemas import SALES
 from tillworks.scratch import materialize
 
@@ -33,6 +33,30 @@ def upsert_batches(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     return deliveries.unionByName(stored.join(batch_ids(deliveries), "lote_id", "left_anti"))
 
 
+def resent_batch_changes(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per stored batch that comes again: lines kept, dropped and new, and the revenue change.
+
+    Lines have no key, so a corrected line shows as one dropped and one new.
+    """
+    earlier = stored.join(batch_ids(deliveries), "lote_id", "left_semi")
+    versions = (
+        stack(earlier.withColumn("old", F.lit(True)), deliveries.withColumn("new", F.lit(True)))
+        .groupBy(*SALES.names)
+        .agg(F.count("old").alias("old"), F.count("new").alias("new"))
+    )
+    kept, old, new = F.least("old", "new"), F.col("old"), F.col("new")
+    return (
+        versions.groupBy("lote_id")
+        .agg(
+            F.sum(kept).alias("iguales"),
+            F.sum(old - kept).alias("quitadas"),
+            F.sum(new - kept).alias("nuevas"),
+            to_euros(sum_or_zero(line_cents() * (new - old))).alias("cambio"),
+        )
+        .where(F.col("iguales") + F.col("quitadas") > 0)
+    )
+
+
 def checksum(columns: Sequence[str], seed: int = 0) -> Column:
     """An aggregate that is equal for groups holding the same rows equally often, in any order."""
     # The hash skips nulls, so which columns are null has to be hashed as well.

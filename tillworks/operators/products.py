@@ -1,11 +1,15 @@
-"""Which products matter most to each store."""
+"""Which products matter most to each store, and when they went missing there."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.clock import dated
 from tillworks.functions.money import revenue_cents, to_euros, widened
+from tillworks.operators.joins import as_lookup
 from tillworks.operators.ordering import highest_first, running_totals, top_per_group
+from tillworks.operators.stores import store_days
 from tillworks.schemas import PRODUCT_KEY
+from tillworks.scratch import materialize
 
 
 def best_sellers(line_counts: DataFrame, within: str, k: int = 5) -> DataFrame:
@@ -39,3 +43,41 @@ def product_abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int =
         ((F.col("preceding") + F.col("cents")) / F.col("group_total")).alias("cuota_acumulada"),
         abc_class.alias("clase"),
     )
+
+
+def suspected_stockouts(sales: DataFrame, min_expected: int = 10) -> DataFrame:
+    """The spells in which a store traded but sold none of a product that it had sold before.
+
+    `lineas_esperadas` is the product's share of the store's lines times those of the spell, so
+    closed days count for nothing. A spell is reported once it reaches `min_expected`, and is
+    `abierto` if the product has not sold there since.
+    """
+    store = Window.partitionBy("tienda_id")
+    so_far = F.sum("lineas").over(store.orderBy("fecha"))
+    traffic = store_days(sales).select(
+        "tienda_id",
+        "fecha",
+        so_far.alias("so_far"),
+        (so_far - F.col("lineas")).alias("before"),
+        F.sum("lineas").over(store).alias("in_all"),
+        F.max("fecha").over(store).alias("last_day"),
+    )
+    shelf = Window.partitionBy("tienda_id", "producto")
+    resumes = F.lead(F.struct("fecha", "before")).over(shelf.orderBy("fecha"))
+    lines_meanwhile = F.coalesce("resumes.before", "in_all") - F.col("so_far")
+    return (
+        dated(sales.dropna(subset=["tienda_id", "producto"]))
+        .groupBy("tienda_id", "producto", "fecha")
+        .count()
+        .join(as_lookup(materialize(traffic)), ["tienda_id", "fecha"])
+        .withColumns({"resumes": resumes, "own": F.sum("count").over(shelf).cast("double")})
+        .select(
+            "tienda_id",
+            "producto",
+            F.date_add("fecha", 1).alias("desde"),
+            F.coalesce(F.date_sub("resumes.fecha", 1), "last_day").alias("hasta"),
+            (F.col("own") * lines_meanwhile / F.col("in_all")).alias("lineas_esperadas"),
+            F.isnull("resumes").alias("abierto"),
+        )
+        .where(F.col("lineas_esperadas") >= min_expected)
+    )

@@ -152,6 +152,24 @@ QUALIFY lote_original < lote_id
 """
 
 
+def resent_batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each waiting second delivery would change in its batch, to check before applying it."""
+    stored, waiting = inputs.sales(spark, data_dir), inputs.incoming_sales(spark, data_dir)
+    return batches.resent_batch_changes(stored, waiting)
+
+
+BATCH_CHANGES_SQL = f"""
+SELECT lote_id, count(*) FILTER (side = 0) AS iguales, count(*) FILTER (side < 0) AS quitadas,
+       count(*) FILTER (side > 0) AS nuevas, coalesce(sum({sql.AMOUNT} * side), 0)::DOUBLE AS cambio
+FROM (
+    SELECT *, 0 AS side FROM (FROM bronze_ventas INTERSECT ALL FROM ventas_entrantes)
+    UNION ALL SELECT *, -1 FROM (FROM bronze_ventas EXCEPT ALL FROM ventas_entrantes)
+    UNION ALL SELECT *, 1 FROM (FROM ventas_entrantes EXCEPT ALL FROM bronze_ventas)
+)
+SEMI JOIN bronze_ventas USING (lote_id) SEMI JOIN ventas_entrantes USING (lote_id) GROUP BY lote_id
+"""
+
+
 def reconcile_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's Bronze revenue against each of its Gold amounts."""
     sales = inputs.sales(spark, data_dir)

@@ -53,6 +53,30 @@ FROM (
 """
 
 
+def suspected_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which a store sold none of a product for so long that it may have run out.."""
+    return products.suspected_stockouts(inputs.sales(spark, data_dir))
+
+
+STOCKOUTS_SQL = f"""
+WITH sold AS (SELECT tienda_id, producto, fecha, count(*) AS n FROM {sql.DATED_SALES} GROUP BY ALL),
+days AS (
+    SELECT tienda_id, fecha, sum(n) AS lines, sum(sum(n)) OVER store AS total,
+           max(fecha) OVER store AS last_day
+    FROM sold GROUP BY tienda_id, fecha WINDOW store AS (PARTITION BY tienda_id)
+),
+gaps AS (
+    SELECT tienda_id, producto, fecha AS seen, sum(n) OVER shelf AS own,
+           lead(fecha) OVER (shelf ORDER BY fecha) AS back
+    FROM sold WHERE producto IS NOT NULL WINDOW shelf AS (PARTITION BY tienda_id, producto)
+)
+SELECT tienda_id, producto, seen + 1 AS desde, coalesce(back - 1, last_day) AS hasta,
+       own * sum(lines) / total AS lineas_esperadas, back IS NULL AS abierto
+FROM gaps JOIN days USING (tienda_id) WHERE fecha > seen AND (fecha < back OR back IS NULL)
+GROUP BY tienda_id, producto, seen, back, own, total, last_day HAVING lineas_esperadas >= 10
+"""
+
+
 def match_unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Misspelt product names mapped to the catalogue."""
     sales, catalog = inputs.sales(spark, data_dir), inputs.catalog(spark, data_dir)
