@@ -62,3 +62,9 @@ def test_catching_up_follows_landings_corrections_and_rebuilds(spark, root):
     assert actions() == {"updated"}
     refresh_gold(spark, root)
     assert actions() == {"inserted"}
+
+
+def test_catching_up_does_not_add_bronze_to_a_report_seeded_by_hand(spark, root):
+    append_bronze(frame(spark, HISTORY), root)
+    seeded = bag(seed_gold(scan_bronze(spark, root), root))
+    assert bag(catch_up_gold(spark, root).drop("accion")) == seeded

@@ -231,7 +231,7 @@ _ARGUMENTS = {
     "name": {"choices": ready_made_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "the folder with bronze_ventas.parquet and the other raw tables"},
     "--delivery": {"help": "a name for the delivery, so that a repeat does not land it twice"},
-    "--batch": {"type": int, "help": "the lote_id to give to files that have no such column"},
+    "--batch": {"type": int, "help": "the lote_id to give to all lines, for files without one"},
     "--no-reviews": {"action": "store_true", "help": "make no model calls"},
     "--arrivals": {"help": "Parquet files of newly landed lines, whose dates are to be rewritten"},
     "--preview": {"action": "store_true", "help": "only show what would change in each batch"},

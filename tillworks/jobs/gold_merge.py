@@ -25,11 +25,11 @@ _INDEX = schema(_TICKET, cents=LONG, is_new=BOOLEAN)
 
 
 def seed_gold(
-    sales: DataFrame, root: str, deliveries: Sequence[str] = (), corrections: int = 0
+    sales: DataFrame, root: str, deliveries: Sequence[str] = (), corrections: int | None = None
 ) -> DataFrame:
     """Replace Gold by the report of `sales`, stored with the index that later merges need.
 
-    `deliveries` and `corrections` say which state of Bronze the lines stand for.
+    `deliveries` and `corrections` say which state of Bronze the lines stand for, if that is known.
     """
     gold = GOLD_REPORT.open(sales.sparkSession, root)
     report, folder = _additions(sales, gold, [])
@@ -38,7 +38,11 @@ def seed_gold(
 
 
 def merge_into_gold(sales: DataFrame, root: str, delivery: str) -> DataFrame:
-    """Add a delivery to a seeded Gold, once, and return Gold with each row's `accion`."""
+    """Add a delivery to a seeded Gold, once, and return Gold with each row's `accion`.
+
+    That is 'inserted', 'updated' or 'unchanged'. If the delivery also lands in Bronze, give it the
+    same name there, so that `catch_up_gold` recognises it.
+    """
     gold = GOLD_REPORT.open(sales.sparkSession, root)
     if "ticket_index" not in gold.notes:
         raise ValueError("Gold has no ticket index; call seed_gold with all earlier sales first")
@@ -50,8 +54,8 @@ def merge_into_gold(sales: DataFrame, root: str, delivery: str) -> DataFrame:
 def catch_up_gold(spark: SparkSession, root: str) -> DataFrame:
     """Merge whatever has landed in Bronze since the last merge, and return Gold with `accion`.
 
-    Gold is seeded from all of Bronze instead if it has no index, or if batches were corrected in
-    the meantime: a merge can add lines but not take them away.
+    Gold is seeded from all of Bronze instead if it does not record which deliveries it holds, or if
+    batches were corrected in the meantime: a merge can add lines but not take them away.
     """
     gold = GOLD_REPORT.open(spark, root)
     holdings = bronze.Holdings.of(spark, root)

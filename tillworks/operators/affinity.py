@@ -16,7 +16,11 @@ from tillworks.scratch import materialize
 
 
 def product_pair_affinity(sales: DataFrame, min_shared: int = 5) -> DataFrame:
-    """Confidence and lift of the product pairs that share at least `min_shared` baskets."""
+    """Confidence and lift of the product pairs that share at least `min_shared` baskets.
+
+    `confianza_a` is the share of the baskets with `producto_a` that also hold the other, and
+    `confianza_b` the reverse. A `lift` above 1 means that they meet more often than by chance.
+    """
     baskets = encode_baskets(sales, min_shared)
     tickets = F.col("tickets")
     first, second = F.least("about_a", "about_b"), F.greatest("about_a", "about_b")

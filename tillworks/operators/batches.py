@@ -65,7 +65,13 @@ def checksum(columns: Sequence[str], seed: int = 0) -> Column:
 
 
 def batch_arrival_audit(sales: DataFrame, uploads: DataFrame, late_hours: int = 24) -> DataFrame:
-    """Every logged or landed batch: its state, and its unreadable, late and future lines."""
+    """Every logged or landed batch: its state, and its unreadable, late and future lines.
+
+    `estado` is 'sin_registro' for lines that no upload accounts for, 'no_parquet' for a stray
+    object, 'vacio' for an upload without lines, else 'ok'. `clave_repetida` marks uploads that
+    share an object name and may have overwritten each other. Lines are `tardias` if sold more than
+    `late_hours` before their upload, and `futuras` if sold after it, which points to a wrong clock.
+    """
     shared_names = uploads.groupBy("clave").count().where(F.col("count") > 1)
     logged = uploads.join(as_lookup(materialize(shared_names)), "clave", "left")
     state = (

@@ -123,7 +123,11 @@ def latest_logged_reviews(replies: DataFrame) -> DataFrame:
 
 
 def pending_review_calls(sales: DataFrame, replies: DataFrame) -> DataFrame:
-    """The products sold that no call has succeeded for, with their failed attempts."""
+    """The products sold that no call has succeeded for, with their failed attempts.
+
+    One success at any time settles a product, so a restarted run pays for no answer twice. `lineas`
+    tells which of the others matter most, and `intentos` which of them keep failing.
+    """
     sold = sales.select(*PRODUCT_KEY, F.lit(True).alias("sold"))
     calls = call_outcomes(replies).select(*PRODUCT_KEY, "respondido_en", "completion")
     return (
@@ -142,7 +146,11 @@ def pending_review_calls(sales: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def model_call_report(replies: DataFrame) -> DataFrame:
-    """Calls, failures and the tokens of successful calls, per day and engine."""
+    """Calls, failures and the tokens of successful calls, per day and engine.
+
+    Every call is one of `exitos`, `fallos_http` (a timeout or an error status) and `sin_texto`
+    (status 200 with a body that holds no answer).
+    """
     answered = F.col("estado_http").eqNullSafe(_HTTP_OK)
     succeeded = F.isnotnull("completion")
 

@@ -25,7 +25,11 @@ def best_sellers_by_store(sales: DataFrame, k: int = 5) -> DataFrame:
 
 
 def product_abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
-    """Class each store's earning products by the share of revenue that better ones hold."""
+    """Class each store's earning products by the share of revenue that better ones hold.
+
+    A product is 'A' while those before it hold less than `a_percent` of the store's revenue, 'B'
+    while less than `b_percent`, else 'C'. `cuota_acumulada` includes the product itself.
+    """
     earning = (
         sales.dropna(subset=["tienda_id", "producto"])
         .groupBy("tienda_id", "producto")

@@ -63,7 +63,11 @@ def with_first_fault(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def catalog_conformance(sales: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every product and category that is sold or listed, and how the two sides agree on it."""
+    """Every product and category that is sold or listed, and how the two sides agree on it.
+
+    `estado` is 'desconocido' for an unlisted product, 'otra_categoria' if the till sent another
+    category than the listed one, 'sin_ventas' for a listed pair without lines, else 'ok'.
+    """
     sold = sales.select(*PRODUCT_KEY, F.lit(True).alias("sold"))
     pairs = stack(sold, catalog).groupBy(*PRODUCT_KEY).agg(F.count("sold").alias("lineas"))
     state = (

@@ -10,7 +10,11 @@ from tillworks.schemas import GOLD_KEY
 
 
 def reconcile_layers(sales: DataFrame, gold: DataFrame, tolerance: float = 0.0) -> DataFrame:
-    """Revenue per store and category in both layers, and whether they agree within `tolerance`."""
+    """Revenue per store and category in both layers, and whether they agree within `tolerance`.
+
+    `estado` is 'ok', 'mismatch', 'missing_in_gold' or 'missing_in_bronze'. Anything but 'ok' means
+    that Gold is stale. `diferencia` is Bronze minus Gold, in euros like the tolerance.
+    """
     recomputed = sales.groupBy(*GOLD_KEY).agg(revenue_cents().alias("bronze"))
     stored = gold.select(*GOLD_KEY, F.zeroifnull(to_cents("ingresos_totales")).alias("gold"))
     layers = (

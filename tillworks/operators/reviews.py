@@ -63,7 +63,11 @@ def review_length_audit(reviews: DataFrame, word_limit: int = WORD_LIMIT) -> Dat
 
 
 def complaint_terms(reviews: DataFrame, k: int = 10, min_complaints: int = 3) -> DataFrame:
-    """Per category, the `k` words that most set unfavourable reviews apart."""
+    """Per category, the `k` words that most set unfavourable reviews apart.
+
+    `negativas` and `positivas` count the labelled reviews that hold a word, in any case. Words rank
+    by `razon`, their ratio after adding one to each, which keeps rare words from leading.
+    """
     columns = ["categoria", "es_positivo", "review_cliente"]
     terms = (
         distinct_reviews(reviews.dropna(subset=columns), *columns)
@@ -84,7 +88,11 @@ def complaint_terms(reviews: DataFrame, k: int = 10, min_complaints: int = 3) ->
 
 
 def product_sales_and_reviews(sales: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Lines, revenue, reviews and the favourable share for every product and category."""
+    """Lines, revenue, reviews and the favourable share for every product and category.
+
+    A pair that only one side knows has zeros for the other. `resenas_ia` counts model-written
+    reviews, and `cuota_positiva` is a share of the labelled ones, null if there are none.
+    """
     sold = sales.select(*PRODUCT_KEY, F.lit(True).alias("sold"), line_cents().alias("cents"))
     reviewed = distinct_reviews(reviews, *PRODUCT_KEY, "fuente", "es_positivo")
     return (

@@ -56,7 +56,11 @@ def daily_store_report(sales: DataFrame) -> DataFrame:
 
 
 def revenue_subtotals(sales: DataFrame) -> DataFrame:
-    """The Gold report with store, category and chain totals, each counting its own tickets."""
+    """The Gold report with store, category and chain totals, each counting its own tickets.
+
+    Adding up Gold rows would count a ticket once per category. `nivel` names the columns that a row
+    is grouped by, which tells a subtotal from a group whose key is really null.
+    """
     levels = F.lit(["tienda_categoria", "tienda", "categoria", "total"])
     totals = sales.cube(*GOLD_KEY).agg(levels[F.grouping_id()].alias("nivel"), *gold_measures())
     # A cube of no lines is empty, but the chain total always has its row.

@@ -23,7 +23,11 @@ def store_days(sales: DataFrame) -> DataFrame:
 
 
 def daily_store_trend(sales: DataFrame) -> DataFrame:
-    """Daily revenue per store with its seven-day total, running total and value a week before."""
+    """Daily revenue per store with its seven-day total, running total and value a week before.
+
+    Windows follow the calendar, not the rows: a day without lines adds nothing, and leaves
+    `ingresos_semana_anterior` null a week later.
+    """
     by_day = Window.partitionBy("tienda_id").orderBy("day")
 
     def revenue_between(first_day: int, last_day: int) -> Column:
@@ -44,7 +48,11 @@ def daily_store_trend(sales: DataFrame) -> DataFrame:
 
 
 def weekly_store_rank_moves(sales: DataFrame) -> DataFrame:
-    """The store ranking of each week, with the places gained since the week just before."""
+    """The store ranking of each week, with the places gained since the week just before.
+
+    Weeks start on Monday, and stores with equal revenue share a `puesto`. `subida` is null for a
+    store that sold nothing in the week before.
+    """
     weeks = materialize(
         dated(sales.where(F.isnotnull("tienda_id")))
         .groupBy(week_start("fecha").alias("semana"), "tienda_id")
@@ -98,7 +106,11 @@ def _trading_calendar(active: DataFrame) -> DataFrame:
 
 
 def store_day_anomalies(sales: DataFrame, deviations: int = 5, min_days: int = 6) -> DataFrame:
-    """The days more than `deviations` median absolute deviations off a store's weekday median."""
+    """The days more than `deviations` median absolute deviations off a store's weekday median.
+
+    Medians keep the odd days themselves from widening what counts as usual. A weekday is only
+    assessed if the store has `min_days` of it and their `desviacion` is above zero.
+    """
     same_weekday = Window.partitionBy("tienda_id", "weekday")
     # Medians of cents are halves and quarters of a cent, which doubles hold exactly.
     distance = F.abs(F.col("cents") - F.col("median"))

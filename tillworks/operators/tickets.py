@@ -44,7 +44,10 @@ def ticket_baskets(sales: DataFrame) -> DataFrame:
 
 
 def ticket_id_collisions(sales: DataFrame) -> DataFrame:
-    """The ticket ids that several receipts share, which make distinct counts too low."""
+    """The ticket ids that several receipts share, which make distinct counts too low.
+
+    `tickets` counts an id's receipts, `tiendas` their stores and `lineas` their lines.
+    """
     return (
         ticket_totals(sales)
         .groupBy("ticket_id")

@@ -123,7 +123,11 @@ def maintain_quality_alerts(
     every: str | None = None,
     max_faulty_percent: int = 4,
 ) -> StreamingQuery:
-    """Keep an alert for each batch with too many invalid or unlisted lines, while that holds."""
+    """Keep an alert for each batch with too many invalid or unlisted lines, while that holds.
+
+    `errores` have a non-positive price or quantity, `desconocidas` are not in the catalogue, and
+    `defectuosas` are either. A batch can span increments, so later lines may withdraw its alert.
+    """
     listed = as_lookup(catalog.select("producto", F.lit(True).alias("listed")))
     unknown = F.isnull("listed")
     rows = sales.join(listed, "producto", "left").select(
