@@ -48,6 +48,7 @@ def running_totals(
     ranged = rows.repartitionByRange(*keys, *order).withColumn("range", F.spark_partition_id())
     ranged = materialize(ranged)
 
+    # This window holds one row per range at most.
     group = Window.partitionBy(*keys)
     range_totals = ranged.groupBy(*keys, "range").agg(F.sum(amount).alias("range_total"))
     offsets = range_totals.select(
