@@ -49,14 +49,16 @@ def test_reconcile_fails_until_gold_has_caught_up(spark, run, root, delivery):
     assert run("land", root, delivery, "--delivery", "monday") == "landed\n"
     assert "missing_in_gold" in run("reconcile", root, status=1)
     assert "has landed before" in run("merge", root, delivery, "--delivery", "monday")
-    assert "updated" in run("merge", root, delivery)
+    run("land", root, delivery)
+    assert "updated" in run("catch-up", root)
     assert "-3.0" in run("correct", root, delivery, "--preview")
     run("reconcile", root)
     run("correct", root, delivery)
     assert "mismatch" in run("reconcile", root, status=1)
     assert "2 lines read" in run("refresh-gold", root)
     run("reconcile", root)
-    assert len(run("folders", root, "gold/store_report", "--unused").split()) == 2
+    # Both merges left a report and a part of the ticket index.
+    assert len(run("folders", root, "gold/store_report", "--unused").split()) == 4
 
 
 def test_files_without_a_batch_column_are_given_one(spark, run, root, tmp_path):

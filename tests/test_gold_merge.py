@@ -7,7 +7,7 @@ from tillworks.jobs.gold_merge import catch_up_gold, merge_into_gold, seed_gold
 from tillworks.jobs.refresh import refresh_gold
 from tillworks.operators.sales import gold_store_report
 from tillworks.sources.bronze import append_bronze, replace_batches, scan_bronze
-from tillworks.sources.layers import overwrite_gold, scan_gold
+from tillworks.sources.layers import GOLD_REPORT, overwrite_gold, scan_gold
 
 HISTORY = [line(), line(ticket_id=None), line(tienda_id=None), line(categoria="Despensa")]
 DELIVERY = [line(), line(ticket_id=None), line(tienda_id=None, ticket_id=2), line(categoria=None)]
@@ -68,3 +68,10 @@ def test_catching_up_does_not_add_bronze_to_a_report_seeded_by_hand(spark, root)
     append_bronze(frame(spark, HISTORY), root)
     seeded = bag(seed_gold(scan_bronze(spark, root), root))
     assert bag(catch_up_gold(spark, root).drop("accion")) == seeded
+
+
+def test_the_ticket_index_is_not_offered_for_clearing_while_merges_need_it(spark, root):
+    seed_gold(frame(spark, HISTORY), root)
+    first_report = GOLD_REPORT.open(spark, root).data_folders()
+    merge_into_gold(frame(spark, DELIVERY), root, "monday")
+    assert GOLD_REPORT.open(spark, root).unused_folders() == first_report

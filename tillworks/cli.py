@@ -89,6 +89,11 @@ def _fill_reviews(spark: SparkSession, options: Options) -> None:
 def _merge(spark: SparkSession, options: Options) -> None:
     """Land a delivery and merge it into Gold, instead of rebuilding Gold."""
     _land(spark, options)
+    _catch_up(spark, options)
+
+
+def _catch_up(spark: SparkSession, options: Options) -> None:
+    """Merge into Gold whatever has landed since the last merge, such as from a stream."""
     gold_merge.catch_up_gold(spark, options.root).groupBy("accion").count().orderBy("accion").show()
 
 
@@ -250,6 +255,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], int | None], list[s
     "land": (_land, ["root", "sales", "--delivery", "--batch"]),
     "correct": (_correct, ["root", "sales", "--batch", "--preview", "--rows", "--output"]),
     "merge": (_merge, ["root", "sales", "--delivery", "--batch"]),
+    "catch-up": (_catch_up, ["root"]),
     "refresh-gold": (_refresh_gold, ["root"]),
     "refresh-reviews": (_refresh_reviews, ["root"]),
     "fill-reviews": (_fill_reviews, ["root"]),

@@ -5,7 +5,6 @@ and category in an index. Gold is published together with the list of the index'
 names of the deliveries merged so far, so all three change in one step or not at all.
 """
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from tillworks.schemas import BOOLEAN, GOLD, GOLD_KEY, LONG, STRING, schema
 from tillworks.scratch import materialize
 from tillworks.sources import bronze
 from tillworks.sources.layers import GOLD_REPORT
-from tillworks.sources.tables import Snapshot
+from tillworks.sources.tables import COMPANIONS, Snapshot
 
 _TICKET = schema(ticket_id=LONG, tienda_id=STRING, categoria=STRING)
 _INDEX = schema(_TICKET, cents=LONG, is_new=BOOLEAN)
@@ -33,7 +32,7 @@ def seed_gold(
     """
     gold = GOLD_REPORT.open(sales.sparkSession, root)
     report, folder = _additions(sales, gold, [])
-    notes = {"ticket_index": [folder], "deliveries": list(deliveries), "corrections": corrections}
+    notes = {COMPANIONS: [folder], "deliveries": list(deliveries), "corrections": corrections}
     return gold.replace(report, notes=notes).read()
 
 
@@ -44,7 +43,7 @@ def merge_into_gold(sales: DataFrame, root: str, delivery: str) -> DataFrame:
     same name there, so that `catch_up_gold` recognises it.
     """
     gold = GOLD_REPORT.open(sales.sparkSession, root)
-    if "ticket_index" not in gold.notes:
+    if COMPANIONS not in gold.notes:
         raise ValueError("Gold has no ticket index; call seed_gold with all earlier sales first")
     if delivery in gold.notes["deliveries"]:
         return _unchanged(gold)
@@ -84,9 +83,9 @@ def _unchanged(gold: Snapshot) -> DataFrame:
 
 
 def _merge(sales: DataFrame, gold: Snapshot, deliveries: list[str]) -> DataFrame:
-    additions, folder = _additions(sales, gold, gold.notes["ticket_index"])
+    additions, folder = _additions(sales, gold, gold.notes[COMPANIONS])
     notes = gold.notes | {
-        "ticket_index": [*gold.notes["ticket_index"], folder],
+        COMPANIONS: [*gold.notes[COMPANIONS], folder],
         "deliveries": [*gold.notes["deliveries"], *deliveries],
     }
     merged = gold.replace(add_up_gold(gold.read().unionByName(additions)), notes=notes)
@@ -102,7 +101,7 @@ def _additions(sales: DataFrame, gold: Snapshot, index: list[str]) -> tuple[Data
         known = _read_index(gold, index).where("is_new").select(*key, F.lit(True).alias("seen"))
         seen = possible_matches(known, tickets, key)
         tickets = join_null_safe(tickets, seen, key, "left").withColumn("is_new", F.isnull("seen"))
-    folder = f"_tickets/{uuid.uuid4().hex}"
+    folder = gold.new_folder()
     tickets.select(*_INDEX.names).write.parquet(f"{gold.path}/{folder}")
 
     additions = (

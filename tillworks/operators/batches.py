@@ -141,6 +141,7 @@ def duplicate_batches(sales: DataFrame) -> DataFrame:
     Checksums propose groups of copies without comparing batches in pairs. The lines of those
     groups are then compared, and should checksums have collided, all is redone with other ones.
     """
+    sales = sales.where(F.isnotnull("lote_id"))
     for seed in range(_CHECKSUM_ATTEMPTS):
         batches = materialize(batch_totals(sales, checksum(_LINE_CONTENT, seed).alias("checksum")))
         groups = batches.groupBy("lineas", "checksum").agg(

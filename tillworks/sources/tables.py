@@ -21,6 +21,8 @@ from tillworks.schemas import require_schema
 from tillworks.sources.storage import Manifest, Storage
 
 ROWS_PER_FILE = 10_000_000
+# The note that lists further folders which a version needs, such as an index.
+COMPANIONS = "companions"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -104,6 +106,10 @@ class Snapshot:
         manifest = self.manifest.publish_next({"folders": kept | written, "notes": notes or {}})
         return Snapshot(self.spark, self.table, manifest)
 
+    def new_folder(self) -> str:
+        """An unused folder name, relative to the table, for files of the next version."""
+        return f"write={self.manifest.version + 1}-{uuid.uuid4().hex}"
+
     def data_folders(self) -> list[str]:
         """The folders that hold this version's Parquet files, for other tools to read."""
         return sorted(f"{self.path}/{folder}" for folder in self._folders.values())
@@ -113,6 +119,7 @@ class Snapshot:
         if not self.exists:
             return []
         used = {folder.split("/")[0] for folder in self._folders.values()}
+        used.update(self.notes.get(COMPANIONS, []))
         return [
             f"{self.path}/{name}"
             for name in self.manifest.storage.names(self.path)
@@ -130,7 +137,7 @@ class Snapshot:
         return {f"{column}={_NULL_PARTITION if value is None else value}" for value in partitions}
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"write={self.manifest.version + 1}-{uuid.uuid4().hex}"
+        folder = self.new_folder()
         column = self.table.partition_by
         writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
         writer.parquet(f"{self.path}/{folder}", partitionBy=column)
