@@ -1,5 +1,7 @@
 """Small helpers for building expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once even if `body` uses it for each array element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def sum_or_zero(column: ColumnOrName) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(column), F.lit(0))

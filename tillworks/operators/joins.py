@@ -4,13 +4,17 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+
+from tillworks.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tillworks.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 32
+_FIELD_BYTES = 8
 # A bit filter has at most this many 64-bit words, each a row of two numbers.
 _MAX_FILTER_WORDS = 2**21
 
@@ -18,11 +22,21 @@ _MAX_FILTER_WORDS = 2**21
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether `rows`, which should be stored or materialised, may be broadcast."""
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    row_bytes = sum(map(_field_bytes, rows.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
     (size,) = rows.agg(F.sum(row_bytes)).first()
     return (size or 0) <= int(limit)
 
 
+def _field_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, StringType | BinaryType):
+        content = F.col(field.name)
+    elif isinstance(field.dataType, AtomicType):
+        return F.lit(_FIELD_BYTES)
+    else:
+        content = F.col(field.name).cast("string")
+    return F.coalesce(F.octet_length(content), F.lit(0)) + _FIELD_BYTES
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Mark the stored or materialised smaller side of a join with the strategy that suits its size.
 
@@ -37,6 +51,38 @@ def lookup_strategy(rows: DataFrame) -> str:
     return "broadcast" if fits_broadcast(rows) else "merge"
 
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left-sided join with a stored or materialised `lookup` that splits hot keys.
+
+    A lookup that is measured to be small is broadcast. Otherwise the keys of `rows` are counted,
+    and each key with more than one task's share is salted: its rows are dealt out by the columns
+    `spread_by`, and its rows of the lookup are repeated for every share.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    (total,) = counts.agg(F.sum("_rows")).first()
+    shares = F.ceil(F.col("_rows") * tasks / (total or 1)).alias("_shares")
+    # Fewer than `tasks` keys can have more than one task's share.
+    hot = F.broadcast(counts.select(*keys, shares).where(F.col("_shares") > 1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_shares")
+
+    salts = F.coalesce("_shares", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left-sided equi-join in which null matches null."""
     renamed = {key: f"right_{key}" for key in keys}

@@ -12,6 +12,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as compressed Parquet whose columns can be read one by one."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A path in shared storage that nothing has used yet."""
     return f"{_shared_folder(spark)}/work-{uuid.uuid4().hex}"
