@@ -6,7 +6,7 @@ is estimated without labels from how the rules agree, by expectation-maximisatio
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -138,7 +138,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         or_empty("text").alias("text"),
         words_of("text").alias("words"),
         F.filter(F.split(or_empty("text"), "\n"), lambda x: x.rlike(WORD_PATTERN)).alias("lines"),
-    )
+    ).withColumn("keys", _window_keys(F.col("words")))
 
     def characters_in(pattern: str) -> Column:
         return F.length("text") - F.length(F.regexp_replace("text", pattern, ""))
@@ -148,7 +148,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": characters_in("[#*$%&|<>]+"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _words_in_repeated_phrases(F.col("words")),
+        "n_repeat_words": _words_in_repeated_phrases(F.col("words"), F.col("keys")),
         "n_lines": F.size("lines"),
         "n_non_letters": characters_in(r"[^a-z\s\p{L}\p{M}]+"),
         "n_letterless_words": F.regexp_count("text", F.lit(r"\s[^a-z\s\p{L}]++(?!\S)")),
@@ -212,24 +212,39 @@ def _digest(docs: DataFrame) -> Column:
     return F.xxhash64(docs["text"])
 
 
-def _words_in_repeated_phrases(words: Column) -> Column:
+def _window_keys(words: Column) -> Column:
+    """For each three-word window a hash above its position, sorted as plain numbers."""
+
+    def key(word: Column, start: Column) -> Column:
+        code = F.hash(word, F.get(words, start + 1), F.get(words, start + 2))
+        return F.shiftleft(code.cast("long"), 32).bitwiseOR(start)
+
+    return F.sort_array(F.transform(words, key))
+
+
+def _words_in_repeated_phrases(words: Column, keys: Column) -> Column:
     """How many words lie in a three-word window that occurs twice or more.
 
-    Windows are sorted by their 64-bit hash, which brings equal ones side by side.
+    Only the few windows whose `keys` have equal hashes are compared by their words.
     """
 
-    def window(start: Column) -> Column:
-        code = F.xxhash64(words[start], words[start + 1], words[start + 2])
-        return F.struct(code.alias("code"), start.alias("start"))
+    def window(key: Column) -> Column:
+        start = key.bitwiseAND(2**32 - 1).cast("int")
+        phrase = F.concat_ws(" ", *(F.get(words, start + step) for step in range(3)))
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
+
+    suspects = F.array_distinct(_twins(keys, lambda key: F.shiftright(key, 32)))
+    windows = F.sort_array(F.transform(suspects, window))
+    starts = with_value(windows, lambda own: _twins(own, lambda one: one["phrase"]))["start"]
+    places = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
+    return F.size(F.array_distinct(places))
+
 
-    def covered(windows: Column) -> Column:
-        def has_twin(own: Column, place: Column) -> Column:
-            before, after = F.get(windows, place - 1), F.get(windows, place + 1)
-            return (own["code"] == before["code"]) | (own["code"] == after["code"])
+def _twins(ordered: Column, value: Callable[[Column], Column]) -> Column:
+    """Both members of each pair of neighbouring elements that have the same `value`."""
 
-        starts = F.filter(windows, has_twin)["start"]
-        places = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
-        return F.size(F.array_distinct(places))
+    def pair(own: Column, place: Column) -> Column:
+        following = F.get(ordered, place + 1)
+        return F.when(value(own) == value(following), F.array(own, following))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return F.when(F.size(words) > 3, with_value(windows, covered)).otherwise(0)
+    return F.flatten(F.array_compact(F.transform(ordered, pair)))
