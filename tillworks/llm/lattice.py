@@ -27,6 +27,12 @@ class Units(NamedTuple):
     # The occurrences of text n are those from bounds[n] up to bounds[n + 1].
     bounds: np.ndarray
 
+    def of_texts(self, start: int, end: int) -> "Units":
+        """The units of a range of the texts, which keep their places in `distinct`."""
+        bounds = self.bounds[start : end + 1]
+        kinds, starts = self.kinds[bounds[0] : bounds[-1]], self.starts[bounds[0] : bounds[-1]]
+        return Units(self.distinct, kinds, starts - starts[:1], bounds - bounds[0])
+
 
 def split_units(texts: Sequence[bytes], vocabulary: Vocabulary) -> Units:
     """Cut UTF-8 texts at every place that no piece can span."""

@@ -85,7 +85,7 @@ class Vocabulary:
 
         `data` must end in a byte that is not valid in UTF-8.
         """
-        starts = np.arange(len(data), dtype=np.int32)
+        starts = np.arange(len(data))
         states = np.zeros(len(data), np.int64)
         length = 0
         while len(starts):

@@ -21,12 +21,16 @@ from tillworks.functions.columns import ColumnOrName
 from tillworks.llm.corpus import or_empty
 from tillworks.llm.lattice import Lattice, Units, split_units
 from tillworks.llm.pieces import Vocabulary
-from tillworks.llm.tasks import Batches, map_slices
+from tillworks.llm.tasks import Batches, map_slices, slice_bounds
 from tillworks.workers import ship_with_tasks
 
 _SAMPLES = """doc_id long, sample int, ids array<int>,
     log_probability double, log_inclusion double, round_trips boolean"""
-_SLICE_BYTES = 2 * 1024 * 1024
+_LATTICE_BYTES = 4 * 1024 * 1024
+_SEARCH_BYTES = 512 * 1024
+_STEPS_AT_ONCE = 256
+# No Gumbel variate made from a 53-bit uniform one is larger.
+_LARGEST_NOISE = 37
 # Mandelbrot's offset in Zipf's law, which keeps the first few ranks from taking everything.
 _RANK_OFFSET = 2.7
 
@@ -53,11 +57,11 @@ def sample_segmentations(
 
     def encode(slices: Batches) -> Iterator[list]:
         for batch in slices:
-            yield _encode(batch, vocabulary, log_weights, k)
+            yield from _encode(batch, vocabulary, log_weights, k)
 
     key = F.xxhash64(F.lit(seed), "doc_id").alias("key")
     texts = docs.select("doc_id", or_empty("text").alias("text"), key)
-    return map_slices(texts, encode, _SAMPLES, _SLICE_BYTES)
+    return map_slices(texts, encode, _SAMPLES, _LATTICE_BYTES)
 
 
 def decode_ids(ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
@@ -92,8 +96,9 @@ class _Walker:
     def __init__(self, lattice: Lattice, log_weights: np.ndarray):
         self.lattice = lattice
         onward = lattice.backward(log_weights)
-        self.log_chance = log_weights[lattice.piece] + onward[lattice.target]
-        self.log_chance -= onward[lattice.source]
+        self.log_chance = log_weights[lattice.piece]
+        self.log_chance += onward[lattice.target]
+        self.log_chance -= np.repeat(onward, lattice.degree)
         self._cumulative = np.exp(self.log_chance, dtype=np.float32)
         for edges in lattice.later_edges():
             self._cumulative[edges] += self._cumulative[edges - 1]
@@ -113,7 +118,7 @@ class _Walker:
                 edges[passing] += 1
                 passing = passing[draws[passing] >= self._cumulative[edges[passing]]]
             taken[places] = edges
-            nodes = lattice.target[edges]
+            nodes = lattice.target[edges].astype(np.int64)
             going_on = np.flatnonzero(lattice.degree[nodes] > 0)
             nodes, shifts = nodes[going_on], shifts[going_on]
         return taken
@@ -177,22 +182,30 @@ def _split(
     random: np.random.Generator,
 ) -> Iterator[_PathSet]:
     """Divide `whole` without its best `path` by where they part from it; give the best parts."""
-    if not len(path):
-        return
-    log_chance = walker.log_chance[path]
-    reaching = (np.cumsum(log_chance) - log_chance)[whole.steps :]
-    leaving = -np.expm1(log_chance[whole.steps :])
-    first_barred = (*whole.barred, path[whole.steps])
-    still_open = walker.alternatives(walker.lattice.source[first_barred[0]], first_barred)
-    leaving[0] = np.exp(walker.log_chance[still_open]).sum()
-
-    forks = np.flatnonzero(leaving > 0)
-    scores = reaching[forks] + np.log(leaving[forks] / random.standard_exponential(len(forks)))
-    for place in np.argpartition(-scores, min(wanted, len(forks)) - 1)[:wanted]:
-        steps = whole.steps + int(forks[place])
-        barred = first_barred if steps == whole.steps else (path[steps],)
+    best: list[tuple[float, int]] = []
+    reached = walker.log_chance[path[: whole.steps]].sum()
+    for start in range(whole.steps, len(path), _STEPS_AT_ONCE):
+        # Later parts are less likely than the path up to here, and no noise can make up for that.
+        if len(best) == wanted and best[-1][0] > reached + _LARGEST_NOISE:
+            break
+        log_chance = walker.log_chance[path[start : start + _STEPS_AT_ONCE]]
+        passed = reached + np.cumsum(log_chance)
+        leaving = -np.expm1(log_chance)
+        if start == whole.steps and whole.barred:
+            barred = (*whole.barred, path[start])
+            still_open = walker.alternatives(walker.lattice.source[path[start]], barred)
+            leaving[0] = np.exp(walker.log_chance[still_open]).sum()
+        (forks,) = np.nonzero(leaving > 0)
+        scores = (passed - log_chance)[forks] + np.log(leaving[forks])
+        scores += random.gumbel(size=len(forks))
+        top = np.argsort(scores)[-wanted:]
+        best = heapq.nlargest(wanted, [*best, *zip(scores[top], (start + forks[top]).tolist())])
+        reached = passed[-1]
+
+    for score, steps in best:
+        barred = (*whole.barred, path[steps]) if steps == whole.steps else (path[steps],)
         # No part may beat the path that was the best of the whole, so its noise is truncated.
-        yield _PathSet(np.logaddexp(whole.cost, -scores[place]), number, steps, barred)
+        yield _PathSet(np.logaddexp(whole.cost, -score), number, steps, barred)
 
 
 def _log_inclusion(log_probability: float, threshold: float) -> float:
@@ -201,14 +214,28 @@ def _log_inclusion(log_probability: float, threshold: float) -> float:
     return lead if lead < -30 else math.log(-math.expm1(-math.exp(lead)))
 
 
-def _encode(batch: pa.RecordBatch, vocabulary: Vocabulary, log_weights: np.ndarray, k: int) -> list:
-    texts = batch["text"].to_pylist()
-    spelt = [b" " + text.encode() if text else b"" for text in texts]
+def _encode(
+    batch: pa.RecordBatch, vocabulary: Vocabulary, log_weights: np.ndarray, k: int
+) -> Iterator[list]:
+    """Build one lattice for many texts, and search it for a few of them at a time."""
+    spelt = [b" " + text.encode() if text else b"" for text in batch["text"].to_pylist()]
     sizes = list(map(len, spelt))
-    randoms = [np.random.default_rng(key % 2**64) for key in batch["key"].to_pylist()]
     units = split_units(spelt, vocabulary)
     walker = _Walker(Lattice(units.distinct, vocabulary), log_weights)
+    for start, end in slice_bounds(batch.columns, _SEARCH_BYTES):
+        own = units.of_texts(start, end)
+        yield _search(batch[start:end], sizes[start:end], own, walker, vocabulary, k)
+
 
+def _search(
+    batch: pa.RecordBatch,
+    sizes: list[int],
+    units: Units,
+    walker: _Walker,
+    vocabulary: Vocabulary,
+    k: int,
+) -> list:
+    randoms = [np.random.default_rng(key % 2**64) for key in batch["key"].to_pylist()]
     walks = []
     for _ in range(k):
         uniforms = [random.random(size, np.float32) for random, size in zip(randoms, sizes)]
@@ -225,5 +252,6 @@ def _encode(batch: pa.RecordBatch, vocabulary: Vocabulary, log_weights: np.ndarr
 
     rows, numbers, pieces, log_probabilities, log_inclusions = map(list, zip(*samples))
     ids = pa.ListArray.from_arrays(np.cumsum([0, *map(len, pieces)]), np.concatenate(pieces))
+    texts = batch["text"].to_pylist()
     restored = [text == texts[row] for row, text in zip(rows, vocabulary.decode(ids))]
     return [batch["doc_id"].take(rows), numbers, ids, log_probabilities, log_inclusions, restored]

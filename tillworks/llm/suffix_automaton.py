@@ -73,7 +73,7 @@ class SuffixAutomaton:
         return added
 
     def _exact_successor(self, state: int, token: Hashable) -> int:
-        """The state whose longest substring is that of `state` plus `token`; it may be split off."""
+        """The state whose longest substring is that of `state` plus `token`, split if need be."""
         target = self._next[state][token]
         longest = self._longest[state] + 1
         if self._longest[target] == longest:
