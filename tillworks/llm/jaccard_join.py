@@ -15,7 +15,7 @@ documents never become rows: each opened group gives counts and a spanning fores
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import batched, groupby
@@ -47,6 +47,9 @@ _MISSES_PER_SHARED_PROBE = 6
 _GROUP_SHINGLES = 2**18
 _COUNTER_BLOCKS = 64
 _GROUPS_PER_BATCH = 16
+_LINKS_PER_BATCH = 4096
+# What comparing groups says about a set: a smaller set that it is connected to, and a count.
+_LINKS = "doc_id long, root long, n_links long"
 
 
 @dataclass(frozen=True)
@@ -98,13 +101,11 @@ def similarity_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
     anchors = scratch_table(_shared_anchors(sets, settings.group_size))
-    members = _with_group(sets, anchors)
-    pairs = scratch_table(
-        _qualifying_pairs(_with_group(profiles.where("n_shingles > 0"), anchors), settings).union(
-            _own_pairs(anchors)
-        )
-    )
-    found = scratch_table(_open(pairs, _stored_groups(texts, members, pairs, settings), settings))
+    probing = _with_group(profiles.where("n_shingles > 0"), anchors)
+    pairs = scratch_table(_qualifying_pairs(probing, settings))
+    members = scratch_table(_wanted_members(sets, anchors, pairs))
+    groups = materialize(_build_groups(texts, members, settings))
+    found = scratch_table(groups.select(F.inline("links")).union(_open(pairs, groups, settings)))
 
     classes = scratch_table(_classes(sets, found))
     return join_lookup(documents, classes, ["digest"], ["doc_id"], "left").select(
@@ -206,13 +207,6 @@ def _with_group(sets: DataFrame, anchors: DataFrame) -> DataFrame:
     return split.withColumn("group", F.xxhash64("anchor", part))
 
 
-def _own_pairs(anchors: DataFrame) -> DataFrame:
-    """Each group that may have several members, paired with itself."""
-    parts = anchors.select("anchor", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    group = F.xxhash64("anchor", "col")
-    return parts.select(group.alias("queries"), group.alias("group"))
-
-
 def _qualifying_pairs(profiles: DataFrame, settings: JoinSettings) -> DataFrame:
     """The pairs of different groups whose sizes and common probes allow a link."""
     probes = F.array_distinct(F.flatten(F.collect_set("probes")))
@@ -244,61 +238,76 @@ def _qualifying_pairs(profiles: DataFrame, settings: JoinSettings) -> DataFrame:
     )
 
 
-def _stored_groups(
-    texts: DataFrame, members: DataFrame, pairs: DataFrame, settings: JoinSettings
-) -> DataFrame:
-    """The `contents` of each `group` that is in one of `pairs`."""
+def _wanted_members(sets: DataFrame, anchors: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The sets that may have a link: their group is `paired` with another or is shared."""
     paired = pairs.select(F.explode(F.array("queries", "group")).alias("group")).distinct()
-    wanted = members.select("doc_id", "digest", "copies", "group").join(paired, "group")
-    wanted = scratch_table(wanted)
+    parts = anchors.select("anchor", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    shared = parts.select(F.xxhash64("anchor", "col"), F.lit(False))
+    groups = paired.withColumn("paired", F.lit(True)).union(shared)
+    members = _with_group(sets, anchors).select("group", "doc_id", "digest", "copies")
+    return members.join(groups.groupBy("group").agg(F.bool_or("paired").alias("paired")), "group")
+
 
-    def contents(rows: Iterator[tuple]) -> bytes:
+def _build_groups(texts: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each `group` with the `links` among its members and, if it is paired, its `contents`."""
+    threshold = settings.fraction
+
+    def build(number: int, paired: bool, rows: Iterator[tuple]) -> tuple:
         sets = {}
-        for _, doc_id, digest, copies, text in rows:
+        for *_, doc_id, digest, copies, text in rows:
             shingles = shingle_set(text, settings.width)
             if xxh3_128_digest(shingles) == digest:
                 sets[doc_id] = doc_id, copies, shingles
-        return Group.of(*zip(*sets.values())).to_bytes()
+        group = Group.of(*zip(*sets.values()))
+        linked = links_within(group, threshold)
+        roots, _ = smallest_reachable(linked | np.eye(len(sets), dtype=bool), group.ids, group.ids)
+        links = _link_rows(group, roots, linked @ group.copies)
+        return number, links, group.to_bytes() if paired else None
 
-    def build(slices: Batches) -> Iterator[list]:
+    def build_all(slices: Batches) -> Iterator[list]:
         rows = (row for batch in slices for row in tuples_of(batch))
-        groups = ((group, contents(own)) for group, own in groupby(rows, itemgetter(0)))
+        groups = (build(*key, own) for key, own in groupby(rows, itemgetter(0, 1)))
         return map(columns_of, batched(groups, _GROUPS_PER_BATCH))
 
     gathered = (
-        possible_matches(texts, wanted, ["doc_id"])
-        .join(wanted, "doc_id")
-        .select("group", "doc_id", "digest", "copies", "text")
+        possible_matches(texts, members, ["doc_id"])
+        .join(as_lookup(members), "doc_id")
+        .select("group", "paired", "doc_id", "digest", "copies", "text")
         .repartition("group")
         .sortWithinPartitions("group")
     )
-    return materialize(map_slices(gathered, build, "group long, contents binary"))
+    schema = f"group long, links array<struct<{_LINKS}>>, contents binary"
+    return map_slices(gathered, build_all, schema)
 
 
 def _open(pairs: DataFrame, groups: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each set with links in a pair of groups: their number, and a `root` that they lead to."""
+    """Bring the two groups of each pair together, and give the links between them."""
     threshold = settings.fraction
 
-    def links(stored_queries: bytes, stored_group: bytes | None) -> Iterator[tuple]:
-        queries = Group.from_bytes(stored_queries)
-        if stored_group is None:
-            linked = links_within(queries, threshold)
-            itself = np.eye(len(linked), dtype=bool)
-            sides = [(queries, smallest_reachable(linked | itself, queries.ids, queries.ids)[0])]
-            counts = [linked @ queries.copies]
-        else:
-            group = Group.from_bytes(stored_group)
-            linked = links_between(queries, group, threshold)
-            sides = zip((queries, group), smallest_reachable(linked, queries.ids, group.ids))
-            counts = [linked @ group.copies, queries.copies @ linked]
-        for (side, roots), n_links in zip(sides, counts):
-            yield from np.stack([side.ids, roots, n_links], axis=1)[n_links > 0].tolist()
-
-    # A group that is compared with itself is passed on only once.
-    other = F.when(F.col("queries") != F.col("group"), F.col("contents"))
-    fetched = pairs.join(groups.toDF("queries", "own"), "queries").join(groups, "group")
-    schema = "doc_id long, root long, n_links long"
-    return flat_map_rows(fetched.select("own", other), links, schema)
+    def links(contents: Iterable[bytes]) -> list[tuple]:
+        queries, group = map(Group.from_bytes, contents)
+        linked = links_between(queries, group, threshold)
+        own_roots, their_roots = smallest_reachable(linked, queries.ids, group.ids)
+        return [
+            *_link_rows(queries, own_roots, linked @ group.copies),
+            *_link_rows(group, their_roots, queries.copies @ linked),
+        ]
+
+    def open_all(slices: Batches) -> Iterator[list]:
+        rows = (row for batch in slices for row in tuples_of(batch))
+        found = (link for pair in batched(rows, 2) for link in links(row[0] for row in pair))
+        return map(columns_of, batched(found, _LINKS_PER_BATCH))
+
+    pair = F.array("queries", "group")
+    requests = pairs.select(pair.alias("pair"), F.explode(pair).alias("group"))
+    fetched = groups.where("contents IS NOT NULL").join(as_lookup(requests), "group")
+    side_by_side = fetched.repartition("pair").sortWithinPartitions("pair", "group")
+    return map_slices(side_by_side.select("contents"), open_all, _LINKS)
+
+
+def _link_rows(group: Group, roots: np.ndarray, n_links: np.ndarray) -> list[tuple]:
+    linked = np.stack([group.ids, roots, n_links], axis=1)[n_links > 0]
+    return list(map(tuple, linked.tolist()))
 
 
 def _classes(sets: DataFrame, found: DataFrame) -> DataFrame:
