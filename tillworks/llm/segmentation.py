@@ -26,7 +26,7 @@ from tillworks.workers import ship_with_tasks
 
 _SAMPLES = """doc_id long, sample int, ids array<int>,
     log_probability double, log_inclusion double, round_trips boolean"""
-_LATTICE_BYTES = 4 * 1024 * 1024
+_LATTICE_BYTES = 3 * 1024 * 1024
 _SEARCH_BYTES = 512 * 1024
 _STEPS_AT_ONCE = 256
 # No Gumbel variate made from a 53-bit uniform one is larger.
