@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tests.support import bag, failing, frame, line, parquet_files, write_file
 from tillworks.schemas import SALES, SchemaMismatch
 from tillworks.sources.bronze import (
-    Holdings,
     append_bronze,
     bronze_folder,
+    files_of,
     replace_batches,
     scan_bronze,
+    scan_files,
     scan_glob,
 )
 from tillworks.sources.storage import Storage
@@ -62,10 +63,8 @@ def test_a_half_moved_delivery_is_finished(spark, root, monkeypatch):
     move = Storage.move
 
     def move_one_file(storage, source, target):
-        if target.endswith(".json"):
+        if target.endswith(".json") or "part-00000" in target:
             return move(storage, source, target)
-        last = storage.names(source)[-1]
-        move(storage, f"{source}/{last}", f"{target}/{last}")
         raise OSError("connection lost")
 
     sales = frame(spark, LINES * 4).repartition(4)
@@ -80,10 +79,10 @@ def test_a_half_moved_delivery_is_finished(spark, root, monkeypatch):
 def test_the_scan_reads_parquet_files_at_any_depth_and_a_pattern_does_not(spark, root):
     folder = Path(bronze_folder(root))
     write_file(folder / "top.parquet", LINES[:1])
-    write_file(folder / "reenvios" / "dia=4" / "deep.parquet", LINES[1:])
+    write_file(folder / "reenvios" / "dia=4" / "deep [1] 5%.parquet", LINES[1:])
     (folder / "notas.txt").write_text("not sales")
     assert bag(scan_bronze(spark, root)) == bag(LINES)
-    assert bag(Holdings.of(spark, root).lines()) == bag(LINES)
+    assert bag(scan_files(spark, root, files_of(scan_bronze(spark, root)))) == bag(LINES)
     assert bag(scan_glob(spark, f"{folder}/*.parquet")) == bag(LINES[:1])
 
 
@@ -100,7 +99,7 @@ def test_corrections_replace_whole_batches_and_can_be_repeated(spark, root):
     for _ in range(2):
         replace_batches(frame(spark, corrected), root)
         assert bag(scan_bronze(spark, root)) == bag([*corrected, LINES[2], line(lote_id=3)])
-    rewritten = spark.read.parquet(*parquet_files(f"{root}/bronze/correcciones"))
+    rewritten = spark.read.parquet(*parquet_files(f"{root}/bronze/_corrections"))
     assert (3,) not in bag(rewritten, "lote_id")
 
 

@@ -1,12 +1,14 @@
 """The command line, from an empty folder to reports."""
 
+from datetime import datetime
+
 import pytest
 
 from tests.support import bag, line, review, rows, write_file, write_raw_tables
 from tillworks import cli
 from tillworks.jobs.curation import SALES_BY_DAY
 from tillworks.lake_reports import lake_reports
-from tillworks.schemas import CUSTOMER_REVIEWS, SALES
+from tillworks.schemas import CUSTOMER_REVIEWS, SALES, UPLOADS
 from tillworks.session import object_store_settings
 from tillworks.sources.bronze import scan_bronze
 
@@ -34,12 +36,11 @@ def delivery(raw) -> str:
     return f"{raw}/bronze_ventas.parquet"
 
 
-def test_from_random_sales_to_the_dashboard(spark, run, root, tmp_path):
+def test_from_sample_sales_to_the_dashboard(spark, run, root, data_dir):
     assert "No data yet" in run("dashboard", root)
-    run("synth", tmp_path / "batch", "--tickets", 300)
-    assert "gold: done" in run("refresh", root, tmp_path / "batch", "--no-reviews")
+    assert "gold: done" in run("refresh", root, f"{data_dir}/bronze_ventas.parquet", "--no-reviews")
     shown = run("dashboard", root, "--store", "TIENDA_01")
-    assert all(text in shown for text in ("€", "TIENDA_50", "Despensa"))
+    assert all(text in shown for text in ("€", "TIENDA_07", "Alimentación Fresca"))
     assert run("report", root, "top_stores").count("TIENDA_") == 10
     gold = spark.read.parquet(*run("folders", root, "gold/store_report").split())
     assert bag(gold) == bag(spark.table("v_gold_reporte"))
@@ -57,8 +58,8 @@ def test_reconcile_fails_until_gold_has_caught_up(spark, run, root, delivery):
     assert "mismatch" in run("reconcile", root, status=1)
     assert "2 lines read" in run("refresh-gold", root)
     run("reconcile", root)
-    # Both merges left a report and a part of the ticket index.
-    assert len(run("folders", root, "gold/store_report", "--unused").split()) == 4
+    # Both merges left a report, a ledger and a part of the ticket index.
+    assert len(run("folders", root, "gold/store_report", "--unused").split()) == 6
 
 
 def test_files_without_a_batch_column_are_given_one(spark, run, root, tmp_path):
@@ -75,6 +76,15 @@ def test_ad_hoc_sql_can_parse_sale_times(spark, run, root, delivery, tmp_path):
     assert dict(rows(spark.read.parquet(str(tmp_path / "hours")))) == {2: 1, None: 2}
 
 
+def test_warehouse_commands(run, root, raw, delivery, tmp_path):
+    run("refresh", root, delivery, "--no-reviews")
+    assert "reconcile_by_store" in run("script", root)
+    assert run("load-mart", root, delivery, f"{raw}/catalogo.parquet", 1) == "loaded\n"
+    write_file(tmp_path / "log.parquet", [(1, "a.parquet", datetime(2024, 4, 1))], UPLOADS)
+    run("build-history", root, tmp_path / "log.parquet")
+    assert "TIENDA_01" in run("gold-as-of", root, "2024-04-01")
+
+
 def test_curation_commands(spark, run, root, raw, delivery):
     assert "skipped" in run("refresh-reviews", root)
     assert run("fill-reviews", root) == "0 products have a review\n"

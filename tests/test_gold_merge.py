@@ -2,12 +2,15 @@
 
 import pytest
 
-from tests.support import bag, failing, frame, line
+from tests.support import bag, failing, frame, line, write_file
+from tillworks.jobs import gold_merge
 from tillworks.jobs.gold_merge import catch_up_gold, merge_into_gold, seed_gold
 from tillworks.jobs.refresh import refresh_gold
 from tillworks.operators.sales import gold_store_report
-from tillworks.sources.bronze import append_bronze, replace_batches, scan_bronze
+from tillworks.schemas import GOLD
+from tillworks.sources.bronze import append_bronze, bronze_folder, replace_batches, scan_bronze
 from tillworks.sources.layers import GOLD_REPORT, overwrite_gold, scan_gold
+from tillworks.sources.tables import COMPANIONS
 
 HISTORY = [line(), line(ticket_id=None), line(tienda_id=None), line(categoria="Despensa")]
 DELIVERY = [line(), line(ticket_id=None), line(tienda_id=None, ticket_id=2), line(categoria=None)]
@@ -72,6 +75,32 @@ def test_catching_up_does_not_add_bronze_to_a_report_seeded_by_hand(spark, root)
 
 def test_the_ticket_index_is_not_offered_for_clearing_while_merges_need_it(spark, root):
     seed_gold(frame(spark, HISTORY), root)
-    first_report = GOLD_REPORT.open(spark, root).data_folders()
     merge_into_gold(frame(spark, DELIVERY), root, "monday")
-    assert GOLD_REPORT.open(spark, root).unused_folders() == first_report
+    gold = GOLD_REPORT.open(spark, root)
+    unused = {tuple(spark.read.parquet(folder).columns) for folder in gold.unused_folders()}
+    assert unused == {tuple(GOLD.names), ("delivery", "file")}
+
+
+def test_new_files_count_once_wherever_they_appear_and_the_index_is_compacted(
+    spark, root, monkeypatch
+):
+    monkeypatch.setattr(gold_merge, "_COMPACT_AT_FOLDERS", 2)
+    write_file(f"{bronze_folder(root)}/reenvios/first.parquet", HISTORY)
+    catch_up_gold(spark, root)
+    for store in (append_bronze, merge_into_gold):
+        store(frame(spark, DELIVERY), root, "monday")
+    write_file(f"{bronze_folder(root)}/reenvios/second file.parquet", [line(ticket_id=9), line()])
+    merged = catch_up_gold(spark, root).drop("accion")
+    assert bag(merged) == bag(gold_store_report(scan_bronze(spark, root)))
+    assert len(GOLD_REPORT.open(spark, root).notes[COMPANIONS]) == 3
+
+
+def test_a_small_delivery_reads_only_part_of_the_index(spark, root):
+    history = [line(tienda_id=f"TIENDA_0{n % 3}", ticket_id=n // 3) for n in range(300)]
+    seed_gold(frame(spark, history), root)
+    gold = GOLD_REPORT.open(spark, root)
+    delivery = frame(spark, [line(ticket_id=5), line(ticket_id=7)])
+    nearby = gold_merge.tickets_near(delivery, gold, gold.notes[COMPANIONS][1:])
+    assert bag(nearby, "ticket_id") == bag([(5,), (6,), (7,)])
+    pushed = nearby._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata().toString()
+    assert "GreaterThanOrEqual(ticket_id,5)" in pushed

@@ -19,6 +19,7 @@ from tillworks.plans import (
     sales,
     stores,
     streams,
+    warehouse,
 )
 
 STATEMENTS = {
@@ -109,6 +110,9 @@ STATEMENTS = {
     streams.stream_daily_best_sellers: streams.DAILY_BEST_SELLERS_SQL,
     streams.stream_quality_alerts: streams.QUALITY_ALERTS_SQL,
     streams.stream_sales_and_reviews: streams.PRODUCT_DAYS_SQL,
+    warehouse.publish_layers_by_path: warehouse.LAYERS_BY_STEP_SQL,
+    warehouse.run_sql_questions: warehouse.ANSWERS_SQL,
+    warehouse.gold_report_history: warehouse.GOLD_VERSIONS_SQL,
 }
 
 SORTED_RESULTS = {

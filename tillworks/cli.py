@@ -2,12 +2,14 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks import schemas
-from tillworks.jobs import curation, gold_merge, refresh, reports, reviews
+from tillworks.jobs import curation, gold_merge, history, mart, refresh, reports, reviews, scripts
 from tillworks.lake_reports import lake_reports
 from tillworks.operators import dashboard
 from tillworks.operators.batches import resent_batch_changes
@@ -17,7 +19,6 @@ from tillworks.plans.index import ready_made_queries
 from tillworks.scratch import materialize
 from tillworks.session import build_session, object_store_settings
 from tillworks.sources import bronze, layers
-from tillworks.sources.synthetic import synth_sales
 from tillworks.sources.tables import Table
 from tillworks.streaming import layers as live_layers
 from tillworks.streaming import reports as live_reports
@@ -154,10 +155,35 @@ def _dashboard(spark: SparkSession, options: Options) -> None:
 def _sql(spark: SparkSession, options: Options) -> None:
     """Run Spark SQL over the views v_bronze_ventas, ventas_raw and v_gold_reporte."""
     layers.layer_views(spark, options.root)
-    layers.define_strptime(spark)
     _present(spark.sql(options.statement), options)
 
 
+def _script(spark: SparkSession, options: Options) -> None:
+    """Run a script of SQL statements over the same views, and show each answer."""
+    text = Path(options.file).read_text("utf-8") if options.file else scripts.standard_questions()
+    for name, answer in scripts.run_script(spark, options.root, text):
+        print(name)
+        answer.show(options.rows, truncate=False)
+
+
+def _build_history(spark: SparkSession, options: Options) -> None:
+    """Work out from Bronze and the upload log what Gold said at the end of each day."""
+    uploads = schemas.require_schema(spark.read.parquet(options.uploads), schemas.UPLOADS)
+    history.publish_gold_history(bronze.scan_bronze(spark, options.root), uploads, options.root)
+
+
+def _gold_as_of(spark: SparkSession, options: Options) -> None:
+    """Show Gold as it stood at the end of a day, from the stored history."""
+    _present(history.gold_as_of(spark, options.root, options.date), options)
+
+
+def _load_mart(spark: SparkSession, options: Options) -> None:
+    """Load ticket lines into the fact and dimension tables for reporting tools."""
+    sales, catalog = _delivery(spark, options), _catalog(spark, options)
+    is_new = mart.load_mart(sales, catalog, options.root, options.load)
+    print("loaded" if is_new else f"load {options.load} was made before")
+
+
 def _report(spark: SparkSession, options: Options) -> None:
     """Run one of the standard reports over the layers of a lake."""
     _present(lake_reports()[options.report](spark, options.root), options)
@@ -165,7 +191,9 @@ def _report(spark: SparkSession, options: Options) -> None:
 
 def _folders(spark: SparkSession, options: Options) -> None:
     """List the folders that hold a table's current files, or those that it no longer needs."""
-    table = Table(options.location, schemas.schema()).open(spark, options.root)
+    known = {table.location: table for table in (layers.GOLD_REPORT, layers.REVIEWS)}
+    other = Table(options.location, schemas.schema())
+    table = known.get(options.location, other).open(spark, options.root)
     for folder in table.unused_folders() if options.unused else table.data_folders():
         print(folder)
 
@@ -191,13 +219,6 @@ def _stream_reviews(spark: SparkSession, options: Options) -> None:
     job.awaitTermination()
 
 
-def _synth(spark: SparkSession, options: Options) -> None:
-    """Write a batch of random ticket lines for trying out or load-testing a lake."""
-    seed, as_of = options.seed, options.as_of or refresh.current_time()
-    sales = synth_sales(spark, options.tickets, seed=seed, as_of=as_of, lote_id=seed)
-    sales.write.parquet(options.folder)
-
-
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query over a folder of raw tables."""
     _present(ready_made_queries()[options.name](spark, options.data_dir), options)
@@ -232,7 +253,9 @@ _ARGUMENTS = {
     "table": {"choices": _SALES_STREAMS},
     "inbox": {"help": "the folder in which sales files arrive"},
     "review_inbox": {"help": "the folder in which review files arrive"},
-    "folder": {"help": "a new folder to write to"},
+    "uploads": {"help": "Parquet file or folder with the log of uploads"},
+    "load": {"type": int, "help": "the load's number; repeating one changes nothing"},
+    "date": {"type": date.fromisoformat, "help": "a day, as yyyy-MM-dd"},
     "name": {"choices": ready_made_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "the folder with bronze_ventas.parquet and the other raw tables"},
     "--delivery": {"help": "a name for the delivery, so that a repeat does not land it twice"},
@@ -243,9 +266,7 @@ _ARGUMENTS = {
     "--unused": {"action": "store_true", "help": "list the folders that may be cleared away"},
     "--store": {"help": "the store to show by category"},
     "--every": {"help": "keep running at an interval like '5 minutes' (default: catch up once)"},
-    "--tickets": {"type": int, "default": 2000, "help": "receipts to make (default: %(default)s)"},
-    "--seed": {"type": int, "default": 0, "help": "also used as lote_id (default: %(default)s)"},
-    "--as-of": {"help": "the latest sale time, as 'yyyy-MM-dd HH:mm:ss' (default: now)"},
+    "--file": {"help": "a file of SQL statements (default: the standard questions)"},
     "--rows": {"type": int, "default": 50, "help": "rows to print (default: %(default)s)"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of printing"},
 }
@@ -268,10 +289,13 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], int | None], list[s
     "report": (_report, ["root", "report", "--rows", "--output"]),
     "folders": (_folders, ["root", "location", "--unused"]),
     "sql": (_sql, ["root", "statement", "--rows", "--output"]),
+    "script": (_script, ["root", "--file", "--rows"]),
+    "build-history": (_build_history, ["root", "uploads"]),
+    "gold-as-of": (_gold_as_of, ["root", "date", "--rows", "--output"]),
+    "load-mart": (_load_mart, ["root", "sales", "catalog", "load", "--batch"]),
     "stream": (_stream, ["root", "inbox", "table", "--every"]),
     "stream-alerts": (_stream_alerts, ["root", "inbox", "catalog", "--every"]),
     "stream-reviews": (_stream_reviews, ["root", "inbox", "review_inbox", "--every"]),
-    "synth": (_synth, ["folder", "--tickets", "--seed", "--as-of"]),
     "query": (_query, ["name", "data_dir", "--rows", "--output"]),
 }
 

@@ -20,8 +20,3 @@ def draw_integer(low: int, high: int | Column, *identity: ColumnOrName) -> Colum
 def draw_fraction(*identity: ColumnOrName) -> Column:
     """A uniform number from 0, included, to 1, excluded."""
     return draw_integer(0, _FRACTION_STEPS - 1, *identity) / _FRACTION_STEPS
-
-
-def draw_element(options: Column, *identity: ColumnOrName) -> Column:
-    """A uniform choice from a non-empty array."""
-    return F.element_at(options, draw_integer(1, F.size(options), *identity).cast("int"))

@@ -1,38 +1,46 @@
 """Keeping Gold current from new deliveries alone, without reading earlier lines again.
 
 Revenue adds up, but distinct ticket counts do not. So each merge also stores its tickets per store
-and category in an index. Gold is published together with the list of the index's folders and the
-names of the deliveries merged so far, so all three change in one step or not at all.
+and category in an index, sorted so that a later one reads only the stretches that it touches. Gold
+is published together with the index and a ledger of the files and deliveries merged so far, so all
+three change in one step or not at all.
 """
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import sum_or_zero
 from tillworks.functions.money import revenue_cents, to_cents, to_euros
-from tillworks.operators.joins import join_null_safe, possible_matches
+from tillworks.operators.joins import covering_ranges, join_null_safe, possible_matches
 from tillworks.schemas import BOOLEAN, GOLD, GOLD_KEY, LONG, STRING, schema
 from tillworks.scratch import materialize
 from tillworks.sources import bronze
 from tillworks.sources.layers import GOLD_REPORT
-from tillworks.sources.tables import COMPANIONS, Snapshot
+from tillworks.sources.tables import COMPANIONS, Snapshot, no_rows
 
 _TICKET = schema(ticket_id=LONG, tienda_id=STRING, categoria=STRING)
 _INDEX = schema(_TICKET, cents=LONG, is_new=BOOLEAN)
+# A row without a file stands for a whole delivery.
+_LEDGER = schema(delivery=STRING, file=STRING)
+_INDEX_ORDER = ("tienda_id", "ticket_id")
+# An index of this many folders is rewritten as one.
+_COMPACT_AT_FOLDERS = 16
 
 
 def seed_gold(
-    sales: DataFrame, root: str, deliveries: Sequence[str] = (), corrections: int | None = None
+    sales: DataFrame, root: str, files: Sequence[str] = (), corrections: int | None = None
 ) -> DataFrame:
     """Replace Gold by the report of `sales`, stored with the index that later merges need.
 
-    `deliveries` and `corrections` say which state of Bronze the lines stand for, if that is known.
+    `files` and `corrections` say which state of Bronze the lines stand for, if that is known.
     """
     gold = GOLD_REPORT.open(sales.sparkSession, root)
     report, folder = _additions(sales, gold, [])
-    notes = {COMPANIONS: [folder], "deliveries": list(deliveries), "corrections": corrections}
+    ledger = _store(gold, _file_entries(gold.spark, files))
+    notes = {COMPANIONS: [ledger, folder], "corrections": corrections}
     return gold.replace(report, notes=notes).read()
 
 
@@ -45,29 +53,40 @@ def merge_into_gold(sales: DataFrame, root: str, delivery: str) -> DataFrame:
     gold = GOLD_REPORT.open(sales.sparkSession, root)
     if COMPANIONS not in gold.notes:
         raise ValueError("Gold has no ticket index; call seed_gold with all earlier sales first")
-    if delivery in gold.notes["deliveries"]:
+    if not _ledger(gold).where(F.col("delivery") == delivery).isEmpty():
         return _unchanged(gold)
-    return _merge(sales, gold, [delivery])
+    entry = gold.spark.range(1).select(F.lit(delivery), F.lit(None).cast("string"))
+    return _merge(sales, gold, entry)
 
 
 def catch_up_gold(spark: SparkSession, root: str) -> DataFrame:
-    """Merge whatever has landed in Bronze since the last merge, and return Gold with `accion`.
+    """Merge every file that is new anywhere in Bronze, and return Gold with `accion`.
 
-    Gold is seeded from all of Bronze instead if it does not record which deliveries it holds, or if
+    Gold is seeded from all of Bronze instead if it does not record which files it holds, or if
     batches were corrected in the meantime: a merge can add lines but not take them away.
     """
     gold = GOLD_REPORT.open(spark, root)
-    holdings = bronze.Holdings.of(spark, root)
-    corrections = holdings.corrections.version
-    if not holdings.deliveries and not corrections:
+    corrections = bronze.finished_corrections(spark, root).version
+    sales = bronze.scan_bronze(spark, root)
+    files = bronze.files_of(sales)
+    if not files:
         return _unchanged(gold)
     if gold.notes.get("corrections") != corrections:
-        seeded = seed_gold(holdings.lines(), root, holdings.deliveries, corrections)
-        return seeded.withColumn("accion", F.lit("inserted"))
-    pending = sorted(set(holdings.deliveries) - set(gold.notes["deliveries"]))
+        return seed_gold(sales, root, files, corrections).withColumn("accion", F.lit("inserted"))
+
+    ledger = _ledger(gold)
+    unmerged = _file_entries(spark, files).join(ledger, "file", "left_anti")
+    unmerged = unmerged.join(ledger.where(F.isnull("file")), "delivery", "left_anti")
+    pending = [row.file for row in unmerged.collect()]
     if not pending:
         return _unchanged(gold)
-    return _merge(bronze.scan_deliveries(spark, root, pending), gold, pending)
+    return _merge(bronze.scan_files(spark, root, pending), gold, _file_entries(spark, pending))
+
+
+def tickets_near(tickets: DataFrame, gold: Snapshot, index: Sequence[str]) -> DataFrame:
+    """The part of the `index` folders that could hold any of `tickets`; the rest is not read."""
+    nearby = _read_index(gold, index).where(covering_ranges(tickets, _INDEX_ORDER))
+    return nearby.where("is_new").select(*_TICKET.names)
 
 
 def add_up_gold(parts: DataFrame) -> DataFrame:
@@ -82,14 +101,38 @@ def _unchanged(gold: Snapshot) -> DataFrame:
     return gold.read().withColumn("accion", F.lit("unchanged"))
 
 
-def _merge(sales: DataFrame, gold: Snapshot, deliveries: list[str]) -> DataFrame:
-    additions, folder = _additions(sales, gold, gold.notes[COMPANIONS])
-    notes = gold.notes | {
-        COMPANIONS: [*gold.notes[COMPANIONS], folder],
-        "deliveries": [*gold.notes["deliveries"], *deliveries],
-    }
-    merged = gold.replace(add_up_gold(gold.read().unionByName(additions)), notes=notes)
-    return _with_actions(merged.read(), gold.read(), additions)
+def _merge(sales: DataFrame, gold: Snapshot, entries: DataFrame) -> DataFrame:
+    _, *index = gold.notes[COMPANIONS]
+    if len(index) >= _COMPACT_AT_FOLDERS:
+        index = [_store_index(gold, _read_index(gold, index).where("is_new"))]
+    additions, folder = _additions(sales, gold, index)
+    ledger = _store(gold, _ledger(gold).union(entries).hint("rebalance"))
+    notes = gold.notes | {COMPANIONS: [ledger, *index, folder]}
+    earlier = materialize(gold.read())
+    merged = gold.replace(add_up_gold(earlier.unionByName(additions)), notes=notes)
+    return _with_actions(merged.read(), earlier, additions)
+
+
+def _ledger(gold: Snapshot) -> DataFrame:
+    return gold.spark.read.schema(_LEDGER).parquet(f"{gold.path}/{gold.notes[COMPANIONS][0]}")
+
+
+def _file_entries(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    if not files:
+        return no_rows(spark, _LEDGER)
+    listed = spark.createDataFrame(pa.table({"file": files}))
+    return listed.select(bronze.delivery_of(F.col("file")).alias("delivery"), "file")
+
+
+def _store(gold: Snapshot, rows: DataFrame) -> str:
+    folder = gold.new_folder()
+    rows.write.parquet(f"{gold.path}/{folder}")
+    return folder
+
+
+def _store_index(gold: Snapshot, tickets: DataFrame) -> str:
+    in_ranges = tickets.select(*_INDEX.names).repartitionByRange(*_INDEX_ORDER)
+    return _store(gold, in_ranges.sortWithinPartitions(*_INDEX_ORDER))
 
 
 def _additions(sales: DataFrame, gold: Snapshot, index: list[str]) -> tuple[DataFrame, str]:
@@ -98,11 +141,10 @@ def _additions(sales: DataFrame, gold: Snapshot, index: list[str]) -> tuple[Data
     tickets = sales.groupBy(*key).agg(revenue_cents().alias("cents"), F.lit(True).alias("is_new"))
     if index:
         tickets = materialize(tickets)
-        known = _read_index(gold, index).where("is_new").select(*key, F.lit(True).alias("seen"))
+        known = tickets_near(tickets, gold, index).withColumn("seen", F.lit(True))
         seen = possible_matches(known, tickets, key)
         tickets = join_null_safe(tickets, seen, key, "left").withColumn("is_new", F.isnull("seen"))
-    folder = gold.new_folder()
-    tickets.select(*_INDEX.names).write.parquet(f"{gold.path}/{folder}")
+    folder = _store_index(gold, tickets)
 
     additions = (
         _read_index(gold, [folder])
@@ -115,7 +157,7 @@ def _additions(sales: DataFrame, gold: Snapshot, index: list[str]) -> tuple[Data
     return additions, folder
 
 
-def _read_index(gold: Snapshot, folders: list[str]) -> DataFrame:
+def _read_index(gold: Snapshot, folders: Sequence[str]) -> DataFrame:
     paths = [f"{gold.path}/{folder}" for folder in folders]
     return gold.spark.read.schema(_INDEX).parquet(*paths)
 

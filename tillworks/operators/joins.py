@@ -109,6 +109,24 @@ def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return probed.where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select(*rows.columns)
 
 
+def covering_ranges(rows: DataFrame, keys: Sequence[str], boxes: int = 32) -> Column:
+    """A condition that all `keys` in `rows` meet, made of ranges by which Parquet can skip data.
+
+    Rows are put into at most `boxes` groups by their first key, and each group gives one range per
+    key. So the condition is tight for few values, and merely looser for many.
+    """
+    spans = (F.struct(F.min(key), F.max(key), F.bool_or(F.isnull(key))) for key in keys)
+    groups = rows.groupBy(F.pmod(F.xxhash64(keys[0]), F.lit(boxes))).agg(*spans).collect()
+
+    def within(key: str, span: tuple) -> Column:
+        low, high, has_null = span
+        inside = F.lit(False) if low is None else F.col(key).between(low, high)
+        return inside | F.isnull(key) if has_null else inside
+
+    in_box = (reduce(operator.and_, map(within, keys, group[1:])) for group in groups)
+    return reduce(operator.or_, in_box, F.lit(False))
+
+
 def stack(*sides: DataFrame) -> DataFrame:
     """All rows of several tables, with null in the columns that a table lacks.
 

@@ -17,12 +17,14 @@ from tillworks.plans import (
     sales,
     stores,
     streams,
+    warehouse,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
     lake,
+    warehouse,
     sales,
     dashboard,
     audits,

@@ -10,11 +10,11 @@ from tillworks.operators.batches import batch_totals
 from tillworks.operators.enrichment import recorded_model
 from tillworks.operators.joins import as_lookup, stack
 from tillworks.operators.sales import gold_store_report, union_batches
-from tillworks.operators.tickets import ticket_lines
 from tillworks.plans import sql
-from tillworks.schemas import SALES, TICKET_KEY
+from tillworks.schemas import SALES
 from tillworks.scratch import scratch_folder
-from tillworks.sources import bronze, inputs, layers, synthetic
+from tillworks.sources import bronze, inputs, layers
+from tillworks.sources.storage import Storage
 
 _RESENT_UPLOADS = "bronze/reenvios/"
 
@@ -26,6 +26,16 @@ def lake_with_history(spark: SparkSession, data_dir: str) -> str:
     return root
 
 
+def _lake_with_subfolder(spark: SparkSession, data_dir: str) -> str:
+    """The same lines as other tools leave them: some in a subfolder, and beside another file."""
+    root, sales = scratch_folder(spark), inputs.sales(spark, data_dir)
+    in_subfolder = F.pmod("lote_id", F.lit(2)).eqNullSafe(1)
+    bronze.append_bronze(sales.where(~in_subfolder), root, "history")
+    sales.where(in_subfolder).write.parquet(f"{bronze.bronze_folder(root)}/reenvios")
+    Storage(spark).create_json(f"{bronze.bronze_folder(root)}/origen.json", {"from": data_dir})
+    return root
+
+
 def scan_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines of Bronze, read back from its files with the declared schema."""
     return bronze.scan_bronze(spark, lake_with_history(spark, data_dir))
@@ -82,7 +92,7 @@ GROUP BY lote_id
 
 def refresh_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild Gold from all Bronze files and read it back."""
-    root = lake_with_history(spark, data_dir)
+    root = _lake_with_subfolder(spark, data_dir)
     refresh.refresh_gold(spark, root)
     return layers.gold_or_empty(spark, root)
 
@@ -188,11 +198,10 @@ def replace_resent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the waiting batches into Bronze, so that corrections replace what they correct."""
     root = lake_with_history(spark, data_dir)
     deliveries = inputs.incoming_sales(spark, data_dir)
-    before = bronze.scan_bronze(spark, root)
     bronze.replace_batches(deliveries, root)
 
     batches = batch_totals(bronze.scan_bronze(spark, root))
-    for flag, lines in {"stored": before, "delivered": deliveries}.items():
+    for flag, lines in {"stored": inputs.sales(spark, data_dir), "delivered": deliveries}.items():
         flagged = lines.select("lote_id").distinct().withColumn(flag, F.lit(True))
         batches = batches.join(flagged, "lote_id", "left")
     action = (
@@ -240,7 +249,7 @@ def repair_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_bronze_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite Bronze into one folder per sale date, and total each date as read back."""
-    root = lake_with_history(spark, data_dir)
+    root = _lake_with_subfolder(spark, data_dir)
     by_day = curation.compact_by_day(bronze.scan_bronze(spark, root), root)
     return by_day.groupBy("fecha").agg(
         F.count("*").alias("lineas"),
@@ -272,13 +281,3 @@ SELECT fecha, tienda_id, categoria,
        fecha IN (SELECT fecha FROM {sql.dated("ventas_entrantes")}) AS reescrito
 FROM {sql.dated(sql.ALL_SALES)} GROUP BY fecha, tienda_id, categoria
 """
-
-
-def synth_sales(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """A load-test table with the chain's real traffic: every receipt, filled with random lines."""
-    receipts = (
-        ticket_lines(inputs.sales(spark, data_dir))
-        .groupBy(*TICKET_KEY)
-        .agg(F.min("lote_id").alias("lote_id"))
-    )
-    return synthetic.fill_tickets(receipts, seed)

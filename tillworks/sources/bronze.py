@@ -2,64 +2,56 @@
 
 ::
 
-    bronze/ventas/<delivery>/part-....parquet    landed lines; any other .parquet file counts too
-    bronze/correcciones/                         lines rewritten by `replace_batches`
-    bronze/_landing/                             receipts and unfinished writes
+    bronze/ventas/<delivery>~part-....parquet   current lines; any other .parquet file counts too
+    bronze/_landing/                            receipts and unfinished writes
+    bronze/_corrections/                        the files that `replace_batches` has superseded
 """
 
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.batches import batch_ids
+from tillworks.operators.joins import covering_ranges
 from tillworks.schemas import SALES, STRING, require_schema, schema
 from tillworks.sources.storage import Manifest, Storage
 from tillworks.sources.tables import ROWS_PER_FILE, no_rows
 
 # Spark's scans skip names that start with a dot or an underscore.
 _DELIVERY_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+_FOLDER = "bronze/ventas"
 
 
 def bronze_folder(root: str) -> str:
     """The folder that holds the landed sales files."""
-    return f"{root}/bronze/ventas"
+    return f"{root}/{_FOLDER}"
 
 
 def scan_bronze(spark: SparkSession, root: str) -> DataFrame:
     """The lines of every `.parquet` file in Bronze, at any depth; none if Bronze is missing."""
-    return _current_lines(spark, _landed(spark, root), _corrections(spark, root)).drop("file")
+    finished_corrections(spark, root)
+    return _scan(spark, _landed(spark, root)).drop("file")
 
 
-def scan_deliveries(spark: SparkSession, root: str, deliveries: Sequence[str]) -> DataFrame:
-    """The lines of some deliveries as they landed, whether or not they were corrected since."""
-    return _scan(spark, [f"{bronze_folder(root)}/{name}" for name in deliveries]).drop("file")
+def files_of(scanned: DataFrame) -> list[str]:
+    """The files that a scan of Bronze reads, named relative to the Bronze folder."""
+    return [unquote(path.rpartition(f"/{_FOLDER}/")[2]) for path in scanned.inputFiles()]
 
 
-@dataclass(frozen=True)
-class Holdings:
-    """What Bronze held at one moment, for jobs that go on from there next time."""
+def scan_files(spark: SparkSession, root: str, files: Sequence[str]) -> DataFrame:
+    """The lines of some files of Bronze, without listing the others."""
+    literal = (_GLOB_CHARACTER.sub(r"\\\g<0>", name) for name in files)
+    return _scan(spark, [f"{bronze_folder(root)}/{name}" for name in literal]).drop("file")
 
-    spark: SparkSession
-    root: str
-    deliveries: list[str]
-    corrections: Manifest
 
-    @classmethod
-    def of(cls, spark: SparkSession, root: str) -> "Holdings":
-        """The present holdings. Every entry of the Bronze folder counts as one delivery."""
-        corrections = _corrections(spark, root)
-        entries = [name for path in _landed(spark, root) for name in Storage(spark).names(path)]
-        deliveries = [name for name in entries if not name.startswith((".", "_"))]
-        return cls(spark, root, deliveries, corrections)
-
-    def lines(self) -> DataFrame:
-        """All lines of these holdings, and none that have landed since."""
-        paths = [f"{bronze_folder(self.root)}/{name}" for name in self.deliveries]
-        return _current_lines(self.spark, paths, self.corrections).drop("file")
+def delivery_of(file: Column) -> Column:
+    """The delivery that a file landed with, or null if another tool put it there."""
+    return F.nullif(F.regexp_extract(file, f"^({_DELIVERY_NAME.pattern})~", 1), F.lit(""))
 
 
 def scan_glob(spark: SparkSession, pattern: str) -> DataFrame:
@@ -81,45 +73,51 @@ def append_bronze(sales: DataFrame, root: str, delivery: str | None = None) -> b
         raise ValueError(f"a delivery name must match {_DELIVERY_NAME.pattern}: {delivery!r}")
 
     storage = Storage(sales.sparkSession)
-    landing = f"{root}/bronze/_landing"
+    landing = _landing_folder(root)
     receipt = f"{landing}/{delivery}.json"
     is_new = not storage.exists(receipt)
     if is_new:
         storage.create_json(receipt, {"folder": _write_new_folder(sales, landing)})
-    written = f"{landing}/{storage.read_json(receipt)['folder']}"
-    _finish_move(storage, written, f"{bronze_folder(root)}/{delivery}")
+    _move_in(storage, root, storage.read_json(receipt)["folder"], delivery)
     return is_new
 
 
 def replace_batches(deliveries: DataFrame, root: str) -> None:
     """Put each `lote_id` of `deliveries` in place of the stored batch of that id, if there is one.
 
-    Only the files that hold such a batch are rewritten. One manifest then retires those files and
-    introduces their successors, so readers see each batch exactly once at all times.
+    Only the files that hold such a batch are rewritten; Parquet's statistics rule out most others
+    unread. Once their successors are written, a manifest records the exchange and the files change
+    places. If that is interrupted, the next job to read Bronze finishes it first.
     """
     deliveries = require_schema(deliveries, SALES)
     spark = deliveries.sparkSession
-    corrections = _corrections(spark, root)
-    stored = _current_lines(spark, _landed(spark, root), corrections)
+    corrections = finished_corrections(spark, root)
     resent = batch_ids(deliveries)
 
-    holders = stored.join(resent, "lote_id", "left_semi")
-    # File names only: a part of the listing that the scan itself already holds.
-    files = [name for (name,) in holders.select("file").distinct().collect()]
-    bystanders = stored.where(F.col("file").isin(files)).join(resent, "lote_id", "left_anti")
-    folder = _write_new_folder(
-        deliveries.unionByName(bystanders.drop("file")), corrections.table_path
-    )
-    corrections.publish_next(
-        {
-            "folders": [*corrections.content.get("folders", []), folder],
-            "retired": [*corrections.content.get("retired", []), *files],
-        }
-    )
+    nearby = _scan(spark, _landed(spark, root)).where(covering_ranges(deliveries, ["lote_id"]))
+    holders = nearby.join(resent, "lote_id", "left_semi").select("file").distinct()
+    # The names of the files to move: a part of the listing that the scan itself already holds.
+    files = [unquote(name) for (name,) in holders.collect()]
+    bystanders = scan_files(spark, root, files).join(resent, "lote_id", "left_anti")
+    folder = _write_new_folder(deliveries.unionByName(bystanders), _landing_folder(root))
+    corrections.publish_next({"folder": folder, "superseded": files})
+    finished_corrections(spark, root)
+
 
+def finished_corrections(spark: SparkSession, root: str) -> Manifest:
+    """Complete a correction that is under way. The version changes with every correction."""
+    storage = Storage(spark)
+    latest = Manifest.latest(storage, f"{root}/bronze/_corrections")
+    if not latest.content:
+        return latest
+    current, retired = bronze_folder(root), f"{latest.table_path}/{latest.version}"
+    storage.finish_moves({f"{current}/{n}": f"{retired}/{n}" for n in latest.content["superseded"]})
+    _move_in(storage, root, latest.content["folder"], f"correction-{latest.version}")
+    return latest.publish_next({})
 
-def _corrections(spark: SparkSession, root: str) -> Manifest:
-    return Manifest.latest(Storage(spark), f"{root}/bronze/correcciones")
+
+def _landing_folder(root: str) -> str:
+    return f"{root}/bronze/_landing"
 
 
 def _landed(spark: SparkSession, root: str) -> list[str]:
@@ -127,22 +125,14 @@ def _landed(spark: SparkSession, root: str) -> list[str]:
     return [folder] if Storage(spark).exists(folder) else []
 
 
-def _current_lines(spark: SparkSession, landed: list[str], corrections: Manifest) -> DataFrame:
-    """The lines of the landed paths and of the corrections, less those of retired files."""
-    rewritten = corrections.content.get("folders", [])
-    lines = _scan(spark, landed + [f"{corrections.table_path}/{name}" for name in rewritten])
-    retired = corrections.content.get("retired")
-    return lines.where(~F.col("file").isin(retired)) if retired else lines
-
-
 def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The lines under some paths, each with its `file`, named relative to the layer."""
+    """The lines under some paths, each with the URI of its `file` relative to the layer."""
     if not paths:
         return no_rows(spark, schema(SALES, file=STRING))
     lines = spark.read.schema(SALES).parquet(
         *paths, recursiveFileLookup=True, pathGlobFilter="*.parquet"
     )
-    return lines.withColumn("file", F.substring_index("_metadata.file_path", "/bronze/", -1))
+    return lines.withColumn("file", F.substring_index("_metadata.file_path", f"/{_FOLDER}/", -1))
 
 
 def _write_new_folder(lines: DataFrame, parent: str) -> str:
@@ -151,12 +141,6 @@ def _write_new_folder(lines: DataFrame, parent: str) -> str:
     return name
 
 
-def _finish_move(storage: Storage, source: str, target: str) -> None:
-    if not storage.exists(source):
-        return
-    if not storage.exists(target):
-        storage.move(source, target)
-        return
-    # Object stores move a folder file by file, so an earlier attempt can have got half-way.
-    for name in set(storage.names(source)) - set(storage.names(target)):
-        storage.move(f"{source}/{name}", f"{target}/{name}")
+def _move_in(storage: Storage, root: str, folder: str, delivery: str) -> None:
+    source, target = f"{_landing_folder(root)}/{folder}", f"{bronze_folder(root)}/{delivery}~"
+    storage.finish_moves({f"{source}/{n}": f"{target}{n}" for n in storage.parquet_names(source)})

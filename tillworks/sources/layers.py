@@ -10,8 +10,8 @@ from tillworks.sources.tables import Table, no_rows
 
 log = logging.getLogger(__name__)
 
-GOLD_REPORT = Table("gold/store_report", schemas.GOLD)
-REVIEWS = Table("bronze/reviews", schemas.REVIEWS)
+GOLD_REPORT = Table("gold/store_report", schemas.GOLD, at_fixed_path=True)
+REVIEWS = Table("bronze/reviews", schemas.REVIEWS, at_fixed_path=True)
 
 # The C library's time directives and the Spark patterns that mean the same.
 _TIME_DIRECTIVES = {"%Y": "yyyy", "%m": "MM", "%d": "dd", "%H": "HH", "%M": "mm", "%S": "ss"}
@@ -46,15 +46,17 @@ def write_reviews(reviews: DataFrame, root: str, table: Table = REVIEWS) -> bool
 def layer_views(spark: SparkSession, root: str) -> None:
     """Define `v_bronze_ventas`, its alias `ventas_raw`, and `v_gold_reporte` for ad-hoc SQL.
 
-    A view keeps the files that it was defined over, so define them again after a write.
+    A view keeps the files that it was defined over, so define them again after a write. The
+    function `strptime` is defined along with them.
     """
     bronze = scan_bronze(spark, root)
     bronze.createOrReplaceTempView("v_bronze_ventas")
     bronze.createOrReplaceTempView("ventas_raw")
     gold_or_empty(spark, root).createOrReplaceTempView("v_gold_reporte")
+    _define_strptime(spark)
 
 
-def define_strptime(spark: SparkSession) -> None:
+def _define_strptime(spark: SparkSession) -> None:
     """Give ad-hoc SQL a `strptime(text, '%Y-%m-%d ...')`, which is null for unreadable times."""
     pattern = "layout"
     for directive, letters in _TIME_DIRECTIVES.items():
@@ -62,6 +64,6 @@ def define_strptime(spark: SparkSession) -> None:
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION strptime(text STRING, layout STRING)
             RETURNS TIMESTAMP_NTZ
-            RETURN if(try_to_timestamp(text, {pattern}) IS NULL, NULL,
-                      to_timestamp_ntz(text, {pattern}))"""
+            RETURN if(year(try_to_timestamp(text, {pattern})) BETWEEN 1 AND 9999,
+                      to_timestamp_ntz(text, {pattern}), NULL)"""
     )

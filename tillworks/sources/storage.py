@@ -3,11 +3,15 @@
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_MOVES = 32
+
 
 class Storage:
     """Files and folders, reached through the session's Hadoop configuration."""
@@ -25,6 +29,11 @@ class Storage:
         entries = self._file_system(folder).listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def parquet_names(self, folder: str) -> list[str]:
+        """The sorted names of the Parquet files directly in a folder, which may be missing."""
+        names = self.names(folder) if self.exists(folder) else []
+        return [name for name in names if name.endswith(".parquet")]
+
     def create_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless it is there."""
         self._file_system(folder).mkdirs(self._path(folder))
@@ -38,6 +47,16 @@ class Storage:
         if not file_system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def finish_moves(self, targets: Mapping[str, str]) -> None:
+        """Move files to their targets, except those that an earlier attempt has moved."""
+
+        def finish(source: str, target: str) -> None:
+            if not self.exists(target):
+                self.move(source, target)
+
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(finish, targets, targets.values()))
+
     def read_json(self, path: str) -> dict[str, Any]:
         """The content of a small JSON file."""
         stream = self._file_system(path).open(self._path(path))

@@ -3,9 +3,13 @@
 Spark's overwrite mode clears the target before it computes, so a failed job destroys the table.
 Here every write goes to a new folder and becomes visible when a manifest names it::
 
-    gold/daily_report/_manifests/0000000002.json
-    gold/daily_report/write=1-3f9c.../fecha=2024-04-01/part-....parquet
-    gold/daily_report/write=2-b410.../fecha=2024-04-02/part-....parquet
+    _versions/gold/daily_report/_manifests/0000000002.json
+    _versions/gold/daily_report/write=1-3f9c.../fecha=2024-04-01/part-....parquet
+    _versions/gold/daily_report/write=2-b410.../fecha=2024-04-02/part-....parquet
+
+A table at a fixed path is also meant for clients that know nothing of manifests. Once a version is
+published, its files change places with those of the last one, so that `gold/store_report/*.parquet`
+always holds the current rows and no others.
 """
 
 import uuid
@@ -34,10 +38,13 @@ class Table:
     location: str
     schema: StructType
     partition_by: str | None = None
+    at_fixed_path: bool = False
 
     def open(self, spark: SparkSession, root: str) -> "Snapshot":
         """The table as published right now."""
-        return Snapshot(spark, self, Manifest.latest(Storage(spark), f"{root}/{self.location}"))
+        manifest = Manifest.latest(Storage(spark), f"{root}/_versions/{self.location}")
+        fixed_path = f"{root}/{self.location}" if self.at_fixed_path else None
+        return Snapshot(spark, self, manifest, fixed_path).in_place()
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         """The published rows; none if the table was never written."""
@@ -54,11 +61,12 @@ class Table:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table. It stays readable whatever is published after it."""
+    """One version of a table. Unless at a fixed path, it stays readable after later ones."""
 
     spark: SparkSession
     table: Table
     manifest: Manifest
+    fixed_path: str | None
 
     @property
     def exists(self) -> bool:
@@ -77,6 +85,8 @@ class Snapshot:
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """All rows, or those of some partition values without even listing the others."""
+        if self.fixed_path and self.exists:
+            return self.spark.read.schema(self.table.schema).parquet(self.fixed_path)
         folders = self._folders
         if partitions is not None:
             folders = {name: folders[name] for name in self._names(partitions) & folders.keys()}
@@ -103,8 +113,25 @@ class Snapshot:
             kept = {name: path for name, path in self._folders.items() if name not in replaced}
         if accept is not None and not accept(self._scan(written)):
             return self
-        manifest = self.manifest.publish_next({"folders": kept | written, "notes": notes or {}})
-        return Snapshot(self.spark, self.table, manifest)
+        content = {"folders": kept | written, "notes": notes or {}}
+        if self.fixed_path:
+            content["superseded"] = self._folders.get("", "write=0-found")
+        manifest = self.manifest.publish_next(content)
+        return Snapshot(self.spark, self.table, manifest, self.fixed_path).in_place()
+
+    def in_place(self) -> "Snapshot":
+        """Bring this version's files to the fixed path, even if a writer stopped half-way."""
+        if not (self.fixed_path and self.exists):
+            return self
+        storage, prefix = self.manifest.storage, f"v{self.manifest.version}-"
+        draft = f"{self.path}/{self._folders['']}"
+        superseded = f"{self.path}/{self.manifest.content['superseded']}"
+        if waiting := storage.parquet_names(draft):
+            stale = [n for n in storage.parquet_names(self.fixed_path) if not n.startswith(prefix)]
+            storage.finish_moves({f"{self.fixed_path}/{n}": f"{superseded}/{n}" for n in stale})
+            arriving = {f"{draft}/{n}": f"{self.fixed_path}/{prefix}{n}" for n in waiting}
+            storage.finish_moves(arriving)
+        return self
 
     def new_folder(self) -> str:
         """An unused folder name, relative to the table, for files of the next version."""
@@ -112,6 +139,8 @@ class Snapshot:
 
     def data_folders(self) -> list[str]:
         """The folders that hold this version's Parquet files, for other tools to read."""
+        if self.fixed_path:
+            return [self.fixed_path]
         return sorted(f"{self.path}/{folder}" for folder in self._folders.values())
 
     def unused_folders(self) -> list[str]:
