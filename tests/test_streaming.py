@@ -138,26 +138,29 @@ def test_a_session_of_several_weeks_is_extended(spark, root, deliver):
     ]
 
 
-def test_small_increments_update_receipts_without_rewriting_the_rest(spark, root, deliver):
-    def folders() -> list[str]:
-        return tickets.TICKET_TOTALS.open(spark, root).data_folders()
+def test_a_store_that_never_closes_causes_no_rewrite_of_old_weeks(spark, root, deliver):
+    job = sessions.maintain_store_sessions
+    always_open = [at(f"{day:02d} {hour:02d}:00:00") for day in range(1, 20) for hour in range(24)]
+    others = [at(f"{day} 10:00:00", tienda_id="TIENDA_02") for day in ("01", "05", "12")]
+    deliver(job, *always_open, *others)
+    earlier = set(sessions.STORE_SESSIONS.open(spark, root).data_folders())
+    deliver(job, at("20 00:00:00"), at("02 00:30:00"))
+    stored = sessions.STORE_SESSIONS.open(spark, root)
+    assert len(earlier & set(stored.data_folders())) == 3
+    assert bag(stored.read(), "lineas") == {(1,): 3, (19 * 24 + 2,): 1}
 
-    def totals() -> dict[int, tuple]:
-        table = tickets.read_ticket_totals(spark, root).drop("tienda_id", "timestamp")
-        return {row[0]: row[1:] for row in rows(table)}
 
+def test_a_small_increment_is_upserted_and_rewrites_only_its_date(spark, root, deliver):
     job = tickets.maintain_ticket_totals
-    deliver(job, *(line(ticket_id=number) for number in range(100)))
-    [bulk] = folders()
+    deliver(job, *(at(f"0{4 + n % 2} 10:00:00", ticket_id=n) for n in range(100)))
+    earlier = set(tickets.TICKET_TOTALS.open(spark, root).data_folders())
     for batch in (0, 2):
-        deliver(job, line(ticket_id=7, lote_id=batch))
-    assert bulk in folders() and len(folders()) == 2
-    assert totals() == dict.fromkeys(range(100), (1, 1.0, 1, 1)) | {7: (3, 3.0, 0, 2)}
-
-    deliver(job, *(line(ticket_id=number) for number in range(30)))
-    assert bulk not in folders() and len(folders()) == 1
-    assert tickets.read_ticket_totals(spark, root).count() == 100
-    assert totals()[7] == (4, 4.0, 0, 2)
+        deliver(job, at("05 10:00:00", ticket_id=7, lote_id=batch))
+        stored = tickets.TICKET_TOTALS.open(spark, root)
+        assert stored.read().count() == 100
+    assert len(earlier & set(stored.data_folders())) == 1
+    totals = {row[1]: row[3:7] for row in rows(stored.read())}
+    assert totals == dict.fromkeys(range(100), (1, 1.0, 1, 1)) | {7: (3, 3.0, 0, 2)}
 
 
 def test_an_alert_is_withdrawn_when_the_rest_of_its_batch_is_sound(spark, root, deliver):

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.scratch import materialize
@@ -19,9 +18,6 @@ from tillworks.streaming.state import state_on_disk
 
 Transformation = Callable[[DataFrame], DataFrame]
 
-# A tier is rewritten once the rows that came after it are this fraction of its own.
-_TIER_REWRITE_SHARE = 0.25
-
 
 @dataclass(frozen=True)
 class Increment:
@@ -54,28 +50,6 @@ class Increment:
             stored.replace(combine(stored.read(touched).unionByName(summary)), touched, self.notes)
         return touched
 
-    def fold_into_tiers(self, table: Table, rows: DataFrame, combine: Transformation) -> None:
-        """Combine `rows` into a table that is too large to rewrite wherever an increment hits it.
-
-        Its partitions are tiers of arrival, the oldest and largest first. An increment is merged
-        with the latest tiers, as far as they are not much larger than itself. So a row is rewritten
-        a logarithmic number of times, and readers `combine` the few tiers that there are.
-        """
-        summary = materialize(combine(rows))
-        size = summary.count()
-        stored = table.open(self.spark, self.root)
-        if not size or self.is_in(stored):
-            return
-        sizes = list(stored.notes.get("tier_rows", []))
-        tiers = [len(sizes)]
-        while sizes and size >= sizes[-1] * _TIER_REWRITE_SHARE:
-            size += sizes.pop()
-            tiers.append(len(sizes))
-        if len(tiers) > 1:
-            summary = combine(stored.read(tiers).drop(table.partition_by).unionByName(summary))
-        notes = self.notes | {"tier_rows": [*sizes, size]}
-        stored.replace(summary.withColumn(table.partition_by, F.lit(len(sizes))), tiers, notes)
-
     def derive(
         self, table: Table, source: Table, partitions: list[Any], compute: Transformation
     ) -> None:

@@ -17,7 +17,7 @@ from tillworks.scratch import materialize
 from tillworks.sources.tables import Table
 from tillworks.streaming.increments import Increment, for_each_increment
 
-# `semana` is the week in which a session starts.
+# `semana` is the week in which a session ends, so extending a long one touches no old week.
 STORE_SESSIONS = Table(
     "live/store_sessions",
     schema(tienda_id=STRING, inicio=STRING, fin=STRING, lineas=LONG, ingresos=DOUBLE, semana=DATE),
@@ -37,11 +37,15 @@ def maintain_store_sessions(
             return
         longest = stored.notes.get("longest_seconds", 0)
         bursts = materialize(_bursts(lines, gap))
-        weeks = _weeks_near(bursts, before=longest + gap, after=2 * gap)
-        sessions = materialize(join_sessions(stored.read(weeks).unionByName(bursts), gap))
+        nearby = stored.read(_weeks_near(bursts, before=gap, after=longest + 2 * gap))
+        sessions = materialize(join_sessions(nearby.unionByName(bursts), gap))
         (length,) = sessions.agg(F.max(_seconds("fin") - _seconds("inicio"))).first()
         notes = increment.notes | {"longest_seconds": max(longest, length or 0)}
-        stored.replace(sessions, weeks, notes)
+        # A session that no burst has touched is on both sides.
+        sides = sessions.unionByName(nearby).groupBy(*sessions.columns).count()
+        weeks = STORE_SESSIONS.partitions_of(sides.where(F.col("count") == 1))
+        in_weeks = F.col("semana").cast("string").isin([str(week) for week in weeks])
+        stored.replace(sessions.where(in_weeks), weeks, notes)
 
     lines = dated(sales.where(F.isnotnull("tienda_id"))).select(
         "tienda_id", "moment", "precio_unitario", "cantidad"
@@ -101,5 +105,5 @@ def _seconds(time_text: str) -> Column:
 
 
 def _session_columns() -> list[Column | str]:
-    week = week_start(F.col("inicio").cast("date")).alias("semana")
+    week = week_start(F.col("fin").cast("date")).alias("semana")
     return ["tienda_id", "inicio", "fin", "lineas", "ingresos", week]

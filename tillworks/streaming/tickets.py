@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.functions.clock import readable_date
 from tillworks.functions.columns import sum_or_zero
 from tillworks.functions.money import line_cents, to_cents, to_euros
 from tillworks.operators.tickets import by_ticket, ticket_lines
-from tillworks.schemas import DOUBLE, INT, LONG, STRING, TICKET_KEY, schema
+from tillworks.schemas import DATE, DOUBLE, LONG, STRING, TICKET_KEY, schema
 from tillworks.sources.tables import Table
 from tillworks.streaming.increments import Increment, for_each_increment
 
@@ -20,8 +21,8 @@ _TOTALS = schema(
     primer_lote=LONG,
     ultimo_lote=LONG,
 )
-# Late lines hit every recent day, so a layout by sale date would rewrite them all each time.
-TICKET_TOTALS = Table("live/ticket_totals", schema(_TOTALS, tier=INT), "tier")
+# An increment rewrites only the sale dates of its receipts; `fecha` is null for unreadable times.
+TICKET_TOTALS = Table("live/ticket_totals", schema(_TOTALS, fecha=DATE), "fecha")
 
 
 def maintain_ticket_totals(sales: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
@@ -35,16 +36,14 @@ def maintain_ticket_totals(sales: DataFrame, root: str, every: str | None = None
     )
 
     def apply(parts: DataFrame, increment: Increment) -> None:
-        increment.fold_into_tiers(TICKET_TOTALS, parts, _combine)
+        increment.fold_into(TICKET_TOTALS, parts, _combine)
 
     return for_each_increment(lines, root, "ticket_totals", apply, every)
 
 
 def read_ticket_totals(spark: SparkSession, root: str) -> DataFrame:
     """One row per receipt, with all of its lines that have arrived so far."""
-    stored = TICKET_TOTALS.open(spark, root)
-    totals = stored.read().drop("tier")
-    return _combine(totals) if len(stored.data_folders()) > 1 else totals
+    return TICKET_TOTALS.read(spark, root).drop("fecha")
 
 
 def _combine(parts: DataFrame) -> DataFrame:
@@ -54,4 +53,5 @@ def _combine(parts: DataFrame) -> DataFrame:
         F.min("primer_lote").alias("primer_lote"),
         F.max("ultimo_lote").alias("ultimo_lote"),
     )
-    return totals.select(*_TOTALS.names)
+    by_date = totals.select(*_TOTALS.names, readable_date("timestamp").alias("fecha"))
+    return by_date.hint("rebalance", "fecha")
