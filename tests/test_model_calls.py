@@ -9,9 +9,10 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, line, reply_body, rows
+from tests.support import bag, frame, line, reply_body, rows, write_raw_tables
 from tillworks.jobs.reviews import STORE_REVIEWS, fill_missing_reviews, review_store_best_sellers
 from tillworks.operators.enrichment import complete_prompts
+from tillworks.plans.reviews import live_model_reviews
 from tillworks.schemas import STRING, schema
 from tillworks.sources import chat
 
@@ -30,6 +31,17 @@ def test_a_key_selects_the_hosted_model():
     assert KEY not in repr(hosted)
 
 
+def test_the_hosted_key_reaches_no_other_endpoint():
+    variables = {chat.API_KEY_VARIABLE: KEY, chat.URL_VARIABLE: URL}
+    assert chat.client_from_environment(variables).api_key is None
+    assert chat.client_from_environment(variables | {chat.URL_KEY_VARIABLE: "own"}).api_key == "own"
+
+
+def test_a_cluster_needs_a_named_endpoint():
+    with pytest.raises(RuntimeError, match=chat.URL_VARIABLE):
+        chat.client_from_environment({}, on_cluster=True)
+
+
 def test_a_prompt_is_sent_as_one_user_message():
     sent = []
 
@@ -91,6 +103,28 @@ def test_each_prompt_is_asked_once_with_few_calls_in_flight(spark, tmp_path):
         assert sum(other["from"] <= call["from"] < other["to"] for other in calls) <= 2
 
 
+def test_a_task_makes_few_calls_before_its_answers_are_stored(spark):
+    class Session:
+        def __init__(self):
+            self.name = uuid.uuid4().hex
+
+        def complete(self, prompt, timeout):
+            return self.name
+
+    prompts = frame(spark, [("the same prompt",)] * 120, PROMPTS)
+    calls = bag(complete_prompts(prompts, Session, parallelism=2, calls_per_task=20), "completion")
+    assert calls.total() == 120 and max(calls.values()) <= 30
+
+
+@pytest.mark.parametrize("text", ["Muy rico", None])
+def test_the_live_query_uses_its_client_and_reports_total_failure(spark, tmp_path, caplog, text):
+    body = reply_body(text).encode()
+    client_factory = partial(chat.HttpChatClient, URL, "small", send=lambda request, timeout: body)
+    folder = write_raw_tables(tmp_path, bronze_ventas=[line()])
+    assert rows(live_model_reviews(spark, folder, client_factory), "review_cliente") == [(text,)]
+    assert ("Every model call failed" in caplog.text) == (text is None)
+
+
 def test_a_failure_affects_only_its_row(spark):
     class Moody:
         def complete(self, prompt, timeout):

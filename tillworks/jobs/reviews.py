@@ -1,11 +1,11 @@
 """Review tables beyond the one for the chain's best sellers."""
 
-import math
+import logging
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.draws import draw_integer
 from tillworks.functions.text import strip_space
 from tillworks.jobs.refresh import current_time
 from tillworks.operators.enrichment import (
@@ -20,10 +20,13 @@ from tillworks.operators.joins import as_lookup
 from tillworks.operators.ordering import first_per_group
 from tillworks.operators.products import best_sellers_by_store
 from tillworks.schemas import INT, LONG, PRODUCT_KEY, REVIEWS, STRING, schema
-from tillworks.scratch import materialize
+from tillworks.scratch import instalments, materialize
 from tillworks.sources.layers import write_reviews
+from tillworks.sources.storage import Storage
 from tillworks.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 LOGGED_REVIEWS = Table("bronze/reviews_por_llamada", schema(schema(llamada_id=LONG), REVIEWS))
 STORE_REVIEWS = Table(
     "bronze/reviews_por_tienda", schema(schema(tienda_id=STRING, puesto=INT), REVIEWS)
@@ -57,21 +60,27 @@ def fill_missing_reviews(
     root: str,
     model: ReviewModel = complete_prompts,
     as_of: str | None = None,
-    calls_per_save: int | None = 10_000,
+    calls_per_save: int = 10_000,
 ) -> DataFrame:
     """Ask about every product sold that has no current review, and return the current reviews.
 
-    Answers are stored after about every `calls_per_save` calls, or all at once if that is None. So
-    a run that is stopped loses few of them, and the next asks only about what is still missing.
+    Answers are appended to the lake after about every `calls_per_save` calls, and merged into the
+    current reviews once. So a run that is stopped loses few of them, and the next asks only about
+    what is still missing.
     """
     spark, written_at = sales.sparkSession, F.lit(as_of or current_time())
+    folder, key = f"{root}/bronze/reviews_recibidas", list(PRODUCT_KEY)
+    Storage(spark).create_folder(folder)
+
+    def received() -> DataFrame:
+        return spark.read.schema(REVIEWS).parquet(folder, recursiveFileLookup=True)
+
     reviewed = CURRENT_REVIEWS.read(spark, root)
-    missing = materialize(products_sold(sales).join(reviewed, list(PRODUCT_KEY), "left_anti"))
-    saves = math.ceil(missing.count() / calls_per_save) if calls_per_save else 1
-    for save in range(1, saves + 1):
-        products = missing.where(draw_integer(1, saves, *PRODUCT_KEY) == save)
-        upsert_current_reviews(review_records(model(review_prompts(products)), written_at), root)
-    return CURRENT_REVIEWS.read(spark, root)
+    missing = products_sold(sales).join(reviewed.unionByName(received()), key, "left_anti")
+    for products in instalments(missing, calls_per_save):
+        records = review_records(model(review_prompts(products)), written_at)
+        records.write.parquet(f"{folder}/{uuid.uuid4().hex}")
+    return upsert_current_reviews(received().join(reviewed, key, "left_anti"), root)
 
 
 def review_store_best_sellers(
@@ -83,12 +92,14 @@ def review_store_best_sellers(
 ) -> DataFrame:
     """Store a review of each of every store's `k` best sellers, asking once per product.
 
-    Returns each store's best sellers with either `review_cliente` or the call's `error`.
+    Returns each store's best sellers with either `review_cliente` or the call's `error`. If no
+    call succeeds, that is logged as an error and the stored reviews stay.
     """
     ranked = materialize(best_sellers_by_store(sales.dropna(subset=PRODUCT_KEY), k))
     answers = model(review_prompts(ranked.select(*PRODUCT_KEY).distinct()))
     outcomes = ranked.join(as_lookup(answers), list(PRODUCT_KEY))
     records = review_records(outcomes, F.lit(as_of or current_time()), "tienda_id", "puesto")
-    write_reviews(records, root, STORE_REVIEWS)
+    if not write_reviews(records, root, STORE_REVIEWS) and (failed := answers.first()):
+        log.error("Every model call failed, so no review was stored; one error: %s", failed.error)
     review = strip_space("completion").alias("review_cliente")
     return outcomes.select(*ranked.columns, review, "error")

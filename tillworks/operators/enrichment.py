@@ -1,6 +1,7 @@
 """Model-written reviews: prompts, calls, and the records and reports made from the replies."""
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from tillworks.functions.text import strip_space
 from tillworks.operators.joins import as_lookup, join_null_safe, stack
 from tillworks.operators.ordering import first_per_group
 from tillworks.schemas import PRODUCT_KEY, STRING, schema
-from tillworks.scratch import materialize
+from tillworks.scratch import instalments, materialize, scratch_folder
 from tillworks.sources.chat import ChatClient, ModelError, client_from_environment
 from tillworks.workers import ship_with_tasks
 
@@ -47,12 +48,18 @@ def complete_prompts(
     client_factory: Callable[[], ChatClient] = client_from_environment,
     parallelism: int = 8,
     timeout: float = 30.0,
+    calls_per_task: int = 1000,
 ) -> DataFrame:
     """Ask the model once per row, adding `completion` or, if that call fails, `error`.
 
-    `parallelism` tasks each make one call at a time, which bounds the calls in flight. The answers
-    are stored before they are returned, so reading them again makes no calls.
+    `parallelism` tasks each make one call at a time, which bounds the calls in flight. Each stores
+    its answers after about `calls_per_task` calls, which is all that a lost executor repeats, and
+    reading them again makes no calls.
     """
+    spark = prompts.sparkSession
+    if client_factory is client_from_environment:
+        on_cluster = not spark.sparkContext.master.startswith("local")
+        client_factory = partial(client_from_environment, on_cluster=on_cluster)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = client_factory()
@@ -64,7 +71,10 @@ def complete_prompts(
 
     ship_with_tasks()
     answered = schema(prompts.schema, completion=STRING, error=STRING)
-    return materialize(prompts.repartition(parallelism).mapInArrow(ask, answered))
+    folder = scratch_folder(spark)
+    for wave in instalments(prompts, parallelism * calls_per_task):
+        wave.repartition(parallelism).mapInArrow(ask, answered).write.parquet(folder, "append")
+    return spark.read.schema(answered).parquet(folder)
 
 
 def _call(client: ChatClient, prompt: str, timeout: float) -> tuple[str | None, str | None]:
@@ -104,7 +114,12 @@ def review_records(completions: DataFrame, written_at: Column, *leading: str) ->
 
 
 def call_outcomes(replies: DataFrame) -> DataFrame:
-    """Add to a call log the parsed `reply` and its `completion`, null if the call failed."""
+    """Add to a call log the parsed `reply` and its `completion`, null if the call failed.
+
+    JSON may repeat a key, and the last value counts. Spark accepts that only by a session setting,
+    which is turned on here.
+    """
+    replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     reply = F.when(F.col("estado_http") == _HTTP_OK, parse_body("cuerpo"))
     # Generating the value keeps later filters from being pushed below it and parsing it again.
     parsed = replies.withColumn("reply", F.explode(F.array(reply)))

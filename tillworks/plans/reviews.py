@@ -1,5 +1,8 @@
 """Having reviews written by a language model, and reporting on reviews."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs import refresh, reports
@@ -10,7 +13,7 @@ from tillworks.plans.lake import lake_with_history
 from tillworks.plans.sales import TOP_PRODUCTS_SQL
 from tillworks.scratch import scratch_folder
 from tillworks.sources import inputs, layers
-from tillworks.sources.chat import RehearsalClient
+from tillworks.sources.chat import ChatClient, RehearsalClient, client_from_environment
 
 _RUN_TIME = "2024-04-18 06:00:00"
 
@@ -70,13 +73,18 @@ FROM ({PROMPTS_SQL})
 """
 
 
-def live_model_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_model_reviews(
+    spark: SparkSession,
+    data_dir: str,
+    client_factory: Callable[[], ChatClient] = client_from_environment,
+) -> DataFrame:
     """Have the configured hosted or local model review every store's best sellers.
 
     Each row has the review that was stored or, as when no model can be reached, the call's error.
     """
     sales = inputs.sales(spark, data_dir)
-    return review_jobs.review_store_best_sellers(sales, scratch_folder(spark))
+    model = partial(enrichment.complete_prompts, client_factory=client_factory)
+    return review_jobs.review_store_best_sellers(sales, scratch_folder(spark), model)
 
 
 def review_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +152,7 @@ def fill_missing_reviews(spark: SparkSession, data_dir: str, as_of: str = _RUN_T
     root = _lake_with_current_reviews(spark, data_dir)
     model = enrichment.recorded_model(inputs.model_replies(spark, data_dir))
     sales = inputs.sales(spark, data_dir)
-    return review_jobs.fill_missing_reviews(sales, root, model, as_of, calls_per_save=None)
+    return review_jobs.fill_missing_reviews(sales, root, model, as_of)
 
 
 FILLED_REVIEWS_SQL = f"""

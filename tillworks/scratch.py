@@ -1,9 +1,14 @@
 """Working storage that outlives any executor: the shared folder in `spark.checkpoint.dir`."""
 
+import math
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillworks.sources.storage import Storage
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -19,6 +24,22 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def instalments(rows: DataFrame, size: int) -> Iterator[DataFrame]:
+    """All `rows` in parts of about `size`, at least one, each readable without the others."""
+    spark, rows = rows.sparkSession, materialize(rows)
+    parts = math.ceil(rows.count() / size)
+    if parts <= 1:
+        yield rows
+        return
+    folder = scratch_folder(spark)
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts))
+    dealt = rows.withColumn("instalment", part).hint("rebalance", "instalment")
+    dealt.write.parquet(folder, partitionBy="instalment")
+    for name in Storage(spark).names(folder):
+        if name.startswith("instalment="):
+            yield spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A path in shared storage that nothing has used yet."""
     return f"{_shared_folder(spark)}/work-{uuid.uuid4().hex}"

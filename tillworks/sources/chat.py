@@ -10,6 +10,7 @@ from typing import Protocol
 
 API_KEY_VARIABLE = "GROQ_API_KEY"
 URL_VARIABLE = "REVIEW_MODEL_URL"
+URL_KEY_VARIABLE = "REVIEW_MODEL_KEY"
 MODEL_VARIABLE = "REVIEW_MODEL_NAME"
 
 # Base URL and model name of the hosted service and of a model server on the executor's machine.
@@ -71,17 +72,24 @@ class HttpChatClient:
         return request
 
 
-def client_from_environment(environment: Mapping[str, str] | None = None) -> HttpChatClient:
-    """The hosted model if an API key is set, else the local one.
+def client_from_environment(
+    environment: Mapping[str, str] | None = None, on_cluster: bool = False
+) -> HttpChatClient:
+    """The endpoint whose URL is set, else the hosted model if its key is, else the local one.
 
-    The key is read where the client is made, so it never becomes part of a query plan.
+    Keys are read where the client is made, so they never become part of a query plan, and the
+    hosted service's key goes to no other endpoint. On a cluster there is no local model.
     """
     environment = os.environ if environment is None else environment
-    api_key = environment.get(API_KEY_VARIABLE)
-    base_url, model = HOSTED_MODEL if api_key else LOCAL_MODEL
-    return HttpChatClient(
-        environment.get(URL_VARIABLE, base_url), environment.get(MODEL_VARIABLE, model), api_key
-    )
+    if url := environment.get(URL_VARIABLE):
+        model, api_key = LOCAL_MODEL[1], environment.get(URL_KEY_VARIABLE)
+    elif api_key := environment.get(API_KEY_VARIABLE):
+        url, model = HOSTED_MODEL
+    elif on_cluster:
+        raise RuntimeError(f"set {URL_VARIABLE} or {API_KEY_VARIABLE} on the executors")
+    else:
+        url, model = LOCAL_MODEL
+    return HttpChatClient(url, environment.get(MODEL_VARIABLE, model), api_key)
 
 
 class RehearsalClient:
