@@ -11,6 +11,7 @@ from tillworks.sources import inputs
 
 OIL = "Aceite de oliva suave"
 LISTED = [("Vino", "Bebidas"), ("Lejía", "Limpieza"), (OIL, "Despensa")]
+LISTED += [("Hojaldre pack 2", "Horno"), ("Hojaldre pack 4", "Horno")]
 # What a till sent, and the corrections that are due.
 CASES = [
     ({}, {}),
@@ -23,6 +24,8 @@ CASES = [
     ({"categoria": None}, {"categoria": "Bebidas"}),
     ({"producto": " LEJIA"}, {"categoria": "Limpieza", "producto": "Lejía"}),
     ({"producto": "Aceite de olvia suave", "categoria": "Despensa"}, {"producto": OIL}),
+    ({"producto": "Hojaldre pack 3"}, {}),
+    ({"producto": "Hojaldr pack 4", "categoria": "Horno"}, {"producto": "Hojaldre pack 4"}),
     ({"producto": "Fino", "categoria": "Bodega"}, {}),
     ({"timestamp": None, "tienda_id": None, "producto": None, "precio_unitario": -1.0}, {}),
 ]

@@ -120,8 +120,12 @@ def arrival_completeness(
 ) -> DataFrame:
     """Per sale date, the share of its lines that had arrived so many days after it ended.
 
-    It tells how long a daily figure keeps changing. Lines of unlogged batches are left out.
+    It tells how long a daily figure keeps changing. A share is null until the upload log reaches
+    past its wait, and a date is `abierto` until it reaches past the longest. Shares are of the
+    lines that have arrived so far; those of unlogged batches are left out.
     """
+    waited = F.datediff(F.col("log_end").cast("date"), "fecha")
+    elapsed = {f"tras_{days}d": F.when(waited > days, F.col(f"tras_{days}d")) for days in waits}
     delay = F.datediff(F.col("recibido_en").cast("date"), "fecha")
     lines = F.sum("count")
     shares = [(_lines_if(delay <= days) / lines).alias(f"tras_{days}d") for days in waits]
@@ -132,6 +136,9 @@ def arrival_completeness(
         .join(uploads, "lote_id")
         .groupBy("fecha")
         .agg(lines.alias("lineas"), *shares, F.max(delay).alias("demora_max"))
+        .withColumn("log_end", uploads.agg(F.max("recibido_en")).scalar())
+        .withColumns(elapsed | {"abierto": waited <= max(waits)})
+        .drop("log_end")
     )
 
 

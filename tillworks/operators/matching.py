@@ -24,25 +24,35 @@ def unknown_products(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def match_unknown_products(
-    sales: DataFrame, catalog: DataFrame, max_distance: int = 2, block_size: int = 500
+    sales: DataFrame,
+    catalog: DataFrame,
+    max_distance: int = 2,
+    block_size: int = 500,
+    break_ties: bool = True,
 ) -> DataFrame:
     """Each unlisted name with the nearest listed one, ignoring case, accents and outer spaces.
 
+    Of equally near names the first by code point is taken or, without `break_ties`, none.
     `block_size` is the number of listed names above which a block is split. It affects speed only.
     """
     unknown = materialize(unknown_products(sales, catalog).withColumn("sold", fold("producto")))
     listed = (
         catalog.withColumn("listed", fold("producto"))
         .groupBy("listed")
-        .agg(F.min("producto").alias("producto_catalogo"))
+        .agg(F.min("producto").alias("producto_catalogo"), F.max("producto").alias("last"))
     )
     nearest = (
         candidate_pairs(unknown.select("sold").distinct(), listed, max_distance, block_size)
         .withColumn("distancia", F.levenshtein("sold", "listed", max_distance))
         .where(F.col("distancia") >= 0)
         .groupBy("sold")
-        .agg(F.min(F.struct("distancia", "producto_catalogo")).alias("nearest"))
+        .agg(
+            F.min(F.struct("distancia", "producto_catalogo")).alias("nearest"),
+            F.max(F.struct(-F.col("distancia"), "last")).alias("rival"),
+        )
     )
+    if not break_ties:
+        nearest = nearest.where(F.col("nearest.producto_catalogo") == F.col("rival.last"))
     return unknown.join(nearest, "sold", "left").select(
         "producto", "lineas", "nearest.producto_catalogo", "nearest.distancia"
     )

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.clock import readable_time, time_text
 from tillworks.operators.batches import duplicate_batches
-from tillworks.operators.joins import as_lookup
+from tillworks.operators.joins import as_lookup, join_lookup
 from tillworks.operators.matching import match_unknown_products
 from tillworks.operators.quality import is_store_id
+from tillworks.schemas import TICKET_KEY
 from tillworks.scratch import materialize
 
 # A short name is one edit away from other real products, so a name needs this length per edit.
@@ -39,7 +40,8 @@ def repair_lines(sales: DataFrame, catalog: DataFrame) -> DataFrame:
         "categoria": F.col("listed.categoria"),
         "producto": F.col("listed.producto"),
     }
-    proposed = sales.join(_spellings(sales, catalog), "producto", "left").withColumns(
+    matched = join_lookup(sales, _spellings(sales, catalog), ["producto"], TICKET_KEY, "left")
+    proposed = matched.withColumns(
         {f"new_{name}": F.coalesce(value, name) for name, value in corrections.items()}
     )
     changed = [F.when(~F.equal_null(name, f"new_{name}"), name) for name in corrections]
@@ -61,8 +63,8 @@ def _in_usual_layout(text: str) -> Column:
 def _spellings(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """A lookup from each right or evidently misspelt `producto` to its `listed` catalogue row."""
     evident = F.col("distancia") * _CHARACTERS_PER_EDIT <= F.length("producto_catalogo")
-    misspelt = match_unknown_products(sales, catalog).where(evident)
+    misspelt = match_unknown_products(sales, catalog, break_ties=False).where(evident)
     entries = catalog.select("producto", F.struct("producto", "categoria").alias("listed"))
     by_listed_name = as_lookup(entries.withColumnRenamed("producto", "producto_catalogo"))
     variants = misspelt.join(by_listed_name, "producto_catalogo").select(*entries.columns)
-    return as_lookup(materialize(entries.union(variants)))
+    return materialize(entries.union(variants))

@@ -62,7 +62,12 @@ def revenue_subtotals(sales: DataFrame) -> DataFrame:
     is grouped by, which tells a subtotal from a group whose key is really null.
     """
     levels = F.lit(["tienda_categoria", "tienda", "categoria", "total"])
-    totals = sales.cube(*GOLD_KEY).agg(levels[F.grouping_id()].alias("nivel"), *gold_measures())
+    tickets = sales.groupBy("ticket_id", *GOLD_KEY).agg(sum_or_zero(line_cents()).alias("cents"))
+    totals = tickets.cube(*GOLD_KEY).agg(
+        levels[F.grouping_id()].alias("nivel"),
+        to_euros(F.sum("cents")).alias("ingresos_totales"),
+        count_values("ticket_id").alias("total_tickets"),
+    )
     # A cube of no lines is empty, but the chain total always has its row.
     chain = sales.sparkSession.range(1).select(F.lit("total").alias("nivel"))
     measures = [sum_or_zero(name).alias(name) for name in ("ingresos_totales", "total_tickets")]

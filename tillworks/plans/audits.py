@@ -124,12 +124,14 @@ def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ARRIVAL_COMPLETENESS_SQL = f"""
 SELECT fecha, count(*) AS lineas,
-       avg((recibido_en < fecha + 1)::INT) AS tras_0d,
-       avg((recibido_en < fecha + 2)::INT) AS tras_1d,
-       avg((recibido_en < fecha + 4)::INT) AS tras_3d,
-       avg((recibido_en < fecha + 8)::INT) AS tras_7d,
-       (max(recibido_en)::DATE - fecha)::INT AS demora_max
-FROM {sql.DATED_SALES} JOIN lotes USING (lote_id) GROUP BY fecha
+       if(log_end >= fecha + 1, avg((recibido_en < fecha + 1)::INT), NULL) AS tras_0d,
+       if(log_end >= fecha + 2, avg((recibido_en < fecha + 2)::INT), NULL) AS tras_1d,
+       if(log_end >= fecha + 4, avg((recibido_en < fecha + 4)::INT), NULL) AS tras_3d,
+       if(log_end >= fecha + 8, avg((recibido_en < fecha + 8)::INT), NULL) AS tras_7d,
+       (max(recibido_en)::DATE - fecha)::INT AS demora_max, log_end < fecha + 8 AS abierto
+FROM {sql.DATED_SALES}
+JOIN (SELECT *, max(recibido_en) OVER () AS log_end FROM lotes) USING (lote_id)
+GROUP BY fecha, log_end
 """
 
 
