@@ -1,10 +1,10 @@
 """Exact counts of products bought together.
 
 A basket is the set of products on one receipt. Products are replaced by integer `item` codes, and
-those with too few lines to matter are left out at once. Ordinary baskets are short, so their pairs
-are counted where they lie, with a fan-out bounded by `max_lines`. A receipt of any greater length,
-such as a stuck till's, is never gathered in one place: `_oversized_shares` counts it exactly, but
-only for pairs that can reach the threshold.
+those in too few baskets to matter are left out at once. Ordinary baskets are short, so their pairs
+are counted where they lie, with a fan-out bounded by `max_lines`. A basket of any greater size,
+such as a stuck till's, is never gathered in one place: it is counted exactly by joins, but only for
+the pairs and sets that can reach the threshold.
 """
 
 from dataclasses import dataclass
@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import as_lookup, stack
+from tillworks.operators.joins import as_lookup, join_lookup, stack
 from tillworks.operators.tickets import by_ticket, ticket_lines
 from tillworks.schemas import TICKET_KEY
-from tillworks.scratch import materialize
+from tillworks.scratch import materialize, scratch_table
 
 MAX_ORDINARY_LINES = 512
 
@@ -44,7 +44,9 @@ def encode_baskets(
     max_lines: int = MAX_ORDINARY_LINES,
 ) -> Baskets:
     """Prepare to count what is in at least `min_shared` baskets, and in one of every `one_in`."""
-    lines = ticket_lines(sales).where(F.isnotnull("producto")).select(*TICKET_KEY, "producto")
+    # The sales are scanned only here. Spilled rows sort by their first key, so the id leads.
+    lines = ticket_lines(sales).select("ticket_id", "timestamp", "tienda_id", "producto")
+    lines = scratch_table(lines.where(F.isnotnull("producto")).distinct())
 
     # One pass gives the number of receipts and the keys of the long ones: all others become null.
     is_long = F.col("count") > max_lines
@@ -64,7 +66,7 @@ def encode_baskets(
             F.monotonically_increasing_id().alias("item"), "producto"
         )
     )
-    coded = lines.join(as_lookup(products), "producto")
+    coded = join_lookup(lines, products, ["producto"], TICKET_KEY)
 
     oversized = None
     if long_count:
@@ -94,20 +96,29 @@ def frequent_pairs(baskets: Baskets) -> DataFrame:
         .agg(F.count("*").alias("tickets"))
     )
     if baskets.oversized is not None:
-        pairs = materialize(pairs)
-        shares = _oversized_shares(baskets, pairs).withColumn("tickets", F.lit(1))
+        spread = materialize(baskets.oversized.groupBy("item").count())
+        pairs = materialize(_within_reach(pairs, spread, baskets.min_shared))
+        shares = _oversized_shares(baskets, pairs, spread).withColumn("tickets", F.lit(1))
         pairs = stack(pairs, shares).groupBy("a", "b").agg(F.sum("tickets").alias("tickets"))
     return pairs.where(F.col("tickets") >= baskets.min_shared)
 
 
-def _oversized_shares(baskets: Baskets, ordinary_pairs: DataFrame) -> DataFrame:
+def _within_reach(pairs: DataFrame, spread: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs that would be frequent if all oversized baskets of the rarer item held both."""
+    lookup = as_lookup(spread)
+    for end in ("a", "b"):
+        pairs = pairs.join(lookup.toDF(end, f"spread_{end}"), end, "left")
+    most = F.col("tickets") + F.least(F.zeroifnull("spread_a"), F.zeroifnull("spread_b"))
+    return pairs.where(most >= min_shared).select("a", "b", "tickets")
+
+
+def _oversized_shares(baskets: Baskets, ordinary_pairs: DataFrame, spread: DataFrame) -> DataFrame:
     """One row (`a`, `b`) per oversized basket shared by a pair that can reach the threshold.
 
     An item in fewer oversized baskets than the threshold needs an ordinary basket to reach it, so
     only its known partners are looked up. Only items in more than that are set against each other.
     """
     members = baskets.oversized
-    spread = members.groupBy("item").count()
     recurring = as_lookup(materialize(spread.where(F.col("count") >= baskets.min_shared)))
     occasional = members.join(recurring, "item", "left_anti")
 
@@ -160,12 +171,15 @@ def frequent_itemsets(baskets: Baskets) -> DataFrame:
         F.array("a").alias("prefix"), F.col("b").alias("item"), "tickets"
     )
     levels = [materialize(pairs)]
-    rows = _itemset_baskets(baskets, levels[0]).select(
+    rows = baskets.ordinary.select(
         F.array().cast("array<long>").alias("prefix"),
         F.col("items").alias("tail"),
         F.lit(1).alias("tickets"),
     )
     tickets = F.sum("tickets").alias("tickets")
+    if baskets.oversized is not None:
+        singles = baskets.oversized.select("basket", F.array("item").alias("prefix"))
+        holders = _holders(levels[0], singles, baskets)
     while True:
         extensions = levels[-1].groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
         extensions = materialize(extensions.where(F.size("extensions") > 1))
@@ -181,21 +195,38 @@ def frequent_itemsets(baskets: Baskets) -> DataFrame:
         )
         grown = _branches(rows).withColumn("item", F.explode("tail"))
         counts = grown.groupBy("prefix", "item").agg(tickets)
+        if baskets.oversized is not None:
+            holders = materialize(_grown_holders(holders, levels[-1], counts, baskets))
+            shares = holders.withColumn("tickets", F.lit(1))
+            counts = stack(counts, shares).groupBy("prefix", "item").agg(tickets)
         levels.append(materialize(counts.where(F.col("tickets") >= baskets.min_shared)))
     return stack(*levels).select(F.array_append("prefix", F.col("item")).alias("items"), "tickets")
 
 
-def _itemset_baskets(baskets: Baskets, pairs: DataFrame) -> DataFrame:
-    """All baskets as arrays, the oversized ones cut down to the items of frequent pairs."""
-    if baskets.oversized is None:
-        return baskets.ordinary
-    paired = pairs.select(F.explode(F.array_append("prefix", F.col("item"))).alias("item"))
-    cut_down = (
-        baskets.oversized.join(paired.distinct(), "item")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+def _holders(sets: DataFrame, prefix_holders: DataFrame, baskets: Baskets) -> DataFrame:
+    """Each of `sets`, as `prefix` and `item`, once for every oversized `basket` that holds it."""
+    with_prefix = sets.select("prefix", "item").join(prefix_holders, "prefix")
+    return with_prefix.join(baskets.oversized, ["basket", "item"], "left_semi")
+
+
+def _grown_holders(
+    holders: DataFrame, frequent: DataFrame, grown_counts: DataFrame, baskets: Baskets
+) -> DataFrame:
+    """The oversized holders of the sets, one item larger, that can reach the threshold.
+
+    Such a set is in enough ordinary baskets for the holders of its prefix to make up the rest, or
+    it joins two sets that are frequent among the oversized baskets alone.
+    """
+    whole = F.array_append("prefix", F.col("item")).alias("prefix")
+    holders = materialize(holders.join(frequent, ["prefix", "item"], "left_semi"))
+    spread = materialize(holders.groupBy("prefix", "item").count())
+    helped = grown_counts.join(spread.select(whole, "count"), "prefix").where(
+        F.col("tickets") + F.col("count") >= baskets.min_shared
     )
-    return baskets.ordinary.union(cut_down.select("items"))
+    recurring = spread.where(F.col("count") >= baskets.min_shared).drop("count")
+    siblings = recurring.join(recurring.toDF("prefix", "later"), "prefix").where("item < later")
+    candidates = helped.select("prefix", "item").union(siblings.select(whole, "later"))
+    return _holders(candidates.distinct(), holders.select("basket", whole), baskets)
 
 
 def _branches(rows: DataFrame) -> DataFrame:
