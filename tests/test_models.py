@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tillworks.models import anomalies, categories, forecast, recommend, segment
 from tillworks.plans import learning
 from tillworks.plans.learning import REVIEW_CUTOFF, SALES_CUTOFF
 from tillworks.schemas import CATALOG, CUSTOMER_REVIEWS, TICKET_KEY
+from tillworks.scratch import materialize
 from tillworks.sources import inputs
 
 
@@ -59,11 +61,23 @@ def test_segments_are_tight(spark, data_dir, query, keys, min_lines, k, max_vari
 
 @pytest.mark.parametrize("shares", [[0.5, 0.5], [0.0] * 50 + [0.001, 0.002, 1.0]])
 def test_few_mixes_each_get_a_segment(spark, shares):
-    mixes = spark.createDataFrame([(x, [x, 1 - x]) for x in shares], "x double, mix array<double>")
+    columns = "x double, mix array<struct<axis int, value double>>"
+    mixes = spark.createDataFrame([(x, [(0, x), (1, 1 - x)]) for x in shares], columns)
     assigned = set(rows(segments.segment(mixes, 4, tolerance=1e-6)))
     assert len(assigned) == len({segment for _, segment in assigned}) == len(set(shares))
 
 
+def test_mixes_may_have_any_number_of_categories(spark):
+    catalog = frame(spark, [(f"p{n}", f"c{n}") for n in range(1500)], CATALOG)
+    lines = [line(tienda_id=f"T{n // 300}", categoria=f"c{n}") for n in range(1500)]
+    sales = frame(spark, lines + [row | {"tienda_id": "twin"} for row in lines[-300:]])
+    nearest = segments.peer_stores(sales, catalog).where("tienda_id = 'twin' AND puesto = 1")
+    assert rows(nearest, "tienda_par", "distancia") == [("T4", 0.0)]
+    for cluster, used in [(segments.store_segments, 4), (segments.basket_segments, 5)]:
+        found = dict(rows(cluster(sales, catalog), "tienda_id", "segmento"))
+        assert found["twin"] == found["T4"] and len(set(found.values())) == used
+
+
 def test_peer_stores_are_nearly_the_nearest(spark, data_dir):
     mixes = scoring.as_mixes(scoring.category_counts(data_dir, ["tienda_id"], 30))
     between = pd.DataFrame(scoring.distances(mixes.values, mixes.values), mixes.index, mixes.index)
@@ -156,6 +170,23 @@ def test_planted_themes_are_told_apart(spark):
     }
 
 
+def test_themes_predict_held_out_words_better_than_word_frequencies(spark, data_dir):
+    reviews, held_out = inputs.reviews(spark, data_dir), F.col("resena_id") % 5 == 0
+    training = materialize(topics.review_words(reviews.where(~held_out)))
+    themes, frequencies = topics.fit_themes(training, 8, 20), topics.fit_themes(training, 1, 1)
+    unseen = rows(topics.review_words(reviews.where(held_out)), "slots")
+    known = [np.intersect1d(slots, themes.slots) for (slots,) in unseen]
+    shuffle = np.random.default_rng(0).permutation
+    known = [shuffle(slots) for slots in known if len(slots) > 1]
+
+    def mean_log_chance(model: topics.Themes) -> float:
+        weights, _, _ = model.infer(pa.array([slots[1:] for slots in known]))
+        hidden = np.searchsorted(model.slots, [slots[0] for slots in known])
+        return np.log((weights * model.chances[hidden]).sum(axis=1)).mean()
+
+    assert mean_log_chance(themes) > mean_log_chance(frequencies)
+
+
 def test_theme_weights_add_up_to_one(spark, data_dir):
     weights = table(learning.review_topics(spark, data_dir))
     totals = weights.groupby(["nivel", "producto", "categoria"], dropna=False).peso.sum()

@@ -5,27 +5,37 @@ import pytest
 
 from tests.scoring import distances
 from tests.support import rows
-from tillworks.operators.neighbours import nearest_neighbours
+from tillworks.operators.neighbours import forest_cells, nearest_neighbours
+from tillworks.scratch import materialize
 
 
 def as_points(spark, vectors: np.ndarray):
-    return spark.createDataFrame(enumerate(vectors.tolist()), "id long, vector array<double>")
+    sparse = [list(enumerate(vector)) for vector in vectors.tolist()]
+    columns = "id long, vector array<struct<axis int, value double>>"
+    return materialize(spark.createDataFrame(enumerate(sparse), columns))
 
 
-@pytest.mark.parametrize("slack", [1.0, 1.2])
-def test_every_distance_is_within_the_slack_when_a_third_of_the_points_coincide(spark, slack):
-    vectors = np.random.default_rng(0).dirichlet(np.ones(5), 360)
-    vectors[:120] = vectors[0]
+def test_nearly_all_distances_are_near_the_best_when_a_third_of_the_points_coincide(spark):
+    vectors = np.random.default_rng(0).dirichlet(np.ones(12), 960)
+    vectors[:320] = vectors[0]
     between = distances(vectors, vectors)
     np.fill_diagonal(between, np.inf)
     best = np.sort(between, axis=1)
 
-    result = nearest_neighbours(as_points(spark, vectors), 3, slack, block_size=16)
+    result = nearest_neighbours(as_points(spark, vectors), 3, cell_size=64)
     found = rows(result, "id", "puesto", "neighbour", "distance")
     assert len({(point, other) for point, _, other, _ in found}) == len(found) == 3 * len(vectors)
-    for point, rank, other, distance in found:
-        assert distance == pytest.approx(between[point, other])
-        assert distance <= slack * best[point, rank - 1] + 1e-12
+    assert all(far == pytest.approx(between[point, other]) for point, _, other, far in found)
+    near = [far <= 1.25 * best[point, rank - 1] + 1e-12 for point, rank, _, far in found]
+    assert np.mean(near) >= 0.95
+
+
+def test_comparisons_grow_in_proportion_to_the_points(spark):
+    def comparisons(count: int) -> int:
+        points = as_points(spark, np.random.default_rng(count).dirichlet(np.ones(5), count))
+        return sum(size**2 for _, size in rows(forest_cells(points, 4, 50).groupBy("cell").count()))
+
+    assert comparisons(400) <= 4.1 * comparisons(100)
 
 
 @pytest.mark.parametrize("count", [1, 3])

@@ -1,12 +1,28 @@
-"""Arithmetic on short vectors held in array columns of a known length."""
+"""Sparse vectors: arrays of `axis` and `value`, in the order of the axes."""
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import ColumnOrName, as_column
+from tillworks.functions.draws import draw_fraction
+from tillworks.schemas import schema
 
 
-def squared_distance(left: ColumnOrName, right: ColumnOrName, dimensions: int) -> Column:
-    """The square of the Euclidean distance between two vectors."""
-    left, right = as_column(left), as_column(right)
-    return sum(((left[axis] - right[axis]) ** 2 for axis in range(dimensions)), F.lit(0.0))
+def random_projection(vector: Column, *identity: Column) -> Column:
+    """A vector's position along a random direction, the same one for the same `identity`."""
+
+    def add(total: Column, entry: Column) -> Column:
+        return total + entry["value"] * (draw_fraction(*identity, entry["axis"]) - 0.5)
+
+    return F.aggregate(vector, F.lit(0.0), add)
+
+
+def to_ml_vector(vector: Column, size: int) -> Column:
+    """The same vector as one of MLlib, for which Spark has a reader but no constructor."""
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        vector["axis"].alias("indices"),
+        vector["value"].alias("values"),
+    )
+    return F.from_json(F.to_json(F.struct(fields.alias("v"))), schema(v=VectorUDT()))["v"]

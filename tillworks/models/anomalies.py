@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.clock import readable_time
 from tillworks.functions.money import to_cents, to_euros
-from tillworks.operators.joins import as_lookup
+from tillworks.operators.joins import join_lookup
 from tillworks.operators.quality import is_invalid, median_prices
 from tillworks.operators.tickets import ticket_totals
 from tillworks.schemas import TICKET_KEY
@@ -26,12 +26,10 @@ _UNREADABLE_HOUR = -1
 def ticket_anomaly_scores(sales: DataFrame) -> DataFrame:
     """Every receipt with one `rareza_` per signal, their sum, and the largest one as `motivo`."""
     tickets = materialize(_graded_tickets(sales))
-    rarities = as_lookup(materialize(_rarities(tickets)))
-    for signal in SIGNALS:
-        scale = rarities.where(F.col("signal") == signal).select(
-            "tienda_id", F.col("grade").alias(signal), F.col("rarity").alias(f"rareza_{signal}")
-        )
-        tickets = tickets.join(scale, ["tienda_id", signal])
+    scales = materialize(_rarities(tickets).groupBy("tienda_id").agg(*map(_scale, SIGNALS)))
+    tickets = join_lookup(tickets, scales, ["tienda_id"], TICKET_KEY).withColumns(
+        {f"rareza_{signal}": F.col(f"scale_{signal}")[F.col(signal)] for signal in SIGNALS}
+    )
 
     parts = {signal: F.col(f"rareza_{signal}") for signal in SIGNALS}
     largest = F.greatest(
@@ -47,6 +45,12 @@ def ticket_anomaly_scores(sales: DataFrame) -> DataFrame:
     )
 
 
+def _scale(signal: str) -> Column:
+    """A store's map from the few grades of one signal to their rarity."""
+    entries = F.collect_list(F.when(F.col("signal") == signal, F.struct("grade", "rarity")))
+    return F.map_from_entries(entries).alias(f"scale_{signal}")
+
+
 def _graded_tickets(sales: DataFrame) -> DataFrame:
     """Receipts with a grade per signal: worst price, largest quantity, voided lines and hour."""
     price_ratio = to_cents("precio_unitario") * 2 / F.col("twice_median")
@@ -56,7 +60,7 @@ def _graded_tickets(sales: DataFrame) -> DataFrame:
         "devoluciones": _steps(F.log2(F.count_if(is_invalid()) + 1)),
     }
     hour = F.coalesce(F.hour(readable_time("timestamp")), F.lit(_UNREADABLE_HOUR))
-    priced = sales.join(median_prices(sales), "producto", "left")
+    priced = join_lookup(sales, median_prices(sales), ["producto"], TICKET_KEY, "left")
     graded = ticket_totals(priced, *(grade.alias(signal) for signal, grade in grades.items()))
     return graded.withColumn("hora", hour)
 

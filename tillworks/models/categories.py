@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +12,9 @@ from tillworks.scratch import materialize
 
 # Every run of four characters. A typo spoils only the few that it falls in.
 _FRAGMENTS = r"(?s)(?=(.{4}))."
+# Fragments are hashed, so each counts however many there are; beyond this they share more slots.
+_SLOTS_PER_FRAGMENT = 8
+_MAX_SLOTS = 2**20
 
 
 def classify_unknown_products(sales: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -23,10 +26,12 @@ def classify_unknown_products(sales: DataFrame, catalog: DataFrame) -> DataFrame
 
     labels = StringIndexer(inputCol="categoria", outputCol="label", stringOrderType="alphabetAsc")
     labels = labels.fit(examples)
+    fragments = examples.select(F.explode("fragments")).distinct().count()
+    slots = min(fragments * _SLOTS_PER_FRAGMENT, _MAX_SLOTS)
     model = Pipeline(
         stages=[
-            CountVectorizer(inputCol="fragments", outputCol="features", binary=True),
-            NaiveBayes(smoothing=0.1),
+            HashingTF(inputCol="fragments", outputCol="features", binary=True, numFeatures=slots),
+            NaiveBayes(smoothing=0.1 / _SLOTS_PER_FRAGMENT),
             IndexToString(
                 inputCol="prediction", outputCol="categoria_prevista", labels=labels.labels
             ),

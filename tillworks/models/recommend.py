@@ -1,6 +1,7 @@
 """Suggesting catalogue products to stores, by factorising who sells what (implicit ALS)."""
 
 import math
+from collections.abc import Callable
 from datetime import date
 
 import numpy as np
@@ -13,9 +14,10 @@ from tillworks.functions.clock import dated
 from tillworks.functions.columns import whole_quotient
 from tillworks.operators.joins import as_lookup
 from tillworks.operators.ordering import running_totals, top_per_group
-from tillworks.scratch import materialize
+from tillworks.scratch import materialize, scratch_table
 
 _RATINGS_PER_ALS_BLOCK = 2_000_000
+_TILE = ("user_block", "item_block")
 
 
 def recommend_store_products(
@@ -61,45 +63,57 @@ def _numbered(sold: DataFrame, name: str, code: str) -> DataFrame:
 
 
 def _shortlists(model: ALSModel, ratings: DataFrame, k: int, tile: int) -> DataFrame:
-    """Each user's `k` best unsold items within every block of `tile` item codes.
+    """Rows that include each user's `k` best unsold items.
 
-    A block of users meets a block of items in one matrix product, and only the winners become rows.
+    Items are put in blocks by the length of their factors, the longest first. A score is at most
+    the product of two lengths, so the winners of the first block tell how many more a user has to
+    visit: the long tail of a catalogue is never scored (Teflioudi et al., "LEMP", SIGMOD 2015).
     """
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    items = model.itemFactors.select(F.col("id").alias("item"), "features", length.alias("length"))
+    items = materialize(
+        running_totals(items, [], [F.desc("length"), "item"], F.lit(1)).select(
+            "item", "features", "length", whole_quotient("preceding", tile).alias("item_block")
+        )
+    )
+    blocks = items.groupBy("item_block").agg(F.max("length")).collect()
+    longest = [block_length for _, block_length in sorted(blocks)]
+    placed = ratings.join(as_lookup(items.select("item", "item_block")), "item")
+    own = placed.groupBy("user", "item_block").agg(F.collect_list("item").alias("own"))
+    users = model.userFactors.select(
+        F.col("id").alias("user"), "features", whole_quotient("id", tile).alias("user_block")
+    )
+
+    def visit(visitors: DataFrame) -> DataFrame:
+        visitors = visitors.withColumn("item_block", F.col("item_block").cast("long"))
+        visited = scratch_table(visitors.select(*_TILE).distinct().join(items, "item_block"))
+        with_own = visitors.join(own, ["user", "item_block"], "left")
+        tiles = with_own.groupBy(*_TILE).cogroup(visited.groupBy(*_TILE))
+        return tiles.applyInPandas(_tile_winners(k), "user int, item int, score double")
+
+    first = materialize(visit(users.withColumn("item_block", F.lit(0))))
+    to_beat = first.groupBy("user").agg(F.when(F.count("*") >= k, F.min("score")).alias("to_beat"))
+    needed = F.coalesce("to_beat", F.lit(-math.inf))
+    last_block = F.size(F.filter(F.lit(longest), lambda most: most * length >= needed)) - 1
+    unsettled = users.join(to_beat, "user", "left").withColumn("last", last_block).where("last > 0")
+    later = materialize(unsettled.withColumn("item_block", F.explode(F.sequence(F.lit(1), "last"))))
+    return first if later.isEmpty() else first.union(visit(later))
+
 
-    def best_of_tile(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+def _tile_winners(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Scores a block of users against a block of items in one matrix product."""
+
+    def winners(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         items = items.sort_values("item")
+        codes = items["item"].to_numpy()
         scores = np.stack(users["features"]).astype(float) @ np.stack(items["features"]).T
         for row, own in zip(scores, users["own"], strict=True):
-            row[own % tile] = -np.inf
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        winners = pd.DataFrame(
-            {
-                "user": users["user"].to_numpy().repeat(best.shape[1]),
-                "item": items["item"].to_numpy()[best.ravel()],
-                "score": np.take_along_axis(scores, best, axis=1).ravel(),
-            }
-        )
-        return winners[np.isfinite(winners["score"])]
+            if own is not None:
+                row[np.searchsorted(codes, own)] = -np.inf
+        cut = max(len(codes) - k, 0)
+        kth_best = np.partition(scores, cut, axis=1)[:, cut, None]
+        rows, columns = np.nonzero((scores >= kth_best) & np.isfinite(scores))
+        user = users["user"].to_numpy()[rows]
+        return pd.DataFrame({"user": user, "item": codes[columns], "score": scores[rows, columns]})
 
-    user_block, item_block = whole_quotient("user", tile), whole_quotient("item", tile)
-    last_user_block, last_item_block = ratings.agg(F.max(user_block), F.max(item_block)).first()
-    first_block = F.lit(0).cast("long")
-    own = ratings.groupBy("user", item_block.alias("item_block")).agg(
-        F.collect_list("item").alias("own")
-    )
-    users = (
-        model.userFactors.withColumnRenamed("id", "user")
-        .withColumn("user_block", user_block)
-        .withColumn("item_block", F.explode(F.sequence(first_block, F.lit(last_item_block))))
-        .join(own, ["user", "item_block"], "left")
-        .withColumn("own", F.coalesce("own", F.array()))
-    )
-    items = (
-        model.itemFactors.withColumnRenamed("id", "item")
-        .withColumn("item_block", item_block)
-        .withColumn("user_block", F.explode(F.sequence(first_block, F.lit(last_user_block))))
-    )
-    tiles = users.groupBy("user_block", "item_block").cogroup(
-        items.groupBy("user_block", "item_block")
-    )
-    return tiles.applyInPandas(best_of_tile, "user int, item int, score double")
+    return winners

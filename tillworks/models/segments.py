@@ -5,33 +5,38 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.vectors import to_ml_vector
+from tillworks.operators.joins import join_lookup
 from tillworks.operators.neighbours import nearest_neighbours
+from tillworks.operators.ordering import running_totals
 from tillworks.operators.tickets import ticket_lines
 from tillworks.schemas import TICKET_KEY
 from tillworks.scratch import materialize
 
-MAX_CATEGORIES = 1000
-
 
 def category_mixes(
     sales: DataFrame, catalog: DataFrame, keys: Sequence[str], min_lines: int = 1
 ) -> DataFrame:
-    """Per group, the `lineas` in a catalogue category and their `mix`, in category order."""
-    listed = catalog.select("categoria").distinct().limit(MAX_CATEGORIES + 1).collect()
-    if len(listed) > MAX_CATEGORIES:
-        raise ValueError(f"a mix has one entry per category, and at most {MAX_CATEGORIES}")
-    categories = sorted(row.categoria for row in listed)
-    lines = F.count("*")
-    shares = [F.count_if(F.col("categoria") == category) / lines for category in categories]
+    """Per group, the `lineas` in a catalogue category and their `mix`, a sparse vector."""
+    listed = running_totals(catalog.select("categoria").distinct(), [], ["categoria"], F.lit(1))
+    axes = materialize(listed.select("categoria", F.col("preceding").cast("int").alias("axis")))
+    coded = join_lookup(sales, axes, ["categoria"], TICKET_KEY)
+
+    def share(entry: Column) -> Column:
+        value = entry["count"] / F.col("lineas")
+        return F.struct(entry["axis"].alias("axis"), value.alias("value"))
+
+    counts = F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("counts")
     return materialize(
-        sales.where(F.col("categoria").isin(categories))
+        coded.groupBy(*keys, "axis")
+        .count()
         .groupBy(*keys)
-        .agg(lines.alias("lineas"), F.array(*shares).cast("array<double>").alias("mix"))
+        .agg(F.sum("count").alias("lineas"), counts)
         .where(F.col("lineas") >= min_lines)
+        .select(*keys, "lineas", F.transform("counts", share).alias("mix"))
     )
 
 
@@ -65,9 +70,11 @@ def segment(mixes: DataFrame, k: int, tolerance: float, starts: int = 3) -> Data
     A start ends when no centre moves by more than `tolerance`. Equal mixes, of which short receipts
     have very many, are trained on once, with a weight.
     """
-    features = array_to_vector("mix").alias("features")
-    distinct = materialize(mixes.groupBy("mix").count().select(features, "count"))
-    if distinct.count() < 2:
+    (last_axis,) = mixes.agg(F.max(F.array_max("mix.axis"))).first()
+    features = to_ml_vector(F.col("mix"), (last_axis or 0) + 1)
+    distinct = materialize(mixes.groupBy("mix").count().withColumn("features", features))
+    k = min(k, distinct.count())
+    if k < 2:
         return mixes.drop("mix").withColumn("segmento", F.lit(0))
 
     @inheritable_thread_target(mixes.sparkSession)
@@ -78,4 +85,5 @@ def segment(mixes: DataFrame, k: int, tolerance: float, starts: int = 3) -> Data
 
     with ThreadPoolExecutor(starts) as pool:
         best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
-    return best.transform(mixes.select("*", features)).drop("mix", "features")
+    assigned = materialize(best.transform(distinct).select("mix", "segmento"))
+    return join_lookup(mixes, assigned, ["mix"], mixes.columns).drop("mix")

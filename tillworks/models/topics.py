@@ -1,12 +1,17 @@
-"""The themes of customer reviews, found by latent Dirichlet allocation."""
+"""The themes of customer reviews, found by probabilistic latent semantic analysis.
+
+Every step of expectation-maximisation passes over all reviews. Words are hashed into a fixed number
+of slots, so the model has a bounded size and still no word is left out.
+"""
 
 import unicodedata
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import fold, letter_runs
@@ -14,6 +19,7 @@ from tillworks.operators.reviews import distinct_reviews
 from tillworks.schemas import DOUBLE, INT, LONG, PRODUCT_KEY, STRING, schema
 from tillworks.scratch import materialize
 from tillworks.sources.tables import no_rows
+from tillworks.workers import ship_with_tasks
 
 TOPIC_WEIGHTS = schema(
     nivel=STRING,
@@ -31,10 +37,31 @@ _LINKING_VERBS = (
     "sale salen salió salido sido siendo sigue siguen"
 ).split()
 
-_VOCABULARY_SIZE = 50_000
-# Online training sees this share of the reviews per step, and at least this many of them.
-_STEP_SHARE = 0.05
-_STEP_REVIEWS = 2000
+_SLOTS = 2**20
+_INFERENCE_STEPS = 10
+# What every review is assumed to hold of each theme, and every theme of each word, in words.
+_THEME_PRIOR = 1.0
+_WORD_PRIOR = 0.1
+
+
+@dataclass(frozen=True)
+class Themes:
+    """The sorted word `slots` in use, and the chance of each (a row) in each theme (a column)."""
+
+    slots: np.ndarray
+    chances: np.ndarray
+
+    def infer(self, reviews: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each review's theme weights, and each of its words' row and shares in the themes."""
+        lengths = np.diff(reviews.offsets.to_numpy())
+        rows = np.searchsorted(self.slots, reviews.flatten().to_numpy())
+        chances = self.chances[rows]
+        weights = np.ones((len(lengths), chances.shape[1]))
+        for _ in range(_INFERENCE_STEPS):
+            shares = chances * np.repeat(weights, lengths, axis=0)
+            shares /= shares.sum(axis=1, keepdims=True)
+            weights = np.add.reduceat(shares, np.cumsum(lengths) - lengths) + _THEME_PRIOR
+        return weights / weights.sum(axis=1, keepdims=True), rows, shares
 
 
 def review_topics(
@@ -45,23 +72,17 @@ def review_topics(
     `terminos` lists a theme's most typical words, without accents. Reviews with only stop words
     are left out.
     """
-    documents = materialize(_documents(reviews))
-    total = documents.count()
-    if not total:
+    documents = materialize(review_words(reviews))
+    if documents.isEmpty():
         return no_rows(reviews.sparkSession, TOPIC_WEIGHTS)
+    themes = fit_themes(documents, topics, steps, seed)
 
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE)
-    # A word counts once per review, or a few very long texts would set the themes.
-    counter = counter.setBinary(True).fit(documents)
-    counted = counter.transform(documents)
-    step_share = min(1.0, max(_STEP_SHARE, _STEP_REVIEWS / total))
-    model = LDA(k=topics, maxIter=steps, subsamplingRate=step_share, learningOffset=1.0, seed=seed)
-    model = model.fit(counted)
-
-    labels = _labels(model, counter.vocabulary, terms)
-    weighted = model.transform(counted).select(
-        *PRODUCT_KEY, vector_to_array("topicDistribution").alias("weights")
-    )
+    @F.arrow_udf("array<double>")
+    def theme_weights(slots: pa.Array) -> pa.Array:
+        return pa.array(list(themes.infer(slots)[0]))
+
+    labels = _labels(themes, documents, terms)
+    weighted = documents.select(*PRODUCT_KEY, theme_weights("slots").alias("weights"))
     groups = weighted.groupingSets([PRODUCT_KEY, ["categoria"]], *PRODUCT_KEY).agg(
         F.when(F.grouping("producto") == 0, "producto").otherwise("categoria").alias("nivel"),
         F.count("*").alias("resenas"),
@@ -74,16 +95,55 @@ def review_topics(
     )
 
 
-def _labels(model: LDAModel, vocabulary: list[str], terms: int) -> list[str]:
-    """For each theme, the words that are both common in it and rarer in the others."""
-    weights = model.topicsMatrix().toArray()
-    chances = weights / weights.sum(axis=0)
+def fit_themes(documents: DataFrame, topics: int, steps: int, seed: int = 0) -> Themes:
+    """Learn themes from all of the materialised `review_words`."""
+    ship_with_tasks()
+    used = documents.select(F.explode("slots").alias("slot")).distinct().toArrow()
+    slots = np.sort(used["slot"].to_numpy())
+    counts = np.random.default_rng(seed).exponential(size=(len(slots), topics))
+    for _ in range(steps):
+        counts = _expected_counts(documents, Themes(slots, counts / counts.sum(axis=0)))
+    return Themes(slots, counts / counts.sum(axis=0))
+
+
+def _expected_counts(documents: DataFrame, themes: Themes) -> np.ndarray:
+    """How often each slot is used by each theme. At most one row per slot is collected."""
+    names = [f"theme_{number}" for number in range(themes.chances.shape[1])]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, rows, shares = themes.infer(batch["slots"])
+            used, places = np.unique(rows, return_inverse=True)
+            sums = [np.bincount(places, theme) for theme in shares.T]
+            yield pa.record_batch([used, *sums], ["row", *names])
+
+    counted = schema(row=LONG, **dict.fromkeys(names, DOUBLE))
+    partial = documents.select("slots").mapInArrow(count, counted)
+    rows, *sums = map(np.asarray, partial.groupBy("row").sum(*names).toArrow().columns)
+    return np.column_stack(sums)[np.argsort(rows)] + _WORD_PRIOR
+
+
+def _labels(themes: Themes, documents: DataFrame, terms: int) -> list[str]:
+    """For each theme, the commonest word of the slots that most set it apart from the others."""
+    chances = themes.chances
     typical = chances * np.log(chances / chances.mean(axis=1, keepdims=True))
-    leading = np.argsort(-typical, axis=0)[:terms].T
-    return [", ".join(vocabulary[index] for index in theme) for theme in leading]
+    leading = themes.slots[np.argsort(-typical, axis=0)[:terms].T]
+    words = documents.select(F.explode("words").alias("word")).withColumn("slot", _slot("word"))
+    is_leading = F.col("slot").isin(leading.ravel().tolist())
+    counts = words.where(is_leading).groupBy("slot", "word").count()
+    names = dict(counts.groupBy("slot").agg(F.max_by("word", F.struct("count", "word"))).collect())
+    return [", ".join(names[slot] for slot in theme) for theme in leading.tolist()]
+
+
+def _slot(word: Column | str) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(_SLOTS))
 
 
-def _documents(reviews: DataFrame) -> DataFrame:
+def review_words(reviews: DataFrame) -> DataFrame:
+    """Each distinct review's `words`, other than stop words, and their `slots`.
+
+    A word counts once per review, or a few very long texts would set the themes.
+    """
     stop_words = [
         unicodedata.normalize("NFD", word).encode("ascii", "ignore").decode()
         for word in StopWordsRemover.loadDefaultStopWords("spanish") + _LINKING_VERBS
@@ -96,4 +156,9 @@ def _documents(reviews: DataFrame) -> DataFrame:
         .withColumn("text", fold("review_cliente"))
         .withColumn("all_words", letter_runs("text"))
     )
-    return remover.transform(texts).where(F.size("words") > 0).select(*PRODUCT_KEY, "words")
+    return (
+        remover.transform(texts)
+        .where(F.size("words") > 0)
+        .select(*PRODUCT_KEY, F.array_distinct("words").alias("words"))
+        .withColumn("slots", F.transform("words", _slot))
+    )

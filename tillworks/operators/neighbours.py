@@ -1,110 +1,77 @@
-"""Nearest neighbours with a guaranteed error, without comparing all points.
+"""Approximate nearest neighbours from a forest of random projection trees.
 
-Space is divided into the cells around some pivots, and crowded cells into blocks of bounded size.
-A point first searches its own block. The distance found there rules out most cells, since a whole
-cell lies beyond the plane halfway between its pivot and the point's. All other cells are searched.
+Each tree halves the points again and again at the median along a random direction, until its cells
+are small (Dasgupta and Freund, STOC 2008). A point is compared only with those that share one of
+its cells, so the comparisons per point are bounded however many points there are.
 """
 
-import json
 import math
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.vectors import squared_distance
-from tillworks.operators.joins import as_lookup
+from tillworks.functions.draws import draw_fraction
+from tillworks.functions.vectors import random_projection
+from tillworks.operators.joins import join_lookup
 from tillworks.operators.ordering import top_per_group
+from tillworks.schemas import DOUBLE, schema
 from tillworks.scratch import materialize
 
-_MAX_PIVOTS = 2048
+# Equal points are nudged apart by this much, so that a crowd of them is halved as well.
+_NUDGE = 1e-9
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, slack: float = 1.2, block_size: int = 512
+    points: DataFrame, k: int, trees: int = 8, cell_size: int = 512
 ) -> DataFrame:
-    """For each `id` and `vector`, `k` others as `neighbour`, with `puesto` and true `distance`.
+    """For each `id` and sparse `vector`, `k` others as `neighbour`, with `puesto` and `distance`.
 
-    Every distance is at most `slack` times that of the true neighbour of the same rank, so a
-    `slack` of 1 gives the exact answer. `points` should be materialised.
+    Distances are true Euclidean ones. Up to `cell_size` points share one cell, which gives the
+    exact answer. `points` should be materialised.
     """
-    pivots, dimensions = _choose_pivots(points)
-    placed, cells = _place(points, pivots, dimensions, block_size)
-    blocks = placed.groupBy("cell", "block").agg(
-        F.collect_list(F.struct("id", "vector")).alias("members")
-    )
-    blocks = as_lookup(materialize(blocks))
-    nearest = _nearest_members(k, dimensions).alias("nearest")
 
-    at_home = materialize(placed.join(blocks, ["cell", "block"]).select(*placed.columns, nearest))
-    to_beat = F.coalesce(F.get("nearest", k - 1)["distance"], F.lit(math.inf))
-    # Points are small in bytes and large in work, so they must not be coalesced by size.
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    visits = (
-        at_home.repartition(tasks, "id")
-        .withColumnsRenamed({"cell": "home", "block": "home_block"})
-        .withColumn("cell", F.explode(_cells_in_reach(pivots, dimensions, to_beat / slack)))
-        .join(cells, "cell")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .where((F.col("cell") != F.col("home")) | (F.col("block") != F.col("home_block")))
-    )
-    nearer = (
-        visits.join(blocks, ["cell", "block"])
-        .select("id", "vector", "nearest", F.inline("members").alias("neighbour", "other"))
-        .withColumn("distance", F.sqrt(squared_distance("vector", "other", dimensions)))
-        .where(F.col("distance") < to_beat)
-        .select("id", "distance", "neighbour")
+    def search(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("id")
+        vectors = cell["vector"].combine_chunks()
+        axes, values = (field.to_numpy() for field in vectors.flatten().flatten())
+        used, columns = np.unique(axes, return_inverse=True)
+        dense = np.zeros((len(cell), len(used)))
+        dense[np.repeat(np.arange(len(cell)), np.diff(vectors.offsets)), columns] = values
+        # Within a row, this differs from the squared distance by a constant.
+        remoteness = (dense**2).sum(axis=1) - 2 * dense @ dense.T
+        np.fill_diagonal(remoteness, np.inf)
+        nearest = np.argsort(remoteness, axis=1, kind="stable")[:, : min(k, len(cell) - 1)]
+        own, other = np.repeat(np.arange(len(cell)), nearest.shape[1]), nearest.ravel()
+        distance = np.linalg.norm(dense[own] - dense[other], axis=1)
+        ids = cell["id"]
+        return pa.table({"id": ids.take(own), "neighbour": ids.take(other), "distance": distance})
+
+    id_type = points.schema["id"].dataType
+    found = (
+        forest_cells(points, trees, max(cell_size, 4 * (k + 1)))
+        .groupBy("cell")
+        .applyInArrow(search, schema(id=id_type, neighbour=id_type, distance=DOUBLE))
+        .groupBy("id", "neighbour")
+        .agg(F.min("distance").alias("distance"))
     )
-    found = at_home.select("id", F.inline("nearest")).union(nearer)
     return top_per_group(found, ["id"], ["distance", "neighbour"], k)
 
 
-def _choose_pivots(points: DataFrame) -> tuple[Column, int]:
-    """A literal array of a bounded number of different vectors, and their length."""
-    wanted = min(math.isqrt(points.count()) // 2 + 1, _MAX_PIVOTS)
-    chosen = points.orderBy(F.xxhash64("id")).limit(wanted).select("vector").collect()
-    vectors = sorted({tuple(row.vector) for row in chosen})
-    dimensions = len(vectors[0]) if vectors else 0
-    return F.from_json(F.lit(json.dumps(vectors)), "array<array<double>>"), dimensions
-
-
-def _place(
-    points: DataFrame, pivots: Column, dimensions: int, block_size: int
-) -> tuple[DataFrame, DataFrame]:
-    """The points with their `cell` and `block`, and the number of `blocks` per cell."""
-    gaps = F.transform(pivots, lambda pivot: squared_distance("vector", pivot, dimensions))
-    located = materialize(
-        points.withColumn("gaps", gaps).select(
-            "id", "vector", (F.array_position("gaps", F.array_min("gaps")) - 1).alias("cell")
+def forest_cells(points: DataFrame, trees: int, cell_size: int) -> DataFrame:
+    """Every point with its `cell` in each tree; a cell holds about `cell_size` points or fewer."""
+    depth = math.ceil(math.log2(max(points.count() / cell_size, 1)))
+    roots = F.sequence(F.lit(1).cast("long"), F.lit(trees if depth else 1).cast("long"))
+    placed = points.select("id", "vector", F.explode(roots).alias("cell"))
+    for level in range(depth):
+        direction = F.lit(level), F.col("cell")
+        nudge = draw_fraction(*direction, "id") * _NUDGE
+        placed = materialize(
+            placed.withColumn("along", random_projection(F.col("vector"), *direction) + nudge)
         )
-    )
-    blocks = F.ceil(F.count("*") / block_size).alias("blocks")
-    # One row per pivot at most.
-    cells = F.broadcast(located.groupBy("cell").agg(blocks))
-    block = F.pmod(F.xxhash64("id", "cell"), "blocks").alias("block")
-    return located.join(cells, "cell").select("id", "vector", "cell", block), cells
-
-
-def _nearest_members(k: int, dimensions: int) -> Column:
-    others = F.filter("members", lambda member: member["id"] != F.col("id"))
-    measured = F.transform(
-        others,
-        lambda member: F.struct(
-            F.sqrt(squared_distance("vector", member["vector"], dimensions)).alias("distance"),
-            member["id"].alias("neighbour"),
-        ),
-    )
-    return F.slice(F.sort_array(measured), 1, k)
-
-
-def _cells_in_reach(pivots: Column, dimensions: int, reach: Column) -> Column:
-    """The cells that could hold a point nearer than `reach`."""
-    home = pivots[F.col("home")]
-
-    def if_in_reach(pivot: Column, cell: Column) -> Column:
-        lead = squared_distance("vector", pivot, dimensions) - squared_distance(
-            "vector", home, dimensions
-        )
-        to_border = F.try_divide(lead, F.sqrt(squared_distance(pivot, home, dimensions)) * 2)
-        return F.when(F.zeroifnull(to_border) < reach, cell)
-
-    return F.array_compact(F.transform(pivots, if_in_reach))
+        medians = placed.groupBy("cell").agg(F.percentile_approx("along", 0.5).alias("median"))
+        half = F.col("cell") * 2 + (F.col("along") > F.col("median")).cast("long")
+        halved = join_lookup(placed, materialize(medians), ["cell"], ["id"])
+        placed = halved.select("id", "vector", half.alias("cell"))
+    return placed

@@ -116,7 +116,8 @@ def price_outlier_lines(sales: DataFrame, factor: int = 3) -> DataFrame:
     histogram = materialize(lines.groupBy(*_PRICE_KEY).count())
     twice_price, twice_median = F.col("cents") * 2, F.col("twice_median")
     is_odd = (twice_price > twice_median * factor) | (twice_price * factor < twice_median)
-    odd_prices = materialize(histogram.join(_medians(histogram), "producto").where(is_odd))
+    medians = as_lookup(_medians(histogram))
+    odd_prices = materialize(histogram.join(medians, "producto").where(is_odd))
     return (
         possible_matches(lines, odd_prices, _PRICE_KEY)
         .join(odd_prices, _PRICE_KEY)
@@ -130,4 +131,4 @@ def _with_cents(sales: DataFrame) -> DataFrame:
 
 
 def _medians(histogram: DataFrame) -> DataFrame:
-    return as_lookup(materialize(histogram_medians(histogram, ["producto"], "cents")))
+    return materialize(histogram_medians(histogram, ["producto"], "cents"))
