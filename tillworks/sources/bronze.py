@@ -10,6 +10,7 @@
 import re
 import uuid
 from collections.abc import Sequence
+from contextlib import suppress
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -113,7 +114,10 @@ def finished_corrections(spark: SparkSession, root: str) -> Manifest:
     current, retired = bronze_folder(root), f"{latest.table_path}/{latest.version}"
     storage.finish_moves({f"{current}/{n}": f"{retired}/{n}" for n in latest.content["superseded"]})
     _move_in(storage, root, latest.content["folder"], f"correction-{latest.version}")
-    return latest.publish_next({})
+    # Another job may have finished the same correction meanwhile.
+    with suppress(FileExistsError):
+        latest.publish_next({})
+    return finished_corrections(spark, root)
 
 
 def _landing_folder(root: str) -> str:

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _PARALLEL_MOVES = 32
@@ -48,11 +49,14 @@ class Storage:
             raise OSError(f"could not move {source} to {target}")
 
     def finish_moves(self, targets: Mapping[str, str]) -> None:
-        """Move files to their targets, except those that an earlier attempt has moved."""
+        """Move files to their targets, except those that another attempt has moved."""
 
         def finish(source: str, target: str) -> None:
-            if not self.exists(target):
+            try:
                 self.move(source, target)
+            except (OSError, Py4JJavaError):
+                if not self.exists(target):
+                    raise
 
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
             list(pool.map(finish, targets, targets.values()))
