@@ -2,13 +2,15 @@
 
 import gzip
 import hashlib
+import io
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, rows
 from tillworks.llm.fixity import audit_replicas, merkle_trees
-from tillworks.llm.warc import read_replicas, record_ranges
+from tillworks.llm.warc import list_replicas, open_archive, read_replicas, record_ranges
 
 REPLICAS = ["a", "b", "c"]
 
@@ -26,6 +28,10 @@ def flipped(content: bytes, place: int) -> bytes:
     return content[:place] + bytes([content[place] ^ 1]) + content[place + 1 :]
 
 
+def ranges_of(content: bytes) -> list[tuple]:
+    return list(record_ranges(io.BytesIO(content)))
+
+
 def archives(spark, copies):
     return spark.createDataFrame(copies, "replica string, file string, content binary")
 
@@ -34,13 +40,38 @@ def archives(spark, copies):
 def test_ranges_cover_every_byte_and_resume_after_any_damaged_one(stored):
     parts = [stored(record(block)) for block in (b"first", b"", record(b"nested") * 2000)]
     content, starts = b"".join(parts), [0, len(parts[0]), len(parts[0]) + len(parts[1])]
-    assert list(record_ranges(content)) == [(n, len(part), True) for n, part in zip(starts, parts)]
+    assert ranges_of(content) == [(n, len(part), True) for n, part in zip(starts, parts)]
     for place in range(starts[2]):
-        ranges = list(record_ranges(flipped(content, place)))
+        ranges = ranges_of(flipped(content, place))
         assert [offset for offset, _, _ in ranges] == starts
         assert ranges[-1] == (starts[2], len(parts[2]), True)
 
 
+def test_records_are_found_across_the_seams_of_reads_and_after_long_headers():
+    for gap in range(2**14 - 12, 2**14 + 12):
+        assert ranges_of(b"?" * gap + RECORDS[0]) == [(0, gap, False), (gap, SIZE, True)]
+    wordy = RECORDS[0].replace(b"resource", b"x" * 100_000)
+    assert ranges_of(wordy) == [(0, len(wordy), True)]
+
+
+def test_a_file_beyond_two_gigabytes_is_read_in_little_memory(spark, tmp_path):
+    path, block_bytes = tmp_path / "large.warc", 2**31
+    with path.open("wb") as sparse:
+        sparse.write(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % block_bytes)
+        second = sparse.seek(block_bytes, io.SEEK_CUR) + 4
+        sparse.write(b"\r\n\r\n" + RECORDS[0] + b"WARC/1.1\r\nContent-Length: 999\r\n\r\n")
+
+    tracemalloc.start()
+    with open_archive(str(path)) as archive:
+        found = [(offset, sound) for offset, _, sound in record_ranges(archive)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [(0, True), (second, True), (second + SIZE, False)] and peak < 2**24
+
+    leaves = merkle_trees(list_replicas(spark, {"a": str(tmp_path)}), fanout=1024)[0]
+    assert (second, hashlib.sha256(RECORDS[0]).hexdigest()) in rows(leaves, "node", "digest")
+
+
 def test_each_kind_of_damage_is_located(spark):
     variants = {
         "sound": [WHOLE] * 3,
@@ -92,7 +123,8 @@ def test_a_root_does_not_depend_on_other_files(spark):
     assert set(rows(roots[0], "file", "digest")) < set(rows(roots[1], "file", "digest"))
 
 
-def test_folders_of_compressed_files_are_audited(spark, tmp_path):
+@pytest.mark.parametrize("find", [list_replicas, read_replicas])
+def test_folders_of_compressed_files_are_audited(spark, tmp_path, find):
     members = [gzip.compress(part, mtime=0) for part in RECORDS]
     for replica in REPLICAS:
         content = b"".join(members)
@@ -101,7 +133,7 @@ def test_folders_of_compressed_files_are_audited(spark, tmp_path):
         (folder / "notes.txt").write_text(replica)
         damaged = flipped(content, len(members[0]) + 30)
         (folder / "x.warc.gz").write_bytes(damaged if replica == "c" else content)
-    table = read_replicas(spark, {name: f"{tmp_path}/copy {name}/" for name in REPLICAS})
+    table = find(spark, {name: f"{tmp_path}/copy {name}/" for name in REPLICAS})
     audit = audit_replicas(merkle_trees(table), REPLICAS).where("finding != 'intact'")
     assert rows(audit, "file", "replica", "offset", "well_formed") == [
         ("2024/x.warc.gz", "c", len(members[0]), False)

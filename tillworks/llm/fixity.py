@@ -7,7 +7,9 @@ compared first, and only the children of nodes on which the replicas disagree ar
 """
 
 import hashlib
-from collections.abc import Iterator, Sequence
+import io
+from collections.abc import Callable, Iterator, Sequence
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import whole_quotient
 from tillworks.llm.corpus import or_empty
 from tillworks.llm.tasks import flat_map_rows
-from tillworks.llm.warc import record_ranges
+from tillworks.llm.warc import open_archive, read_range, record_ranges
 from tillworks.operators.joins import as_lookup
 from tillworks.scratch import scratch_table
 
@@ -24,24 +26,33 @@ _LEAVES = "replica string, file string, node long, digest string, length long, w
 
 
 def merkle_trees(
-    archives: DataFrame, range_bytes: int = 64 * 1024, fanout: int = 16
+    archives: DataFrame,
+    range_bytes: int = 64 * 1024,
+    fanout: int = 16,
+    open_path: Callable[[str], BinaryIO] = open_archive,
 ) -> list[DataFrame]:
-    """The stored levels of the trees of all `replica`, `file` and `content` rows, leaves first.
+    """The stored levels of the trees of all `replica` and `file` rows, leaves first.
+
+    Rows hold their file as `content`. In a table without that column they name it by `path`, and
+    executors stream it through `open_path`; a file that cannot be read fails the job.
 
     A level has `replica`, `file`, `node`, `digest` and, below the roots, `parent`. A leaf's `node`
     is its offset. A root does not depend on the other files, so it can be kept for later audits.
-    Null names and contents count as empty, and repeated rows count once.
+    Null names, contents and paths count as empty, and repeated rows count once.
     """
     if range_bytes < 1 or fanout < 2:
         raise ValueError("a range needs at least one byte, and a node at least two children")
 
-    def leaves(replica: str, file: str, content: bytes | None) -> Iterator[tuple]:
-        view = memoryview(content or b"")
-        for offset, length, well_formed in record_ranges(content or b""):
-            digest = hashlib.sha256(view[offset : offset + length]).hexdigest()
-            yield replica, file, offset, digest, length, well_formed
+    def leaves(replica: str, file: str, source: str | bytes | None) -> Iterator[tuple]:
+        with open_path(source) if isinstance(source, str) else io.BytesIO(source or b"") as archive:
+            for offset, length, well_formed in record_ranges(archive):
+                digest = hashlib.sha256()
+                for part in read_range(archive, offset, offset + length):
+                    digest.update(part)
+                yield replica, file, offset, digest.hexdigest(), length, well_formed
 
-    copies = archives.select(*(or_empty(name).alias(name) for name in _COPY), "content")
+    source = "content" if "content" in archives.columns else "path"
+    copies = archives.select(*(or_empty(name).alias(name) for name in _COPY), source)
     level = scratch_table(flat_map_rows(copies, leaves, _LEAVES))
     (last_node,) = level.agg(F.max("node")).first()
 

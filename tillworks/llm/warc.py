@@ -1,51 +1,70 @@
-"""Finding the records of WARC files, plain or compressed record by record, even damaged ones."""
+"""Finding the records of WARC files, plain or compressed record by record, even damaged ones.
 
+Files are read through a buffer of fixed size, so neither a file nor a record has to fit in memory.
+"""
+
+import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from typing import BinaryIO
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _RECORD_START = re.compile(rb"WARC/1\.[01]\r\n|" + _GZIP_MAGIC)
+_RECORD_START_BYTES = len(b"WARC/1.1\r\n")
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 _BLANK_LINE = b"\r\n\r\n"
 _MAX_HEADER_BYTES = 1024 * 1024
-_INFLATE_BYTES = 16 * 1024
+_STEP_BYTES = 16 * 1024
+_BUFFER_BYTES = 8 * 1024 * 1024
+
+_LOCATION = re.compile(r"(?:(\w+):)?(?://([^/]*))?(.*)", re.DOTALL)
+# Arrow's names for the file systems that Hadoop names otherwise.
+_SCHEMES = {"": "file", "s3a": "s3", "s3n": "s3"}
+
+
+def list_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """`replica`, `file` and `path` of all `.warc` and `.warc.gz` files under named folders.
+
+    `file` is the path below the replica's folder. Nothing is read yet, but the rows are dealt to
+    tasks by the sizes of their files. Spark does not list files of no bytes.
+    """
+    return _replica_files(spark, folders).drop("content")
 
 
 def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """`replica`, `file` and `content` of all `.warc` and `.warc.gz` files under named folders.
+    """Like `list_replicas`, with the `content` of each file in place of its `path`.
 
-    `file` is the path below the replica's folder. A task holds one file at a time.
+    This serves storage that only Hadoop can open. A task holds a whole file, of at most 2 GB.
     """
+    return _replica_files(spark, folders).drop("path")
 
-    def read(replica: str, folder: str) -> DataFrame:
-        files = spark.read.load(
-            folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
-        )
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-        below = F.substr("path", F.lit(len(full.rstrip("/")) + 2))
-        return files.select(F.lit(replica).alias("replica"), below.alias("file"), "content")
 
-    return reduce(DataFrame.union, (read(*entry) for entry in folders.items()))
+def open_archive(path: str) -> BinaryIO:
+    """Open a path as Spark lists it, with Arrow's file systems and the worker's credentials."""
+    scheme, authority, below = _LOCATION.fullmatch(path).groups("")
+    uri = f"{_SCHEMES.get(scheme, scheme)}://{authority}{quote(below)}"
+    file_system, name = FileSystem.from_uri(uri)
+    return io.BufferedReader(file_system.open_input_file(name), _BUFFER_BYTES)
 
 
-def record_ranges(content: bytes) -> Iterator[tuple[int, int, bool]]:
-    """The offset and length of each record, and whether it is well formed.
+def record_ranges(archive: BinaryIO) -> Iterator[tuple[int, int, bool]]:
+    """The offset and length of each record of a seekable file, and whether it is well formed.
 
     Every byte belongs to one range: what lies between well-formed records is a malformed one. An
-    empty file has one empty range.
+    empty file has one empty range. The caller may read from the file between two ranges.
     """
-    if not content:
-        yield 0, 0, False
+    size = archive.seek(0, io.SEEK_END)
     covered = position = 0
-    while candidate := _RECORD_START.search(content, position):
-        start = candidate.start()
-        end = (_member_end if candidate[0] == _GZIP_MAGIC else _record_end)(content, start)
+    while candidate := _next_start(archive, position, size):
+        start, is_compressed = candidate
+        end = (_member_end if is_compressed else _record_end)(archive, start, size)
         if end is None:
             position = start + 1
             continue
@@ -53,29 +72,66 @@ def record_ranges(content: bytes) -> Iterator[tuple[int, int, bool]]:
             yield covered, start - covered, False
         yield start, end - start, True
         covered = position = end
-    if covered < len(content):
-        yield covered, len(content) - covered, False
+    if covered < size or not size:
+        yield covered, size - covered, False
+
+
+def read_range(archive: BinaryIO, start: int, end: int) -> Iterator[bytes]:
+    """The bytes from `start` up to `end`, in small parts."""
+    for position in range(start, end, _STEP_BYTES):
+        yield _read_at(archive, position, min(_STEP_BYTES, end - position))
+
+
+def _replica_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    def read(replica: str, folder: str) -> DataFrame:
+        files = spark.read.load(
+            folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
+        )
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+        below = F.substr("path", F.lit(len(full.rstrip("/")) + 2))
+        return files.select(F.lit(replica).alias("replica"), below.alias("file"), "path", "content")
+
+    return reduce(DataFrame.union, (read(*entry) for entry in folders.items()))
+
+
+def _read_at(archive: BinaryIO, position: int, length: int) -> bytes:
+    archive.seek(position)
+    return archive.read(length)
+
+
+def _next_start(archive: BinaryIO, start: int, size: int) -> tuple[int, bool] | None:
+    """The next offset at which a record may start, and whether that would be a compressed one."""
+    for position in range(start, size, _STEP_BYTES):
+        found = _RECORD_START.search(_read_at(archive, position, _STEP_BYTES + _RECORD_START_BYTES))
+        if found:
+            return position + found.start(), found[0] == _GZIP_MAGIC
+    return None
 
 
-def _record_end(content: bytes, start: int) -> int | None:
+def _record_end(archive: BinaryIO, start: int, size: int) -> int | None:
     """Where a plain record ends, if its declared length leads to the closing blank line."""
-    header_end = content.find(_BLANK_LINE, start, start + _MAX_HEADER_BYTES)
-    length = header_end >= 0 and _CONTENT_LENGTH.search(content, start, header_end + 2)
+    head = _read_at(archive, start, _STEP_BYTES)
+    if _BLANK_LINE not in head:
+        head = _read_at(archive, start, _MAX_HEADER_BYTES)
+    header_end = head.find(_BLANK_LINE)
+    length = header_end >= 0 and _CONTENT_LENGTH.search(head, 0, header_end + 2)
     if not length:
         return None
-    block_end = header_end + len(_BLANK_LINE) + int(length[1])
-    return block_end + len(_BLANK_LINE) if content.startswith(_BLANK_LINE, block_end) else None
+    block_end = start + header_end + len(_BLANK_LINE) + int(length[1])
+    is_closed = block_end < size and _read_at(archive, block_end, len(_BLANK_LINE)) == _BLANK_LINE
+    return block_end + len(_BLANK_LINE) if is_closed else None
 
 
-def _member_end(content: bytes, start: int) -> int | None:
+def _member_end(archive: BinaryIO, start: int, size: int) -> int | None:
     """Where a gzip member ends, if it is complete and passes its checksum."""
-    inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
-    for position in range(start, len(content), _INFLATE_BYTES):
-        part = content[position : position + _INFLATE_BYTES]
+    inflater, end = zlib.decompressobj(zlib.MAX_WBITS | 16), start
+    for part in read_range(archive, start, size):
+        end += len(part)
         try:
             inflater.decompress(part)
         except zlib.error:
             return None
         if inflater.eof:
-            return position + len(part) - len(inflater.unused_data)
+            return end - len(inflater.unused_data)
     return None
