@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, documents, prose
 from tests.support import bag, rows
-from tillworks.llm import token_groups
+from tillworks.llm import jaccard_join, token_groups
 from tillworks.llm.jaccard_join import JoinSettings, drop_near_duplicates, similarity_join
 from tillworks.llm.queries import SIMILAR_DOCUMENTS_SQL, similar_documents
 
@@ -56,15 +56,31 @@ def test_the_sample_documents_match_the_sql(spark, data_dir):
     [
         ("spark", JoinSettings()),
         ("spark_without_broadcasts", JoinSettings(3, 0.9, group_size=3, counter_bits=6)),
+        ("spark", JoinSettings(2, 0.6, group_size=1)),
     ],
 )
-def test_links_are_exact_however_the_work_is_cut(request, session, settings):
+def test_links_are_exact_however_the_work_is_cut(request, monkeypatch, session, settings):
+    monkeypatch.setattr(jaccard_join, "_GROUPS_PER_SALT", settings.group_size)
     texts = drifting_families(settings.width) + ODD_TEXTS * 2
     docs = documents(request.getfixturevalue(session), texts, "group", "digest", "n_links")
     expected = all_pairs(texts, settings.width, settings.threshold)
     assert sorted(rows(similarity_join(docs, settings))) == expected
 
 
+def test_texts_that_only_share_a_template_bring_no_groups_together(spark, monkeypatch):
+    opened, open_pairs = [], jaccard_join._open
+
+    def counting(pairs, *rest):
+        opened.append(pairs.count())
+        return open_pairs(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_open", counting)
+    template = [f"t{k}" for k in range(169)]
+    texts = [" ".join(template + [f"own{n}.{k}" for k in range(35)]) for n in range(200)]
+    found = similarity_join(documents(spark, texts), JoinSettings(group_size=4))
+    assert opened == [0] and found.where("n_links > 0").isEmpty()
+
+
 def test_the_threshold_is_inclusive_and_whole_texts_count(spark):
     def numbered(prefix: str, n: int) -> str:
         return " ".join(f"{prefix}{k}" for k in range(n))

@@ -5,8 +5,10 @@ Search" (2021), with groups chosen by hashing instead of learning:
 
 1. Documents with equal sets are merged. Similar sets are put into groups of bounded size.
 2. A sparse matrix records which group holds which shingle. Only each set's rarest shingles, its
-   probes, are entered: enough of them that two linked sets must have several in common. Joining
-   the matrix with itself thus rules out nearly all pairs of groups without moving a whole set.
+   probes, are entered: enough of them that two linked sets must have several in common. In the
+   smaller set these even lie among its leading probes (Xiao et al., "Efficient Similarity Joins
+   for Near Duplicate Detection", 2008). That rules out nearly all pairs of groups, those that only
+   share a template included, without moving a whole set.
 3. The remaining groups are stored with the union of their shingles. A query is bounded by its
    overlap with that union, and only if it still qualifies is the group opened.
 
@@ -24,7 +26,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -47,6 +49,7 @@ _MISSES_PER_SHARED_PROBE = 6
 _GROUP_SHINGLES = 2**18
 _COUNTER_BLOCKS = 64
 _GROUPS_PER_BATCH = 16
+_GROUPS_PER_SALT = 256
 _LINKS_PER_BATCH = 4096
 # What comparing groups says about a set: a smaller set that it is connected to, and a count.
 _LINKS = "doc_id long, root long, n_links long"
@@ -102,7 +105,8 @@ def similarity_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     )
     anchors = scratch_table(_shared_anchors(sets, settings.group_size))
     probing = _with_group(profiles.where("n_shingles > 0"), anchors)
-    pairs = scratch_table(_qualifying_pairs(probing, settings))
+    matrix = scratch_table(_token_group_matrix(probing, settings.fraction))
+    pairs = scratch_table(_qualifying_pairs(matrix, settings.fraction))
     members = scratch_table(_wanted_members(sets, anchors, pairs))
     groups = materialize(_build_groups(texts, members, settings))
     found = scratch_table(groups.select(F.inline("links")).union(_open(pairs, groups, settings)))
@@ -207,34 +211,71 @@ def _with_group(sets: DataFrame, anchors: DataFrame) -> DataFrame:
     return split.withColumn("group", F.xxhash64("anchor", part))
 
 
-def _qualifying_pairs(profiles: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The pairs of different groups whose sizes and common probes allow a link."""
-    probes = F.array_distinct(F.flatten(F.collect_set("probes")))
-    matrix = (
-        profiles.groupBy("group")
-        .agg(
-            probes.alias("probes"),
-            F.min("n_shingles").alias("smallest"),
-            F.max("n_shingles").alias("largest"),
-        )
-        .select(F.explode("probes").alias("shingle"), "group", "smallest", "largest")
+def _share_of(size: Column, share: Fraction) -> Column:
+    """That share of a size, rounded up."""
+    return whole_quotient(size * share.numerator + share.denominator - 1, share.denominator)
+
+
+def _shared_probes(size: Column, threshold: Fraction) -> Column:
+    """How many probes two linked sets of at least this size have in common."""
+    needed = _share_of(size, threshold)
+    return F.least(needed, whole_quotient(size - needed, _MISSES_PER_SHARED_PROBE) + _SHARED_PROBES)
+
+
+def _token_group_matrix(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `shingle` and `group` that probes it, and whether it is `leading` in one of its sets.
+
+    Only shingles that lead somewhere and have several `holders` can bring two groups together.
+    """
+    size = F.col("n_shingles")
+    # A set overlaps a linked one that is no smaller in at least this many shingles.
+    overlap = _share_of(size, 2 * threshold / (1 + threshold))
+    n_leading = (size - overlap + _shared_probes(size, threshold)).cast("int").alias("n_leading")
+    groups = profiles.groupBy("group").agg(
+        F.collect_set(F.struct("probes", n_leading)).alias("sets"),
+        F.min(size).alias("smallest"),
+        F.max(size).alias("largest"),
+    )
+    heads = F.transform("sets", lambda own: F.slice(own["probes"], 1, own["n_leading"]))
+    probes = F.array_union("heads", F.flatten("sets.probes"))
+    described = ("group", "smallest", "largest")
+    same_shingle = Window.partitionBy("shingle")
+    return (
+        groups.withColumn("heads", F.array_distinct(F.flatten(heads)))
+        .select(*described, F.size("heads").alias("n_heads"), probes.alias("probes"))
+        .select(*described, "n_heads", F.posexplode("probes").alias("place", "shingle"))
+        .select(*described, "shingle", (F.col("place") < F.col("n_heads")).alias("leading"))
+        .withColumn("holders", F.count("*").over(same_shingle))
+        .withColumn("leads", F.max("leading").over(same_shingle))
+        .where("holders > 1 AND leads")
+        .drop("leads")
+    )
+
+
+def _qualifying_pairs(matrix: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of different groups whose sizes and common probes allow a link.
+
+    A shingle that many groups hold is salted, so that its comparisons are spread over tasks.
+    """
+    salts = F.ceil(F.col("holders") / _GROUPS_PER_SALT)
+    larger = matrix.withColumn("salt", F.pmod("group", salts))
+    smaller = matrix.where(F.col("leading")).withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    share, whole = settings.fraction.as_integer_ratio()
     may_link = F.expr(
-        f"""a.shingle = b.shingle AND a.group < b.group
-        AND a.largest * {whole} >= b.smallest * {share}
-        AND b.largest * {whole} >= a.smallest * {share}"""
+        f"""a.shingle = b.shingle AND a.salt = b.salt AND a.group != b.group
+        AND a.largest >= b.smallest
+        AND b.largest * {threshold.denominator} >= a.smallest * {threshold.numerator}"""
     )
-    size = F.least("a.smallest", "b.smallest")
-    needed = whole_quotient(size * share + whole - 1, whole)
-    extra = whole_quotient(size - needed, _MISSES_PER_SHARED_PROBE)
+    needed = F.min(_shared_probes(F.col("b.smallest"), threshold))
     return (
-        matrix.alias("a")
-        .join(matrix.alias("b").hint("merge"), may_link)
-        .groupBy(F.col("a.group").alias("queries"), F.col("b.group").alias("group"))
-        .agg((F.count("*") >= F.min(F.least(needed, extra + _SHARED_PROBES))).alias("qualifies"))
+        larger.alias("a")
+        .join(smaller.alias("b").hint("merge"), may_link)
+        .groupBy(F.col("a.group").alias("one"), F.col("b.group").alias("other"))
+        .agg((F.count("*") >= needed).alias("qualifies"))
         .where("qualifies")
-        .drop("qualifies")
+        .select(F.least("one", "other").alias("queries"), F.greatest("one", "other").alias("group"))
+        .distinct()
     )
 
 
