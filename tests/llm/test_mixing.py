@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tillworks.llm.mixing import describe_documents, draw_mixture, fit_mixture
+from tillworks.llm.mixing import describe_documents, draw_mixture, fit_mixture, mixture_marginals
 from tillworks.llm.queries import raked_mixture
 
 TARGETS = {
@@ -48,6 +48,17 @@ def test_probabilities_equal_those_of_raking_every_document(spark_without_broadc
         assert (shares * sum(wanted.values())).to_dict() == pytest.approx(wanted, rel=0.12)
 
 
+@pytest.mark.parametrize(("max_sweeps", "settled"), [(0, False), (50, True)])
+def test_a_mixture_tells_whether_it_settled_and_what_it_reached(spark, max_sweeps, settled):
+    docs = skewed_corpus(spark).withColumn("value", F.lit("clash"))
+    mixture = fit_mixture(docs, TARGETS, token_share=0.15, max_sweeps=max_sweeps)
+    report = mixture_marginals(draw_mixture(docs, mixture)).toPandas()
+    totals = report.groupby("marginal")[["available", "selected"]].sum()
+    expected = dict(zip(report.value, report.expected))
+    assert len(totals) == 3 and len(totals.drop_duplicates()) == 1
+    assert mixture.settled == settled == (expected["en"] == pytest.approx(expected["de"], rel=0.01))
+
+
 def test_full_cells_are_held_at_certainty_and_the_marginals_still_met(spark):
     table = drawn(skewed_corpus(spark), targets=TARGETS, token_share=0.33, tolerance=1e-3)
     assert table.probability.max() == 1

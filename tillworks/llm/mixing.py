@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import with_value
+from tillworks.functions.columns import sum_or_zero, with_value
 from tillworks.functions.draws import draw_fraction
 from tillworks.llm.corpus import or_empty, words_of
 from tillworks.operators.joins import join_lookup
@@ -29,10 +29,14 @@ _SOURCE_STEPS = 16
 
 @dataclass(frozen=True)
 class Mixture:
-    """The fitted factors: a table of `source` and `factor`, and those of languages and topics."""
+    """The fitted factors: a table of `source` and `factor`, and those of languages and topics.
+
+    They have not `settled` if raking ran out of sweeps; then only the sources' targets are met.
+    """
 
     source_factors: DataFrame
     label_factors: Mapping[str, Weights]
+    settled: bool
 
 
 def describe_documents(docs: DataFrame, n_topics: int = 8) -> DataFrame:
@@ -75,15 +79,16 @@ def fit_mixture(
     sources = _source_cells(docs, targets.get("source"), token_share, exponent)
     factors: dict[str, dict[str, float]] = {label: {} for label in _LABELS}
     previous: dict[tuple, float] = {}
+    settled = False
     for _ in range(max_sweeps):
         available, expected = _tokens_by_labels(sources, factors)
         moved = sum(abs(tokens - previous.get(cell, 0)) for cell, tokens in expected.items())
-        if moved <= tolerance * sum(expected.values()):
+        if settled := moved <= tolerance * sum(expected.values()):
             break
         previous = expected
         factors = _rake_labels(factors, available, expected, targets, exponent)
     fitted = sources.select("source", _source_factor(factors).alias("factor"))
-    return Mixture(scratch_table(fitted), factors)
+    return Mixture(scratch_table(fitted), factors, settled)
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -102,6 +107,28 @@ def draw_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     return joined.select("document.*", probability.alias("probability"), selected.alias("selected"))
 
 
+def mixture_marginals(drawn: DataFrame) -> DataFrame:
+    """The tokens `available`, `expected` and `selected` by `draw_mixture`, to hold against targets.
+
+    There is a row for each `value` of each `marginal`: source, language and topic. Null is the
+    value "", and null tokens count as 0.
+    """
+    values = (
+        F.struct(F.lit(name).alias("marginal"), _value(name).alias("value"))
+        for name in ("source", *_LABELS)
+    )
+    tokens = F.col("n_tokens")
+    return (
+        drawn.select(F.inline(F.array(*values)), tokens, "probability", "selected")
+        .groupBy("marginal", "value")
+        .agg(
+            sum_or_zero(tokens).alias("available"),
+            sum_or_zero(tokens * F.col("probability")).alias("expected"),
+            sum_or_zero(F.when(F.col("selected"), tokens)).alias("selected"),
+        )
+    )
+
+
 def _value(column: str) -> Column:
     return or_empty(F.col(column).cast("string")).alias(column)
 
