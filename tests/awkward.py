@@ -5,7 +5,7 @@ Everything here, including the damaged texts and model replies, is made up for t
 
 import random
 import unicodedata
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from tests.support import call, line, reply_body, review, write_raw_tables
@@ -108,6 +108,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         bronze_ventas=history,
         ventas_entrantes=incoming,
         catalogo=[*CATALOG, ("Nunca vendido", "Bazar")],
+        promociones=_promotions(random.Random(seed)),
         lotes=_uploads(chance),
         bronze_resenas=_reviews(chance),
         respuestas_modelo=_calls(chance),
@@ -167,6 +168,17 @@ def _uploads(chance: random.Random) -> list[tuple]:
     return [(batch, name, _moment(chance)) for batch, name in names.items()]
 
 
+def _promotions(chance: random.Random) -> list[tuple]:
+    entries = [("Nunca vendido", date(1999, 1, 1), date(2099, 12, 31), 10)]
+    for _ in range(60):
+        first = _moment(chance).date()
+        last = _rarely(chance, first + timedelta(chance.randrange(-1, 7)), [None])
+        discount = _rarely(chance, chance.choice([10, 20, 30]), [0, None])
+        product = _article(chance)["producto"]
+        entries.append((product, _rarely(chance, first, [None]), last, discount))
+    return [(number, *entry) for number, entry in enumerate(entries + entries[:9])]
+
+
 def _reviews(chance: random.Random) -> list[dict]:
     reviews = [
         review(

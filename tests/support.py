@@ -20,6 +20,7 @@ RAW_TABLES = {
     "ventas_entrantes": schemas.SALES,
     "lotes": schemas.UPLOADS,
     "catalogo": schemas.CATALOG,
+    "promociones": schemas.PROMOTIONS,
     "bronze_resenas": schemas.CUSTOMER_REVIEWS,
     "respuestas_modelo": schemas.MODEL_REPLIES,
 }

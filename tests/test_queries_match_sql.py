@@ -84,6 +84,7 @@ STATEMENTS = {
     prices.product_price_history: prices.PRICE_HISTORY_SQL,
     prices.price_elasticity: prices.PRICE_ELASTICITY_SQL,
     prices.promotion_uplift: prices.PROMOTION_UPLIFT_SQL,
+    prices.calendar_promotion_uplift: prices.CALENDAR_UPLIFT_SQL,
     prices.category_price_index: prices.PRICE_INDEX_SQL,
     products.product_pair_affinity: products.PAIR_AFFINITY_SQL,
     products.product_centrality: products.CENTRALITY_SQL,

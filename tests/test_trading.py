@@ -7,7 +7,7 @@ import pytest
 from tests.support import frame, line, review, rows
 from tillworks.operators import growth, prices, products
 from tillworks.operators.reviews import latest_reviews
-from tillworks.schemas import CATALOG, CUSTOMER_REVIEWS
+from tillworks.schemas import CATALOG, CUSTOMER_REVIEWS, PROMOTIONS
 
 MONDAY = date(2024, 3, 4)
 NEXT_MONDAY = MONDAY + timedelta(7)
@@ -27,6 +27,22 @@ def test_a_busy_week_does_not_pass_for_uplift(spark):
     assert (product, measures) == ("Vino", pytest.approx([13, 5, 0.2, 15, 10, 0.5]))
 
 
+def test_days_on_offer_count_once_even_if_nothing_sells(spark):
+    lines = [on_day(day, cantidad=units) for day, units in [(0, 1), (1, 1), (2, 6)]]
+    lines += [on_day(day, producto="Zumo", cantidad=n) for day, n in enumerate([9, 9, 4, 10])]
+    wednesday, thursday = MONDAY + timedelta(2), MONDAY + timedelta(3)
+    calendar = [
+        (1, "Vino", wednesday, date(2099, 12, 31), 10),
+        (2, "Vino", thursday, thursday, 30),
+        (3, "Vino", MONDAY, thursday, 0),
+        (4, "Zumo", thursday, MONDAY, 20),
+        (5, "Zumo", None, thursday, 20),
+    ]
+    tables = frame(spark, lines), frame(spark, calendar, PROMOTIONS)
+    [(product, *measures)] = rows(prices.calendar_promotion_uplift(*tables))
+    assert (product, measures) == ("Vino", pytest.approx([2, 1, 0.2, 6, 2, 2]))
+
+
 def test_a_shift_to_dearer_products_is_no_inflation(spark):
     lines = [on_day(day, precio_unitario=10.0, cantidad=units) for day, units in [(0, 1), (7, 6)]]
     lines += [on_day(day, producto="Zumo") for day in (0, 0, 7, 7)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.clock import dated, week_start
 from tillworks.functions.columns import sum_or_zero
 from tillworks.functions.money import revenue_cents, to_cents, to_euros, widened
+from tillworks.operators.joins import stack
 from tillworks.scratch import materialize
 
 
@@ -112,6 +113,57 @@ def promotion_uplift(
     )
 
 
+def calendar_promotion_uplift(sales: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Per product of the promotion calendar, the units sold on offer against those expected.
+
+    Unlike `promotion_uplift`, this also counts the days on offer on which nothing of the product
+    sold, without which slow sellers look better than they did. The expectation is the product's
+    share of the chain's units on all other days; `incremento` is null if it has none.
+
+    Only days on which the chain sold something count, each once and with its deepest discount.
+    Entries that are incomplete, called off or end before they begin are ignored.
+    """
+    sold = materialize(
+        _priced_lines(_purchases(sales))
+        .groupBy("producto", "fecha")
+        .agg(F.sum("cantidad").alias("units"))
+    )
+    # One row per calendar date, so the size of its broadcast does not depend on the sales.
+    chain = sold.groupBy("fecha").agg(F.sum("units").alias("day_units"))
+    day = F.unix_date("fecha")
+    first, last, all_units = sold.agg(F.min(day), F.max(day), sum_or_zero("units")).first()
+    offered = (
+        promotions.dropna(subset=["producto", "desde", "hasta"])
+        .withColumn("desde", F.greatest("desde", F.date_from_unix_date(F.lit(first))))
+        .withColumn("hasta", F.least("hasta", F.date_from_unix_date(F.lit(last))))
+        .where("descuento > 0 AND desde <= hasta")
+        .select("producto", F.explode(F.sequence("desde", "hasta")).alias("fecha"), "descuento")
+    )
+    on_offer = F.isnotnull("percent")
+
+    def total(name: str, days: Column) -> Column:
+        return sum_or_zero(F.when(days, F.col(name)))
+
+    traffic = total("day_units", on_offer)
+    regular_share = F.try_divide(total("units", ~on_offer), all_units - traffic)
+    return (
+        stack(sold, offered)
+        .groupBy("producto", "fecha")
+        .agg(sum_or_zero("units").alias("units"), F.max("descuento").alias("percent"))
+        .join(F.broadcast(chain), "fecha")
+        .groupBy("producto")
+        .agg(
+            F.count_if(on_offer).alias("dias_promocion"),
+            F.count_if(on_offer & (F.col("units") == 0)).alias("dias_sin_venta"),
+            (F.avg("percent") / 100).alias("descuento"),
+            total("units", on_offer).alias("unidades"),
+            (regular_share * traffic).alias("unidades_esperadas"),
+        )
+        .where("dias_promocion > 0")
+        .withColumn("incremento", F.try_divide("unidades", "unidades_esperadas") - 1)
+    )
+
+
 def category_price_index(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """What each week's purchases in a category cost, relative to the products' long-run prices.
 

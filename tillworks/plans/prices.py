@@ -81,6 +81,32 @@ FROM compared GROUP BY producto HAVING dias_normales >= 5 AND dias_promocion >=
 """
 
 
+def calendar_promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the calendar's promotions added to each product's units, counting days without sales."""
+    sales, promotions = inputs.sales(spark, data_dir), inputs.promotions(spark, data_dir)
+    return prices.calendar_promotion_uplift(sales, promotions)
+
+
+CALENDAR_UPLIFT_SQL = f"""
+WITH days AS {_USUAL_PRICES},
+chain AS (SELECT fecha, sum(units) AS day_units FROM days GROUP BY fecha),
+offers AS (
+    SELECT producto, fecha, day_units, max(descuento) AS off
+    FROM promociones JOIN chain ON fecha BETWEEN desde AND hasta
+    WHERE producto IS NOT NULL AND descuento > 0 GROUP BY producto, fecha, day_units
+),
+products AS (SELECT producto, sum(units) AS all_units FROM days GROUP BY producto)
+SELECT producto, count(*) AS dias_promocion, count(*) - count(units) AS dias_sin_venta,
+       avg(off) / 100 AS descuento, coalesce(sum(units), 0)::BIGINT AS unidades,
+       (coalesce(any_value(all_units), 0) - unidades) * sum(day_units)
+           / nullif(any_value(chain_units) - sum(day_units), 0) AS unidades_esperadas,
+       unidades / nullif(unidades_esperadas, 0) - 1 AS incremento
+FROM offers LEFT JOIN days USING (producto, fecha) LEFT JOIN products USING (producto),
+     (SELECT sum(day_units) AS chain_units FROM chain)
+GROUP BY producto
+"""
+
+
 def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly price level of each category, free of shifts between products."""
     sales, catalog = inputs.sales(spark, data_dir), inputs.catalog(spark, data_dir)

@@ -36,6 +36,7 @@ SALES = schema(
 )
 GOLD = schema(tienda_id=STRING, categoria=STRING, ingresos_totales=DOUBLE, total_tickets=LONG)
 CATALOG = schema(producto=STRING, categoria=STRING)
+PROMOTIONS = schema(promocion_id=LONG, producto=STRING, desde=DATE, hasta=DATE, descuento=INT)
 UPLOADS = schema(lote_id=LONG, clave=STRING, recibido_en=LOCAL_TIME)
 REVIEWS = schema(
     fecha_review=STRING, producto=STRING, categoria=STRING, review_cliente=STRING, fuente=STRING

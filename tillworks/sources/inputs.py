@@ -26,6 +26,11 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "catalogo", schemas.CATALOG)
 
 
+def promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The promotion calendar. Entries of one product may repeat, overlap or be called off."""
+    return _read(spark, data_dir, "promociones", schemas.PROMOTIONS)
+
+
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product reviews. Rows that share a `resena_id` are copies of one review."""
     return _read(spark, data_dir, "bronze_resenas", schemas.CUSTOMER_REVIEWS)
