@@ -104,6 +104,16 @@ def test_a_group_stays_closed_to_queries_that_its_union_rules_out(monkeypatch):
     assert not token_groups.links_between(group((5, 15)), stored, Fraction(9, 10)).any()
 
 
+def test_a_group_of_near_copies_is_stored_in_little_more_than_its_union():
+    words = prose(500).split()
+    texts = (" ".join([*words[:n], "edited", *words[n + 1 :]]).encode() for n in range(500))
+    sets = [token_groups.shingle_set(text, 5) for text in texts]
+    group = token_groups.Group.of(range(500), [1] * 500, sets)
+    stored = group.to_bytes()
+    assert all(map(np.array_equal, token_groups.Group.from_bytes(stored), group))
+    assert len(stored) < group.union.nbytes + group.places.nbytes / 20
+
+
 def test_one_row_of_each_component_stays(spark):
     text, other = prose(100), prose(100, 1)
     texts = [(5, text), (5, text), (7, text + " end"), (9, other), (None, text)]

@@ -24,7 +24,6 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,8 +35,10 @@ from tillworks.llm.token_groups import (
     Group,
     links_between,
     links_within,
+    pack_integers,
     shingle_set,
     smallest_reachable,
+    unpack_integers,
 )
 from tillworks.operators.graph import connected_components
 from tillworks.operators.joins import as_lookup, join_lookup, possible_matches
@@ -139,14 +140,7 @@ def _shingle_counters(texts: DataFrame, settings: JoinSettings) -> Broadcast:
     """The number of documents per hashed counter, over the whole corpus, above the lowest."""
     bits = settings.counter_bits
     schema = "block int, counts binary"
-
-    def pack(counts: np.ndarray) -> bytes:
-        # Most counts are small, so their higher bytes compress to nothing when kept together.
-        return pa.compress(counts.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
-
-    def unpack(data: bytes) -> np.ndarray:
-        planes = pa.decompress(data, (4 << bits) // _COUNTER_BLOCKS, "zstd")
-        return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+    per_block = 2**bits // _COUNTER_BLOCKS
 
     def count(slices: Batches) -> Iterator[list]:
         counts = np.zeros(2**bits, np.uint32)
@@ -154,20 +148,20 @@ def _shingle_counters(texts: DataFrame, settings: JoinSettings) -> Broadcast:
             for text in batch["text"].to_pylist():
                 counts[shingle_set(text, settings.width) >> (64 - bits)] += 1
         if counts.any():
-            yield columns_of(list(enumerate(map(pack, np.split(counts, _COUNTER_BLOCKS)))))
+            yield columns_of(list(enumerate(map(pack_integers, np.split(counts, _COUNTER_BLOCKS)))))
 
     def add_up(slices: Batches) -> Iterator[list]:
         totals: dict[int, np.ndarray] = defaultdict(np.int64)
         for batch in slices:
             for block, counts in tuples_of(batch):
-                totals[block] += unpack(counts)
+                totals[block] += unpack_integers(counts, per_block)
         for block, total in totals.items():
-            yield [[block], [pack(np.minimum(total, 2**32 - 1).astype(np.uint32))]]
+            yield [[block], [pack_integers(np.minimum(total, 2**32 - 1).astype(np.uint32))]]
 
     partial = map_slices(texts.select("text"), count, schema)
-    counters = np.zeros((_COUNTER_BLOCKS, 2**bits // _COUNTER_BLOCKS), np.uint32)
+    counters = np.zeros((_COUNTER_BLOCKS, per_block), np.uint32)
     for block, counts in map_slices(partial.repartition("block"), add_up, schema).collect():
-        counters[block] = unpack(bytes(counts))
+        counters[block] = unpack_integers(bytes(counts), per_block)
     return texts.sparkSession.sparkContext.broadcast(counters.ravel() - counters.min())
 
 

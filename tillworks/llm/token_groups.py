@@ -5,6 +5,7 @@ from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C13)
@@ -32,6 +33,17 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
     return shingles[is_new]
 
 
+def pack_integers(numbers: np.ndarray) -> bytes:
+    """Compress 32-bit integers. If most are small, their higher bytes, kept together, vanish."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_integers(data: bytes, count: int) -> np.ndarray:
+    """The `count` integers that were packed, as unsigned ones."""
+    planes = pa.decompress(data, 4 * count, "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+
+
 class Group(NamedTuple):
     """Some shingle sets. `places` lists, set after set, where their shingles stand in `union`."""
 
@@ -48,16 +60,21 @@ class Group(NamedTuple):
         return cls(*members, union, places.astype(np.int32))
 
     def to_bytes(self) -> bytes:
+        """Similar sets take the same steps through the union, so their steps compress well."""
         header = np.array([len(self.ids), len(self.union)], np.int64)
-        return b"".join(part.tobytes() for part in (header, *self))
+        steps = np.diff(self.places, prepend=np.int32(0))
+        plain = b"".join(part.tobytes() for part in (header, *self[:-1]))
+        return plain + pack_integers(steps)
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "Group":
         header = np.frombuffer(data, np.int64, 2)
         members = np.frombuffer(data, np.int64, 3 * header[0], header.nbytes)
         union = np.frombuffer(data, np.uint64, header[1], header.nbytes + members.nbytes)
-        places = np.frombuffer(data, np.int32, -1, header.nbytes + members.nbytes + union.nbytes)
-        return cls(*members.reshape(3, -1), union, places)
+        ids, copies, sizes = members.reshape(3, -1)
+        packed = data[header.nbytes + members.nbytes + union.nbytes :]
+        steps = unpack_integers(packed, int(sizes.sum())).view(np.int32)
+        return cls(ids, copies, sizes, union, np.cumsum(steps, dtype=np.int32))
 
 
 def links_within(group: Group, threshold: Fraction) -> np.ndarray:
