@@ -96,6 +96,17 @@ def test_ticket_state_is_kept_off_the_heap_without_changing_the_session(spark, r
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_the_gold_stream_reads_each_line_once_and_keeps_untouched_rows(spark, root, inbox, deliver):
+    deliver(layers.maintain_gold, line(), line(ticket_id=None), line(categoria=None))
+    inbox.receive(line(ticket_id=None), line(ticket_id=2), line(categoria="Bazar", cantidad=None))
+    finished = layers.maintain_gold(inbox.stream, root)
+    finished.awaitTermination()
+    assert finished.lastProgress.numInputRows == 3
+    assert bag(GOLD_REPORT.read(spark, root).drop("tienda_id")) == bag(
+        [("Bebidas", 4.0, 3), (None, 1.0, 1), ("Bazar", 0.0, 1)]
+    )
+
+
 def test_a_stream_does_not_add_to_a_report_built_by_another_job(spark, root, deliver):
     overwrite_gold(frame(spark, [("TIENDA_01", "Bebidas", 1.0, 1)], GOLD), root)
     with pytest.raises(Exception, match="written by another job"):

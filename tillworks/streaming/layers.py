@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.functions.columns import sum_or_zero
 from tillworks.functions.money import line_cents, to_euros
-from tillworks.jobs.gold_merge import add_up_gold
 from tillworks.operators.joins import stack
 from tillworks.schemas import GOLD_KEY
 from tillworks.sources.bronze import append_bronze
 from tillworks.sources.layers import GOLD_REPORT
 from tillworks.streaming.increments import Increment, for_each_increment
-from tillworks.streaming.state import first_sightings
 
 
 def land_in_bronze(sales: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
@@ -26,20 +25,43 @@ def land_in_bronze(sales: DataFrame, root: str, every: str | None = None) -> Str
 def maintain_gold(sales: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep the Gold report current, with exact ticket counts.
 
-    The state store remembers the tickets of each store and category, so an increment costs its own
-    lines and a rewrite of the small report, whatever came before it.
+    The state store remembers the revenue and the tickets of each store and category, so an
+    increment costs one scan of its lines and a rewrite of the small report, whatever came before.
     """
-    revenue = sales.select(*GOLD_KEY, to_euros(line_cents()).alias("ingresos_totales"))
-    new_tickets = first_sightings(sales.select(*GOLD_KEY, "ticket_id")).select(
-        *GOLD_KEY, F.lit(1).alias("total_tickets")
-    )
 
-    def apply(additions: DataFrame, increment: Increment) -> None:
+    def apply(changes: DataFrame, increment: Increment) -> None:
         gold = GOLD_REPORT.open(increment.spark, root)
         if increment.is_in(gold):
             # The state store only moves on if the increment is computed.
-            additions.write.format("noop").mode("append").save()
+            changes.write.format("noop").mode("append").save()
         else:
-            gold.replace(add_up_gold(gold.read().unionByName(additions)), notes=increment.notes)
+            gold.replace(_changed_gold(gold.read(), changes), notes=increment.notes)
+
+    return for_each_increment(_gold_changes(sales), root, "gold", apply, every, "update")
+
+
+def _gold_changes(sales: DataFrame) -> DataFrame:
+    """For the Gold rows that an increment touches: their whole `revenue`, and each `new_ticket`.
+
+    One aggregation keeps both, as every line enters it for its ticket and for its Gold row.
+    """
+    per_ticket = F.col("per_ticket")
+    new_ticket = per_ticket & (F.col("first_seen") == F.current_timestamp())
+    return (
+        sales.select(*GOLD_KEY, "ticket_id", line_cents().alias("cents"))
+        .withColumn("per_ticket", F.explode(F.lit([True, False])))
+        .withColumn("increment_time", F.current_timestamp())
+        .groupBy(*GOLD_KEY, per_ticket, F.when(per_ticket, F.col("ticket_id")).alias("ticket"))
+        .agg(
+            to_euros(F.sum(F.when(~per_ticket, F.col("cents")))).alias("revenue"),
+            F.min("increment_time").alias("first_seen"),
+        )
+        .select(*GOLD_KEY, "revenue", new_ticket.alias("new_ticket"))
+    )
+
 
-    return for_each_increment(stack(revenue, new_tickets), root, "gold", apply, every, "update")
+def _changed_gold(gold: DataFrame, changes: DataFrame) -> DataFrame:
+    revenue = F.coalesce(F.max("revenue"), F.max("ingresos_totales"), F.lit(0.0))
+    tickets = sum_or_zero("total_tickets") + F.count_if("new_ticket")
+    measures = revenue.alias("ingresos_totales"), tickets.alias("total_tickets")
+    return stack(gold, changes).groupBy(*GOLD_KEY).agg(*measures)
