@@ -38,6 +38,11 @@ LAYOUTS = {
     "divisions": f"<div>{MENU}</div><div><h1>A title</h1><div>{FIRST}</div><div>So it is.</div>"
     f"<div>More</div><div>{SECOND}</div></div><div>Contact us</div>",
     "title in a header": f"<article><header><h1>A title</h1><p>By N. N.</header>{STORY[16:]}",
+    "filed under topics": f"<article class='post tag-cookies category-social'>{STORY}</article>"
+    f"<div id=comments>{COMMENT * 9}</div>",
+    "layout switches": f"<main class='withSidebar no-ads'>{STORY}</main><aside>{COMMENT * 9}",
+    "styled headings": f"<article>{STORY.replace('<h2>', '<h2 class=section-header>')}</article>",
+    "anchored headings": f"<article>{STORY.replace('<h2>', '<h2 id=side-effects>')}</article>",
     "inside a form": f"<form><nav>{MENU}</nav><div>{STORY}</div></form>",
 }
 

@@ -42,6 +42,8 @@ _FURNITURE_WORDS = set(
     subscribe toolbar topbar widget""".split()
 )
 _CONTENT_WORDS = set("article content entry main post story".split())
+# A name that starts with one of these says what an element has or is filed under, not what it is.
+_QUALIFIERS = set("category has no tag with without".split())
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -79,9 +81,19 @@ def parse_blocks(html: str | None) -> list[Node]:
     return nodes
 
 
+def _naming_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The words by which an author says what an element is. A heading's id repeats its text."""
+    keys = ("class", "role", "itemprop") if tag in HEADINGS else ("class", "id", "role", "itemprop")
+    words = set()
+    for name in " ".join(attributes.get(key) or "" for key in keys).split():
+        parts = [part.lower() for part in _NAME_PART.findall(name)]
+        if parts and parts[0] not in _QUALIFIERS:
+            words.update(parts)
+    return words - {"header"} if tag in HEADINGS else words
+
+
 def _mark(tag: str, attributes: dict[str, str | None]) -> str:
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-    words = set(map(str.lower, _NAME_PART.findall(names))) if attributes else set()
+    words = _naming_words(tag, attributes) if attributes else set()
     if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
         return FURNITURE
     if tag == "article" or attributes.get("itemprop") == "articleBody":
