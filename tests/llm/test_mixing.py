@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose
+from tillworks.llm import mixing
 from tillworks.llm.mixing import describe_documents, draw_mixture, fit_mixture, mixture_marginals
 from tillworks.llm.queries import raked_mixture
 
@@ -67,6 +68,15 @@ def test_full_cells_are_held_at_certainty_and_the_marginals_still_met(spark):
         assert (shares / 0.33).to_dict() == pytest.approx(wanted, rel=0.02)
 
 
+def test_a_source_meets_its_target_however_many_of_its_cells_fill_up(spark):
+    corpus = [(n, "web", "en", f"t{n}", 100) for n in range(60)]
+    steep = {"lang": {}, "topic": {f"t{n}": 1000.0**-n for n in range(60)}}
+    sources = mixing._source_cells(spark.createDataFrame(corpus, SCHEMA), None, 0.875, 1)
+    (factor,) = sources.select(mixing._source_factor(steep)).first()
+    expected = sum(100 * min(1, factor * weight) for weight in steep["topic"].values())
+    assert expected == pytest.approx(0.875 * 6000)
+
+
 def test_a_small_source_is_taken_whole_and_an_unwanted_one_not_at_all(spark):
     corpus = [(1, "a", "en", "x", 10), (2, None, "en", None, 1000), (3, "b", None, "x", 1000)]
     corpus += [(4, "c", "en", "x", None), (None, "a", "en", "x", 0), (2, None, "en", None, 1000)]

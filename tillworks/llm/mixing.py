@@ -24,7 +24,6 @@ from tillworks.scratch import scratch_table
 Weights = Mapping[str, float]
 
 _LABELS = ("lang", "topic")
-_SOURCE_STEPS = 16
 
 
 @dataclass(frozen=True)
@@ -167,28 +166,26 @@ def _source_cells(
 def _source_factor(label_factors: Mapping[str, Weights]) -> Column:
     """The factor at which a source meets its target, given the other factors.
 
-    Cells whose probability reaches 1 are held there and the others are scaled again.
+    Cells reach probability 1 in the order of their other factors. Holding any number of the first
+    ones there and scaling the rest overstates the tokens, unless it is the right number. So the
+    largest of the factors that these choices call for is the exact one.
     """
 
-    def solve(cells: Column) -> Column:
-        def total(amount) -> Column:
-            return F.aggregate(cells, F.lit(0.0), lambda so_far, cell: so_far + amount(cell))
-
-        def rescale(factor: Column, _: Column) -> Column:
-            def is_open(cell: Column) -> Column:
-                return (factor * cell["labels"] < 1).cast("double")
-
-            held = total(lambda cell: cell["tokens"] * (1 - is_open(cell)))
-            scalable = total(lambda cell: cell["tokens"] * cell["labels"] * is_open(cell))
-            return F.greatest(factor, F.try_divide(F.col("target") - held, scalable))
-
-        return F.aggregate(F.sequence(F.lit(1), F.lit(_SOURCE_STEPS)), F.lit(0.0), rescale)
-
     def weighted(cell: Column) -> Column:
         labels = _label_factor(cell, label_factors)
-        return F.struct(cell["tokens"].alias("tokens"), labels.alias("labels"))
+        return F.struct(labels.alias("labels"), cell["tokens"].alias("tokens"))
+
+    def choice(held: Column, scalable: Column, factor: Column) -> Column:
+        return F.struct(held.alias("held"), scalable.alias("scalable"), factor.alias("factor"))
+
+    def release(last: Column, cell: Column) -> Column:
+        held = last["held"] - cell["tokens"]
+        scalable = last["scalable"] + cell["tokens"] * cell["labels"]
+        factor = F.greatest(last["factor"], F.try_divide(F.col("target") - held, scalable))
+        return choice(held, scalable, factor)
 
-    return with_value(F.transform("cells", weighted), solve)
+    all_held = choice(F.col("available"), F.lit(0.0), F.lit(0.0))
+    return F.aggregate(F.sort_array(F.transform("cells", weighted)), all_held, release)["factor"]
 
 
 def _tokens_by_labels(sources: DataFrame, factors: Mapping[str, Weights]) -> tuple[dict, dict]:
