@@ -8,8 +8,13 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, documents, prose
 from tests.support import bag, rows
-from tillworks.llm import jaccard_join, token_groups
-from tillworks.llm.jaccard_join import JoinSettings, drop_near_duplicates, similarity_join
+from tillworks.llm import jaccard_join, token_groups, token_matrix
+from tillworks.llm.jaccard_join import (
+    JoinSettings,
+    drop_near_duplicates,
+    similarity_classes,
+    similarity_join,
+)
 from tillworks.llm.queries import SIMILAR_DOCUMENTS_SQL, similar_documents
 
 
@@ -47,6 +52,25 @@ def drifting_families(seed: int) -> list[str]:
     return texts
 
 
+def near_copies(n: int) -> list[str]:
+    """Different texts, each the same text with one word of its own."""
+    words = [f"w{k}" for k in range(200)]
+    return [" ".join([*words[: k % 200], f"own{k}", *words[k % 200 + 1 :]]) for k in range(n)]
+
+
+@pytest.fixture
+def opened(monkeypatch) -> list[int]:
+    """The number of pairs of groups that were opened, for each time that any could be."""
+    counts, open_pairs = [], jaccard_join._open
+
+    def counting(pairs, *rest):
+        counts.append(pairs.count())
+        return open_pairs(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_open", counting)
+    return counts
+
+
 def test_the_sample_documents_match_the_sql(spark, data_dir):
     assert_matches_sql(similar_documents(spark, data_dir), SIMILAR_DOCUMENTS_SQL, data_dir)
 
@@ -57,24 +81,56 @@ def test_the_sample_documents_match_the_sql(spark, data_dir):
         ("spark", JoinSettings()),
         ("spark_without_broadcasts", JoinSettings(3, 0.9, group_size=3, counter_bits=6)),
         ("spark", JoinSettings(2, 0.6, group_size=1)),
+        ("spark", JoinSettings(group_size=4, common_count=5)),
     ],
 )
 def test_links_are_exact_however_the_work_is_cut(request, monkeypatch, session, settings):
-    monkeypatch.setattr(jaccard_join, "_GROUPS_PER_SALT", settings.group_size)
+    monkeypatch.setattr(token_matrix, "_GROUPS_PER_SALT", settings.group_size)
     texts = drifting_families(settings.width) + ODD_TEXTS * 2
     docs = documents(request.getfixturevalue(session), texts, "group", "digest", "n_links")
     expected = all_pairs(texts, settings.width, settings.threshold)
     assert sorted(rows(similarity_join(docs, settings))) == expected
 
 
-def test_texts_that_only_share_a_template_bring_no_groups_together(spark, monkeypatch):
-    opened, open_pairs = [], jaccard_join._open
+@pytest.mark.parametrize(
+    ("session", "settings"),
+    [
+        ("spark", JoinSettings(3, 0.9, group_size=2, crowd_groups=2)),
+        ("spark_without_broadcasts", JoinSettings(group_size=3, common_count=5, crowd_groups=1)),
+    ],
+)
+def test_connecting_crowds_first_changes_no_class(request, monkeypatch, opened, session, settings):
+    monkeypatch.setattr(token_matrix, "_GROUPS_PER_SALT", 2)
+    texts = drifting_families(7) + near_copies(30) * 2 + ODD_TEXTS * 2
+    docs = documents(request.getfixturevalue(session), texts, "family", "anchor")
+    expected = [row[:3] for row in all_pairs(texts, settings.width, settings.threshold)]
+    assert sorted(rows(similarity_classes(docs, settings))) == expected
+    assert len(opened) == 2 and min(opened) > 0
+
+
+def test_a_crowd_of_near_copies_opens_pairs_in_proportion_to_its_groups(spark, opened):
+    n_groups, group_size = 400, 10
+    docs = documents(spark, near_copies(n_groups * group_size))
+    kept = drop_near_duplicates(docs, JoinSettings(group_size=group_size, crowd_groups=2))
+    assert rows(kept, "doc_id") == [(0,)]
+    assert sum(opened) < 8 * n_groups
+
+
+def test_holders_of_a_crowded_shingle_meet_once_unless_of_its_largest_family(spark, monkeypatch):
+    monkeypatch.setattr(token_matrix, "_GROUPS_PER_SALT", 3)
+    families = [1] * 20 + [2] * 4 + [None] * 7
+    entries = [(9, group, family, True) for group, family in enumerate(families)]
+    schema = "shingle long, group long, family long, `leading` boolean"
+    larger, smaller = token_matrix._salted_sides(spark.createDataFrame(entries, schema))
+    met = larger.alias("a").join(smaller.alias("b"), "salt").select("a.group", "b.group")
+    everyone = range(len(families))
+    assert sorted(map(tuple, met.collect())) == [
+        (a, b) for a in everyone for b in everyone if max(a, b) >= 20
+    ]
+    assert max(n for _, n in larger.groupBy("salt").count().collect()) <= 3
 
-    def counting(pairs, *rest):
-        opened.append(pairs.count())
-        return open_pairs(pairs, *rest)
 
-    monkeypatch.setattr(jaccard_join, "_open", counting)
+def test_texts_that_only_share_a_template_bring_no_groups_together(spark, opened):
     template = [f"t{k}" for k in range(169)]
     texts = [" ".join(template + [f"own{n}.{k}" for k in range(35)]) for n in range(200)]
     found = similarity_join(documents(spark, texts), JoinSettings(group_size=4))
@@ -123,5 +179,14 @@ def test_one_row_of_each_component_stays(spark):
     assert bag(kept, "doc_id") == bag([(5,), (9,), (None,), (3,), (4,)])
 
 
+def test_only_the_longest_text_of_an_id_links(spark):
+    texts = near_copies(200)
+    longer = [(n, prose(250, n)) for n in range(2, 200)]
+    found = similarity_join(documents(spark, [*enumerate(texts), *longer]))
+    expected = all_pairs([*texts[:2], *(text for _, text in longer)], 5, 0.8)
+    assert sorted(rows(found)) == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert similarity_join(documents(spark, [])).count() == 0
+    assert similarity_classes(documents(spark, [])).count() == 0

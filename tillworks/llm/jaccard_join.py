@@ -4,11 +4,8 @@ It follows the token-group matrix of Li, Yu and Koudas, "LES3: Learning-based Ex
 Search" (2021), with groups chosen by hashing instead of learning:
 
 1. Documents with equal sets are merged. Similar sets are put into groups of bounded size.
-2. A sparse matrix records which group holds which shingle. Only each set's rarest shingles, its
-   probes, are entered: enough of them that two linked sets must have several in common. In the
-   smaller set these even lie among its leading probes (Xiao et al., "Efficient Similarity Joins
-   for Near Duplicate Detection", 2008). That rules out nearly all pairs of groups, those that only
-   share a template included, without moving a whole set.
+2. A sparse matrix records which group holds which rare shingle. That rules out nearly all pairs of
+   groups.
 3. The remaining groups are stored with the union of their shingles. A query is bounded by its
    overlap with that union, and only if it still qualifies is the group opened.
 
@@ -22,14 +19,14 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import batched, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillworks.functions.columns import whole_quotient
 from tillworks.llm.tasks import Batches, columns_of, flat_map_rows, map_slices, tuples_of
 from tillworks.llm.token_groups import (
     Group,
@@ -40,17 +37,14 @@ from tillworks.llm.token_groups import (
     smallest_reachable,
     unpack_integers,
 )
+from tillworks.llm.token_matrix import as_probes, probe_count, qualifying_pairs, token_group_matrix
 from tillworks.operators.graph import connected_components
 from tillworks.operators.joins import as_lookup, join_lookup, possible_matches
 from tillworks.scratch import materialize, scratch_table
 
-# Linked sets share this many probes, and one more for every so many shingles that they may miss.
-_SHARED_PROBES = 3
-_MISSES_PER_SHARED_PROBE = 6
 _GROUP_SHINGLES = 2**18
 _COUNTER_BLOCKS = 64
 _GROUPS_PER_BATCH = 16
-_GROUPS_PER_SALT = 256
 _LINKS_PER_BATCH = 4096
 # What comparing groups says about a set: a smaller set that it is connected to, and a count.
 _LINKS = "doc_id long, root long, n_links long"
@@ -66,12 +60,18 @@ class JoinSettings:
         group_size: The sets that a group is filled with; a crowd of similar ones is split.
         counter_bits: Rarity is judged from two to this power of hashed counters, which are
             broadcast. More counters keep rare shingles distinguishable in a larger corpus.
+        common_count: A shingle is common if its counter exceeds the lowest by more than this. The
+            holders of a common shingle are never gathered in one task.
+        crowd_groups: If similar sets fill more groups than this, `similarity_classes` connects
+            them through one of those groups before it looks for further links.
     """
 
     width: int = 5
     threshold: float = 0.8
     group_size: int = 512
     counter_bits: int = 22
+    common_count: int = 2**16
+    crowd_groups: int = 16
 
     def __post_init__(self):
         if self.width < 1 or not 0 < self.threshold <= 1:
@@ -82,6 +82,20 @@ class JoinSettings:
         return Fraction(self.threshold).limit_denominator(10**6)
 
 
+class _Corpus(NamedTuple):
+    """The texts, and the stored tables that describe them.
+
+    There is one of `profiles` per row, one of `documents` per id, and one of `sets` per distinct
+    set, named by its smallest id. Sets with the same `family` are known to be connected.
+    """
+
+    texts: DataFrame
+    profiles: DataFrame
+    documents: DataFrame
+    sets: DataFrame
+    anchors: DataFrame
+
+
 def similarity_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Per document: `doc_id`, `n_shingles`, `component_id` and `n_links`.
 
@@ -90,40 +104,35 @@ def similarity_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     with nothing. Shingles are compared by their 64-bit hashes.
 
     Rows that share an id are one document, whose text is the one with the most shingles. Rows
-    without an id are left out. Work grows with the square of the number of groups that one family
-    of different but similar texts fills, spread over as many tasks; exact copies cost nothing.
+    without an id are left out. Exact copies cost nothing, but counting the links in a family of
+    different, similar texts takes work that grows with the square of the groups that it fills,
+    spread over as many tasks. `similarity_classes` does without that.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    texts = texts.where("doc_id IS NOT NULL")
-    profiles = scratch_table(_profiles(texts, _shingle_counters(texts, settings), settings))
-    own_set = F.max(F.struct("n_shingles", "digest", "anchor")).alias("own")
-    documents = scratch_table(profiles.groupBy("doc_id").agg(own_set).select("doc_id", "own.*"))
+    corpus = _describe(docs, settings)
+    return _by_document(corpus, _all_links(corpus, settings))
 
-    sets = scratch_table(
-        documents.where("n_shingles > 0")
-        .groupBy("digest", "n_shingles", "anchor")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    )
-    anchors = scratch_table(_shared_anchors(sets, settings.group_size))
-    probing = _with_group(profiles.where("n_shingles > 0"), anchors)
-    matrix = scratch_table(_token_group_matrix(probing, settings.fraction))
-    pairs = scratch_table(_qualifying_pairs(matrix, settings.fraction))
-    members = scratch_table(_wanted_members(sets, anchors, pairs))
-    groups = materialize(_build_groups(texts, members, settings))
-    found = scratch_table(groups.select(F.inline("links")).union(_open(pairs, groups, settings)))
-
-    classes = scratch_table(_classes(sets, found))
-    return join_lookup(documents, classes, ["digest"], ["doc_id"], "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+
+def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """The rows of `similarity_join` without `n_links`, at linear cost for a crowd of near copies.
+
+    A link between two texts that are connected already changes no component. So each crowd is first
+    compared with just one of its groups, and the families that this connects are then searched only
+    for links to texts outside them.
+    """
+    corpus = _describe(docs, settings)
+    crowds = corpus.anchors.where(F.col("parts") > max(settings.crowd_groups, 1))
+    if crowds.isEmpty():
+        return _by_document(corpus, _all_links(corpus, settings)).drop("n_links")
+
+    families = scratch_table(_families(corpus._replace(anchors=crowds), settings))
+    within = families.select("doc_id", "family", F.lit(1))
+    beyond = _all_links(_regrouped(corpus, families, settings), settings)
+    return _by_document(corpus, beyond.union(within)).drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row, that with the smallest id, of each component. Rows without an id all stay."""
-    duplicates = similarity_join(docs, settings).where("component_id != doc_id").select("doc_id")
+    duplicates = similarity_classes(docs, settings).where("component_id != doc_id").select("doc_id")
     kept = docs.join(as_lookup(scratch_table(duplicates)), "doc_id", "left_anti")
 
     ids = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count()
@@ -136,6 +145,78 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return kept.select(*docs.columns)
 
 
+def _describe(docs: DataFrame, settings: JoinSettings) -> _Corpus:
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    texts = texts.where("doc_id IS NOT NULL")
+    profiles = scratch_table(_profiles(texts, _shingle_counters(texts, settings), settings))
+    own_set = F.max(F.struct("n_shingles", "digest", "anchor")).alias("own")
+    documents = scratch_table(profiles.groupBy("doc_id").agg(own_set).select("doc_id", "own.*"))
+    sets = scratch_table(
+        documents.where("n_shingles > 0")
+        .groupBy("digest", "n_shingles", "anchor")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    )
+    unknown = F.lit(None).cast("long")
+    return _Corpus(
+        texts,
+        profiles.where("n_shingles > 0").withColumn("family", unknown),
+        documents,
+        sets.withColumn("family", unknown),
+        scratch_table(_shared_anchors(sets, settings.group_size)),
+    )
+
+
+def _all_links(corpus: _Corpus, settings: JoinSettings) -> DataFrame:
+    """The links of all sets, though not all of those within a family."""
+    pairs = _candidate_pairs(_with_group(corpus.profiles, corpus.anchors), settings)
+    return _compare(corpus, scratch_table(pairs), settings)
+
+
+def _candidate_pairs(profiles: DataFrame, settings: JoinSettings) -> DataFrame:
+    matrix = scratch_table(token_group_matrix(profiles, settings.fraction))
+    return qualifying_pairs(matrix, settings.fraction)
+
+
+def _compare(corpus: _Corpus, pairs: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The stored links within the groups of all shared anchors, and between `pairs` of groups."""
+    members = scratch_table(_wanted_members(corpus.sets, corpus.anchors, pairs))
+    groups = materialize(_build_groups(corpus.texts, members, settings))
+    return scratch_table(groups.select(F.inline("links")).union(_open(pairs, groups, settings)))
+
+
+def _families(crowds: _Corpus, settings: JoinSettings) -> DataFrame:
+    """`doc_id`, `digest` and `family` of the sets that the hubs connect to over a group's worth.
+
+    A hub is the first group of an anchor, and thus an even sample of its sets. It is compared with
+    the anchor's other groups, and with other hubs, as edits spread a family over several anchors.
+    """
+    hub = _group_of(F.lit(0))
+    spokes = _groups_of(crowds.anchors).where(F.col("group") != hub).select(hub, "group")
+    in_hubs = _with_group(crowds.profiles, crowds.anchors).where(
+        F.col("parts").isNotNull() & (F.col("group") == hub)
+    )
+    pairs = scratch_table(_candidate_pairs(in_hubs, settings).union(spokes))
+    found = _compare(crowds, pairs, settings)
+    connected = scratch_table(_components(found).withColumnRenamed("component", "family"))
+    sizes = connected.groupBy("family").count()
+    large = scratch_table(sizes.where(F.col("count") > settings.group_size).select("family"))
+    members = join_lookup(connected, large, ["family"], ["doc_id"])
+    return members.join(crowds.sets.select("doc_id", "digest"), "doc_id")
+
+
+def _regrouped(corpus: _Corpus, families: DataFrame, settings: JoinSettings) -> _Corpus:
+    """The corpus with each family as an anchor of its own."""
+
+    def anchored(rows: DataFrame) -> DataFrame:
+        known = families.select("digest", "family")
+        joined = join_lookup(rows.drop("family"), known, ["digest"], ["doc_id"], "left")
+        return joined.withColumn("anchor", F.coalesce("family", "anchor"))
+
+    sets = scratch_table(anchored(corpus.sets))
+    anchors = scratch_table(_shared_anchors(sets, settings.group_size))
+    return corpus._replace(profiles=anchored(corpus.profiles), sets=sets, anchors=anchors)
+
+
 def _shingle_counters(texts: DataFrame, settings: JoinSettings) -> Broadcast:
     """The number of documents per hashed counter, over the whole corpus, above the lowest."""
     bits = settings.counter_bits
@@ -178,15 +259,13 @@ def _profiles(texts: DataFrame, counters: Broadcast, settings: JoinSettings) ->
         frequency = counters.value[shingles >> (64 - settings.counter_bits)].astype(np.int64)
         # Ties go by hash, so all sets agree on the order of any two shingles.
         rarest_first = np.sort(frequency << 31 | np.arange(size)) & (2**31 - 1)
-        needed = -(-size * threshold.numerator // threshold.denominator)
-        misses = size - needed
-        probes = rarest_first[: misses + _SHARED_PROBES + misses // _MISSES_PER_SHARED_PROBE]
+        rarest = rarest_first[: probe_count(size, threshold)]
+        probes = as_probes(shingles[rarest], frequency[rarest] > settings.common_count)
 
         # The smallest hash of usual frequency: neither an edit of this copy nor boilerplate.
         usual = frequency[rarest_first[size // 2]]
         anchor = np.argmax((frequency <= 2 * usual) & (2 * frequency >= usual))
-        signed = shingles.view(np.int64)
-        yield doc_id, size, xxh3_128_digest(shingles), int(signed[anchor]), signed[probes]
+        yield doc_id, size, xxh3_128_digest(shingles), int(shingles.view(np.int64)[anchor]), probes
 
     schema = "doc_id long, n_shingles long, digest binary, anchor long, probes array<long>"
     return flat_map_rows(texts, profile, schema)
@@ -202,85 +281,29 @@ def _shared_anchors(sets: DataFrame, group_size: int) -> DataFrame:
 def _with_group(sets: DataFrame, anchors: DataFrame) -> DataFrame:
     split = join_lookup(sets, anchors.where("parts > 1"), ["anchor"], ["doc_id"], "left")
     part = F.pmod(F.xxhash64("digest"), F.coalesce("parts", F.lit(1)))
-    return split.withColumn("group", F.xxhash64("anchor", part))
-
-
-def _share_of(size: Column, share: Fraction) -> Column:
-    """That share of a size, rounded up."""
-    return whole_quotient(size * share.numerator + share.denominator - 1, share.denominator)
+    return split.withColumn("group", _group_of(part))
 
 
-def _shared_probes(size: Column, threshold: Fraction) -> Column:
-    """How many probes two linked sets of at least this size have in common."""
-    needed = _share_of(size, threshold)
-    return F.least(needed, whole_quotient(size - needed, _MISSES_PER_SHARED_PROBE) + _SHARED_PROBES)
-
-
-def _token_group_matrix(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each `shingle` and `group` that probes it, and whether it is `leading` in one of its sets.
-
-    Only shingles that lead somewhere and have several `holders` can bring two groups together.
-    """
-    size = F.col("n_shingles")
-    # A set overlaps a linked one that is no smaller in at least this many shingles.
-    overlap = _share_of(size, 2 * threshold / (1 + threshold))
-    n_leading = (size - overlap + _shared_probes(size, threshold)).cast("int").alias("n_leading")
-    groups = profiles.groupBy("group").agg(
-        F.collect_set(F.struct("probes", n_leading)).alias("sets"),
-        F.min(size).alias("smallest"),
-        F.max(size).alias("largest"),
-    )
-    heads = F.transform("sets", lambda own: F.slice(own["probes"], 1, own["n_leading"]))
-    probes = F.array_union("heads", F.flatten("sets.probes"))
-    described = ("group", "smallest", "largest")
-    same_shingle = Window.partitionBy("shingle")
-    return (
-        groups.withColumn("heads", F.array_distinct(F.flatten(heads)))
-        .select(*described, F.size("heads").alias("n_heads"), probes.alias("probes"))
-        .select(*described, "n_heads", F.posexplode("probes").alias("place", "shingle"))
-        .select(*described, "shingle", (F.col("place") < F.col("n_heads")).alias("leading"))
-        .withColumn("holders", F.count("*").over(same_shingle))
-        .withColumn("leads", F.max("leading").over(same_shingle))
-        .where("holders > 1 AND leads")
-        .drop("leads")
-    )
-
+def _groups_of(anchors: DataFrame) -> DataFrame:
+    parts = anchors.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return parts.select("anchor", _group_of(F.col("part")).alias("group"))
 
-def _qualifying_pairs(matrix: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of different groups whose sizes and common probes allow a link.
 
-    A shingle that many groups hold is salted, so that its comparisons are spread over tasks.
-    """
-    salts = F.ceil(F.col("holders") / _GROUPS_PER_SALT)
-    larger = matrix.withColumn("salt", F.pmod("group", salts))
-    smaller = matrix.where(F.col("leading")).withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    may_link = F.expr(
-        f"""a.shingle = b.shingle AND a.salt = b.salt AND a.group != b.group
-        AND a.largest >= b.smallest
-        AND b.largest * {threshold.denominator} >= a.smallest * {threshold.numerator}"""
-    )
-    needed = F.min(_shared_probes(F.col("b.smallest"), threshold))
-    return (
-        larger.alias("a")
-        .join(smaller.alias("b").hint("merge"), may_link)
-        .groupBy(F.col("a.group").alias("one"), F.col("b.group").alias("other"))
-        .agg((F.count("*") >= needed).alias("qualifies"))
-        .where("qualifies")
-        .select(F.least("one", "other").alias("queries"), F.greatest("one", "other").alias("group"))
-        .distinct()
-    )
+def _group_of(part: Column) -> Column:
+    return F.xxhash64("anchor", part.cast("long"))
 
 
 def _wanted_members(sets: DataFrame, anchors: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The sets that may have a link: their group is `paired` with another or is shared."""
+    """The sets that may have a new link: their group is `paired`, or shared and not of a family."""
     paired = pairs.select(F.explode(F.array("queries", "group")).alias("group")).distinct()
-    parts = anchors.select("anchor", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    shared = parts.select(F.xxhash64("anchor", "col"), F.lit(False))
+    shared = _groups_of(anchors).select("group", F.lit(False))
     groups = paired.withColumn("paired", F.lit(True)).union(shared)
-    members = _with_group(sets, anchors).select("group", "doc_id", "digest", "copies")
-    return members.join(groups.groupBy("group").agg(F.bool_or("paired").alias("paired")), "group")
+    return (
+        _with_group(sets, anchors)
+        .join(groups.groupBy("group").agg(F.bool_or("paired").alias("paired")), "group")
+        .where("paired OR family IS NULL")
+        .select("group", "doc_id", "digest", "copies", "paired")
+    )
 
 
 def _build_groups(texts: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -316,10 +339,16 @@ def _build_groups(texts: DataFrame, members: DataFrame, settings: JoinSettings)
 
 
 def _open(pairs: DataFrame, groups: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Bring the two groups of each pair together, and give the links between them."""
+    """Bring the two groups of each pair together, and give the links between them.
+
+    A group may have turned out empty, as when only a text that lost to another of its id was in it.
+    """
     threshold = settings.fraction
 
-    def links(contents: Iterable[bytes]) -> list[tuple]:
+    def links(sides: Iterable[tuple]) -> list[tuple]:
+        contents = [stored for _, stored in sides]
+        if len(contents) < 2:
+            return []
         queries, group = map(Group.from_bytes, contents)
         linked = links_between(queries, group, threshold)
         own_roots, their_roots = smallest_reachable(linked, queries.ids, group.ids)
@@ -330,14 +359,14 @@ def _open(pairs: DataFrame, groups: DataFrame, settings: JoinSettings) -> DataFr
 
     def open_all(slices: Batches) -> Iterator[list]:
         rows = (row for batch in slices for row in tuples_of(batch))
-        found = (link for pair in batched(rows, 2) for link in links(row[0] for row in pair))
+        found = (link for _, sides in groupby(rows, itemgetter(0)) for link in links(sides))
         return map(columns_of, batched(found, _LINKS_PER_BATCH))
 
     pair = F.array("queries", "group")
     requests = pairs.select(pair.alias("pair"), F.explode(pair).alias("group"))
     fetched = groups.where("contents IS NOT NULL").join(as_lookup(requests), "group")
     side_by_side = fetched.repartition("pair").sortWithinPartitions("pair", "group")
-    return map_slices(side_by_side.select("contents"), open_all, _LINKS)
+    return map_slices(side_by_side.select("pair", "contents"), open_all, _LINKS)
 
 
 def _link_rows(group: Group, roots: np.ndarray, n_links: np.ndarray) -> list[tuple]:
@@ -345,13 +374,16 @@ def _link_rows(group: Group, roots: np.ndarray, n_links: np.ndarray) -> list[tup
     return list(map(tuple, linked.tolist()))
 
 
-def _classes(sets: DataFrame, found: DataFrame) -> DataFrame:
-    """`component_id` and `n_links` by `digest`, for the sets that have copies or links."""
+def _components(found: DataFrame) -> DataFrame:
     forest = found.where("doc_id != root").select("doc_id", "root").distinct().toDF("a", "b")
-    components = connected_components(forest).withColumnRenamed("node", "doc_id")
+    return connected_components(forest).withColumnRenamed("node", "doc_id")
+
+
+def _by_document(corpus: _Corpus, found: DataFrame) -> DataFrame:
+    """Give each document the component of its set, and its links to other sets and to copies."""
     linked = found.groupBy("doc_id").agg(F.sum("n_links").alias("to_others"))
-    return (
-        sets.join(linked.join(components, "doc_id"), "doc_id", "left")
+    classes = scratch_table(
+        corpus.sets.join(linked.join(_components(found), "doc_id"), "doc_id", "left")
         .select(
             "digest",
             F.coalesce("component", "doc_id").alias("component_id"),
@@ -359,3 +391,9 @@ def _classes(sets: DataFrame, found: DataFrame) -> DataFrame:
         )
         .where("n_links > 0")
     )
+    return join_lookup(corpus.documents, classes, ["digest"], ["doc_id"], "left").select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
