@@ -50,7 +50,7 @@ def count_tokens(
 
     pending = texts.where(is_long)
     while True:
-        chunks = _cut(pending, chunk_chars, overlap_chars).repartition("doc_id", "offset")
+        chunks = _cut(pending, chunk_chars, overlap_chars).repartition(*_TEXT_KEY, "offset")
         spliced = scratch_table(_splice(_encode_chunks(chunks, vocabulary, overlap_chars)))
         copies = F.explode(F.sequence(F.lit(1), "copies"))
         counts.append(spliced.where("aligned").select("*", copies))
