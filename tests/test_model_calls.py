@@ -42,6 +42,18 @@ def test_a_cluster_needs_a_named_endpoint():
         chat.client_from_environment({}, on_cluster=True)
 
 
+def test_a_cluster_without_an_endpoint_reports_that_per_row(spark, tmp_path, caplog, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster.invalid:7077")
+    for variable in (chat.URL_VARIABLE, chat.API_KEY_VARIABLE):
+        monkeypatch.setitem(spark.sparkContext.environment, variable, "")
+    folder = write_raw_tables(tmp_path, bronze_ventas=[line(), line(producto="Zumo")])
+    reason = "no model is configured: set REVIEW_MODEL_URL or GROQ_API_KEY on the executors"
+    assert bag(live_model_reviews(spark, folder), "producto", "review_cliente", "error") == bag(
+        [("Vino", None, reason), ("Zumo", None, reason)]
+    )
+    assert reason in caplog.text
+
+
 def test_a_prompt_is_sent_as_one_user_message():
     sent = []
 

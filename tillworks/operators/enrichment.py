@@ -15,7 +15,7 @@ from tillworks.operators.joins import as_lookup, join_null_safe, stack
 from tillworks.operators.ordering import first_per_group
 from tillworks.schemas import PRODUCT_KEY, STRING, schema
 from tillworks.scratch import instalments, materialize, scratch_folder
-from tillworks.sources.chat import ChatClient, ModelError, client_from_environment
+from tillworks.sources.chat import ChatClient, ModelError, NoEndpointError, client_from_environment
 from tillworks.workers import ship_with_tasks
 
 # The request for a review, with places for product and category; the length that it asks for; and
@@ -29,6 +29,7 @@ MODEL_SOURCE = "AI_Generated"
 
 # Adds `completion` and `error` to rows with a `prompt`; exactly one of the two is null.
 ReviewModel = Callable[[DataFrame], DataFrame]
+_Outcome = tuple[str | None, str | None]
 
 _HTTP_OK = 200
 
@@ -54,7 +55,7 @@ def complete_prompts(
 
     `parallelism` tasks each make one call at a time, which bounds the calls in flight. Each stores
     its answers after about `calls_per_task` calls, which is all that a lost executor repeats, and
-    reading them again makes no calls.
+    reading them again makes no calls. If no model is configured, every `error` says what to set.
     """
     spark = prompts.sparkSession
     if client_factory is client_from_environment:
@@ -62,9 +63,9 @@ def complete_prompts(
         client_factory = partial(client_from_environment, on_cluster=on_cluster)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = client_factory()
+        call = _caller(client_factory, timeout)
         for batch in batches:
-            outcomes = [_call(client, prompt, timeout) for prompt in batch["prompt"].to_pylist()]
+            outcomes = [call(prompt) for prompt in batch["prompt"].to_pylist()]
             completions = pa.array([text for text, _ in outcomes], pa.string())
             errors = pa.array([error for _, error in outcomes], pa.string())
             yield batch.append_column("completion", completions).append_column("error", errors)
@@ -77,7 +78,15 @@ def complete_prompts(
     return spark.read.schema(answered).parquet(folder)
 
 
-def _call(client: ChatClient, prompt: str, timeout: float) -> tuple[str | None, str | None]:
+def _caller(client_factory: Callable[[], ChatClient], timeout: float) -> Callable[[str], _Outcome]:
+    try:
+        return partial(_call, client_factory(), timeout=timeout)
+    except NoEndpointError as error:
+        reason = f"no model is configured: {error}"
+        return lambda prompt: (None, reason)
+
+
+def _call(client: ChatClient, prompt: str, timeout: float) -> _Outcome:
     try:
         # JSON can carry half of a surrogate pair, which no table can store.
         return client.complete(prompt, timeout).encode(errors="replace").decode(), None

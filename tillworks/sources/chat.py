@@ -22,6 +22,10 @@ class ModelError(Exception):
     """A failed call, described in words that are safe to store: never a key or a reply body."""
 
 
+class NoEndpointError(RuntimeError):
+    """No model is configured that could be called."""
+
+
 class ChatClient(Protocol):
     """Anything that answers one prompt with one text."""
 
@@ -86,7 +90,7 @@ def client_from_environment(
     elif api_key := environment.get(API_KEY_VARIABLE):
         url, model = HOSTED_MODEL
     elif on_cluster:
-        raise RuntimeError(f"set {URL_VARIABLE} or {API_KEY_VARIABLE} on the executors")
+        raise NoEndpointError(f"set {URL_VARIABLE} or {API_KEY_VARIABLE} on the executors")
     else:
         url, model = LOCAL_MODEL
     return HttpChatClient(url, environment.get(MODEL_VARIABLE, model), api_key)
