@@ -1,7 +1,9 @@
 """Building small inputs, and reading results back for comparison."""
 
 import json
+import uuid
 from collections import Counter
+from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
 
@@ -135,3 +137,22 @@ def parquet_files(folder) -> dict[str, int]:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def cost_of(spark: SparkSession, action: Callable[[], object]) -> Counter:
+    """The rows that `action` shuffles or writes (`moved`), and a stage's most bytes of `memory`."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, cost = context.statusTracker(), Counter()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Spark forgets skipped stages first.
+    for number in filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds}):
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        cost["moved"] += stage.shuffleWriteRecords() + stage.outputRecords()
+        cost["memory"] = max(cost["memory"], stage.peakExecutionMemory())
+    return cost

@@ -6,8 +6,8 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import database, frame, line, rows
-from tillworks.operators import baskets
+from tests.support import cost_of, database, frame, line, rows
+from tillworks.operators import affinity, baskets
 from tillworks.operators.affinity import association_rules
 from tillworks.plans.products import frequent_product_sets
 from tillworks.plans.sql import IN_TICKET
@@ -111,3 +111,25 @@ def test_rules(spark):
     assert len(rules) == len(expected) > 0
     for premise, product, *measures in rules:
         assert measures == pytest.approx(expected[tuple(premise), product])
+
+
+def test_repeated_lines_make_no_basket_oversized_and_no_pair_frequent(spark):
+    lines = [line(producto=product) for product in ("Vino", "Pan", "Sal")] * 10
+    lines += [line(ticket_id=2, producto=product) for product in ("Vino", "Pan")]
+    encoded = baskets.encode_baskets(frame(spark, lines), 2, max_lines=6)
+    counted = [((a, b), n) for a, b, n in rows(baskets.frequent_pairs(encoded))]
+    assert (encoded.count, encoded.oversized) == (2, None)
+    assert named(encoded, counted) == {("Pan", "Vino"): 2}
+
+
+def without_moving_lines(spark, operator) -> list[tuple]:
+    """The result for 2,000 receipts of six products, which must move under three rows for each."""
+    lines = [line(ticket_id=ticket, producto=name) for ticket in range(2000) for name in "abcdef"]
+    sales, found = frame(spark, lines), []
+    assert 0 < cost_of(spark, lambda: found.extend(rows(operator(sales))))["moved"] < 3 * 2000
+    return sorted(found)
+
+
+def test_centrality_moves_receipts_and_not_lines(spark):
+    found = without_moving_lines(spark, affinity.product_centrality)
+    assert found == [(name, 5, pytest.approx(1 / 6)) for name in "abcdef"]

@@ -1,7 +1,7 @@
 """Exact counts of products bought together.
 
 A basket is the set of products on one receipt. Products are replaced by integer `item` codes, and
-those in too few baskets to matter are left out at once. Ordinary baskets are short, so their pairs
+those on too few lines to matter are left out at once. Ordinary baskets are short, so their pairs
 are counted where they lie, with a fan-out bounded by `max_lines`. A basket of any greater size,
 such as a stuck till's, is never gathered in one place: it is counted exactly by joins, but only for
 the pairs and sets that can reach the threshold.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.joins import as_lookup, join_lookup, stack
 from tillworks.operators.tickets import by_ticket, ticket_lines
 from tillworks.schemas import TICKET_KEY
-from tillworks.scratch import materialize, scratch_table
+from tillworks.scratch import materialize
 
 MAX_ORDINARY_LINES = 512
 
@@ -44,9 +44,9 @@ def encode_baskets(
     max_lines: int = MAX_ORDINARY_LINES,
 ) -> Baskets:
     """Prepare to count what is in at least `min_shared` baskets, and in one of every `one_in`."""
-    # The sales are scanned only here. Spilled rows sort by their first key, so the id leads.
-    lines = ticket_lines(sales).select("ticket_id", "timestamp", "tienda_id", "producto")
-    lines = scratch_table(lines.where(F.isnotnull("producto")).distinct())
+    # Scanning the lines again is far cheaper than shuffling or storing them. So each step below
+    # reduces them where they are read, to one row per receipt or product.
+    lines = ticket_lines(sales).select(*TICKET_KEY, "producto").where(F.isnotnull("producto"))
 
     # One pass gives the number of receipts and the keys of the long ones: all others become null.
     is_long = F.col("count") > max_lines
@@ -60,6 +60,7 @@ def encode_baskets(
     if one_in is not None:
         min_shared = max(min_shared, -(-count // one_in))
 
+    # A product is in no more baskets than it has lines.
     popular = lines.groupBy("producto").count().where(F.col("count") >= min_shared)
     products = materialize(
         popular.orderBy("count", "producto").select(
@@ -67,18 +68,29 @@ def encode_baskets(
         )
     )
     coded = join_lookup(lines, products, ["producto"], TICKET_KEY)
+    items = F.sort_array(F.collect_set("item")).alias("items")
 
-    oversized = None
+    oversized, repetitive = None, []
     if long_count:
         long_receipts = as_lookup(census.dropna())
         members = coded.join(long_receipts, list(TICKET_KEY)).select("basket", "item")
-        oversized = materialize(members.distinct())
+        few, oversized = _split_by_size(materialize(members.distinct()), max_lines)
+        repetitive = [few.groupBy("basket").agg(items)]
         coded = coded.join(long_receipts, list(TICKET_KEY), "left_anti")
-    ordinary = by_ticket(coded).agg(F.sort_array(F.collect_set("item")).alias("items"))
-    ordinary = materialize(ordinary.select("items"))
+    ordinary = materialize(stack(by_ticket(coded).agg(items), *repetitive).select("items"))
     return Baskets(count, min_shared, max_lines, products, ordinary, oversized)
 
 
+def _split_by_size(members: DataFrame, max_items: int) -> tuple[DataFrame, DataFrame | None]:
+    """The members of baskets with up to `max_items`, and those of the others if there are any."""
+    large = materialize(members.groupBy("basket").count().where(F.col("count") > max_items))
+    if large.isEmpty():
+        return members, None
+    large = as_lookup(large)
+    oversized = materialize(members.join(large, "basket", "left_semi"))
+    return members.join(large, "basket", "left_anti"), oversized
+
+
 def item_support(baskets: Baskets) -> DataFrame:
     """`item`, `producto` and `support`, the number of baskets that hold it."""
     items = baskets.ordinary.select(F.explode("items").alias("item"))
