@@ -4,11 +4,12 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import bag, failing, frame, line, rows
+from tests.support import bag, cost_of, failing, frame, line, rows
 from tillworks.jobs import curation, reports
 from tillworks.jobs.reviews import CURRENT_REVIEWS, upsert_current_reviews
+from tillworks.operators.quality import with_first_fault
 from tillworks.operators.sales import daily_store_report
-from tillworks.schemas import REVIEWS
+from tillworks.schemas import CATALOG, REVIEWS
 from tillworks.sources.tables import Snapshot
 
 DAYS = [date(2024, 3, 1) + timedelta(offset) for offset in range(12)]
@@ -72,3 +73,17 @@ def test_a_review_gives_way_only_to_a_strictly_later_one(spark, root):
     with pytest.raises(Exception, match="injected failure"):
         upsert_current_reviews(failing(reviews(12, "rota", "Vino"), "review_cliente"), root)
     assert bag(CURRENT_REVIEWS.read(spark, root)) == bag(merged)
+
+
+def test_validation_holds_no_lines_in_memory_whatever_the_session(spark, root):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    session.conf.unset(setting)
+    sales = frame(session, [line(), line(cantidad=0)] * 500).coalesce(1)
+    catalog = frame(session, [("Vino", "Bebidas")], CATALOG)
+
+    checking = cost_of(session, lambda: with_first_fault(sales, catalog).collect())
+    writing = cost_of(session, lambda: curation.validate_and_quarantine(sales, catalog, root))
+    assert writing["memory"] <= checking["memory"]
+    assert session.conf.get(setting, None) is None
+    assert bag(curation.clean_lines(session, root)) == bag([line()] * 500)
+    assert bag(curation.quarantined_lines(session, root), "motivo") == {("cantidad",): 500}

@@ -12,7 +12,9 @@ from tillworks.schemas import DATE, SALES, STRING, schema
 from tillworks.sources.tables import Table
 
 # The clean table and the quarantine are two folders that one pass writes and one step publishes.
-VALIDATED_SALES = Table("silver/validacion", schema(SALES, motivo=STRING, tabla=STRING), "tabla")
+VALIDATED_SALES = Table(
+    "silver/validacion", schema(SALES, motivo=STRING, tabla=STRING), "tabla", folder_count=2
+)
 REPAIRED_SALES = Table("silver/ventas_reparadas", schema(SALES, arreglos=STRING))
 SALES_BY_DAY = Table("silver/ventas_por_dia", schema(SALES, fecha=DATE), "fecha")
 SAMPLED_SALES = Table("silver/ventas_muestra", SALES)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.schemas import require_schema
+from tillworks.session import default_settings
 from tillworks.sources.storage import Manifest, Storage
 
 ROWS_PER_FILE = 10_000_000
@@ -29,16 +30,22 @@ ROWS_PER_FILE = 10_000_000
 COMPANIONS = "companions"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place under the lake root, its columns, and the one that names its folders."""
+    """A table's place under the lake root, its columns, and the one that names its folders.
+
+    Spark sorts all rows of a task by folder before it writes them. If the folders are known to be
+    few, `folder_count` has it stream the rows into all of them side by side instead.
+    """
 
     location: str
     schema: StructType
     partition_by: str | None = None
     at_fixed_path: bool = False
+    folder_count: int | None = None
 
     def open(self, spark: SparkSession, root: str) -> "Snapshot":
         """The table as published right now."""
@@ -169,7 +176,10 @@ class Snapshot:
         folder = self.new_folder()
         column = self.table.partition_by
         writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
-        writer.parquet(f"{self.path}/{folder}", partitionBy=column)
+        # Spark goes back to sorting once the number of open files reaches the setting.
+        count = self.table.folder_count
+        with default_settings(rows.sparkSession, {_OPEN_FILES: str(count + 1)} if count else {}):
+            writer.parquet(f"{self.path}/{folder}", partitionBy=column)
         if column is None:
             return {"": folder}
         names = self.manifest.storage.names(f"{self.path}/{folder}")
