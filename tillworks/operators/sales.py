@@ -10,14 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.clock import dated, readable_time
-from tillworks.functions.columns import count_values, sum_or_zero
+from tillworks.functions.columns import count_values, sum_or_zero, whole_quotient
 from tillworks.functions.money import line_cents, revenue_cents, rounded_quotient, to_euros
-from tillworks.operators.joins import stack
+from tillworks.operators.joins import as_lookup, join_null_safe, stack
 from tillworks.operators.ordering import highest_first
 from tillworks.schemas import GOLD_KEY, PRODUCT_KEY
+from tillworks.scratch import materialize
 
 FRESH_FOOD = "Alimentación Fresca"
 
+_WORD_BITS = 64
+
 
 def line_totals(sales: DataFrame) -> DataFrame:
     """Add `venta_total`, price times quantity."""
@@ -62,16 +65,49 @@ def revenue_subtotals(sales: DataFrame) -> DataFrame:
     is grouped by, which tells a subtotal from a group whose key is really null.
     """
     levels = F.lit(["tienda_categoria", "tienda", "categoria", "total"])
-    tickets = sales.groupBy("ticket_id", *GOLD_KEY).agg(sum_or_zero(line_cents()).alias("cents"))
-    totals = tickets.cube(*GOLD_KEY).agg(
-        levels[F.grouping_id()].alias("nivel"),
-        to_euros(F.sum("cents")).alias("ingresos_totales"),
-        count_values("ticket_id").alias("total_tickets"),
+    cells = materialize(sales.groupBy(*GOLD_KEY).agg(revenue_cents().alias("cents")))
+    revenue = cells.cube(*GOLD_KEY).agg(
+        levels[F.grouping_id()].alias("nivel"), to_euros(F.sum("cents")).alias("ingresos_totales")
     )
-    # A cube of no lines is empty, but the chain total always has its row.
-    chain = sales.sparkSession.range(1).select(F.lit("total").alias("nivel"))
     measures = [sum_or_zero(name).alias(name) for name in ("ingresos_totales", "total_tickets")]
-    return stack(totals, chain).groupBy("nivel", *GOLD_KEY).agg(*measures)
+    tickets = _ticket_subtotals(sales, cells.select("categoria").distinct())
+    return stack(revenue, tickets).groupBy("nivel", *GOLD_KEY).agg(*measures)
+
+
+def _ticket_subtotals(sales: DataFrame, categories: DataFrame) -> DataFrame:
+    """The exact `total_tickets` of each group at every `nivel`; the chain always has its row.
+
+    A cube would hold each ticket four times for each of its categories. Here a category is one bit
+    of a 64-bit word, so that a ticket takes one row per word.
+    """
+    code = F.col("code")
+    codes = categories.withColumn("code", F.monotonically_increasing_id())
+    places = {"word": whole_quotient(code, _WORD_BITS), "bit": (code % _WORD_BITS).cast("int")}
+    lookup = as_lookup(materialize(codes.withColumns(places).drop("code")))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
+    in_stores = materialize(
+        join_null_safe(sales.select("ticket_id", *GOLD_KEY), lookup, ["categoria"], "inner")
+        .groupBy("ticket_id", "tienda_id", "word")
+        .agg(F.bit_or(mask).alias("bits"))
+    )
+    in_chain = in_stores.groupBy("ticket_id", "word").agg(F.bit_or("bits").alias("bits"))
+    tickets = F.count("*").alias("total_tickets")
+
+    def per_category(words: DataFrame, *keys: str) -> DataFrame:
+        bits = words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+        held = bits.where(F.getbit("bits", "bit") == 1)
+        return held.groupBy(*keys, *places).agg(tickets).join(lookup, list(places)).drop(*places)
+
+    def overall(*keys: str) -> DataFrame:
+        return in_stores.select("ticket_id", *keys).distinct().groupBy(*keys).agg(tickets)
+
+    counts = {
+        "tienda_categoria": per_category(in_stores, "tienda_id"),
+        "tienda": overall("tienda_id"),
+        "categoria": per_category(in_chain),
+        "total": overall(),
+    }
+    return stack(*(rows.withColumn("nivel", F.lit(level)) for level, rows in counts.items()))
 
 
 def top_stores(sales: DataFrame, k: int = 10) -> DataFrame:
