@@ -5,13 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import bag, frame, line, review, rows, write_file
+from tests.support import bag, cost_of, frame, line, review, rows, write_file
 from tillworks.schemas import CATALOG, CUSTOMER_REVIEWS, GOLD, SALES
 from tillworks.sources.bronze import scan_bronze
 from tillworks.sources.layers import GOLD_REPORT, overwrite_gold
 from tillworks.sources.storage import Storage
 from tillworks.streaming import layers, reports, sessions, tickets
 from tillworks.streaming.inbox import read_inbox
+from tillworks.streaming.replay import replay, table_feed
 
 
 class Inbox:
@@ -209,3 +210,22 @@ def test_a_running_stream_picks_up_files_as_they_arrive(spark, root, inbox):
             assert scan_bronze(spark, root).count() == expected
     finally:
         running.stop()
+
+
+@pytest.mark.parametrize(
+    ("names", "copied"),
+    [(["p-1", "p-2", "p-10 {a,b}*[ñ]%"], False), ([f"lote_id={n}/p" for n in range(3)], True)],
+)
+def test_a_flat_folder_is_replayed_without_a_copy(spark, root, tmp_path, names, copied):
+    for batch, name in enumerate(names):
+        lines = [line(lote_id=batch), line(lote_id=batch, timestamp="ayer")]
+        write_file(tmp_path / "sales" / f"{name}.parquet", lines)
+    feeds = []
+    cost = cost_of(spark, lambda: feeds.append(table_feed(spark, str(tmp_path / "sales"), SALES)))
+    assert bool(cost["moved"]) == copied
+
+    replay(lambda: tickets.maintain_ticket_totals(feeds[0].stream, root), *feeds)
+    assert tickets.TICKET_TOTALS.open(spark, root).notes["increment"] == 2
+    assert bag(tickets.read_ticket_totals(spark, root)) == bag(
+        [("TIENDA_01", 1, time, 3, 3.0, 0, 2) for time in ("2024-03-04 10:00:00", "ayer")]
+    )

@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.operators.batches import batch_totals
 from tillworks.plans import sql
+from tillworks.schemas import SALES
 from tillworks.scratch import scratch_folder
 from tillworks.sources import inputs
 from tillworks.sources.bronze import scan_bronze
 from tillworks.sources.layers import GOLD_REPORT
 from tillworks.sources.tables import Table
 from tillworks.streaming import layers, reports, sessions, tickets
-from tillworks.streaming.replay import Feed, replay
+from tillworks.streaming.replay import Feed, replay, table_feed
 
 SalesJob = Callable[[DataFrame, str], StreamingQuery]
 
@@ -118,10 +119,10 @@ GROUP BY lote_id HAVING defectuosas * 25 > lineas
 def stream_sales_and_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live daily view per product from the sales and the review stream."""
     root = scratch_folder(spark)
-    sales = Feed(inputs.sales(spark, data_dir))
+    sales = table_feed(spark, inputs.sales_path(data_dir), SALES)
     reviews = Feed(inputs.reviews(spark, data_dir))
-    start = partial(reports.maintain_product_days, sales.stream, reviews.stream, root)
-    replay(start, sales, reviews)
+    job = partial(reports.maintain_product_days, root=root)
+    replay(lambda: job(sales.stream, reviews.stream), sales, reviews)
     return reports.PRODUCT_DAYS.read(spark, root).drop("semana")
 
 
@@ -142,7 +143,7 @@ WHERE producto IS NOT NULL
 def _replayed_lake(spark: SparkSession, data_dir: str, job: SalesJob) -> str:
     """The root of a new lake into which a job has streamed the landed lines."""
     root = scratch_folder(spark)
-    feed = Feed(inputs.sales(spark, data_dir))
+    feed = table_feed(spark, inputs.sales_path(data_dir), SALES)
     replay(lambda: job(feed.stream, root), feed)
     return root
 

@@ -8,7 +8,12 @@ from tillworks import schemas
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket lines landed so far. They have no key: identical lines are real sales."""
-    return _read(spark, data_dir, "bronze_ventas", schemas.SALES)
+    return spark.read.schema(schemas.SALES).parquet(sales_path(data_dir))
+
+
+def sales_path(data_dir: str) -> str:
+    """The file or folder that holds the ticket lines landed so far."""
+    return f"{data_dir}/bronze_ventas.parquet"
 
 
 def incoming_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,17 @@ from tillworks.schemas import SALES
 
 
 def read_inbox(
-    spark: SparkSession, folder: str, schema: StructType = SALES, max_files: int = 1000
+    spark: SparkSession,
+    folder: str,
+    schema: StructType = SALES,
+    max_files: int = 1000,
+    pattern: str = "*.parquet",
 ) -> DataFrame:
-    """The `.parquet` files under `folder`, at any depth, at most `max_files` per increment."""
+    """The matching files under `folder`, at any depth, at most `max_files` per increment."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files)
         # By default Spark passes over files that are a week older than the newest one.
         .option("maxFileAge", "36500d")
-        .parquet(folder, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        .parquet(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
     )

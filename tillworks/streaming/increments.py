@@ -45,10 +45,17 @@ class Increment:
         """Combine `rows` into a table of the same columns; return the partitions touched."""
         summary = materialize(combine(rows))
         touched = table.partitions_of(summary)
+        self.merge_into(table, touched, summary, combine)
+        return touched
+
+    def merge_into(
+        self, table: Table, touched: list[Any], rows: DataFrame, combine: Transformation
+    ) -> None:
+        """Combine `rows` with the stored ones of the partitions that they are known to touch."""
         stored = table.open(self.spark, self.root)
         if touched and not self.is_in(stored):
-            stored.replace(combine(stored.read(touched).unionByName(summary)), touched, self.notes)
-        return touched
+            parts = stored.read(touched).select(*rows.columns).union(rows)
+            stored.replace(combine(parts), touched, self.notes)
 
     def derive(
         self, table: Table, source: Table, partitions: list[Any], compute: Transformation

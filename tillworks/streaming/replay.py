@@ -1,11 +1,15 @@
 """Replaying stored tables through a streaming job, to build its tables from history."""
 
 import math
+import re
 from collections.abc import Callable
+from functools import partial
 from itertools import batched
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillworks.scratch import scratch_folder
 from tillworks.sources.storage import Storage
@@ -42,7 +46,51 @@ class Feed:
         return bool(files)
 
 
-def replay(start: Callable[[], StreamingQuery], *feeds: Feed) -> None:
+class InPlaceFeed:
+    """The `files` of a folder, released to a stream in `instalments` and read where they lie."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        files: list[str],
+        instalments: int,
+    ) -> None:
+        self._read = partial(read_inbox, spark, folder, schema)
+        self._pending = batched(sorted(files, key=_by_number), math.ceil(len(files) / instalments))
+        self._released: list[str] = []
+
+    @property
+    def stream(self) -> DataFrame:
+        """The files released so far. A resumed job skips those that it has read."""
+        names = (re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name) for name in self._released)
+        return self._read(pattern="{" + ",".join(names) + "}")
+
+    def release(self) -> bool:
+        """Let the next instalment arrive; return False if there is none left."""
+        files = next(self._pending, ())
+        self._released += files
+        return bool(files)
+
+
+def table_feed(
+    spark: SparkSession, path: str, schema: StructType, instalments: int = 3
+) -> Feed | InPlaceFeed:
+    """A feed of a Parquet table, which is copied only if it is no flat folder of enough files."""
+    rows = spark.read.schema(schema).parquet(path)
+    files = sorted(unquote(file.rpartition("/")[2]) for file in rows.inputFiles())
+    if len(files) >= instalments and files == Storage(spark).parquet_names(path):
+        return InPlaceFeed(spark, path, schema, files, instalments)
+    return Feed(rows, instalments)
+
+
+def replay(start: Callable[[], StreamingQuery], *feeds: Feed | InPlaceFeed) -> None:
     """Release the feeds' instalments in turn, starting the job afresh to catch up with each."""
     while any([feed.release() for feed in feeds]):
         start().awaitTermination()
+
+
+def _by_number(name: str) -> str:
+    """A sort key that puts `part-2` before `part-10`, as they were written."""
+    return re.sub(r"\d+", lambda number: number[0].zfill(20), name)

@@ -1,5 +1,7 @@
 """Running totals of receipts whose lines can arrive days apart."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,7 +38,8 @@ def maintain_ticket_totals(sales: DataFrame, root: str, every: str | None = None
     )
 
     def apply(parts: DataFrame, increment: Increment) -> None:
-        increment.fold_into(TICKET_TOTALS, parts, _combine)
+        # A summary would have a row per receipt, too many to shuffle twice.
+        increment.merge_into(TICKET_TOTALS, _sale_dates(parts), parts, _combine)
 
     return for_each_increment(lines, root, "ticket_totals", apply, every)
 
@@ -46,6 +49,12 @@ def read_ticket_totals(spark: SparkSession, root: str) -> DataFrame:
     return TICKET_TOTALS.read(spark, root).drop("fecha")
 
 
+def _sale_dates(parts: DataFrame) -> list[date | None]:
+    # Counting keeps the optimiser from merging the two steps and parsing the time of every line.
+    times = parts.select("timestamp").distinct()
+    return [day for day, _ in times.groupBy(readable_date("timestamp")).count().collect()]
+
+
 def _combine(parts: DataFrame) -> DataFrame:
     totals = by_ticket(parts).agg(
         F.sum("lineas").alias("lineas"),
