@@ -133,3 +133,24 @@ def without_moving_lines(spark, operator) -> list[tuple]:
 def test_centrality_moves_receipts_and_not_lines(spark):
     found = without_moving_lines(spark, affinity.product_centrality)
     assert found == [(name, 5, pytest.approx(1 / 6)) for name in "abcdef"]
+
+
+def test_groups_move_receipts_and_not_lines(spark):
+    found = without_moving_lines(spark, affinity.product_affinity_groups)
+    assert found == [(name, "a", 6) for name in "abcdef"]
+
+
+def test_sets_move_receipts_and_not_lines(spark):
+    found = without_moving_lines(spark, affinity.frequent_product_sets)
+    sets = (list(held) for size in range(2, 7) for held in combinations("abcdef", size))
+    assert found == sorted((held, len(held), 2000) for held in sets)
+
+
+def test_rules_move_receipts_and_not_lines(spark):
+    found = without_moving_lines(spark, association_rules)
+    assert [rule[2:] for rule in found] == [(2000, 1.0, 1.0)] * (6 * 31)
+
+
+def test_pair_affinity_moves_receipts_and_not_lines(spark):
+    found = without_moving_lines(spark, affinity.product_pair_affinity)
+    assert found == [(*pair, 2000, 1.0, 1.0, 1.0) for pair in combinations("abcdef", 2)]
