@@ -6,9 +6,10 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import cost_of, database, frame, line, rows
+from tests.support import cost_of, database, frame, line, rows, session_with
 from tillworks.operators import affinity, baskets
 from tillworks.operators.affinity import association_rules
+from tillworks.operators.joins import BROADCAST_LIMIT_SETTING
 from tillworks.plans.products import frequent_product_sets
 from tillworks.plans.sql import IN_TICKET
 
@@ -154,3 +155,15 @@ def test_rules_move_receipts_and_not_lines(spark):
 def test_pair_affinity_moves_receipts_and_not_lines(spark):
     found = without_moving_lines(spark, affinity.product_pair_affinity)
     assert found == [(*pair, 2000, 1.0, 1.0, 1.0) for pair in combinations("abcdef", 2)]
+
+
+def test_too_many_products_to_broadcast_move_only_the_lines_of_rare_ones(spark):
+    session = session_with(spark, {BROADCAST_LIMIT_SETTING: "2048"})
+    lines = [line(ticket_id=ticket, producto=name) for ticket in range(2000) for name in "abcdef"]
+    lines += [line(ticket_id=ticket, producto=f"r{ticket // 5}") for ticket in range(300)]
+    sales, made = frame(session, lines), []
+    cost = cost_of(session, lambda: made.append(baskets.encode_baskets(sales, 5)))
+    assert 0 < cost["moved"] < 3 * 2000
+    counted = [((a, b), n) for a, b, n in rows(baskets.frequent_pairs(made[0]))]
+    rare = {(name, f"r{number}"): 5 for name in "abcdef" for number in range(60)}
+    assert named(made[0], counted) == dict.fromkeys(combinations("abcdef", 2), 2000) | rare

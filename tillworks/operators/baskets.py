@@ -12,13 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import as_lookup, join_lookup, stack
+from tillworks.operators.joins import as_lookup, broadcast_limit, fits_broadcast, join_lookup, stack
 from tillworks.operators.tickets import by_ticket, ticket_lines
 from tillworks.schemas import TICKET_KEY
 from tillworks.scratch import materialize
 
 MAX_ORDINARY_LINES = 512
 
+# Room in a broadcast for one product with a long name.
+_PRODUCT_BYTES = 256
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -67,7 +70,7 @@ def encode_baskets(
             F.monotonically_increasing_id().alias("item"), "producto"
         )
     )
-    coded = join_lookup(lines, products, ["producto"], TICKET_KEY)
+    coded = _with_items(lines, products)
     items = F.sort_array(F.collect_set("item")).alias("items")
 
     oversized, repetitive = None, []
@@ -81,6 +84,20 @@ def encode_baskets(
     return Baskets(count, min_shared, max_lines, products, ordinary, oversized)
 
 
+def _with_items(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines of `products` with their `item`, shuffling at most those of the rarer products."""
+    if fits_broadcast(products):
+        return lines.join(F.broadcast(products), "producto")
+    room = broadcast_limit(lines.sparkSession) // _PRODUCT_BYTES
+    coded = []
+    if room > 0:
+        best_sellers = materialize(products.orderBy(F.desc("item")).limit(room))
+        if fits_broadcast(best_sellers):
+            coded = [lines.join(F.broadcast(best_sellers), "producto")]
+            lines = lines.join(F.broadcast(best_sellers), "producto", "left_anti")
+    return stack(*coded, join_lookup(lines, products, ["producto"], TICKET_KEY))
+
+
 def _split_by_size(members: DataFrame, max_items: int) -> tuple[DataFrame, DataFrame | None]:
     """The members of baskets with up to `max_items`, and those of the others if there are any."""
     large = materialize(members.groupBy("basket").count().where(F.col("count") > max_items))

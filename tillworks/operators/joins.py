@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -19,12 +19,16 @@ _FIELD_BYTES = 8
 _MAX_FILTER_WORDS = 2**21
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a broadcast table may hold."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether `rows`, which should be stored or materialised, may be broadcast."""
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
     row_bytes = sum(map(_field_bytes, rows.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
     (size,) = rows.agg(F.sum(row_bytes)).first()
-    return (size or 0) <= int(limit)
+    return (size or 0) <= broadcast_limit(rows.sparkSession)
 
 
 def _field_bytes(field: StructField) -> Column:
