@@ -140,7 +140,7 @@ def physical_plan(result: DataFrame) -> str:
 
 
 def cost_of(spark: SparkSession, action: Callable[[], object]) -> Counter:
-    """The rows that `action` shuffles or writes (`moved`), and a stage's most bytes of `memory`."""
+    """Rows shuffled or written (`moved`), bytes `spilled`, and a stage's most bytes of `memory`."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -154,5 +154,6 @@ def cost_of(spark: SparkSession, action: Callable[[], object]) -> Counter:
     for number in filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds}):
         stage = context._jsc.sc().statusStore().lastStageAttempt(number)
         cost["moved"] += stage.shuffleWriteRecords() + stage.outputRecords()
+        cost["spilled"] += stage.diskBytesSpilled()
         cost["memory"] = max(cost["memory"], stage.peakExecutionMemory())
     return cost

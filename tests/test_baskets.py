@@ -14,6 +14,7 @@ from tillworks.plans.products import frequent_product_sets
 from tillworks.plans.sql import IN_TICKET
 
 MIN_SHARED = 4
+SORT_ROWS_SETTING = "spark.shuffle.spill.numElementsForceSpillThreshold"
 
 
 def random_lines() -> list[dict]:
@@ -167,3 +168,33 @@ def test_too_many_products_to_broadcast_move_only_the_lines_of_rare_ones(spark):
     counted = [((a, b), n) for a, b, n in rows(baskets.frequent_pairs(made[0]))]
     rare = {(name, f"r{number}"): 5 for name in "abcdef" for number in range(60)}
     assert named(made[0], counted) == dict.fromkeys(combinations("abcdef", 2), 2000) | rare
+
+
+def without_spilling(spark, operator, sort_rows: int) -> list[tuple]:
+    """The result for 2,000 receipts of six products read by one task, if sorts hold `sort_rows`."""
+    lines = [line(ticket_id=ticket, producto=name) for ticket in range(2000) for name in "abcdef"]
+    sales, found = frame(spark, lines).coalesce(1), []
+    settings = spark.sparkContext._jsc.sc().conf()
+    settings.set(SORT_ROWS_SETTING, str(sort_rows))
+    try:
+        cost = cost_of(spark, lambda: found.extend(rows(operator(sales))))
+    finally:
+        settings.remove(SORT_ROWS_SETTING)
+    assert cost["moved"] > 0 and cost["spilled"] == 0
+    return sorted(found)
+
+
+def test_sets_sort_receipts_and_not_lines(spark):
+    found = without_spilling(spark, affinity.frequent_product_sets, sort_rows=3000)
+    sets = (list(held) for size in range(2, 7) for held in combinations("abcdef", size))
+    assert found == sorted((held, len(held), 2000) for held in sets)
+
+
+def test_receipts_scattered_over_batches_and_tasks_are_whole(spark):
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    lines = random_lines() * 2
+    random.Random(2).shuffle(lines)
+    encoded = baskets.encode_baskets(frame(session, lines).coalesce(3), MIN_SHARED)
+    members = [(row["ticket_id"], row["producto"]) for row in lines]
+    expected = sets_by_intersection(members, MIN_SHARED)
+    assert named(encoded, rows(baskets.frequent_itemsets(encoded))) == expected

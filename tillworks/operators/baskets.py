@@ -7,8 +7,10 @@ such as a stuck till's, is never gathered in one place: it is counted exactly by
 the pairs and sets that can reach the threshold.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tillworks.operators.joins import as_lookup, broadcast_limit, fits_broadcast
 from tillworks.operators.tickets import by_ticket, ticket_lines
 from tillworks.schemas import TICKET_KEY
 from tillworks.scratch import materialize
+from tillworks.workers import ship_with_tasks
 
 MAX_ORDINARY_LINES = 512
 
@@ -80,10 +83,30 @@ def encode_baskets(
         few, oversized = _split_by_size(materialize(members.distinct()), max_lines)
         repetitive = [few.groupBy("basket").agg(items)]
         coded = coded.join(long_receipts, list(TICKET_KEY), "left_anti")
-    ordinary = materialize(stack(by_ticket(coded).agg(items), *repetitive).select("items"))
+    ordinary = materialize(stack(_gathered(coded), *repetitive).select("items"))
     return Baskets(count, min_shared, max_lines, products, ordinary, oversized)
 
 
+def _gathered(coded: DataFrame) -> DataFrame:
+    """One row per receipt with its sorted `items`, wherever its lines lie.
+
+    `collect_set` would sort all lines of a scan task before the shuffle, and spill them. Instead
+    each Arrow batch is reduced to parts of receipts, which go to the shuffle unsorted.
+    """
+    ship_with_tasks()
+    schema = coded.select(*TICKET_KEY, F.array("item").alias("items")).schema
+    parts = coded.select(*TICKET_KEY, "item").mapInArrow(_receipt_parts, schema)
+    items = F.sort_array(F.array_distinct(F.flatten(F.collect_list("items"))))
+    return by_ticket(parts.repartition(*TICKET_KEY)).agg(items.alias("items"))
+
+
+def _receipt_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        receipts = pa.Table.from_batches([batch]).group_by(list(TICKET_KEY), use_threads=False)
+        parts = receipts.aggregate([("item", "distinct")]).select([*TICKET_KEY, "item_distinct"])
+        yield from parts.rename_columns([*TICKET_KEY, "items"]).to_batches()
+
+
 def _with_items(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The lines of `products` with their `item`, shuffling at most those of the rarer products."""
     if fits_broadcast(products):
