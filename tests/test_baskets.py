@@ -198,3 +198,9 @@ def test_receipts_scattered_over_batches_and_tasks_are_whole(spark):
     members = [(row["ticket_id"], row["producto"]) for row in lines]
     expected = sets_by_intersection(members, MIN_SHARED)
     assert named(encoded, rows(baskets.frequent_itemsets(encoded))) == expected
+
+
+def test_rules_gather_more_lines_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "_LINES_PER_TASK", 300)
+    found = without_spilling(spark, association_rules, sort_rows=100)
+    assert [rule[2:] for rule in found] == [(2000, 1.0, 1.0)] * (6 * 31)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import sum_or_zero
 from tillworks.operators.joins import as_lookup, broadcast_limit, fits_broadcast, join_lookup, stack
 from tillworks.operators.tickets import by_ticket, ticket_lines
 from tillworks.schemas import TICKET_KEY
@@ -24,6 +25,8 @@ MAX_ORDINARY_LINES = 512
 
 # Room in a broadcast for one product with a long name.
 _PRODUCT_BYTES = 256
+# The lines that one task gathers: few enough to sort in memory even if each arrives on its own.
+_LINES_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -59,10 +62,11 @@ def encode_baskets(
     receipts = by_ticket(lines).count()
     census = materialize(
         receipts.groupBy(*(F.when(is_long, F.col(key)).alias(key) for key in TICKET_KEY))
-        .count()
+        .agg(F.count("*").alias("receipts"), F.sum("count").alias("lines"))
         .withColumn("basket", F.monotonically_increasing_id())
     )
-    count, long_count = census.agg(F.zeroifnull(F.sum("count")), F.count("ticket_id")).first()
+    totals = census.agg(sum_or_zero("receipts"), sum_or_zero("lines"), F.count("ticket_id"))
+    count, line_count, long_count = totals.first()
     if one_in is not None:
         min_shared = max(min_shared, -(-count // one_in))
 
@@ -83,21 +87,23 @@ def encode_baskets(
         few, oversized = _split_by_size(materialize(members.distinct()), max_lines)
         repetitive = [few.groupBy("basket").agg(items)]
         coded = coded.join(long_receipts, list(TICKET_KEY), "left_anti")
-    ordinary = materialize(stack(_gathered(coded), *repetitive).select("items"))
+    ordinary = materialize(stack(_gathered(coded, line_count), *repetitive).select("items"))
     return Baskets(count, min_shared, max_lines, products, ordinary, oversized)
 
 
-def _gathered(coded: DataFrame) -> DataFrame:
+def _gathered(coded: DataFrame, line_count: int) -> DataFrame:
     """One row per receipt with its sorted `items`, wherever its lines lie.
 
     `collect_set` would sort all lines of a scan task before the shuffle, and spill them. Instead
-    each Arrow batch is reduced to parts of receipts, which go to the shuffle unsorted.
+    each Arrow batch is reduced to parts of receipts, which go to the shuffle unsorted. More lines
+    get more tasks to join the parts, so that the sort after the shuffle does not grow either.
     """
     ship_with_tasks()
     schema = coded.select(*TICKET_KEY, F.array("item").alias("items")).schema
     parts = coded.select(*TICKET_KEY, "item").mapInArrow(_receipt_parts, schema)
+    parts = parts.repartition(_tasks(parts, line_count, _LINES_PER_TASK), *TICKET_KEY)
     items = F.sort_array(F.array_distinct(F.flatten(F.collect_list("items"))))
-    return by_ticket(parts.repartition(*TICKET_KEY)).agg(items.alias("items"))
+    return by_ticket(parts).agg(items.alias("items"))
 
 
 def _receipt_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,6 +113,11 @@ def _receipt_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from parts.rename_columns([*TICKET_KEY, "items"]).to_batches()
 
 
+def _tasks(rows: DataFrame, amount: int, per_task: int) -> int:
+    """Enough tasks for each to get at most `per_task` of `amount`, and for every core to work."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-amount // per_task))
+
+
 def _with_items(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The lines of `products` with their `item`, shuffling at most those of the rarer products."""
     if fits_broadcast(products):
