@@ -204,3 +204,19 @@ def test_rules_gather_more_lines_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(baskets, "_LINES_PER_TASK", 300)
     found = without_spilling(spark, association_rules, sort_rows=100)
     assert [rule[2:] for rule in found] == [(2000, 1.0, 1.0)] * (6 * 31)
+
+
+def test_pair_affinity_does_not_shuffle_each_pair_once_per_gathering_task(spark, monkeypatch):
+    cores, names = spark.sparkContext.defaultParallelism, [f"p{number}" for number in range(10, 50)]
+    pairs, tickets = list(combinations(names, 2)), 50 * cores
+    monkeypatch.setattr(baskets, "_LINES_PER_TASK", 5 * len(names))
+    lines = [line(ticket_id=ticket, producto=name) for ticket in range(tickets) for name in names]
+    sales, found = frame(spark, lines), []
+    cost = cost_of(spark, lambda: found.extend(rows(affinity.product_pair_affinity(sales))))
+    assert 0 < cost["moved"] < 2 * cores * len(pairs)
+    assert sorted(found) == [(*pair, tickets, 1.0, 1.0, 1.0) for pair in pairs]
+
+
+def test_pair_affinity_sorts_receipts_and_not_lines(spark):
+    found = without_spilling(spark, affinity.product_pair_affinity, sort_rows=3000)
+    assert found == [(*pair, 2000, 1.0, 1.0, 1.0) for pair in combinations("abcdef", 2)]

@@ -27,6 +27,8 @@ MAX_ORDINARY_LINES = 512
 _PRODUCT_BYTES = 256
 # The lines that one task gathers: few enough to sort in memory even if each arrives on its own.
 _LINES_PER_TASK = 2_000_000
+# The baskets that one task counts: enough for most of its pairs to repeat before the shuffle.
+_BASKETS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -88,6 +90,8 @@ def encode_baskets(
         repetitive = [few.groupBy("basket").agg(items)]
         coded = coded.join(long_receipts, list(TICKET_KEY), "left_anti")
     ordinary = materialize(stack(_gathered(coded, line_count), *repetitive).select("items"))
+    # Every task shuffles its own count of each pair that it meets, so fewer tasks shuffle less.
+    ordinary = ordinary.coalesce(_tasks(ordinary, count, _BASKETS_PER_TASK))
     return Baskets(count, min_shared, max_lines, products, ordinary, oversized)
 
 
