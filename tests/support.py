@@ -140,7 +140,7 @@ def physical_plan(result: DataFrame) -> str:
 
 
 def cost_of(spark: SparkSession, action: Callable[[], object]) -> Counter:
-    """Rows shuffled or written (`moved`), bytes `spilled`, and a stage's most bytes of `memory`."""
+    """Rows `read`, rows shuffled or written (`moved`), bytes `spilled` and peak stage `memory`."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -153,6 +153,7 @@ def cost_of(spark: SparkSession, action: Callable[[], object]) -> Counter:
     # Spark forgets skipped stages first.
     for number in filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds}):
         stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        cost["read"] += stage.inputRecords()
         cost["moved"] += stage.shuffleWriteRecords() + stage.outputRecords()
         cost["spilled"] += stage.diskBytesSpilled()
         cost["memory"] = max(cost["memory"], stage.peakExecutionMemory())

@@ -5,10 +5,11 @@ from datetime import date, datetime
 import duckdb
 import pytest
 
-from tests.support import bag, database, failing, frame, line, rows
+from tests.support import bag, cost_of, database, failing, frame, line, rows
 from tillworks.jobs import history, mart
 from tillworks.jobs.refresh import refresh_gold
-from tillworks.jobs.scripts import StatementFailed, run_script
+from tillworks.jobs.scripts import StatementFailed, run_script, standard_questions
+from tillworks.operators.sales import FRESH_FOOD
 from tillworks.plans.warehouse import MEMBER_TOTALS_SQL, load_sales_mart
 from tillworks.schemas import CATALOG, GOLD, UPLOADS
 from tillworks.sources.bronze import append_bronze, replace_batches, scan_bronze
@@ -20,6 +21,10 @@ def by_path(folder: str):
     return bag(duckdb.read_parquet(f"{folder}/*.parquet").fetchall())
 
 
+def standard_answers(spark, root: str) -> dict[str, list[tuple]]:
+    return {name: rows(answer) for name, answer in run_script(spark, root, standard_questions())}
+
+
 def test_fixed_paths_hold_only_current_rows(spark, root):
     append_bronze(frame(spark, [line(), line(lote_id=2)]).coalesce(1), root)
     refresh_gold(spark, root)
@@ -63,6 +68,41 @@ def test_a_script_is_split_outside_quotes_and_comments_and_names_its_failure(spa
         next(answers)
 
 
+def test_a_view_that_cannot_be_materialised_fails_its_own_statement(spark, root):
+    script = """-- materialize: broken
+        CREATE TEMPORARY VIEW broken AS SELECT raise_error('no') AS error;
+        SELECT * FROM broken"""
+    with pytest.raises(StatementFailed, match="statement 1 "):
+        next(run_script(spark.newSession(), root, script))
+
+
+def test_the_standard_questions_scan_bronze_four_times(spark, root):
+    append_bronze(frame(spark, [line(categoria=FRESH_FOOD)] * 1000), root)
+    refresh_gold(spark, root)
+    assert cost_of(spark, lambda: standard_answers(spark, root))["read"] // 1000 == 4
+
+
+def test_shared_totals_keep_nulls_and_repeats_and_never_outlive_a_run(spark, root):
+    _, count = next(run_script(spark, root, standard_questions()))
+    assert rows(count) == [(0,)]
+
+    nameless = [line(tienda_id=None), line(tienda_id=None, categoria=None)] * 2
+    blank = line(categoria=FRESH_FOOD, ticket_id=None, precio_unitario=None, cantidad=None)
+    append_bronze(frame(spark, [*nameless, blank, line(tienda_id="", cantidad=-2)]), root)
+    refresh_gold(spark, root)
+    assert standard_answers(spark, root) == {
+        "bronze_row_count": [(6,)],
+        "invalid_line_count": [(1,)],
+        "top_stores": [(None, 4, 1), ("", -2, 1), ("TIENDA_01", None, 0)],
+        "avg_line_by_category": [(None, 1), ("Bebidas", 0), (FRESH_FOOD, None)],
+        "below_average": [("", -2, -2.5), ("TIENDA_01", 0, -0.5)],
+        "sales_by_hour": [(10, 2)],
+        "top_stores_in_category": [("TIENDA_01", None)],
+        "category_summary": [(None, 2, 1, 1), ("Bebidas", 0, 1, 0), (FRESH_FOOD, None, 0, None)],
+        "reconcile_by_store": [("", -2, -2, 0), ("TIENDA_01", None, 0, None)],
+    }
+
+
 def test_gold_as_of_a_day_counts_what_had_arrived(spark, root):
     uploads = frame(spark, [(n, "x.parquet", datetime(2024, 3, n, 23)) for n in (1, 3, 5)], UPLOADS)
     lines = [line(), line(lote_id=3, cantidad=0), line(lote_id=99, ticket_id=None)]

Share one set of totals between the questions of run_sql_questions

Symptom: Eight of the nine standard questions each scanned all of Bronze, and six of them worked out the line amounts again.
Evidence: On 11.3M lines run_sql_questions read 112.9M rows in ten full scans and shuffled 357 MB, 193 MB of it for two ticket counts that carried sums along.
Fix: The script totals Bronze once per store and category, in a view that the new "-- materialize:" comment has computed once per run; only the hours and the two distinct ticket counts still read lines, and top_stores counts tickets for its ten stores alone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1481 -> 1180 s, shuffle 3.49 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.72 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 772 -> 638 MB; at 6 GB of input CPU 7068 -> 5008 s, shuffle 23.30 -> 17.49 GB, spill 0.00 -> 0.00 GB, read 24.58 -> 16.27 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1452 -> 1144 s, shuffle 3.21 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.97 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -6,23 +6,38 @@ CREATE OR REPLACE TEMPORARY FUNCTION nearest_quotient(total DECIMAL(38, 0), n BI
 RETURNS BIGINT
 RETURN (2 * total + if(total < 0, -n, n)) DIV (2 * if(n = 0, NULL, n));
 
+-- name: question_totals
+-- materialize: question_totals
+-- All that adds up over stores and categories, from one scan. Distinct tickets do not add up.
+CREATE OR REPLACE TEMPORARY VIEW question_totals AS
+SELECT tienda_id, categoria, count(*) AS lines,
+       count_if(precio_unitario <= 0 OR cantidad <= 0) AS invalid,
+       sum(precio_unitario::DECIMAL(14, 2) * cantidad) AS revenue,
+       count(precio_unitario * cantidad) AS priced,
+       sum(cantidad) AS units, count(cantidad) AS counted
+FROM v_bronze_ventas GROUP BY ALL;
+
 -- name: bronze_row_count
-SELECT count(*) AS total_filas_bronze FROM v_bronze_ventas;
+SELECT coalesce(sum(lines), 0) AS total_filas_bronze FROM question_totals;
 
 -- name: invalid_line_count
-SELECT count_if(precio_unitario <= 0 OR cantidad <= 0) AS errores FROM v_bronze_ventas;
+SELECT coalesce(sum(invalid), 0) AS errores FROM question_totals;
 
 -- name: top_stores
-SELECT tienda_id, sum(precio_unitario::DECIMAL(14, 2) * cantidad) AS total_ventas,
+-- The stores are chosen first, so that only their tickets are counted.
+WITH best AS (
+    SELECT tienda_id, sum(revenue) AS total_ventas FROM question_totals GROUP BY ALL
+    ORDER BY total_ventas DESC NULLS LAST, tienda_id NULLS LAST LIMIT 10
+)
+SELECT /*+ BROADCAST(best) */ best.tienda_id, total_ventas,
        count(DISTINCT ticket_id) AS tickets_emitidos
-FROM v_bronze_ventas GROUP BY ALL
+FROM v_bronze_ventas sold JOIN best ON sold.tienda_id <=> best.tienda_id GROUP BY ALL
 ORDER BY total_ventas DESC NULLS LAST, tienda_id NULLS LAST LIMIT 10;
 
 -- name: avg_line_by_category
 WITH totals AS (
-    SELECT categoria, sum(precio_unitario::DECIMAL(14, 2) * cantidad) * 100 AS cents,
-           count(precio_unitario * cantidad) AS priced
-    FROM v_bronze_ventas GROUP BY ALL
+    SELECT categoria, sum(revenue) * 100 AS cents, sum(priced) AS priced
+    FROM question_totals GROUP BY ALL
 )
 SELECT categoria, nearest_quotient(cents::DECIMAL(38, 0), priced) / 100 AS ticket_medio
 FROM totals ORDER BY ticket_medio DESC NULLS LAST, categoria NULLS LAST;
@@ -47,16 +62,19 @@ SELECT hora_dia, sum(precio_unitario::DECIMAL(14, 2) * cantidad) AS ventas_total
 FROM timed GROUP BY ALL ORDER BY hora_dia NULLS LAST;
 
 -- name: top_stores_in_category
-SELECT tienda_id, sum(precio_unitario::DECIMAL(14, 2) * cantidad) AS ventas_fresco
-FROM ventas_raw WHERE categoria = 'Alimentación Fresca' GROUP BY ALL
+SELECT tienda_id, sum(revenue) AS ventas_fresco
+FROM question_totals WHERE categoria = 'Alimentación Fresca' GROUP BY ALL
 ORDER BY ventas_fresco DESC NULLS LAST, tienda_id NULLS LAST LIMIT 10;
 
 -- name: category_summary
-WITH totals AS (
-    SELECT categoria, sum(precio_unitario::DECIMAL(14, 2) * cantidad) AS total_ventas,
-           count(DISTINCT ticket_id) AS num_tickets,
-           sum(cantidad) * 100 AS hundredths, count(cantidad) AS counted
-    FROM ventas_raw GROUP BY ALL
+WITH parts AS (
+    SELECT categoria, revenue, units, counted, 0 AS tickets FROM question_totals
+    UNION ALL
+    SELECT categoria, NULL, NULL, 0, count(DISTINCT ticket_id) FROM ventas_raw GROUP BY categoria
+), totals AS (
+    SELECT categoria, sum(revenue) AS total_ventas, sum(tickets) AS num_tickets,
+           sum(units) * 100 AS hundredths, sum(counted) AS counted
+    FROM parts GROUP BY ALL
 )
 SELECT categoria, total_ventas, num_tickets,
        nearest_quotient(hundredths, counted) / 100 AS items_por_ticket
@@ -65,8 +83,7 @@ FROM totals ORDER BY total_ventas DESC NULLS LAST, categoria NULLS LAST;
 -- name: reconcile_by_store
 -- The lines are summed before the join, so that it does not multiply them.
 WITH sold AS (
-    SELECT tienda_id, sum(precio_unitario::DECIMAL(14, 2) * cantidad) AS revenue
-    FROM v_bronze_ventas GROUP BY ALL
+    SELECT tienda_id, sum(revenue) AS revenue FROM question_totals GROUP BY ALL
 ), published AS (
     SELECT tienda_id, ingresos_totales::DECIMAL(20, 2) AS amount, count(*) AS copies
     FROM v_gold_reporte GROUP BY ALL
@@ -75,3 +92,5 @@ SELECT tienda_id, revenue * copies AS calculado_desde_bronze, amount AS guardado
        revenue * copies - amount AS diferencia
 FROM sold JOIN published USING (tienda_id)
 ORDER BY diferencia DESC NULLS LAST, tienda_id, guardado_en_gold;
+
+DROP VIEW question_totals;

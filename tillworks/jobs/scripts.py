@@ -13,6 +13,7 @@ _COMMENT = re.compile(r"--[^\n]*|/\*.*?\*/", re.DOTALL)
 _QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:{_COMMENT.pattern}|{_QUOTED}|[^;])+", re.DOTALL)
 _NAME = re.compile(r"^\s*-- name: *(\S+)", re.MULTILINE)
+_MATERIALIZE = re.compile(r"^\s*-- materialize: *(\S+)", re.MULTILINE)
 
 
 class StatementFailed(RuntimeError):
@@ -29,6 +30,9 @@ def run_script(spark: SparkSession, root: str, script: str) -> Iterator[tuple[st
 
     A comment line `-- name: top_stores` names a statement; otherwise its number does. An answer is
     computed before the next statement starts, and keeps its order.
+
+    A comment line `-- materialize: totals` has the view of that name computed once, right after the
+    statement, so that later statements share its rows instead of each computing them again.
     """
     layer_views(spark, root)
     statements = [text for text in _STATEMENT.findall(script) if _COMMENT.sub("", text).strip()]
@@ -38,6 +42,8 @@ def run_script(spark: SparkSession, root: str, script: str) -> Iterator[tuple[st
         try:
             result = spark.sql(statement)
             answer = materialize(result) if result.columns else None
+            for view in _MATERIALIZE.findall(statement):
+                materialize(spark.table(view)).createOrReplaceTempView(view)
         except Exception as error:
             raise StatementFailed(f"statement {number} ({name}) failed") from error
         if answer is not None:
