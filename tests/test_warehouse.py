@@ -5,7 +5,8 @@ from datetime import date, datetime
 import duckdb
 import pytest
 
-from tests.support import bag, cost_of, database, failing, frame, line, rows
+from tests.awkward import ODD_TIMES
+from tests.support import bag, cost_of, database, failing, frame, line, physical_plan, rows
 from tillworks.jobs import history, mart
 from tillworks.jobs.refresh import refresh_gold
 from tillworks.jobs.scripts import StatementFailed, run_script, standard_questions
@@ -13,7 +14,7 @@ from tillworks.operators.sales import FRESH_FOOD
 from tillworks.plans.warehouse import MEMBER_TOTALS_SQL, load_sales_mart
 from tillworks.schemas import CATALOG, GOLD, UPLOADS
 from tillworks.sources.bronze import append_bronze, replace_batches, scan_bronze
-from tillworks.sources.layers import overwrite_gold, scan_gold
+from tillworks.sources.layers import layer_views, overwrite_gold, scan_gold
 from tillworks.sources.storage import Storage
 
 
@@ -103,6 +104,22 @@ def test_shared_totals_keep_nulls_and_repeats_and_never_outlive_a_run(spark, roo
     }
 
 
+def test_strptime_casts_till_times_and_agrees_with_parsing_by_pattern(spark, root):
+    # The damaged times are made up for this test.
+    texts = [*ODD_TIMES, "+02024-03-04 10:00:00", "2024-13-04 10:00:00", "2016-12-31 23:59:60"]
+    append_bronze(frame(spark, [line(timestamp=text) for text in texts]), root)
+    layer_views(spark, root)
+
+    def parsed(layout: str):
+        time = f"strptime(timestamp, '{layout}')::STRING"
+        return spark.table("ventas_raw").selectExpr("timestamp", time)
+
+    as_tills_send = parsed("%Y-%m-%d %H:%M:%S")
+    assert "try_cast" in physical_plan(as_tills_send)
+    assert bag(as_tills_send) == bag(parsed("yyyy-MM-dd HH:mm:ss"))
+    assert ("2024-13-04 10:00:00", "2024-04-13 10:00:00") in bag(parsed("%Y-%d-%m %H:%M:%S"))
+
+
 def test_gold_as_of_a_day_counts_what_had_arrived(spark, root):
     uploads = frame(spark, [(n, "x.parquet", datetime(2024, 3, n, 23)) for n in (1, 3, 5)], UPLOADS)
     lines = [line(), line(lote_id=3, cantidad=0), line(lote_id=99, ticket_id=None)]

Parse each sale time once in run_sql_questions

Symptom: The hourly question was the dearest statement of the standard script, though it shuffles only a few hundred rows.
Evidence: strptime parsed every text twice, once on trial and once for its value; on 11.3M lines that stage took 18 and 22 CPU s in two runs, in which landing all lines took 13 and 22 s.
Fix: For the tills' own layout, strptime casts texts of the right shape once; other texts and layouts are parsed by pattern as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1481 -> 1180 s, shuffle 3.49 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.72 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 772 -> 638 MB; at 6 GB of input CPU 7068 -> 5008 s, shuffle 23.30 -> 17.49 GB, spill 0.00 -> 0.00 GB, read 24.58 -> 16.27 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1452 -> 1144 s, shuffle 3.21 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.97 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -15,6 +15,9 @@ REVIEWS = Table("bronze/reviews", schemas.REVIEWS, at_fixed_path=True)
 
 # The C library's time directives and the Spark patterns that mean the same.
 _TIME_DIRECTIVES = {"%Y": "yyyy", "%m": "MM", "%d": "dd", "%H": "HH", "%M": "mm", "%S": "ss"}
+# The tills' layout, and the texts for which a cast gives the same time as parsing by that layout.
+_TILL_LAYOUT = "%Y-%m-%d %H:%M:%S"
+_CASTABLE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def scan_gold(spark: SparkSession, root: str) -> DataFrame | None:
@@ -57,13 +60,19 @@ def layer_views(spark: SparkSession, root: str) -> None:
 
 
 def _define_strptime(spark: SparkSession) -> None:
-    """Give ad-hoc SQL a `strptime(text, '%Y-%m-%d ...')`, which is null for unreadable times."""
+    """Give ad-hoc SQL a `strptime(text, '%Y-%m-%d ...')`, which is null for unreadable times.
+
+    `to_timestamp_ntz` raises on bad text, so it needs a trial parse first. Times as the tills send
+    them are cast instead, which costs far less than parsing them twice.
+    """
     pattern = "layout"
     for directive, letters in _TIME_DIRECTIVES.items():
         pattern = f"replace({pattern}, '{directive}', '{letters}')"
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION strptime(text STRING, layout STRING)
             RETURNS TIMESTAMP_NTZ
-            RETURN if(year(try_to_timestamp(text, {pattern})) BETWEEN 1 AND 9999,
-                      to_timestamp_ntz(text, {pattern}), NULL)"""
+            RETURN CASE WHEN layout = '{_TILL_LAYOUT}' AND text RLIKE r'{_CASTABLE}'
+                        THEN try_cast(text AS TIMESTAMP_NTZ)
+                        WHEN year(try_to_timestamp(text, {pattern})) BETWEEN 1 AND 9999
+                        THEN to_timestamp_ntz(text, {pattern}) END"""
     )
