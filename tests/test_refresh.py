@@ -5,13 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, call, frame, line, reply_body, rows
+from tests.support import bag, call, cost_of, frame, line, reply_body, rows, write_file
 from tillworks.jobs import refresh
 from tillworks.operators.dashboard import dashboard_kpis
 from tillworks.operators.enrichment import recorded_model
 from tillworks.schemas import GOLD, MODEL_REPLIES
 from tillworks.sources import layers
-from tillworks.sources.bronze import append_bronze, bronze_folder, scan_bronze
+from tillworks.sources.bronze import append_bronze, bronze_folder, replace_batches, scan_bronze
 
 LINES = [line(), line(producto="Zumo", ticket_id=2)]
 REPORT = [("TIENDA_01", "Bebidas", 2.0, 2)]
@@ -51,6 +51,38 @@ def test_a_damaged_file_fails_the_refresh_and_keeps_gold(spark, root):
     assert rows(layers.scan_gold(spark, root)) == REPORT
 
 
+def test_a_job_republishes_its_report_of_unchanged_files_without_reading_them(spark, root):
+    append_bronze(frame(spark, LINES), root)
+    computed, outcomes = {}, []
+
+    def lines_read(*shared) -> int:
+        layers.overwrite_gold(frame(spark, [], GOLD), root)
+        cost = cost_of(spark, lambda: outcomes.append(refresh.refresh_gold(spark, root, *shared)))
+        assert rows(layers.scan_gold(spark, root)) == REPORT
+        return cost["read"]
+
+    assert [lines_read(computed), lines_read(computed), lines_read()] == [2, 0, 2]
+    assert set(map(str, outcomes)) == {"gold: done (2 lines read)"}
+
+
+def test_a_computed_report_gives_way_to_every_change_of_bronze(spark, root):
+    computed, nameless = {}, line(tienda_id=None, categoria=None, ticket_id=None)
+
+    def refreshed() -> list[tuple]:
+        refresh.refresh_gold(spark, root, computed)
+        return rows(layers.scan_gold(spark, root))
+
+    assert refresh.refresh_gold(spark, root, computed).status == "skipped"
+    append_bronze(frame(spark, []), root)
+    assert refreshed() == []
+    append_bronze(frame(spark, [nameless] * 2), root)
+    assert refreshed() == refreshed() == [(None, None, 2.0, 1)]
+    replace_batches(frame(spark, [nameless | {"cantidad": None}]), root)
+    assert refreshed() == [(None, None, 0.0, 1)]
+    write_file(f"{bronze_folder(root)}/reenvios/late.parquet", [nameless | {"ticket_id": 7}])
+    assert refreshed() == [(None, None, 1.0, 2)]
+
+
 def test_the_whole_flow_works_on_an_empty_root(spark, root):
     model = model_replying(spark, call(1, cuerpo=reply_body("\u00a0Muy rico\n")))
     outcomes = refresh.ingest_and_refresh(frame(spark, LINES), root, model=model, as_of=RUN_TIME)

@@ -6,12 +6,22 @@ import duckdb
 import pytest
 
 from tests.awkward import ODD_TIMES
-from tests.support import bag, cost_of, database, failing, frame, line, physical_plan, rows
+from tests.support import (
+    bag,
+    cost_of,
+    database,
+    failing,
+    frame,
+    line,
+    physical_plan,
+    rows,
+    write_raw_tables,
+)
 from tillworks.jobs import history, mart
 from tillworks.jobs.refresh import refresh_gold
 from tillworks.jobs.scripts import StatementFailed, run_script, standard_questions
 from tillworks.operators.sales import FRESH_FOOD
-from tillworks.plans.warehouse import MEMBER_TOTALS_SQL, load_sales_mart
+from tillworks.plans.warehouse import MEMBER_TOTALS_SQL, load_sales_mart, publish_layers_by_path
 from tillworks.schemas import CATALOG, GOLD, UPLOADS
 from tillworks.sources.bronze import append_bronze, replace_batches, scan_bronze
 from tillworks.sources.layers import layer_views, overwrite_gold, scan_gold
@@ -37,6 +47,13 @@ def test_fixed_paths_hold_only_current_rows(spark, root):
     assert by_path(f"{root}/gold/store_report") == bag([("TIENDA_01", "Bebidas", 6.0, 1)])
 
 
+def test_the_idle_step_reads_bronze_only_as_a_client(spark, tmp_path):
+    lines, arriving = [line()] * 1000, [line(lote_id=2)]
+    tables = write_raw_tables(tmp_path, bronze_ventas=lines, ventas_entrantes=arriving)
+    # One landing, two reports and three readings by path.
+    assert cost_of(spark, lambda: publish_layers_by_path(spark, tables))["read"] // 1000 == 6
+
+
 def test_an_interrupted_exchange_of_files_is_finished_by_the_next_job(spark, root, monkeypatch):
     append_bronze(frame(spark, [line()]), root)
     refresh_gold(spark, root)

@@ -24,6 +24,9 @@ from tillworks.sources.layers import layer_views, overwrite_gold, write_reviews
 
 log = logging.getLogger(__name__)
 
+# Gold reports and their numbers of lines, by the Bronze files that they were computed from.
+ComputedReports = dict[frozenset[str], tuple[DataFrame, int]]
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -42,14 +45,26 @@ def current_time() -> str:
     return datetime.now().isoformat(" ", "seconds")
 
 
-def refresh_gold(spark: SparkSession, root: str) -> Outcome:
-    """Rebuild Gold from all of Bronze. Without Bronze files, or on an error, it is left alone."""
+def refresh_gold(
+    spark: SparkSession, root: str, computed: ComputedReports | None = None
+) -> Outcome:
+    """Rebuild Gold from all of Bronze. Without Bronze files, or on an error, it is left alone.
+
+    A job that refreshes several times can pass each call the same `computed`, at first empty.
+    Landed files never change, so a report that the job has computed from exactly the present files
+    is then published again without reading them a second time.
+    """
     sales = scan_bronze(spark, root)
-    report = materialize(sales.groupBy(*GOLD_KEY).agg(*gold_measures(), F.count("*").alias("read")))
-    (lines,) = report.agg(sum_or_zero("read")).first()
+    if computed is None:
+        report, lines = _report_and_lines(sales)
+    else:
+        files = frozenset(sales.inputFiles())
+        if files not in computed:
+            computed[files] = _report_and_lines(sales)
+        report, lines = computed[files]
     if not lines and not sales.inputFiles():
         return Outcome("gold", "skipped", "Bronze holds no Parquet file")
-    overwrite_gold(report.drop("read"), root)
+    overwrite_gold(report, root)
     return Outcome("gold", "done", f"{lines} lines read")
 
 
@@ -116,6 +131,12 @@ def ingest_and_refresh(
     return outcomes
 
 
+def _report_and_lines(sales: DataFrame) -> tuple[DataFrame, int]:
+    report = materialize(sales.groupBy(*GOLD_KEY).agg(*gold_measures(), F.count("*").alias("read")))
+    (lines,) = report.agg(sum_or_zero("read")).first()
+    return report.drop("read"), lines
+
+
 def _optional_reviews(
     spark: SparkSession, root: str, model: ReviewModel | None, as_of: str | None
 ) -> Outcome:

@@ -24,9 +24,10 @@ def publish_layers_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
         "bronze": (f"{root}/bronze/ventas/*.parquet", line_cents()),
         "gold": (f"{root}/gold/store_report/*.parquet", to_cents("ingresos_totales")),
     }
+    computed: refresh.ComputedReports = {}
 
     def republish(step: int) -> DataFrame:
-        refresh.refresh_gold(spark, root)
+        refresh.refresh_gold(spark, root, computed)
         layers = (
             spark.read.parquet(pattern).withColumns({"capa": F.lit(layer), "cents": cents})
             for layer, (pattern, cents) in patterns.items()
