@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import Observation
 
 from tests.support import bag, cost_of, failing, frame, line, rows
 from tillworks.jobs import curation, reports
@@ -10,6 +11,7 @@ from tillworks.jobs.reviews import CURRENT_REVIEWS, upsert_current_reviews
 from tillworks.operators.quality import with_first_fault
 from tillworks.operators.sales import daily_store_report
 from tillworks.schemas import CATALOG, REVIEWS
+from tillworks.sources.bronze import append_bronze, scan_bronze
 from tillworks.sources.tables import Snapshot
 
 DAYS = [date(2024, 3, 1) + timedelta(offset) for offset in range(12)]
@@ -33,6 +35,41 @@ def test_a_compaction_that_loses_a_line_is_not_published(spark, root, monkeypatc
     assert not curation.SALES_BY_DAY.open(spark, root).exists
 
 
+@pytest.mark.parametrize(
+    "lines",
+    [HISTORY[:4], [dict.fromkeys(line()), line(timestamp="ayer", ticket_id=None)] * 2, []],
+    ids=["sound", "odd", "empty"],
+)
+def test_compaction_reads_its_source_once_and_its_new_files_once(spark, root, lines):
+    append_bronze(frame(spark, lines), root)
+    cost = cost_of(spark, lambda: curation.compact_by_day(scan_bronze(spark, root), root))
+    assert cost["read"] == 2 * len(lines)
+    published = curation.SALES_BY_DAY.open(spark, root)
+    assert published.exists and bag(published.read().drop("fecha")) == bag(lines)
+
+
+@pytest.mark.parametrize(
+    "spoil",
+    [lambda lines: lines.limit(0), lambda lines: lines.replace("Vino", "Zumo")],
+    ids=["emptied", "altered"],
+)
+def test_a_spoilt_compaction_leaves_the_earlier_table(spark, root, monkeypatch, spoil):
+    curation.compact_by_day(frame(spark, [line()]), root)
+    write = Snapshot._write
+    monkeypatch.setattr(Snapshot, "_write", lambda table, lines: write(table, spoil(lines)))
+    with pytest.raises(RuntimeError, match="not published"):
+        curation.compact_by_day(frame(spark, [line(), line()]), root)
+    assert bag(curation.SALES_BY_DAY.read(spark, root).drop("fecha")) == bag([line()])
+
+
+def test_lines_observed_twice_do_not_fail_a_sound_compaction(spark, root, monkeypatch):
+    once = Observation.get.fget
+    twice = property(lambda seen: {name: 2 * value for name, value in once(seen).items()})
+    monkeypatch.setattr(Observation, "get", twice)
+    compacted = curation.compact_by_day(frame(spark, HISTORY[:4]), root)
+    assert bag(compacted.drop("fecha")) == bag(HISTORY[:4])
+
+
 def test_a_backfill_rewrites_only_the_touched_dates_and_can_be_repeated(spark, root):
     touched, others = [date(2000, 1, 1), *DAYS[::2]], DAYS[1::2]
     arrivals = [line(timestamp=f"{day} 12:00:00", ticket_id=2) for day in touched]

@@ -1,6 +1,6 @@
 """Curated copies of the raw lines: validated, repaired, laid out by day, and sampled."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.clock import readable_date
@@ -47,12 +47,24 @@ def compact_by_day(sales: DataFrame, root: str) -> DataFrame:
     """Rewrite lines into one folder per sale date and return them as read back.
 
     The rebalance merges small days into one file each and splits a hot day over many tasks. The
-    new table is published only if its count and checksum equal those of `sales`.
+    new table is published only if its count and checksum equal those of `sales`, which are taken
+    while the rewrite reads them.
     """
-    expected = _fingerprint(sales)
-    by_day = sales.withColumn("fecha", readable_date("timestamp")).hint("rebalance", "fecha")
+    source = Observation()
+    by_day = (
+        sales.withColumn("fecha", readable_date("timestamp"))
+        .observe(source, *_fingerprint_measures())
+        .hint("rebalance", "fecha")
+    )
+
+    def is_whole(written: DataFrame) -> bool:
+        found = _fingerprint(written)
+        # Spark may have no observation of an empty input, and observes lines twice if it has to
+        # repeat their task. Unless the observation agrees, a scan of `sales` therefore decides.
+        return (found["lines"] > 0 and found == source.get) or found == _fingerprint(sales)
+
     earlier = SALES_BY_DAY.open(sales.sparkSession, root)
-    published = earlier.replace(by_day, accept=lambda written: _fingerprint(written) == expected)
+    published = earlier.replace(by_day, accept=is_whole)
     if published is earlier:
         raise RuntimeError("the compacted files differ from their source and were not published")
     return published.read()
@@ -63,5 +75,9 @@ def store_sample(sales: DataFrame, root: str, fraction: float, seed: int = 0) ->
     return SAMPLED_SALES.replace(sample_tickets(sales, fraction, seed), root)
 
 
-def _fingerprint(lines: DataFrame) -> Row:
-    return lines.agg(F.count("*"), checksum(SALES.names)).first()
+def _fingerprint(lines: DataFrame) -> dict:
+    return lines.agg(*_fingerprint_measures()).first().asDict()
+
+
+def _fingerprint_measures() -> list[Column]:
+    return [F.count("*").alias("lines"), checksum(SALES.names).alias("checksum")]
