@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, failing, frame, line, parquet_files, write_file
+from tests.support import bag, cost_of, failing, frame, line, parquet_files, write_file
 from tillworks.schemas import SALES, SchemaMismatch
 from tillworks.sources.bronze import (
     append_bronze,
@@ -103,6 +103,20 @@ def test_corrections_replace_whole_batches_and_can_be_repeated(spark, root):
     assert (3,) not in bag(rewritten, "lote_id")
 
 
+def test_a_correction_reads_its_delivery_only_for_its_ids_and_to_store_it(spark, root, tmp_path):
+    write_file(tmp_path / "delivery.parquet", LINES)
+    delivery = spark.read.parquet(str(tmp_path / "delivery.parquet"))
+    assert cost_of(spark, lambda: replace_batches(delivery, root))["read"] == 2 * len(LINES)
+
+
+def test_empty_corrections_and_null_batch_ids_replace_nothing(spark, root):
+    stored, unnumbered = [*LINES, line(lote_id=None)], [line(lote_id=None, cantidad=5)] * 2
+    append_bronze(frame(spark, stored), root)
+    for delivery in ([], unnumbered):
+        replace_batches(frame(spark, delivery), root)
+        assert bag(scan_bronze(spark, root)) == bag(stored + delivery)
+
+
 def test_a_failed_correction_loses_no_batch(spark, root):
     append_bronze(frame(spark, LINES), root)
     with pytest.raises(Exception, match="injected failure"):

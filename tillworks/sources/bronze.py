@@ -95,7 +95,7 @@ def replace_batches(deliveries: DataFrame, root: str) -> None:
     corrections = finished_corrections(spark, root)
     resent = batch_ids(deliveries)
 
-    nearby = _scan(spark, _landed(spark, root)).where(covering_ranges(deliveries, ["lote_id"]))
+    nearby = _scan(spark, _landed(spark, root)).where(covering_ranges(resent, ["lote_id"]))
     holders = nearby.join(resent, "lote_id", "left_semi").select("file").distinct()
     # The names of the files to move: a part of the listing that the scan itself already holds.
     files = [unquote(name) for (name,) in holders.collect()]
